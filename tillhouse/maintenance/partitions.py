@@ -7,6 +7,7 @@ from tillhouse import schemas
 from tillhouse.functions.dates import DateLike, months_spanned
 from tillhouse.functions.money import line_revenue
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.literals import literal_rows
 from tillhouse.storage.table import Snapshot, Table, folder_of
 
 
@@ -18,11 +19,13 @@ def read_months(table: Table, first: DateLike, last: DateLike) -> DataFrame:
 def folder_sizes(table: Table, snapshot: Snapshot) -> DataFrame:
     """Per data folder: its partition, ``file_count`` and ``total_bytes``. Files are listed, not read."""
     partition = {name: snapshot.schema[name].dataType for name in table.partition_by}
-    listing = table.spark.read.format("binaryFile").schema(schemas.schema_of(schemas.FILE_LISTING, **partition))
-    if snapshot.folders:
-        listing = listing.option("basePath", table.folder)
+    if not snapshot.folders:
+        sizes = schemas.schema_of(**partition, folder=schemas.TEXT, file_count=schemas.BIGINT, total_bytes=schemas.BIGINT)
+        return literal_rows(table.spark, [], sizes)
     return (
-        listing.load(table.paths(snapshot))
+        table.spark.read.format("binaryFile")
+        .schema(schemas.schema_of(schemas.FILE_LISTING, **partition))
+        .load(table.paths(snapshot), basePath=table.folder)
         .groupBy(*partition, folder_of(F.col("_metadata.file_path")).alias("folder"))
         .agg(F.count("*").alias("file_count"), F.sum("length").alias("total_bytes"))
     )

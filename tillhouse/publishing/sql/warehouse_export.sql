@@ -12,7 +12,8 @@ WITH cells AS (
     FROM (SELECT columns(*)::VARCHAR FROM stored_dates) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (columns(*)))
 )
 SELECT declared.table_name, declared.column_name, count(cells.column_name) AS row_count,
-    count(cells.column_name) - count(cell) AS null_count, count(DISTINCT cell) AS distinct_count,
+    count(cells.column_name) - count(cell) AS null_count,
+    count(DISTINCT if(data_type = 'DOUBLE' AND cell = '-0.0', '0.0', cell)) AS distinct_count,
     CASE WHEN data_type = 'VARCHAR' THEN coalesce(sum(length(cell)), 0)::BIGINT END AS text_length
 FROM information_schema.columns AS declared
 LEFT JOIN cells ON cells.table_name = declared.table_name AND cells.column_name = declared.column_name
