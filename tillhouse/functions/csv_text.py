@@ -4,8 +4,6 @@ Spark's own conversions are lenient: they accept stray quotes, padded numbers an
 Here a pattern first decides whether text is well formed, and Spark converts only what is.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,18 +19,24 @@ _SPELLING = {
 }
 
 
-def split_record(line: Column, names: Sequence[str]) -> Column:
-    """A struct of the line's unquoted fields, or null unless it has exactly one field per name.
+def split_fields(line: Column) -> Column:
+    """The line's fields as they are written, quotes included; null if its quoting is broken."""
+    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    between_commas = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, between_commas)
+
+
+def field_text(field: Column) -> Column:
+    """The text that one of the ``split_fields`` stands for, untrimmed; null if that is empty."""
+    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+
 
-    Nothing is trimmed. Empty fields, quoted or not, are null.
-    """
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(names) - 1}}}\z")
-    as_text = ", ".join(f"`{name}` string" for name in names)
-    return F.when(well_formed, F.from_csv(line, as_text, {"escape": '"'}))
+def is_spelt_as(text: Column, type_name: str) -> Column:
+    """Whether ``text`` is written like a value of the named type, whether or not it is in range."""
+    return text.rlike(rf"\A{_SPELLING[type_name]}\z")
 
 
 def parse_value(text: Column, type_name: str) -> Column:
     """``text`` as a value of the named type; null if it is misspelt or does not fit."""
-    if type_name == "string":
-        return text
-    return F.when(text.rlike(rf"\A{_SPELLING[type_name]}\z"), text.try_cast(type_name))
+    return text if type_name == "string" else F.when(is_spelt_as(text, type_name), text.try_cast(type_name))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.csv_text import parse_value, split_record
+from tillhouse.functions.csv_text import field_text, parse_value, split_fields
 from tillhouse.storage.table import Table
 
 MALFORMED_LINE = "malformed_line"
@@ -18,7 +18,19 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType
     Each non-empty line after a header gives one row; see ``parse_lines``. ``source_file`` tells
     where it came from. Folders are searched to any depth, and large files are split over tasks.
     """
-    return parse_lines(_data_lines(spark, paths), schema)
+    return parse_lines(read_lines(spark, paths), schema)
+
+
+def with_record(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``record``: a struct of the texts in ``line_text``, or null unless there is exactly one per name."""
+    fields = F.col("_fields")
+    texts = F.struct(*(field_text(fields[place]).alias(name) for place, name in enumerate(names)))
+    # No filter is pushed below a generator. Without one, every later condition would split the line again.
+    return (
+        lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("line_text")))))
+        .withColumn("record", F.when(F.size(fields) == len(names), texts))
+        .drop("_fields")
+    )
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -28,13 +40,13 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     A field that does not parse is null, and the first of them gives ``malformed_<column>``. Only
     lines with an error keep their ``line_text``. Other columns of ``lines`` pass through.
     """
-    record = F.col("_record")
+    record = F.col("record")
     values = {field.name: parse_value(record[field.name], field.dataType.simpleString()) for field in schema}
     error = F.when(record.isNull(), MALFORMED_LINE)
     for name in schema.names:
         error = error.when(record[name].isNotNull() & F.isnull(name), f"malformed_{name}")
     return (
-        lines.withColumn("_record", split_record(F.col("line_text"), schema.names))
+        with_record(lines, schema.names)
         .withColumns(values)
         .withColumn("parse_error", error)
         .withColumn("line_text", F.when(F.isnotnull("parse_error"), F.col("line_text")))
@@ -47,8 +59,8 @@ def ingest_csv(paths: str | Sequence[str], schema: StructType, staging: Table) -
     return staging.store(read_csv(staging.spark, paths, schema))
 
 
-def _data_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The non-empty lines after each file's header, exactly as written."""
+def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The ``source_file`` and exact ``line_text`` of the non-empty lines after each file's header."""
     source_file = F.col("_metadata.file_path").alias("source_file")
     # The CSV source knows which line opens a file. Without quoting, and with a separator that text
     # does not use, it yields lines whole; one that does hold the separator lands in ``unsplit``.
@@ -64,7 +76,7 @@ def _data_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     # It also skips lines of nothing but blanks, which are malformed and must be reported.
     blank = (
         spark.read.text(paths, recursiveFileLookup=True)
-        .where(F.col("value").rlike(r"\A[\x00-\x20]++\z"))
+        .where((F.col("value") < "!") & F.col("value").rlike(r"\A[\x00-\x20]++\z"))
         .select(source_file, F.col("value").alias("line_text"))
     )
     return filled.unionByName(blank)

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillhouse.functions.csv_text import parse_value, split_record
+from tillhouse.functions.csv_text import is_spelt_as, parse_value
+from tillhouse.sources.csv_files import with_record
 
 # The candidate types, narrowest first, each with the kinds of value that it can hold.
 _HOLDS = {
@@ -17,26 +18,37 @@ _HOLDS = {
 _BIT = {kind: 1 << position for position, kind in enumerate(_HOLDS)}
 
 
-def infer_types(lines: DataFrame, schema: StructType) -> DataFrame:
-    """One row per archived file and column: the narrowest type that fits all of its values.
+def infer_types(lines: DataFrame, schema: StructType, file_column: str = "source_file") -> DataFrame:
+    """One row per file and column: the narrowest type that fits all of its values in the data ``lines``.
 
-    Only well-formed lines after the header count. A column without values is ``string``.
-    ``drifted`` is true if the declared type cannot hold some value. Each file is reduced to a set
-    of bits per column before the shuffle, so its length does not matter.
+    Only well-formed lines count. A column without values is ``string``. ``drifted`` is true if the
+    declared type cannot hold some value. Each file is reduced to a set of bits per column before
+    the shuffle, so its length does not matter.
     """
-    record = F.when(F.col("line_no") > 1, split_record(F.col("line_text"), schema.names))
     return (
-        lines.select("file_name", record.alias("record"))
-        .groupBy("file_name")
+        with_record(lines, schema.names)
+        .groupBy(file_column)
         .agg(F.array(*map(_column_verdict, schema)).alias("verdicts"))
-        .select("file_name", F.inline("verdicts"))
+        .select(file_column, F.inline("verdicts"))
+    )
+
+
+def _kind_bit(text: Column) -> Column:
+    """The bit of the narrowest type that holds ``text``; null for null."""
+    # A failing cast costs an exception, so the 32-bit range is tested by comparison.
+    whole = text.try_cast("bigint")
+    by_size = F.when(whole.between(-(2**31), 2**31 - 1), _BIT["int"]).when(whole.isNotNull(), _BIT["bigint"])
+    number = F.coalesce(F.when(~text.contains("."), by_size), F.lit(_BIT["double"]))
+    return (
+        F.when(is_spelt_as(text, "double"), number)
+        .when(parse_value(text, "date").isNotNull(), _BIT["date"])
+        .when(text.isNotNull(), _BIT["string"])
     )
 
 
 def _column_verdict(declared: StructField) -> Column:
     text = F.col("record")[declared.name]
-    kind_bit = F.coalesce(*(F.when(parse_value(text, kind).isNotNull(), bit) for kind, bit in _BIT.items()))
-    kinds_seen = F.bit_or(kind_bit)
+    kinds_seen = F.bit_or(_kind_bit(text))
 
     def fits(type_name: str) -> Column:
         return kinds_seen.bitwiseAND(~sum(_BIT[kind] for kind in _HOLDS[type_name])) == 0

@@ -6,7 +6,12 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.paths import percent_decode
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
+
+
+def without_headers(lines: DataFrame) -> DataFrame:
+    """The archived lines with null for the text of each header, so that a file without data still has a row."""
+    return lines.withColumn("line_text", F.when(F.col("line_no") > 1, F.col("line_text")))
 
 
 def unpack_files(lines: DataFrame, schema: StructType, folder: str, lines_per_part: int = LINES_PER_PART) -> str:

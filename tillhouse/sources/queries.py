@@ -7,7 +7,7 @@ from tillhouse import schemas
 from tillhouse.sources.csv_files import ingest_csv
 from tillhouse.sources.inference import infer_types
 from tillhouse.sources.inputs import read_input
-from tillhouse.sources.line_archive import unpack_files
+from tillhouse.sources.line_archive import unpack_files, without_headers
 from tillhouse.storage.staging import new_folder
 from tillhouse.storage.table import Table
 
@@ -24,7 +24,7 @@ def products_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred column types of each order file, and whether they left the declared ones."""
-    return infer_types(read_input(spark, data_dir, "order_csv_lines"), schemas.ORDER)
+    return infer_types(without_headers(read_input(spark, data_dir, "order_csv_lines")), schemas.ORDER, "file_name")
 
 
 def _ingest_archive(lines: DataFrame, schema: StructType) -> DataFrame:
