@@ -17,9 +17,12 @@ _SKETCH_PRECISION = 14
 def buying_habits(star: Star) -> DataFrame:
     """Per customer: ``orders``, ``revenue_cents``, and ``recency_days`` back from the last sale to anyone."""
     customers = stage(
-        star.sales("customer_id", "order_date", "revenue")
-        .groupBy("customer_id")
+        star.sales("customer_key", "order_date", "revenue")
+        .groupBy("customer_key")
         .agg(F.max("order_date").alias("last_order"), F.count("*").alias("orders"), F.sum(cents()).alias("cents"))
+        .join(star.customers.where(F.isnotnull("customer_id")), "customer_key")
+        .groupBy("customer_id")
+        .agg(F.max("last_order").alias("last_order"), F.sum("orders").alias("orders"), F.sum("cents").alias("cents"))
     )
     recency = F.datediff(customers.agg(F.max("last_order")).scalar(), "last_order")
     return customers.select(

@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics import customers, identity, revenue
 from tillhouse.analytics.baskets import frequent_sets
 from tillhouse.modelling.star import read_star
-from tillhouse.sources.inputs import read_input
+from tillhouse.sources.inputs import read_input, read_inputs
 from tillhouse.storage.staging import new_folder
 from tillhouse.storage.table import Table
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue by product category, highest first."""
-    return revenue.highest_first(revenue.category_revenue(read_star(spark, data_dir)))
+    facts, products = read_inputs(spark, data_dir, "stored_facts", "stored_products")
+    return revenue.highest_first(revenue.category_revenue(facts, products))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,12 @@ from tillhouse.operators.winners import top_per_group
 from tillhouse.storage.staging import stage
 
 
-def category_revenue(star: Star) -> DataFrame:
+def category_revenue(facts: DataFrame, products: DataFrame) -> DataFrame:
     """The ``total_revenue`` of each category. Facts are summed per product first, so the join is one to one."""
     return (
-        star.facts.groupBy("product_key")
+        facts.groupBy("product_key")
         .agg(F.sum("revenue").alias("revenue"))
-        .join(star.products, "product_key")
+        .join(products, "product_key")
         .groupBy("category")
         .agg(F.sum("revenue").alias("total_revenue"))
     )
@@ -42,7 +42,10 @@ def monthly_sales(star: Star, first: DateLike, last: DateLike) -> DataFrame:
 
 
 def sales_rollup(star: Star) -> DataFrame:
-    """Sales by category, year and month with all subtotals; ``level`` tells a null category from the total."""
+    """Sales by category, year and month with all subtotals; ``level`` tells a null category from the total.
+
+    Facts are summed per product and month first, so only those sums are joined and copied to each level.
+    """
     level = (
         F.when(F.grouping("category") == 1, "total")
         .when(F.grouping("year") == 1, "category")
@@ -50,14 +53,12 @@ def sales_rollup(star: Star) -> DataFrame:
         .otherwise("month")
     )
     return (
-        star.sales("category", "year", "month", "product_key", *MEASURES)
+        star.sales("year", "month", "product_key", *MEASURES)
+        .groupBy("year", "month", "product_key")
+        .agg(F.count("*").alias("orders"), *_sums(*MEASURES))
+        .join(star.products.select("product_key", "category"), "product_key")
         .rollup("category", "year", "month")
-        .agg(
-            level.alias("level"),
-            F.count("*").alias("orders"),
-            F.count_distinct("product_key").alias("products"),
-            *_sums(*MEASURES),
-        )
+        .agg(level.alias("level"), F.count_distinct("product_key").alias("products"), *_sums("orders", *MEASURES))
         .select("level", "category", "year", "month", "orders", "products", *MEASURES)
     )
 

@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ from tillhouse.jobs import all_jobs
 from tillhouse.maintenance.partitions import inventory
 from tillhouse.modelling.dimensions import current_catalogue
 from tillhouse.modelling.star import read_star
-from tillhouse.plans.csv_loads import load_csv_files, rebuild_from_csv
+from tillhouse.plans.csv_loads import CSV_POLICY, load_csv_files, read_csv_inputs, rebuild_from_csv
 from tillhouse.plans.daily import DailyRun
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.metrics import ALERT_THRESHOLD
@@ -50,10 +51,13 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Do the scheduled run on the raw_orders and raw_products of a data folder."""
-    orders, products = read_inputs(spark, args.data_dir, "raw_orders", "raw_products")
-    run = DailyRun(Warehouse(spark, args.warehouse_dir), args.date, args.threshold)
-    run.run(orders, current_catalogue(products))
+    """Do the scheduled run, with quality metrics and customer history, on the new orders of a folder."""
+    run = DailyRun(Warehouse(spark, args.warehouse_dir), args.date, args.threshold, args.retries)
+    if args.csv:
+        replace(run, policy=CSV_POLICY).run(*read_csv_inputs(spark, args.input_dir))
+    else:
+        orders, products = read_inputs(spark, args.input_dir, "raw_orders", "raw_products")
+        run.run(orders, current_catalogue(products))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,7 +83,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_load, "input_dir", "warehouse_dir")
     add(_rebuild, "input_dir", "warehouse_dir")
     add(_adopt, "data_dir", "warehouse_dir")
-    daily = add(_daily, "data_dir", "warehouse_dir")
+    daily = add(_daily, "input_dir", "warehouse_dir")
+    daily.add_argument("--csv", action="store_true", help="read CSV files instead of the raw_* Parquet feeds")
+    daily.add_argument("--retries", type=int, default=DailyRun.retries, help="further attempts at a failed stage")
     daily.add_argument("--date", type=date.fromisoformat, default=date.today(), help="the run date; default today")
     daily.add_argument("--threshold", type=float, default=ALERT_THRESHOLD, help="alert above this rejection rate")
     run = add(_run)

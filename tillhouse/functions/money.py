@@ -19,4 +19,7 @@ def cents(amount: str = "revenue") -> Column:
 
     Sums of cents are exact in any order, so they can be ranked, and later corrected by subtraction.
     """
-    return F.when(is_finite(amount), F.round(F.col(amount) * 100).cast("bigint")).otherwise(0)
+    exact = F.col(amount) * 100
+    whole = exact.cast("bigint")
+    # Two truncations give what ``round`` gives, without its decimal conversion of every row.
+    return F.when(is_finite(amount), whole + ((exact - whole) * 2).cast("bigint")).otherwise(0)

@@ -1,9 +1,10 @@
-"""Find the keys whose Type 2 history is broken."""
+"""Find the keys whose Type 2 history is broken, and mend it."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_number
+from tillhouse.history.versions import Tracking
 
 
 def broken_histories(history: DataFrame, business_key: str) -> DataFrame:
@@ -40,3 +41,27 @@ def broken_histories(history: DataFrame, business_key: str) -> DataFrame:
             " OR has_overlap OR has_gap"
         )
     )
+
+
+def mend_histories(history: DataFrame, tracking: Tracking) -> DataFrame:
+    """Reset ``expiry_date`` and ``is_current`` so that every version lasts until its key's next one begins.
+
+    Facts point at surrogate keys, so no version is dropped: of those that begin on one day, the
+    highest key takes the period and the others become empty. Rows without a business key belong to
+    nobody's history and stay as they are.
+    """
+    key, surrogate = tracking.business_key, tracking.surrogate_key
+    periods = (
+        history.groupBy(key, "effective_date")
+        .agg(F.max(surrogate).alias(surrogate))
+        .select(surrogate, F.lead("effective_date").over(tracking.in_date_order()).alias("_next_start"))
+        .withColumn("_takes_period", F.lit(True))
+    )
+    is_owned = F.isnotnull(key)
+    expiry = F.when(F.col("_takes_period"), F.col("_next_start")).otherwise(F.col("effective_date"))
+    mended = {"expiry_date": expiry, "is_current": expiry.isNull()}
+    return (
+        history.join(periods, surrogate, "left")
+        .withColumns({name: F.when(is_owned, value).otherwise(F.col(name)) for name, value in mended.items()})
+        .select(*history.columns)
+    )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateLike
 from tillhouse.history import point_in_time, versions
-from tillhouse.history.audit import broken_histories
+from tillhouse.history.audit import broken_histories, mend_histories
 from tillhouse.history.versions import CUSTOMER_CITY, Tracking
 from tillhouse.modelling.star import read_star
-from tillhouse.operators.winners import latest
+from tillhouse.operators.winners import NEWEST_DELIVERY, latest
 from tillhouse.quality.rules import STRICT_RULES, clean_orders
 from tillhouse.sources.inputs import read_input, read_inputs
 from tillhouse.storage.staging import new_folder
@@ -39,7 +39,7 @@ def scd2_product_prices(
 ) -> DataFrame:
     """Start product history at ``since`` and merge the new catalogue; a mere rename opens no version."""
     stored, catalogue = read_inputs(spark, data_dir, "stored_products", "raw_products")
-    tracking = Tracking("product_id", "product_key", ("category", "unit_price"))
+    tracking = Tracking("product_id", "product_key", ("category", "unit_price"), NEWEST_DELIVERY)
     return _stored(versions.merge_load(versions.start_history(stored, since), catalogue, tracking, load_date))
 
 
@@ -48,6 +48,11 @@ def scd2_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.current_versions(read_input(spark, data_dir, "stored_customers"), CUSTOMER_CITY)
 
 
+def scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer versions that have been replaced, with the number of days that each was valid."""
+    return versions.past_versions(read_input(spark, data_dir, "stored_customers"))
+
+
 def scd2_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill every customer's city history from clean orders; each day's highest order counts."""
     clean = clean_orders(*read_inputs(spark, data_dir, "raw_orders", "raw_products"))
@@ -67,6 +72,11 @@ def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken_histories(read_input(spark, data_dir, "stored_customers"), "customer_id")
 
 
+def scd2_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the customer history without overlaps, gaps or wrong current flags, keeping every issued key."""
+    return _stored(mend_histories(read_input(spark, data_dir, "stored_customers"), CUSTOMER_CITY))
+
+
 def scd2_month_end_snapshots(
     spark: SparkSession, data_dir: str, first: DateLike = "2024-01-31", last: DateLike = "2025-12-31"
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.compare import all_same
 from tillhouse.functions.dates import DateLike, as_date
+from tillhouse.operators.joins import narrowed_to
 from tillhouse.operators.numbering import highest, number_rows
 from tillhouse.operators.winners import NEWEST_DELIVERY, latest
 
@@ -25,13 +26,13 @@ class Tracking:
     """How a dimension keeps history.
 
     A change in any ``tracked`` column opens a version under a new ``surrogate_key``. Of several rows
-    for one key and day, the greatest by ``precedence`` counts.
+    for one key and day, the greatest by ``precedence`` counts, or else the greatest by tracked values.
     """
 
     business_key: str
     surrogate_key: str
     tracked: Sequence[str]
-    precedence: Sequence[str] = NEWEST_DELIVERY
+    precedence: Sequence[str] = ()
 
     def in_date_order(self) -> WindowSpec:
         return Window.partitionBy(self.business_key).orderBy("effective_date")
@@ -43,10 +44,10 @@ class Tracking:
         return (F.row_number().over(timeline) == 1) | ~unchanged
 
     def one_per_day(self, statements: DataFrame) -> DataFrame:
-        return latest(statements, [self.business_key, "effective_date"], self.precedence)
+        return latest(statements, [self.business_key, "effective_date"], self.precedence or self.tracked)
 
 
-CUSTOMER_CITY = Tracking("customer_id", "customer_key", ("city",))
+CUSTOMER_CITY = Tracking("customer_id", "customer_key", ("city",), NEWEST_DELIVERY)
 
 
 def start_history(dimension: DataFrame, load_date: DateLike) -> DataFrame:
@@ -62,6 +63,11 @@ def current_versions(history: DataFrame, tracking: Tracking) -> DataFrame:
     return latest(history.where("is_current"), [tracking.business_key], [tracking.surrogate_key])
 
 
+def past_versions(history: DataFrame) -> DataFrame:
+    """The versions that are no longer current, with the ``days_valid`` of each; null if it was never closed."""
+    return history.where("NOT is_current").withColumn("days_valid", F.datediff("expiry_date", "effective_date"))
+
+
 def merge_load(
     history: DataFrame, incoming: DataFrame, tracking: Tracking, load_date: DateLike, reserved: int = 0
 ) -> DataFrame:
@@ -91,7 +97,8 @@ def merge_loads(history: DataFrame, loads: DataFrame, tracking: Tracking, reserv
     incoming = tracking.one_per_day(conformed).select(*columns, "effective_date")
 
     # The stored version has no date here, which puts it before all loads whatever its own date is.
-    stored = current_versions(history, tracking).select(key, *tracking.tracked, F.col(surrogate).alias("_stored_key"))
+    current = current_versions(narrowed_to(history, conformed, [key]), tracking)
+    stored = current.select(key, *tracking.tracked, F.col(surrogate).alias("_stored_key"))
     versions = _chain(incoming.unionByName(stored, allowMissingColumns=True), tracking)
     changes = versions.where(F.isnull("_stored_key") | ~F.col("is_current"))
 

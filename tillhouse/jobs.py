@@ -41,7 +41,10 @@ def defining_sql(job: Job) -> str | None:
     Jobs that estimate or learn have none. Columns that describe files are left out.
     """
     source = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not source.is_file():
-        return None
+    return with_shared_terms(source.read_text(encoding="utf-8")) if source.is_file() else None
+
+
+def with_shared_terms(query: str) -> str:
+    """``query`` preceded by the definitions in ``shared_terms.sql``."""
     terms = (files("tillhouse") / "shared_terms.sql").read_text(encoding="utf-8")
-    return f"{terms}\nSELECT * FROM (\n{source.read_text(encoding='utf-8')})"
+    return f"{terms}\nSELECT * FROM (\n{query})"

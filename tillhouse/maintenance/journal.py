@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.dates import DateLike, as_date
 from tillhouse.maintenance.changes import FACT_VALUES, as_change_feed, change_type
+from tillhouse.operators.literals import literal_rows
 from tillhouse.operators.winners import latest
 from tillhouse.storage.table import Snapshot, Table
 
 BATCH_PRECEDENCE = ("load_date", "feed_seq")
 
+_VERSION_LOG = schemas.schema_of(version=schemas.BIGINT, load_date=schemas.TEXT, row_count=schemas.BIGINT)
+
 
 class MergeCounts(NamedTuple):
     """What a batch did to the orders it holds, and the size of the table afterwards."""
@@ -68,6 +71,14 @@ class FactJournal:
         old_enough = (past for past in self.table.history() if (past.properties.get("load_date") or limit) <= limit)
         return self.read(next(old_enough, self.table.snapshot(0)))
 
+    def version_log(self) -> DataFrame:
+        """Each committed ``version`` with its newest ``load_date``, and its ``row_count`` where that was counted."""
+        entries = [
+            (past.version, past.properties.get("load_date"), past.properties.get("row_count"))
+            for past in self.table.history()
+        ]
+        return literal_rows(self.table.spark, entries, _VERSION_LOG).withColumn("load_date", F.to_date("load_date"))
+
     def upsert(self, batch: DataFrame, **properties: Any) -> None:
         """Update or insert the batch's orders, without reading the table. It is created if absent."""
         written = self._prepare_batch(batch)
@@ -157,6 +168,8 @@ def _with_batch(base: Snapshot, written: Snapshot) -> Snapshot:
     days = [day for (day,) in written.partitions]
     if not days:
         return base
+    if None in days:
+        raise ValueError("every row of a batch needs a load_date")
     _require_unfolded(base, min(days))
     return base.plus(written).noting(load_date=max(*days, base.properties.get("load_date") or ""))
 

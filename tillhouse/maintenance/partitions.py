@@ -20,8 +20,8 @@ def folder_sizes(table: Table, snapshot: Snapshot) -> DataFrame:
     """Per data folder: its partition, ``file_count`` and ``total_bytes``. Files are listed, not read."""
     partition = {name: snapshot.schema[name].dataType for name in table.partition_by}
     if not snapshot.folders:
-        sizes = schemas.schema_of(**partition, folder=schemas.TEXT, file_count=schemas.BIGINT, total_bytes=schemas.BIGINT)
-        return literal_rows(table.spark, [], sizes)
+        sizes = {"folder": schemas.TEXT, "file_count": schemas.BIGINT, "total_bytes": schemas.BIGINT}
+        return literal_rows(table.spark, [], schemas.schema_of(**partition, **sizes))
     return (
         table.spark.read.format("binaryFile")
         .schema(schemas.schema_of(schemas.FILE_LISTING, **partition))

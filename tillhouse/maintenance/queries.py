@@ -64,6 +64,14 @@ def fact_batch_rollback(spark: SparkSession, data_dir: str, load_date: DateLike
     return _journal_with_batches(spark, data_dir).withdraw(load_date)
 
 
+def fact_journal_fold(spark: SparkSession, data_dir: str, through: DateLike = "2026-01-04") -> DataFrame:
+    """Load all batches, merge those up to ``through`` into the base to speed up reading, and read the table back."""
+    journal = _journal(spark, data_dir)
+    journal.upsert(read_input(spark, data_dir, "fact_batches"))
+    journal.fold(through)
+    return journal.read().select(*schemas.FACT.names, F.isnull("load_date").alias("in_base"))
+
+
 def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, by batch, every insert and real update with its values before and after."""
     return _change_feed(spark, data_dir).read()

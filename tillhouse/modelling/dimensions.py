@@ -15,6 +15,9 @@ from tillhouse.operators.joins import lookup, not_among
 from tillhouse.operators.numbering import highest, number_rows
 from tillhouse.operators.winners import NEWEST_DELIVERY, latest
 
+# What it is called when a product's attribute changes.
+PRODUCT_CHANGES = {"product_name": "renamed", "category": "recategorised", "unit_price": "repriced"}
+
 
 def current_catalogue(products: DataFrame, precedence: Sequence[str] = NEWEST_DELIVERY) -> DataFrame:
     """One row per non-null ``product_id``: its greatest listing by ``precedence``."""
@@ -75,12 +78,33 @@ def new_members(
     return number_rows(unknown, identity, key, after=last_key if reserved is None else max(last_key, reserved))
 
 
+def compare_catalogue(stored: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The products in which the catalogue and the ``stored`` dimension differ, one row per key.
+
+    ``change`` is ``new``, ``delisted`` or ``changed``. The flags ``renamed``, ``recategorised`` and
+    ``repriced`` tell what changed, where null equals null.
+    """
+    listings = catalogue.select("product_id", F.struct(*PRODUCT_CHANGES).alias("listing"))
+    is_listed = F.isnotnull("listing")
+    flags = {flag: is_listed & ~F.equal_null(name, f"listing.{name}") for name, flag in PRODUCT_CHANGES.items()}
+    known = (
+        lookup(stored.where(F.isnotnull("product_id")), listings, ["product_id"])
+        .withColumns(flags)
+        .withColumn("change", F.when(~is_listed, "delisted").when(F.greatest(*flags), "changed"))
+        .where(F.isnotnull("change"))
+        .select("product_id", "product_key", "change", *flags)
+    )
+    new = not_among(catalogue.select("product_id"), stored.select("product_id").distinct(), ["product_id"])
+    added = new.withColumns({"change": F.lit("new"), **dict.fromkeys(flags, F.lit(False))})
+    return known.unionByName(added, allowMissingColumns=True)
+
+
 def refresh_products(stored: DataFrame, catalogue: DataFrame, reserved: int | None = None) -> DataFrame:
     """The product dimension with the catalogue's current values; added products have ``is_new``.
 
     Every stored key stays, also for products that have left the catalogue, since facts point at it.
     """
-    attributes = F.struct(*(name for name in schemas.PRODUCT.names if name != "product_id"))
+    attributes = F.struct(*PRODUCT_CHANGES)
     kept = (
         lookup(stored, catalogue.select("product_id", attributes.alias("listed")), ["product_id"])
         .select("product_key", "product_id", F.coalesce("listed", attributes).alias("values"))

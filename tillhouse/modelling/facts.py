@@ -20,21 +20,26 @@ def build_facts(
     dates: DataFrame,
     customer_link: Sequence[str] = BY_CUSTOMER_AND_CITY,
     keep: Sequence[str] = (),
+    *,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Swap the orders' business keys for the dimensions' surrogate keys, and add the revenue.
 
     An order gives one fact for each member that it matches, and none if a dimension lacks it.
     Linking ``BY_CUSTOMER`` to a dimension of customer and city pairs therefore repeats an order for
     each of its customer's cities; the default link never does. The order columns in ``keep`` are
-    carried along.
+    carried along. If ``orders`` is costly to compute, pass the rows it comes from as ``skewed_like``.
     """
-    sold = orders.withColumns({"city": F.col("customer_city"), "date": F.col("order_date").cast("date")})
+    member_names = {"city": F.col("customer_city"), "date": F.col("order_date").cast("date")}
+    sold = orders.withColumns(member_names).select("order_id", "product_id", *customer_link, "date", "quantity", *keep)
+    # Customers come first: their long business key is then left behind before any further shuffle.
     linked = lookup_all(
         sold,
         [
-            Lookup(products.select("product_id", "product_key", "unit_price"), ["product_id"], "inner"),
             Lookup(customers.select(*customer_link, "customer_key"), customer_link, "inner", nulls_match=True),
+            Lookup(products.select("product_id", "product_key", "unit_price"), ["product_id"], "inner"),
             Lookup(dates.select("date", "date_key"), ["date"], "inner"),
         ],
+        skewed_like=None if skewed_like is None else skewed_like.withColumns(member_names),
     )
     return linked.withColumn("revenue", line_revenue()).select(*schemas.FACT.names, *keep)

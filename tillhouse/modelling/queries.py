@@ -35,6 +35,11 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.date_dimension(_clean(spark, data_dir))
 
 
+def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the new catalogue adds, drops, renames, moves and reprices, to review before it is loaded."""
+    return dimensions.compare_catalogue(read_input(spark, data_dir, "stored_products"), _catalogue(spark, data_dir))
+
+
 def product_key_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh and store the product dimension from the new catalogue, keeping all issued keys."""
     stored = read_input(spark, data_dir, "stored_products")

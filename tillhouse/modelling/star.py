@@ -89,7 +89,8 @@ def build_star(
         partial(dimensions.customer_pair_dimension, clean),
         partial(dimensions.date_dimension, clean),
     )
-    return Star(build_facts(sold, products, customers, dates, customer_link), products, customers, dates)
+    facts = build_facts(sold, products, customers, dates, customer_link, skewed_like=clean)
+    return Star(facts, products, customers, dates)
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:

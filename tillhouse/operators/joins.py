@@ -51,13 +51,17 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], *, skewed_like: DataF
     for step in lookups:
         (small if fits_broadcast(step.table) else large).append(step)
     hot_tests = hot_key_tests(rows if skewed_like is None else skewed_like, [step.on for step in large])
+    own_slice = row_slice(rows)
     for step in small:
         rows = _join(rows, step._replace(table=F.broadcast(step.table)))
+    if not large:
+        return rows
+    rows = rows.withColumn("_own_slice", own_slice)
     for step, is_hot in zip(large, hot_tests, strict=True):
-        sliced = rows.withColumn("_slice", F.when(is_hot, row_slice(rows)).otherwise(0))
+        sliced = rows.withColumn("_slice", F.when(is_hot, F.col("_own_slice")).otherwise(0))
         repeated = step.table.withColumn("_slice", every_slice(rows.sparkSession, is_hot))
         rows = _join(sliced, step._replace(table=repeated, on=[*step.on, "_slice"])).drop("_slice")
-    return rows
+    return rows.drop("_own_slice")
 
 
 def among(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -67,7 +71,19 @@ def among(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
 
 def not_among(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose values of ``on`` do not occur in ``others``, null matching null; for distinct rows."""
-    return _join(rows, Lookup(others.select(*on), on, "left_anti", nulls_match=True))
+    return _join(rows, Lookup(narrowed_to(others.select(*on), rows, on), on, "left_anti", nulls_match=True))
+
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least the ``stored`` rows whose values of ``on`` occur in ``batch``, null matching null.
+
+    If the batch's values pass the size check for a broadcast, all other rows are dropped during the
+    scan. A small load then shuffles none of the large table that it is compared with.
+    """
+    wanted = batch.select(*on).distinct()
+    if fits_broadcast(stored) or not fits_broadcast(wanted):
+        return stored
+    return _join(stored, Lookup(F.broadcast(wanted), on, "left_semi", nulls_match=True))
 
 
 def _join(rows: DataFrame, step: Lookup) -> DataFrame:

@@ -16,17 +16,20 @@ from tillhouse.functions.dates import DateLike, as_date
 from tillhouse.history.versions import CUSTOMER_CITY, current_versions, merge_load, start_history
 from tillhouse.maintenance.compaction import compact
 from tillhouse.modelling.facts import BY_CUSTOMER
+from tillhouse.operators.joins import narrowed_to
 from tillhouse.operators.numbering import highest
 from tillhouse.operators.winners import latest
+from tillhouse.plans.incremental import LoadPolicy
 from tillhouse.plans.warehouse import RESERVED_KEY, Warehouse
 from tillhouse.quality.metrics import ALERT_THRESHOLD
-from tillhouse.quality.rules import IS_CLEAN, STRICT_RULES, tag_orders
-from tillhouse.storage.mark import above_mark
+from tillhouse.quality.rules import IS_LOADABLE, STRICT_RULES, tag_orders
 from tillhouse.storage.staging import stage, staging_scope
 from tillhouse.storage.table import Snapshot
 
 log = logging.getLogger(__name__)
 
+STRICT_FEED_POLICY = LoadPolicy(STRICT_RULES)
+
 _CITY_OF_LAST_ORDER = replace(CUSTOMER_CITY, precedence=("order_id",))
 
 
@@ -36,7 +39,7 @@ class DailyRun:
 
     A stage that fails is tried up to ``retries`` more times, ``retry_delay`` seconds apart; each can
     be repeated safely. A rejection rate above ``threshold`` stores an alert and passes it to
-    ``on_alert``, but does not stop the run.
+    ``on_alert``, but does not stop the run. ``policy`` tells how the source's orders are judged.
     """
 
     warehouse: Warehouse
@@ -45,6 +48,7 @@ class DailyRun:
     retries: int = 3
     retry_delay: float = 300
     on_alert: Callable[[Row], None] | None = None
+    policy: LoadPolicy = STRICT_FEED_POLICY
 
     def run(self, orders: DataFrame, catalogue: DataFrame) -> None:
         """Load the new ``orders``, priced by ``catalogue``, which has one row per product."""
@@ -57,15 +61,15 @@ class DailyRun:
 
     def ingest(self, orders: DataFrame) -> DataFrame | None:
         """The rows above the mark as the run's batch, or None if there are none."""
-        new = above_mark(orders, self.warehouse.mark.read())
+        new = self.policy.new_rows(orders, self.warehouse.mark.read())
         return None if new.isEmpty() else new.withColumn("load_date", F.lit(as_date(self.run_date)))
 
     def validate(self, new: DataFrame, catalogue: DataFrame) -> DataFrame:
         """Quarantine the rejects, record the batch's quality, and return one clean row per order."""
-        tagged = stage(tag_orders(new, catalogue, STRICT_RULES))
+        tagged = stage(tag_orders(new, catalogue, self.policy.rules))
         sold, alerts, _ = together(
             self.warehouse.spark,
-            partial(stage, latest(tagged.where(IS_CLEAN), ["order_id"])),
+            partial(stage, latest(tagged.where(IS_LOADABLE), ["order_id"], self.policy.precedence)),
             partial(self.warehouse.record_quality, tagged, self.threshold),
             partial(self.warehouse.quarantine_rejects, tagged),
         )
@@ -85,7 +89,7 @@ class DailyRun:
     def load(self, sold: DataFrame) -> None:
         """Upsert the facts, linked to the customers' current versions, and then advance the mark."""
         warehouse = self.warehouse
-        customers = current_versions(warehouse.customers.read(), CUSTOMER_CITY)
+        customers = _current_buyers(warehouse.customers.read(), sold)
         warehouse.upsert_facts(warehouse.facts_for(sold, customers, BY_CUSTOMER))
         if (mark := highest(sold, "order_id")) > warehouse.mark.read():
             warehouse.mark.save(mark)
@@ -100,7 +104,7 @@ class DailyRun:
         if "is_current" not in history.columns:
             history = start_history(history, self.run_date)
         # Orders tell only the city. A new version keeps the customer's other attributes.
-        others = current_versions(history, CUSTOMER_CITY).drop("customer_key", "city", *schemas.VALIDITY.names)
+        others = _current_buyers(history, sold).drop("customer_key", "city", *schemas.VALIDITY.names)
         cities = sold.select("customer_id", "order_id", F.col("customer_city").alias("city"))
         incoming = latest(cities, ["customer_id"], ["order_id"]).join(others, "customer_id", "left")
         reserved = base.properties.get(RESERVED_KEY, 0)
@@ -123,3 +127,8 @@ class DailyRun:
                 log.exception("stage %s failed; %d retries left", step.__name__, retries_left)
                 time.sleep(self.retry_delay)
         return step(*inputs)
+
+
+def _current_buyers(history: DataFrame, sold: DataFrame) -> DataFrame:
+    """The current versions of at least the customers in ``sold``."""
+    return current_versions(narrowed_to(history, sold, ["customer_id"]), CUSTOMER_CITY)

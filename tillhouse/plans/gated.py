@@ -1,6 +1,6 @@
 """Load behind a quality gate, which keeps whole batches out while their source looks broken."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -24,7 +24,7 @@ def load_behind_gate(
 ) -> list[date]:
     """Load each ``load_date`` of ``batches`` unless its rejection rate is above ``threshold``.
 
-    Such a batch raises an alert and is kept whole for ``release_batch``; their dates are returned.
+    Such a batch raises an alert and is kept whole for ``release_batches``; their dates are returned.
     Metrics are stored and rejects quarantined for all batches. No mark applies.
     """
     with staging_scope(warehouse.spark):
@@ -40,12 +40,17 @@ def load_behind_gate(
     return held_dates
 
 
-def release_batch(warehouse: Warehouse, load_date: DateLike, catalogue: DataFrame) -> None:
-    """Load the good rows of a held batch after all. Orders corrected since then keep their newer facts."""
+def release_batches(warehouse: Warehouse, load_dates: Iterable[DateLike]) -> None:
+    """Load the good rows of held batches after all, at the prices in the product dimension.
+
+    Orders corrected since then keep their newer facts.
+    """
     held = warehouse.held_batches
-    batch = held.snapshot().within([[as_date(load_date)]])
-    if not batch.folders:
-        raise LookupError(f"no batch of {load_date} is held in {warehouse.folder}")
-    with staging_scope(warehouse.spark):
-        warehouse.store_orders(held.read(batch).where(IS_LOADABLE), catalogue)
-    held.commit(lambda base: base.minus(batch))
+    wanted = {(as_date(day).isoformat(),) for day in load_dates}
+    batches = held.snapshot().within(wanted)
+    if absent := sorted(day for (day,) in wanted - batches.partitions):
+        raise LookupError(f"no batch of {', '.join(absent)} is held in {warehouse.folder}")
+    if wanted:
+        with staging_scope(warehouse.spark):
+            warehouse.store_orders(held.read(batches).where(IS_LOADABLE), catalogue=None)
+        held.commit(lambda base: base.minus(batches))

@@ -10,12 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.analytics.revenue import category_revenue
 from tillhouse.concurrency import together
 from tillhouse.operators.literals import literal_rows
 from tillhouse.operators.winners import NEWEST_DELIVERY
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.quality.rules import BASIC_RULES, IS_CLEAN, IS_LOADABLE, IS_REJECTED, Rule, tag_orders
+from tillhouse.quality.rules import (
+    BASIC_RULES,
+    COMPLETENESS_RULES,
+    IS_CLEAN,
+    IS_LOADABLE,
+    IS_REJECTED,
+    Rule,
+    tag_orders,
+)
 from tillhouse.storage.mark import above_mark
 from tillhouse.storage.staging import stage, staging_scope
 
@@ -28,11 +35,17 @@ class LoadPolicy:
 
     Of an order's loadable rows the greatest by ``precedence`` wins. Rows without a positive order id
     can never be above the mark; ``screen_unnumbered`` takes them anyway, for ``rules`` to reject.
+    The last ``look_back`` ids up to the mark are taken again, which catches late and corrected orders.
     """
 
     rules: Sequence[Rule] = BASIC_RULES
     precedence: Sequence[str] = NEWEST_DELIVERY
     screen_unnumbered: bool = False
+    look_back: int = 0
+
+    def new_rows(self, orders: DataFrame, mark: int) -> DataFrame:
+        """The rows that a load takes when the mark stands at ``mark``."""
+        return above_mark(orders, mark - self.look_back, or_unnumbered=self.screen_unnumbered)
 
 
 FEED_POLICY = LoadPolicy()
@@ -74,13 +87,13 @@ def load_new_orders(
     leaves a row in the run log and a current revenue report.
     """
     mark = warehouse.mark.read()
-    new = above_mark(orders, mark, or_unnumbered=policy.screen_unnumbered)
+    new = policy.new_rows(orders, mark)
     tally = _Tally() if new.isEmpty() else _validate_and_store(warehouse, new, catalogue, policy)
     mark_after = max(mark, tally.highest_clean_id or mark)
     if mark_after != mark:
         warehouse.mark.save(mark_after)
 
-    fact_rows, _ = together(warehouse.spark, warehouse.facts.read().count, partial(_refresh_report, warehouse))
+    fact_rows, _ = together(warehouse.spark, warehouse.facts.read().count, warehouse.refresh_report)
     entry = RunLog(
         run_no=warehouse.runs.snapshot().properties.get("run_no", 0) + 1,
         mark_before=mark,
@@ -97,6 +110,22 @@ def load_new_orders(
     return entry
 
 
+def retry_rejects(warehouse: Warehouse, catalogue: DataFrame, policy: LoadPolicy = FEED_POLICY) -> None:
+    """Validate the quarantined rows again, as after a catalogue update, and load those that pass now.
+
+    Loads do not come back for rows that the mark has passed. These leave the quarantine only once
+    their facts are stored, so a retry that stops is simply run again.
+    """
+    held = warehouse.quarantine.snapshot()
+    if not held.folders:
+        return
+    with staging_scope(warehouse.spark):
+        retried = stage(tag_orders(warehouse.quarantine.read(held), catalogue, (*policy.rules, *COMPLETENESS_RULES)))
+        warehouse.store_orders(retried.where(IS_CLEAN), catalogue, policy.precedence)
+        warehouse.quarantine.replace_folders(held, retried.where(IS_REJECTED))
+    warehouse.refresh_report()
+
+
 def _validate_and_store(warehouse: Warehouse, new: DataFrame, catalogue: DataFrame, policy: LoadPolicy) -> _Tally:
     with staging_scope(warehouse.spark):
         tagged = stage(tag_orders(new, catalogue, policy.rules))
@@ -109,10 +138,3 @@ def _validate_and_store(warehouse: Warehouse, new: DataFrame, catalogue: DataFra
             steps.append(partial(warehouse.store_orders, tagged.where(IS_LOADABLE), catalogue, policy.precedence))
         together(warehouse.spark, *steps)
     return tally
-
-
-def _refresh_report(warehouse: Warehouse) -> None:
-    """Store revenue by category, unless the stored report is of these very facts and products."""
-    versions = [warehouse.facts.snapshot().version, warehouse.products.snapshot().version]
-    if warehouse.revenue_report.snapshot().properties.get("versions") != versions:
-        warehouse.revenue_report.overwrite(category_revenue(warehouse.star()), versions=versions)

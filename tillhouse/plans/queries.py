@@ -14,7 +14,7 @@ from tillhouse.modelling.dimensions import current_catalogue
 from tillhouse.modelling.star import MEASURES, SALE, read_star
 from tillhouse.plans.csv_loads import load_csv_files, rebuild_from_csv
 from tillhouse.plans.daily import DailyRun
-from tillhouse.plans.gated import load_behind_gate
+from tillhouse.plans.gated import load_behind_gate, release_batches
 from tillhouse.plans.incremental import load_new_orders
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.metrics import ALERT_THRESHOLD
@@ -85,6 +85,14 @@ def quality_gated_load(spark: SparkSession, data_dir: str, threshold: float = AL
     return warehouse.star().resolve("order_id", "load_date", "product_id", "customer_id", "order_date", *MEASURES)
 
 
+def held_batch_release(spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Load behind the gate, then release the batches it held, and return the facts that come from those."""
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    held_dates = load_behind_gate(warehouse, *_feed(spark, data_dir), threshold)
+    release_batches(warehouse, held_dates)
+    return warehouse.star().resolve("load_date", *SALE).where(F.col("load_date").isin(held_dates))
+
+
 class _Stopped(Exception):
     """Ends a load at the point that a rehearsal has chosen."""
 

@@ -8,17 +8,20 @@ that run at once never issue one twice.
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.analytics.revenue import category_revenue
 from tillhouse.concurrency import together
 from tillhouse.functions.dates import year_and_month
 from tillhouse.modelling import dimensions
 from tillhouse.modelling.facts import BY_CUSTOMER_AND_CITY, build_facts
 from tillhouse.modelling.star import Star
+from tillhouse.operators.joins import narrowed_to
 from tillhouse.operators.upsert import upsert
 from tillhouse.operators.winners import NEWEST_DELIVERY, latest
 from tillhouse.quality.metrics import batch_metrics
@@ -36,6 +39,8 @@ FACT_TABLE = schemas.schema_of(schemas.FACT, LINEAGE, year=schemas.INT, month=sc
 
 # The dimension property with the highest key that must not be issued, though no member holds it.
 RESERVED_KEY = "reserved_key"
+# The property with the last version of the product dimension that moved a product to another category.
+_CATEGORIES_SINCE = "categories_since"
 
 
 class Warehouse:
@@ -98,44 +103,62 @@ class Warehouse:
         return raised
 
     def store_orders(
-        self, loadable: DataFrame, catalogue: DataFrame, precedence: Sequence[str] = NEWEST_DELIVERY
+        self, loadable: DataFrame, catalogue: DataFrame | None, precedence: Sequence[str] = NEWEST_DELIVERY
     ) -> None:
         """Extend the dimensions, and upsert one fact per order from its greatest row by ``precedence``."""
         self.extend_dimensions(loadable, catalogue)
-        self.upsert_facts(self.facts_for(latest(loadable, ["order_id"], precedence), self.customers.read()))
+        winners = latest(loadable, ["order_id"], precedence)
+        self.upsert_facts(self.facts_for(winners, self.customers.read(), skewed_like=loadable))
 
-    def extend_dimensions(self, orders: DataFrame, catalogue: DataFrame) -> None:
-        """Bring in the catalogue, and the orders' dates and pairs of customer and city."""
-        together(
-            self.spark,
-            partial(self.refresh_products, catalogue),
-            partial(self.extend_dates, orders),
-            partial(_extend, self.customers, dimensions.customer_pairs(orders), BY_CUSTOMER_AND_CITY, "customer_key"),
-        )
+    def extend_dimensions(self, orders: DataFrame, catalogue: DataFrame | None) -> None:
+        """Bring in the orders' dates and customers, and the ``catalogue``; pass None if that is already in."""
+        steps = [partial(self.extend_customers, orders), partial(self.extend_dates, orders)]
+        if catalogue is not None:
+            steps.append(partial(self.refresh_products, catalogue))
+        together(self.spark, *steps)
 
     def refresh_products(self, catalogue: DataFrame) -> None:
-        """Give stored products the catalogue's values, and new products a key."""
+        """Give new products a key, and rewrite the stored ones if the catalogue has other values for any."""
 
         def refreshed(base: Snapshot) -> Snapshot:
-            stored, reserved = self.products.read(base), base.properties.get(RESERVED_KEY)
-            products = dimensions.refresh_products(stored, catalogue, reserved).drop("is_new")
-            return base.only([]).plus(self.products.prepare(products))
+            stored, changed, recategorised = self.products.read(base), 0, 0
+            if base.folders:
+                differences = dimensions.compare_catalogue(stored, catalogue).where(F.col("change") == "changed")
+                changed, recategorised = differences.agg(F.count("*"), F.count_if("recategorised")).first()
+            if not changed:
+                return _extended(self.products, catalogue, ["product_id"], "product_key", base)
+            products = dimensions.refresh_products(stored, catalogue, base.properties.get(RESERVED_KEY))
+            rewritten = base.only([]).plus(self.products.prepare(products.drop("is_new")))
+            return rewritten.noting(**{_CATEGORIES_SINCE: base.version + 1}) if recategorised else rewritten
 
         self.products.commit(refreshed)
 
+    def extend_customers(self, orders: DataFrame) -> None:
+        """Give the orders' new pairs of customer and city a key."""
+        if "is_current" in self.customers.snapshot().schema.names:
+            raise ValueError(f"{self.folder} keeps customer history, which only the daily run can extend")
+        pairs = dimensions.customer_pairs(orders)
+        self.customers.commit(partial(_extended, self.customers, pairs, BY_CUSTOMER_AND_CITY, "customer_key"))
+
     def extend_dates(self, orders: DataFrame) -> None:
         """Give the orders' new dates a key."""
-        _extend(self.dates, dimensions.order_days(orders), ["date"], "date_key")
+        self.dates.commit(partial(_extended, self.dates, dimensions.order_days(orders), ["date"], "date_key"))
 
     def facts_for(
-        self, orders: DataFrame, customers: DataFrame, customer_link: Sequence[str] = BY_CUSTOMER_AND_CITY
+        self,
+        orders: DataFrame,
+        customers: DataFrame,
+        customer_link: Sequence[str] = BY_CUSTOMER_AND_CITY,
+        *,
+        skewed_like: DataFrame | None = None,
     ) -> DataFrame:
         """Fact rows for ``orders``. Where a product or a date has several keys, the highest is used."""
-        products = latest(self.products.read(), ["product_id"], ["product_key"])
-        dates = latest(self.dates.read(), ["date"], ["date_key"])
+        ordered_products = narrowed_to(self.products.read(), orders, ["product_id"])
+        products = latest(ordered_products, ["product_id"], ["product_key"])
+        dates = self.dates.read().groupBy("date").agg(F.max("date_key").alias("date_key"))
         keep = [*(name for name in LINEAGE.names if name in orders.columns), "year", "month"]
         dated = orders.withColumns(year_and_month("order_date"))
-        return build_facts(dated, products, customers, dates, customer_link, keep)
+        return build_facts(dated, products, customers, dates, customer_link, keep, skewed_like=skewed_like)
 
     def upsert_facts(self, facts: DataFrame) -> None:
         """Update or insert by order id. A fact from a newer delivery is never replaced by an older one."""
@@ -145,16 +168,37 @@ class Warehouse:
         """Make ``facts`` the whole fact table."""
         return self.facts.overwrite(_as_stored(facts))
 
+    def refresh_report(self) -> None:
+        """Bring the stored revenue by category up to date.
+
+        While facts were only added and no product changed its category, just the added files are read.
+        """
+
+        def refreshed(report: Snapshot) -> Snapshot:
+            facts, products = self.facts.snapshot(), self.products.snapshot()
+            basis = {"facts_version": facts.version, _CATEGORIES_SINCE: products.properties.get(_CATEGORIES_SINCE, 0)}
+            if report.properties == basis:
+                return report
+            summed = self.facts.snapshot(report.properties.get("facts_version", 0))
+            same_categories = report.properties.get(_CATEGORIES_SINCE) == basis[_CATEGORIES_SINCE]
+            still_holds = same_categories and not summed.minus(facts).folders
+            unsummed = self.facts.read(facts.minus(summed) if still_holds else facts)
+            totals = category_revenue(unsummed, self.products.read(products))
+            if still_holds:
+                both = totals.unionByName(self.revenue_report.read(report))
+                totals = both.groupBy("category").agg(F.sum("total_revenue").alias("total_revenue"))
+            return replace(self.revenue_report.write_files(totals), properties=basis)
+
+        self.revenue_report.commit(refreshed)
+
 
 def _as_stored(facts: DataFrame) -> DataFrame:
     absent = {field.name: F.lit(None).cast(field.dataType) for field in LINEAGE if field.name not in facts.columns}
     return facts.withColumns(absent).select(*FACT_TABLE.names)
 
 
-def _extend(dimension: Table, members: DataFrame, identity: Sequence[str], key: str) -> None:
-    def extended(base: Snapshot) -> Snapshot:
-        stored, reserved = dimension.read(base), base.properties.get(RESERVED_KEY)
-        added = dimensions.new_members(stored, members, identity, key, reserved)
-        return base if added.isEmpty() else base.plus(dimension.prepare(added))
-
-    dimension.commit(extended)
+def _extended(dimension: Table, members: DataFrame, identity: Sequence[str], key: str, base: Snapshot) -> Snapshot:
+    """The version ``base`` of a dimension, with a key for each of the ``members`` that it lacks."""
+    stored, reserved = dimension.read(base), base.properties.get(RESERVED_KEY)
+    added = dimensions.new_members(stored, members, identity, key, reserved)
+    return base if added.isEmpty() else base.plus(dimension.prepare(added))

@@ -13,7 +13,7 @@ _LOOK_BACK_DAYS = (90, 180, 365)
 
 
 def repurchase_chances(star: Star, cutoff: DateLike, months: int = 3) -> DataFrame:
-    """For each customer before ``cutoff``: the ``probability`` of buying in the next ``months``, and if they ``bought``.
+    """Per customer before ``cutoff``: the ``probability`` of buying in the next ``months``, and if they ``bought``.
 
     A logistic regression learns from the same question asked one period earlier, so neither its
     inputs nor its labels come from ``cutoff`` or later.
@@ -35,8 +35,8 @@ def repurchase_chances(star: Star, cutoff: DateLike, months: int = 3) -> DataFra
     if share in (None, 0, 1):
         scored = current.withColumn("probability", F.lit(0.5 if share is None else share))
     else:
-        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-3, predictionCol="probability")
-        scored = regression.fit(examples).transform(current)
+        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-3)
+        scored = regression.setPredictionCol("probability").fit(examples).transform(current)
     return scored.select("customer_id", "past_orders", "bought", "probability")
 
 

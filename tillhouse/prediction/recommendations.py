@@ -84,7 +84,8 @@ def _product_votes(group_purchases: DataFrame) -> DataFrame:
     """Each product votes for the taste whose members buy it furthest beyond chance."""
     surplus = F.col("fans") - 1 - F.col("group_size") * F.col("share")
     ballot = F.struct((surplus / (F.col("buyers") + _PRIOR_CUSTOMERS)).alias("vote"), "taste")
-    return stage(group_purchases.groupBy("product_key").agg(F.max(ballot).alias("best")).select("product_key", "best.*"))
+    best = group_purchases.groupBy("product_key").agg(F.max(ballot).alias("best"))
+    return stage(best.select("product_key", "best.*"))
 
 
 def _rankings(group_purchases: DataFrame, products: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from tillhouse.functions.dates import arrival_day
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.winners import top_per_group
 
-# Ids are compared within nested ranges. Three levels of 21 bits span every positive bigint, and no
-# range holds more than 2^21 ranges of the level below.
-_RANGE_SHIFTS = (0, 21, 42)
-_RANGE_BITS = 21
+# Ids are packed 32 to a word, and words are compared within nested ranges. Four levels span every
+# positive bigint, and no range holds more than 2^15 ranges of the level below.
+_WORD_SHIFT = 5
+_WORD_IDS = 1 << _WORD_SHIFT
+_RANGE_BITS = 15
 
 
 def unlisted_products(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -69,22 +70,32 @@ def repeated_orders(orders: DataFrame) -> DataFrame:
 def missing_id_ranges(rows: DataFrame, column: str = "order_id") -> DataFrame:
     """The maximal runs of integers that are missing between the positive values of ``column``.
 
-    A gap lies between two neighbouring ids. Either they share a small id range, or one ends a
-    range and the other starts a later one; so gaps are found range by range and level by level,
-    with no global sort.
+    Ids are packed into words of bits before the shuffle. A gap lies between two neighbouring ids,
+    which either share a word, or one ends a range of words and the other starts a later one; so
+    gaps are found word by word and then level by level, with no global sort.
     """
-    ids = rows.select(F.col(column).cast("bigint").alias("id")).where(F.col("id") > 0)
+    words = (
+        rows.select(F.col(column).cast("bigint").alias("id"))
+        .where(F.col("id") > 0)
+        .groupBy(F.col("id").bitwiseAND(-_WORD_IDS).alias("base"))
+        .agg(F.bit_or(F.expr(f"1L << int(id % {_WORD_IDS})")).alias("bits"))
+    )
+    places = F.filter(F.lit(list(range(_WORD_IDS))), lambda place: F.getbit("bits", place) == 1)
+    words = words.select(F.transform(places, lambda place: F.col("base") + place).alias("ids"))
+    neighbours = F.arrays_zip("ids", F.slice("ids", 2, _WORD_IDS))
+    gaps_within_words = words.select(F.inline(neighbours).alias("last_id", "next_id"))
+    ends = words.select(F.array_min("ids").alias("first_id"), F.array_max("ids").alias("last_id"))
 
     def gaps_between_ranges(shift: int) -> DataFrame:
-        ranges = ids.groupBy(F.shiftright("id", shift).alias("range")).agg(
-            F.min("id").alias("first_id"), F.max("id").alias("last_id")
+        ranges = ends.groupBy(F.shiftright("first_id", shift).alias("range")).agg(
+            F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id")
         )
         siblings = Window.partitionBy(F.shiftright("range", _RANGE_BITS)).orderBy("range")
         return ranges.select("last_id", F.lead("first_id").over(siblings).alias("next_id"))
 
     missing = F.col("next_id") - F.col("last_id") - 1
     return (
-        reduce(DataFrame.unionByName, map(gaps_between_ranges, _RANGE_SHIFTS))
+        reduce(DataFrame.unionByName, map(gaps_between_ranges, range(_WORD_SHIFT, 63, _RANGE_BITS)), gaps_within_words)
         .where(missing > 0)
         .select(
             (F.col("last_id") + 1).alias("gap_start"),

@@ -43,5 +43,5 @@ def replay_quarantine(
     replayed = tag_orders(held.withColumnRenamed("reject_reason", "first_reason"), products, rules)
     released = replayed.where(IS_CLEAN).drop("first_reason", "reject_reason")
     clean.replace_partitions(released.withColumn("release", F.lit(snapshot.version)), [[snapshot.version]])
-    quarantine.overwrite(replayed.where(IS_REJECTED).select(*held.columns))
+    quarantine.replace_folders(snapshot, replayed.where(IS_REJECTED).select(*held.columns))
     return replayed

@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup, not_among
 from tillhouse.operators.winners import NEWEST_DELIVERY, flag_latest
+from tillhouse.storage.staging import stage
 
 
 class Rule(NamedTuple):
@@ -40,10 +41,17 @@ IS_LOADABLE = f"{IS_CLEAN} AND {IS_COMPLETE}"
 
 
 def with_listing(orders: DataFrame, products: DataFrame, *, skewed_like: DataFrame | None = None) -> DataFrame:
-    """Add ``product_is_listed``: whether ``products`` has the row's ``product_id``, compared exactly."""
-    listed = products.select("product_id").distinct().withColumn("product_is_listed", F.lit(True))
-    checked = lookup(orders, listed, ["product_id"], skewed_like=skewed_like)
-    return checked.withColumn("product_is_listed", F.isnotnull("product_is_listed"))
+    """Add ``product_is_listed``: whether ``products`` has the row's ``product_id``, compared exactly.
+
+    A catalogue too large to broadcast is first compared with the distinct ordered ids. The unlisted
+    ones are normally few, and looking those up instead spares the orders a shuffle.
+    """
+    ids, is_listed = products.select("product_id").distinct(), F.isnotnull("_found")
+    if not (orders.isStreaming or fits_broadcast(ids)):
+        ids = stage(not_among(orders.select("product_id").distinct(), ids, ["product_id"]))
+        is_listed = F.isnotnull("product_id") & F.isnull("_found")
+    checked = lookup(orders, ids.withColumn("_found", F.lit(True)), ["product_id"], skewed_like=skewed_like)
+    return checked.withColumn("product_is_listed", is_listed).drop("_found")
 
 
 def first_failure(rules: Sequence[Rule]) -> Column:

@@ -12,6 +12,7 @@ keep their version, and earlier versions can still be read.
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import islice
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -138,6 +139,14 @@ class Table:
         """The full paths of the snapshot's folders, for tools that read Parquet directly."""
         return [f"{self.folder}/{folder}" for folder in snapshot.folders]
 
+    def retired_paths(self, versions_kept: int) -> list[str]:
+        """The folders that only versions before the newest ``versions_kept`` use, for a retention job to remove."""
+        if versions_kept < 1:
+            raise ValueError("at least the latest version must be kept")
+        history = self.history()
+        in_use = {path for recent in islice(history, versions_kept) for path in self.paths(recent)}
+        return sorted({path for older in history for path in self.paths(older)} - in_use)
+
     def overwrite(self, rows: DataFrame, **properties: Any) -> Snapshot:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         written = self.write_files(self._gathered(rows))
@@ -160,6 +169,17 @@ class Table:
         replaced = [*written.partitions, *partitions]
         return self.commit(lambda base: base.minus(base.within(replaced)).plus(written).noting(**properties))
 
+    def replace_folders(self, old: Snapshot, rows: DataFrame) -> Snapshot:
+        """Put ``rows`` in the place of the folders of ``old``, keeping whatever was appended since."""
+        written = self.prepare(rows)
+
+        def swapped(base: Snapshot) -> Snapshot:
+            if old.minus(base).folders:
+                raise RuntimeError(f"another writer has already replaced these rows of {self.folder}")
+            return base.minus(old).plus(written)
+
+        return self.commit(swapped)
+
     def commit(self, change: Callable[[Snapshot], Snapshot]) -> Snapshot:
         """Publish ``change(latest version)`` as the next version, unless it changes nothing.
 

@@ -49,7 +49,8 @@ class LiveHistory:
         if (stored := self.table.snapshot()).folders:
             statements = statements.unionByName(among(self.table.read(stored), rows, [key]))
 
-        later_days = Window.partitionBy(key).orderBy(F.desc("effective_date")).rowsBetween(Window.unboundedPreceding, -1)
+        newest_first = Window.partitionBy(key).orderBy(F.desc("effective_date"))
+        later_days = newest_first.rowsBetween(Window.unboundedPreceding, -1)
         starts = F.col("_starts")
         next_start = F.min(F.when(starts, F.col("effective_date"))).over(later_days)
         state = F.when(~starts, "repeat").when(F.isnull("_expiry"), "current").otherwise("closed")

@@ -15,7 +15,7 @@ from tillhouse.operators.winners import top_per_group
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.metrics import ALERT_THRESHOLD, with_alert
 from tillhouse.quality.rules import IS_CLEAN, STRICT_RULES, clean_orders, tag_orders
-from tillhouse.storage.staging import stage
+from tillhouse.storage.staging import stage, staging_scope
 from tillhouse.storage.table import Table, monthly_table
 from tillhouse.streaming.increments import StreamJob
 
@@ -23,15 +23,18 @@ from tillhouse.streaming.increments import StreamJob
 def load_orders(stream: DataFrame, catalogue: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Validate each increment, quarantine its rejects and upsert the rest into ``warehouse``.
 
-    No row is too late, and an order's newest delivery wins whichever increment brings it.
+    No row is too late, and an order's newest delivery wins whichever increment brings it. The
+    ``catalogue`` is brought into the product dimension here, once, and not by every increment.
     """
+    with staging_scope(warehouse.spark):
+        warehouse.refresh_products(catalogue)
 
     def handle(increment: DataFrame, _: int) -> None:
         tagged = stage(tag_orders(increment.withColumn("load_date", arrival_day()), catalogue, STRICT_RULES))
         together(
             warehouse.spark,
             partial(warehouse.quarantine_rejects, tagged),
-            partial(warehouse.store_orders, tagged.where(IS_CLEAN), catalogue),
+            partial(warehouse.store_orders, tagged.where(IS_CLEAN), catalogue=None),
         )
 
     return StreamJob(stream, handle, f"{warehouse.folder}/_progress")

@@ -11,7 +11,7 @@ from tillhouse.modelling.dimensions import current_catalogue
 from tillhouse.modelling.star import SALE
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.inputs import read_input, read_inputs
-from tillhouse.storage.staging import new_folder
+from tillhouse.storage.staging import new_folder, stage
 from tillhouse.storage.table import Table
 from tillhouse.streaming import orders
 from tillhouse.streaming.dimensions import LiveHistory
@@ -24,7 +24,7 @@ def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order stream into a warehouse, late and corrected orders included, and return its facts."""
     feed, products = read_inputs(spark, data_dir, "raw_orders", "raw_products")
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    replay_feed(feed, partial(orders.load_orders, catalogue=current_catalogue(products), warehouse=warehouse))
+    replay_feed(feed, partial(orders.load_orders, catalogue=stage(current_catalogue(products)), warehouse=warehouse))
     return warehouse.star().resolve(*SALE)
 
 
@@ -46,7 +46,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booked orders and revenue per order date, with orders over a week late counted apart."""
     feed, products = read_inputs(spark, data_dir, "raw_orders", "raw_products")
     totals = Table(spark, new_folder(spark, "daily-revenue"))
-    replay_feed(feed, partial(orders.book_daily_revenue, catalogue=current_catalogue(products), totals=totals))
+    replay_feed(feed, partial(orders.book_daily_revenue, catalogue=stage(current_catalogue(products)), totals=totals))
     return totals.read()
 
 
