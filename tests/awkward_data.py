@@ -30,11 +30,13 @@ NOT_FINITE = [NAN, INFINITY, -INFINITY]
 
 CSV_IDS = ["007", "+8", "-3", "0", "", " 5", "5.0", "1e3", "٣", "9223372036854775807", "9223372036854775808", "5 "]
 CSV_QUANTITIES = [*"12345" * 4, "0", "-1", "", '""', '"2"', "2.5", "two", "2147483647", "2147483648", "0" * 30 + "4"]
-CSV_DATES = [*["2026-01-05", "2026-01-31", '"2026-02-01"'] * 5, "2024-02-29", "2026-02-29", "2026-1-5", "", "0000-01-01"]
+CSV_DATES = [*["2026-01-05", "2026-01-31", '"2026-02-01"'] * 5, "2024-02-29", "2026-02-29", "2026-1-5", ""]
+CSV_DATES += ["0000-01-01"]
 CSV_TEXT = ["Austin", '"a,b"', '"say ""hi"""', '""""', '""', "", " ", '" "', "back\\slash", '"back\\"', "#x", "a\x1fb"]
 CSV_PRICES = ["1.25", "19.5", "+3", "-2.50", "0", "", "1.", ".5", "1e3", "NaN", "$4", '"7.5"', "1.5d"]
-BROKEN_LINES = ["", " ", "\t", '1,"cut off', "1;C1;x;P1;1;2026-01-05", ",,,,,", ",,,", ",,,,,,", '1,C1,a"b,P1,1,2026-01-05']
-BROKEN_LINES += ['1,C1,"a"b,P1,1,2026-01-05', '1,C1,a,P1,1,"2026-01-05', 'P1, "a",b,1', "# note", '"' + 'a""' * 5000]
+BROKEN_LINES = ["", " ", "\t", '1,"cut off', "1;C1;x;P1;1;2026-01-05", ",,,,,", ",,,", ",,,,,,"]
+BROKEN_LINES += ['1,C1,a"b,P1,1,2026-01-05', '1,C1,"a"b,P1,1,2026-01-05', '1,C1,a,P1,1,"2026-01-05', 'P1, "a",b,1']
+BROKEN_LINES += ["# note", '"' + 'a""' * 5000]
 FILE_NAMES = ["plain.csv", "with space.csv", "a+b%20c.csv", "_hidden[1]{x}*.csv", "sub/dir=1.csv", "007"]
 
 

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -18,8 +19,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "tillhouse-tests",
         {
             "spark.master": "local[*]",
-            "spark.log.level": "ERROR",
+            "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, which end before the optimising compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "20",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -29,6 +34,25 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def shuffling(spark: SparkSession) -> SparkSession:
+    """A session in which no table is small enough to broadcast, so jobs take the paths of large data."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(params=["spark", "shuffling"])
+def each_session(request: pytest.FixtureRequest) -> SparkSession:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def folder(tmp_path: Path) -> str:
+    """An unused path, with characters in it that file URIs escape."""
+    return str(tmp_path / "a b+c")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -2,21 +2,22 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.jobs import Job, defining_sql
+from tillhouse.jobs import Job, defining_sql, with_shared_terms
 from tillhouse.sources.inputs import INPUT_SCHEMAS
 
 day = date.fromisoformat
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+MANY_TASKS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 _SPARK_TYPE = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -26,6 +27,36 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, rows.select(*columns or rows.columns).collect()))
 
 
+def mapping(rows: DataFrame, key: str, *values: str) -> dict:
+    """The rows by ``key``, which must be unique; several ``values`` come as a tuple."""
+    collected = rows.select(key, *values).collect()
+    result = {row[0]: row[1] if len(values) == 1 else tuple(row[1:]) for row in collected}
+    assert len(result) == len(collected), f"{key} is not unique"
+    return result
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
+class Outage(Exception):
+    """A failure that a test brings about."""
+
+
+def failing(function: Callable, times: int = 1) -> Callable:
+    """Like ``function``, except that its first calls raise ``Outage`` without doing anything."""
+    calls = count()
+
+    def unreliable(*args: object, **options: object) -> object:
+        if next(calls) < times:
+            raise Outage
+        return function(*args, **options)
+
+    return unreliable
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; after ``rows.collect()`` it is the plan that ran."""
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -53,6 +84,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact_rows(data_dir: str, query: str) -> list[tuple]:
+    """What DuckDB answers to a ``query`` over the input tables and the shared terms."""
+    return duckdb_over(data_dir).execute(with_shared_terms(query)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> None:
     """Check the columns, types and rows of a job's ``result`` against its SQL definition."""
     cursor = duckdb_over(data_dir).execute(defining_sql(job))

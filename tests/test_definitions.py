@@ -1,15 +1,42 @@
 """Every job that has a SQL definition returns what DuckDB computes from it."""
 
+import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
-from tests.support import assert_matches_sql
-from tillhouse.jobs import all_jobs, defining_sql
+from tests.support import assert_matches_sql, plan_of
+from tillhouse.jobs import Job, all_jobs, defining_sql
 
 DEFINED = {name: job for name, job in all_jobs().items() if defining_sql(job)}
 
+# The sample tables take the broadcast paths, and the odd rows take the paths of large data.
+SESSION_FOR = {"sample_dir": "spark", "awkward_dir": "shuffling"}
+
+
+def check(job: Job, spark: SparkSession, data_dir: str) -> None:
+    result = job(spark, data_dir)
+    assert_matches_sql(result, job, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+
+
+@pytest.fixture(scope="module")
+def checks(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
+    """Starts all selected checks side by side, since one small job leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["data"], case["name"]): pool.submit(
+            check, DEFINED[case["name"]], *map(request.getfixturevalue, (SESSION_FOR[case["data"]], case["data"]))
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_job_matches_its_sql(spark, request, data, name):
-    data_dir, job = request.getfixturevalue(data), DEFINED[name]
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
+@pytest.mark.parametrize("data", SESSION_FOR)
+def test_job_matches_its_sql(checks, data, name):
+    checks[data, name].result()
