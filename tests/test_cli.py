@@ -18,7 +18,7 @@ def shared_session(spark, monkeypatch):
 
 @pytest.fixture
 def inputs(tmp_path) -> Path:
-    (tmp_path / "products.csv").write_text(f'{PRODUCT_HEADER}\nP1,"Hose, 20 m",Garden,10\nP2,Saw,Tools,25.5\n')
+    (tmp_path / "products.csv").write_text(f'{PRODUCT_HEADER}\nP1,"Hose, 20 m",Garden,10\nP2,Saw,Tools,25.5\nP3;')
     good = ["1,C1,Leeds,P1,2,2026-01-05", "2,C1,York,P2,2,2026-02-05"]
     bad = ["3,C1,York,P9,1,2026-02-05", "x,C1,York,P1,1,2026-02-05", "4,C1,Yo"]
     (tmp_path / "orders.csv").write_text("\n".join([ORDER_HEADER, *good, *bad]))
@@ -36,6 +36,7 @@ def test_load_reports_revenue_and_a_second_load_changes_nothing(spark, inputs, f
             "malformed_line": "4,C1,Yo",
         }
     assert (warehouse.mark.read(), warehouse.facts.snapshot().version) == (2, 1)
+    assert bag(warehouse.faulty_listings.read(), "line_text", "parse_error") == {("P3;", "malformed_line"): 1}
 
 
 def test_rebuild_replaces_the_facts(spark, inputs, folder):

@@ -78,7 +78,7 @@ def test_filters_on_parsed_columns_do_not_split_the_line_again(spark, tmp_path):
 
 
 def test_archived_files_are_restored_whole_under_their_names(spark, folder):
-    archived = [(name, number, f"line {number}") for name in FILE_NAMES for number in range(1, 9)]
+    archived = [(name, number, f"line {number}") for name in [*FILE_NAMES, "zürich.csv"] for number in range(1, 9)]
     unpack_files(frame(spark, schemas.ARCHIVED_LINES, archived), schemas.ORDER, folder, lines_per_part=4)
     lines = read_lines(spark, folder)
     restored = lines.select(delivered_name(lines.source_file).alias("file_name"), "line_text")

@@ -11,7 +11,7 @@ from tests.builders import frame
 from tests.support import MANY_TASKS, bag, largest_task_share, mapping, plan_of, settings
 from tillhouse.functions.money import cents
 from tillhouse.operators.graph import follow_chains, smallest_connected
-from tillhouse.operators.joins import as_of, lookup, narrowed_to, not_among
+from tillhouse.operators.joins import as_of, lookup, narrowed_to, unseen
 from tillhouse.operators.numbering import number_rows, running_total
 from tillhouse.operators.winners import flag_latest, latest
 
@@ -62,7 +62,7 @@ def test_a_small_batch_narrows_a_large_table_without_shuffling_it(spark):
         narrowed = narrowed_to(stored, batch, ["id"])
         assert "BroadcastHashJoin" in plan_of(narrowed)
         assert bag(narrowed) == {(7,): 1, (None,): 1}
-        assert bag(not_among(batch, stored, ["id"])) == {(-1,): 1}
+        assert bag(unseen(batch.union(batch), stored, ["id"])) == {(-1,): 1}
         assert narrowed_to(stored, stored, ["id"]) is stored
 
 

@@ -12,7 +12,7 @@ from tillhouse.jobs import all_jobs
 from tillhouse.maintenance.partitions import inventory
 from tillhouse.modelling.dimensions import current_catalogue
 from tillhouse.modelling.star import read_star
-from tillhouse.plans.csv_loads import CSV_POLICY, load_csv_files, read_csv_inputs, rebuild_from_csv
+from tillhouse.plans.csv_loads import CSV_POLICY, load_csv_files, rebuild_from_csv, receive_csv_files
 from tillhouse.plans.daily import DailyRun
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.metrics import ALERT_THRESHOLD
@@ -54,7 +54,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Do the scheduled run, with quality metrics and customer history, on the new orders of a folder."""
     run = DailyRun(Warehouse(spark, args.warehouse_dir), args.date, args.threshold, args.retries)
     if args.csv:
-        replace(run, policy=CSV_POLICY).run(*read_csv_inputs(spark, args.input_dir))
+        replace(run, policy=CSV_POLICY).run(*receive_csv_files(run.warehouse, args.input_dir))
     else:
         orders, products = read_inputs(spark, args.input_dir, "raw_orders", "raw_products")
         run.run(orders, current_catalogue(products))

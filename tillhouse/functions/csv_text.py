@@ -7,8 +7,11 @@ Here a pattern first decides whether text is well formed, and Spark converts onl
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One RFC 4180 field, quoted or bare. Possessive repeats keep matching linear on long fields.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# The fields of RFC 4180. Possessive repeats keep matching linear on long fields.
+_BARE = r'[^",]*+'
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = f'(?:"{_INSIDE_QUOTES}"|{_BARE})'
+_CONTENT_BEFORE_COMMA = f'"?+((?<="){_INSIDE_QUOTES}|{_BARE})"?+,'
 
 # How a value of each type must be written.
 _SPELLING = {
@@ -20,16 +23,10 @@ _SPELLING = {
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields as they are written, quotes included; null if its quoting is broken."""
+    """The line's fields without their enclosing quotes; null if its quoting is broken."""
     well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    between_commas = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, between_commas)
-
-
-def field_text(field: Column) -> Column:
-    """The text that one of the ``split_fields`` stands for, untrimmed; null if that is empty."""
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_BEFORE_COMMA))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, contents)
 
 
 def is_spelt_as(text: Column, type_name: str) -> Column:
@@ -37,6 +34,8 @@ def is_spelt_as(text: Column, type_name: str) -> Column:
     return text.rlike(rf"\A{_SPELLING[type_name]}\z")
 
 
-def parse_value(text: Column, type_name: str) -> Column:
-    """``text`` as a value of the named type; null if it is misspelt or does not fit."""
-    return text if type_name == "string" else F.when(is_spelt_as(text, type_name), text.try_cast(type_name))
+def parse_value(field: Column, type_name: str) -> Column:
+    """One of the ``split_fields`` as a value of the named type; null if it is empty, misspelt or does not fit."""
+    if type_name == "string":
+        return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(is_spelt_as(field, type_name), field.try_cast(type_name))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.dates import year_and_month
-from tillhouse.operators.joins import lookup, not_among
+from tillhouse.operators.joins import lookup, unseen
 from tillhouse.operators.numbering import highest, number_rows
 from tillhouse.operators.winners import NEWEST_DELIVERY, latest
 
@@ -26,13 +26,13 @@ def current_catalogue(products: DataFrame, precedence: Sequence[str] = NEWEST_DE
 
 
 def customer_pairs(orders: DataFrame) -> DataFrame:
-    """Each combination of ``customer_id`` and ``city`` that occurs in the orders."""
-    return orders.select("customer_id", F.col("customer_city").alias("city")).distinct()
+    """The ``customer_id`` and ``city`` of each order."""
+    return orders.select("customer_id", F.col("customer_city").alias("city"))
 
 
 def order_days(orders: DataFrame) -> DataFrame:
-    """Each ``date`` that occurs in the orders, with its calendar parts."""
-    return with_calendar_parts(orders.select(F.col("order_date").cast("date").alias("date")).distinct())
+    """The ``date`` of each order, with its calendar parts."""
+    return with_calendar_parts(orders.select(F.col("order_date").cast("date").alias("date")))
 
 
 def with_calendar_parts(days: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def product_dimension(catalogue: DataFrame) -> DataFrame:
 
 def customer_pair_dimension(orders: DataFrame) -> DataFrame:
     """One member per customer and city, with a ``customer_key``."""
-    return number_rows(customer_pairs(orders), ["customer_id", "city"], "customer_key")
+    return number_rows(customer_pairs(orders).distinct(), ["customer_id", "city"], "customer_key")
 
 
 def customer_dimension(orders: DataFrame) -> DataFrame:
@@ -63,17 +63,17 @@ def customer_dimension(orders: DataFrame) -> DataFrame:
 
 def date_dimension(orders: DataFrame) -> DataFrame:
     """One member per order date, with a ``date_key``."""
-    return number_rows(order_days(orders), ["date"], "date_key")
+    return number_rows(order_days(orders).distinct(), ["date"], "date_key")
 
 
 def new_members(
     stored: DataFrame, members: DataFrame, identity: Sequence[str], key: str, reserved: int | None = None
 ) -> DataFrame:
-    """Those of the distinct ``members`` whose ``identity`` is not stored yet, each with a fresh ``key``.
+    """The ``members`` whose ``identity`` is not stored yet, each once and with a fresh ``key``.
 
     Numbering continues after the highest stored key, or after ``reserved`` if that is higher.
     """
-    unknown = not_among(members, stored.select(*identity).distinct(), identity)
+    unknown = unseen(members, stored, identity)
     last_key = highest(stored, key)
     return number_rows(unknown, identity, key, after=last_key if reserved is None else max(last_key, reserved))
 
@@ -94,7 +94,7 @@ def compare_catalogue(stored: DataFrame, catalogue: DataFrame) -> DataFrame:
         .where(F.isnotnull("change"))
         .select("product_id", "product_key", "change", *flags)
     )
-    new = not_among(catalogue.select("product_id"), stored.select("product_id").distinct(), ["product_id"])
+    new = unseen(catalogue.select("product_id"), stored, ["product_id"])
     added = new.withColumns({"change": F.lit("new"), **dict.fromkeys(flags, F.lit(False))})
     return known.unionByName(added, allowMissingColumns=True)
 

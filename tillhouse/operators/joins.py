@@ -69,9 +69,16 @@ def among(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     return _join(rows, Lookup(others.select(*on).distinct(), on, "left_semi", nulls_match=True))
 
 
-def not_among(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose values of ``on`` do not occur in ``others``, null matching null; for distinct rows."""
-    return _join(rows, Lookup(narrowed_to(others.select(*on), rows, on), on, "left_anti", nulls_match=True))
+def unseen(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
+    """One row for each value of ``on`` that ``rows`` has and ``stored`` lacks, null matching null.
+
+    The other columns of ``rows`` must depend on ``on`` alone. Both sides meet in one aggregation,
+    which merges the copies of a hot value before the shuffle.
+    """
+    known = narrowed_to(stored.select(*on), rows, on).withColumn("_stored", F.lit(True))
+    both = rows.unionByName(known, allowMissingColumns=True)
+    merged = both.groupBy(*on).agg(*(F.max(name).alias(name) for name in both.columns if name not in on))
+    return merged.where(F.isnull("_stored")).select(*rows.columns)
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:

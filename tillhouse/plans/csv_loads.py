@@ -51,7 +51,7 @@ def load_csv_files(spark: SparkSession, input_dir: str, warehouse_dir: str) -> D
     """Load the orders above the warehouse's mark, and return revenue by category, highest first."""
     warehouse = Warehouse(spark, warehouse_dir)
     with staging_scope(spark):
-        load_new_orders(warehouse, *read_csv_inputs(spark, input_dir), CSV_POLICY)
+        load_new_orders(warehouse, *receive_csv_files(warehouse, input_dir), CSV_POLICY)
     return highest_first(warehouse.revenue_report.read())
 
 
@@ -62,7 +62,7 @@ def rebuild_from_csv(spark: SparkSession, input_dir: str, warehouse_dir: str) ->
     """
     warehouse = Warehouse(spark, warehouse_dir)
     with staging_scope(spark):
-        orders, catalogue = read_csv_inputs(spark, input_dir)
+        orders, catalogue = receive_csv_files(warehouse, input_dir)
         tagged = stage(rules.tag_orders(orders, catalogue, REBUILD_RULES))
         clean = tagged.where(rules.IS_CLEAN)
         together(
@@ -74,8 +74,17 @@ def rebuild_from_csv(spark: SparkSession, input_dir: str, warehouse_dir: str) ->
     return warehouse
 
 
-def read_csv_inputs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The order lines of an input folder, and its catalogue with each product at its highest listed price."""
+def receive_csv_files(warehouse: Warehouse, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The order lines of an input folder, and its catalogue with each product at its highest listed price.
+
+    The product files come whole every time, so their faulty lines replace those quarantined before.
+    """
+    spark = warehouse.spark
     listings = read_csv(spark, f"{input_dir}/products*", schemas.PRODUCT)
-    catalogue = stage(current_catalogue(listings, ("unit_price", "category", "product_name")))
-    return read_csv(spark, f"{input_dir}/orders*", schemas.ORDER), catalogue
+    catalogue, orders, _ = together(
+        spark,
+        partial(stage, current_catalogue(listings, ("unit_price", "category", "product_name"))),
+        partial(read_csv, spark, f"{input_dir}/orders*", schemas.ORDER),
+        partial(warehouse.faulty_listings.overwrite, listings.where("parse_error IS NOT NULL")),
+    )
+    return orders, catalogue

@@ -55,6 +55,7 @@ class Warehouse:
         self.facts = monthly_table(spark, f"{folder}/fact_sales", FACT_TABLE)
         self.mark = HighWaterMark(spark, f"{folder}/mark")
         self.quarantine = Table(spark, f"{folder}/quarantine", partition_by=["reject_reason"], sort_by=["order_id"])
+        self.faulty_listings = Table(spark, f"{folder}/product_quarantine")
         self.held_batches = Table(spark, f"{folder}/held_batches", partition_by=["load_date"])
         self.metrics = Table(spark, f"{folder}/batch_metrics")
         self.alerts = Table(spark, f"{folder}/alerts")

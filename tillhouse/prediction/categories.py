@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.staging import stage
 
-# Every name holds this made-up word; its weight is the category's prior.
+# Every name holds this made-up word. It lets the commonest category compete without any evidence.
 _ANY_NAME = ""
 # A word must be seen about this often before it outweighs the prior.
 _SMOOTHING = 2.0
@@ -21,13 +21,27 @@ def needing_category(catalogue: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def learn_word_weights(products: DataFrame) -> DataFrame:
-    """Naive Bayes as a table: how much each ``word`` of a name speaks for each ``category`` it was seen with."""
+    """Naive Bayes as a table: the ``weight`` of each ``word`` for each ``category`` it was seen with.
+
+    Of the categories that share no word with a name only the commonest can win, so the others are
+    never scored.
+    """
     examples = products.dropna(subset=["product_name", "category"])
-    priors = examples.groupBy("category").agg((F.count("*") / max(examples.count(), 1)).alias("prior"))
+    shares = examples.groupBy("category").agg((F.count("*") / max(examples.count(), 1)).alias("share"))
+    commonest = shares.agg(F.max(F.struct("share", "category"))["category"]).scalar()
+    is_real = F.col("word") != _ANY_NAME
+    evidence = F.when(is_real, F.log1p(F.col("count") / (F.col("share") * _SMOOTHING))).otherwise(0)
     seen = examples.select("category", _each_word()).groupBy("category", "word").count()
-    evidence = F.log1p(F.col("count") / (F.col("prior") * _SMOOTHING))
-    weight = F.when(F.col("word") == _ANY_NAME, F.log("prior")).otherwise(evidence) * _WEIGHT_SCALE
-    return stage(lookup(seen, priors, ["category"]).select("word", "category", weight.cast("bigint").alias("weight")))
+    return stage(
+        lookup(seen, shares, ["category"], skewed_like=examples)
+        .where(is_real | (F.col("category") == commonest))
+        .select(
+            "word",
+            "category",
+            (evidence * _WEIGHT_SCALE).cast("bigint").alias("weight"),
+            (F.log("share") * _WEIGHT_SCALE).cast("bigint").alias("prior"),
+        )
+    )
 
 
 def predict_categories(products: DataFrame, weights: DataFrame) -> DataFrame:
@@ -35,7 +49,7 @@ def predict_categories(products: DataFrame, weights: DataFrame) -> DataFrame:
     best = (
         lookup(products.select("product_id", _each_word()), weights, ["word"], "inner")
         .groupBy("product_id", "category")
-        .agg(F.sum("weight").alias("score"))
+        .agg((F.max("prior") + F.sum("weight")).alias("score"))
         .groupBy("product_id")
         .agg(F.max(F.struct("score", "category"))["category"].alias("predicted_category"))
     )

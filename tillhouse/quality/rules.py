@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast, lookup, not_among
+from tillhouse.operators.joins import fits_broadcast, lookup, unseen
 from tillhouse.operators.winners import NEWEST_DELIVERY, flag_latest
 from tillhouse.storage.staging import stage
 
@@ -48,7 +48,7 @@ def with_listing(orders: DataFrame, products: DataFrame, *, skewed_like: DataFra
     """
     ids, is_listed = products.select("product_id").distinct(), F.isnotnull("_found")
     if not (orders.isStreaming or fits_broadcast(ids)):
-        ids = stage(not_among(orders.select("product_id").distinct(), ids, ["product_id"]))
+        ids = stage(unseen(orders.select("product_id"), products, ["product_id"]))
         is_listed = F.isnotnull("product_id") & F.isnull("_found")
     checked = lookup(orders, ids.withColumn("_found", F.lit(True)), ["product_id"], skewed_like=skewed_like)
     return checked.withColumn("product_is_listed", is_listed).drop("_found")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.csv_text import field_text, parse_value, split_fields
+from tillhouse.functions.csv_text import parse_value, split_fields
 from tillhouse.storage.table import Table
 
 MALFORMED_LINE = "malformed_line"
@@ -21,16 +21,11 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType
     return parse_lines(read_lines(spark, paths), schema)
 
 
-def with_record(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``record``: a struct of the texts in ``line_text``, or null unless there is exactly one per name."""
-    fields = F.col("_fields")
-    texts = F.struct(*(field_text(fields[place]).alias(name) for place, name in enumerate(names)))
+def with_fields(lines: DataFrame, count: int) -> DataFrame:
+    """Add the array of the ``fields`` in ``line_text``, which is null unless there are exactly ``count``."""
     # No filter is pushed below a generator. Without one, every later condition would split the line again.
-    return (
-        lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("line_text")))))
-        .withColumn("record", F.when(F.size(fields) == len(names), texts))
-        .drop("_fields")
-    )
+    split = lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
+    return split.withColumn("fields", F.when(F.size("fields") == count, F.col("fields")))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -40,13 +35,14 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     A field that does not parse is null, and the first of them gives ``malformed_<column>``. Only
     lines with an error keep their ``line_text``. Other columns of ``lines`` pass through.
     """
-    record = F.col("record")
-    values = {field.name: parse_value(record[field.name], field.dataType.simpleString()) for field in schema}
-    error = F.when(record.isNull(), MALFORMED_LINE)
-    for name in schema.names:
-        error = error.when(record[name].isNotNull() & F.isnull(name), f"malformed_{name}")
+    values, error = {}, F.when(F.isnull("fields"), MALFORMED_LINE)
+    for place, column in enumerate(schema):
+        field, type_name = F.get("fields", place), column.dataType.simpleString()
+        values[column.name] = parse_value(field, type_name)
+        if type_name != "string":
+            error = error.when(F.isnull(column.name) & (field != ""), f"malformed_{column.name}")
     return (
-        with_record(lines, schema.names)
+        with_fields(lines, len(schema))
         .withColumns(values)
         .withColumn("parse_error", error)
         .withColumn("line_text", F.when(F.isnotnull("parse_error"), F.col("line_text")))

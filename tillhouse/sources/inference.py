@@ -1,11 +1,13 @@
 """Infer the column types of CSV files, to notice when a source drifts from its declared schema."""
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillhouse.functions.csv_text import is_spelt_as, parse_value
-from tillhouse.sources.csv_files import with_record
+from tillhouse.sources.csv_files import with_fields
 
 # The candidate types, narrowest first, each with the kinds of value that it can hold.
 _HOLDS = {
@@ -26,28 +28,29 @@ def infer_types(lines: DataFrame, schema: StructType, file_column: str = "source
     the shuffle, so its length does not matter.
     """
     return (
-        with_record(lines, schema.names)
+        with_fields(lines, len(schema))
         .groupBy(file_column)
-        .agg(F.array(*map(_column_verdict, schema)).alias("verdicts"))
+        .agg(F.array(*starmap(_column_verdict, enumerate(schema))).alias("verdicts"))
         .select(file_column, F.inline("verdicts"))
     )
 
 
 def _kind_bit(text: Column) -> Column:
-    """The bit of the narrowest type that holds ``text``; null for null."""
+    """The bit of the narrowest type that holds ``text``; null if there is no text."""
     # A failing cast costs an exception, so the 32-bit range is tested by comparison.
     whole = text.try_cast("bigint")
     by_size = F.when(whole.between(-(2**31), 2**31 - 1), _BIT["int"]).when(whole.isNotNull(), _BIT["bigint"])
     number = F.coalesce(F.when(~text.contains("."), by_size), F.lit(_BIT["double"]))
     return (
-        F.when(is_spelt_as(text, "double"), number)
+        F.when(F.ascii(text) > ord("9"), _BIT["string"])
+        .when(is_spelt_as(text, "double"), number)
         .when(parse_value(text, "date").isNotNull(), _BIT["date"])
-        .when(text.isNotNull(), _BIT["string"])
+        .when(text != "", _BIT["string"])
     )
 
 
-def _column_verdict(declared: StructField) -> Column:
-    text = F.col("record")[declared.name]
+def _column_verdict(place: int, declared: StructField) -> Column:
+    text = F.get("fields", place)
     kinds_seen = F.bit_or(_kind_bit(text))
 
     def fits(type_name: str) -> Column:
@@ -56,6 +59,6 @@ def _column_verdict(declared: StructField) -> Column:
     return F.struct(
         F.lit(declared.name).alias("column_name"),
         F.coalesce(*(F.when(fits(name), name) for name in _HOLDS), F.lit("string")).alias("inferred_type"),
-        F.count(text).alias("filled_values"),
+        F.count_if(text != "").alias("filled_values"),
         F.coalesce(~fits(declared.dataType.simpleString()), F.lit(False)).alias("drifted"),
     )

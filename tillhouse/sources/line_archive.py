@@ -20,7 +20,9 @@ def unpack_files(lines: DataFrame, schema: StructType, folder: str, lines_per_pa
     Each file becomes ``file_name=<name>/`` with one or more parts, so that a very long file is
     written by many tasks. Every part opens with the header of ``schema`` and keeps the line order.
     """
-    parted = lines.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
+    # Encoded names are plain ASCII, which every file system and locale accepts.
+    named = lines.withColumn("file_name", F.url_encode("file_name"))
+    parted = named.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
     headers = (
         parted.select("file_name", "part")
         .distinct()
@@ -42,4 +44,4 @@ def delivered_name(file_uri: Column) -> Column:
     """The name a file was delivered under: its own, or that of the archived file it is a part of."""
     path = percent_decode(file_uri)
     archived = F.regexp_extract(path, r"/file_name=([^/]+)/part=[^/]+/[^/]+\z", 1)
-    return F.when(archived != "", percent_decode(archived)).otherwise(F.substring_index(path, "/", -1))
+    return F.when(archived != "", F.url_decode(percent_decode(archived))).otherwise(F.substring_index(path, "/", -1))

@@ -17,8 +17,9 @@ FILES_PER_INCREMENT = 10_000
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_increment: int = FILES_PER_INCREMENT
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in ``folder``, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_increment).parquet(folder)
+    """The rows of the Parquet files that arrive under ``folder``, as a stream."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_increment)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from tillhouse import schemas
 from tillhouse.concurrency import together
 from tillhouse.functions.dates import arrival_day, year_and_month
 from tillhouse.functions.money import line_revenue
-from tillhouse.operators.joins import lookup, not_among
+from tillhouse.operators.joins import lookup, unseen
 from tillhouse.operators.upsert import upsert, within_range_of
 from tillhouse.operators.winners import top_per_group
 from tillhouse.plans.warehouse import Warehouse
@@ -47,11 +47,11 @@ def drop_resends(stream: DataFrame, output: Table) -> StreamJob:
     """
 
     def handle(increment: DataFrame, _: int) -> None:
-        versions = increment.distinct()
         if (seen := output.snapshot()).folders:
             nearby = output.read(seen).where(within_range_of(increment, "order_id"))
-            versions = not_among(versions, nearby, schemas.ORDER.names)
-        output.append(versions)
+            output.append(unseen(increment, nearby, schemas.ORDER.names))
+        else:
+            output.append(increment.distinct())
 
     numbered = stream.where(F.isnotnull("order_id")).select(*schemas.ORDER.names)
     return StreamJob(numbered, handle, f"{output.folder}/_progress")

@@ -1,16 +1,20 @@
 """Replay stored rows as arriving files, to backfill or rehearse a streaming job.
 
-The rows arrive in waves. The job is started anew for each, so it also shows that it can resume.
+All rows arrive, unchanged, in a few waves. The job stops after each wave and is started anew for
+the next, so a replay also shows that it can resume from its saved progress.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.concurrency import together
 from tillhouse.sources.line_archive import unpack_files
+from tillhouse.storage.files import FileSystem
 from tillhouse.storage.staging import new_folder
 from tillhouse.streaming.increments import StreamJob, watch_parquet
 
@@ -20,19 +24,29 @@ WAVES = 3
 def replay_feed(feed: DataFrame, job_for: Callable[[DataFrame], StreamJob], waves: int = WAVES) -> None:
     """Deliver all of ``feed`` in ``feed_seq`` order to the job that ``job_for`` makes of a stream."""
     spark = feed.sparkSession
-    landing = new_folder(spark, "landing")
     first, last = (value or 0 for value in feed.agg(F.min("feed_seq"), F.max("feed_seq")).first())
     cuts = [first + (last + 1 - first) * wave // waves for wave in range(waves + 1)]
-    for start, end in pairwise(cuts):
-        feed.where(F.col("feed_seq").between(start, end - 1)).write.mode("append").parquet(landing)
-        job_for(watch_parquet(spark, landing, feed.schema)).catch_up()
+    writers = [feed.where(F.col("feed_seq").between(start, end - 1)).write.parquet for start, end in pairwise(cuts)]
+    _deliver(spark, writers, lambda landing: job_for(watch_parquet(spark, landing, feed.schema)))
 
 
 def replay_files(
     lines: DataFrame, schema: StructType, job_for: Callable[[str], StreamJob], waves: int = WAVES
 ) -> None:
     """Deliver all archived CSV files to the job that ``job_for`` makes of a landing folder."""
-    landing = new_folder(lines.sparkSession, "landing")
-    for wave in range(waves):
-        unpack_files(lines.where(F.pmod(F.hash("file_name"), F.lit(waves)) == wave), schema, f"{landing}/{wave}")
-        job_for(landing).catch_up()
+    wave_of_file = F.pmod(F.hash("file_name"), F.lit(waves))
+    writers = [partial(unpack_files, lines.where(wave_of_file == wave), schema) for wave in range(waves)]
+    _deliver(lines.sparkSession, writers, job_for)
+
+
+def _deliver(
+    spark: SparkSession, writers: Sequence[Callable[[str], object]], job_for: Callable[[str], StreamJob]
+) -> None:
+    """Write all waves at once, under names that Spark does not list, and reveal them one by one."""
+    landing = new_folder(spark, "landing")
+    together(spark, *(partial(write, f"{landing}/_wave-{wave}") for wave, write in enumerate(writers)))
+    files, job = FileSystem(spark, landing), job_for(landing)
+    for wave in range(len(writers)):
+        if not files.rename(f"{landing}/_wave-{wave}", f"{landing}/wave-{wave}"):
+            raise OSError(f"wave {wave} could not be delivered to {landing}")
+        job.catch_up()
