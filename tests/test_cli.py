@@ -9,6 +9,7 @@ from tests.support import bag, day, mapping
 from tillhouse.cli import main
 from tillhouse.jobs import all_jobs
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.storage.table import Table
 
 
 @pytest.fixture(autouse=True)
@@ -50,7 +51,10 @@ def test_daily_runs_on_csv_files_build_customer_history(spark, inputs, folder):
     main(["daily", str(inputs), folder, "--csv", "--date", "2026-02-06", "--retries", "0"])
     (inputs / "orders-2.csv").write_text(f"{ORDER_HEADER}\n5,C1,Bath,P1,1,2026-03-05")
     main(["daily", str(inputs), folder, "--csv", "--date", "2026-03-06", "--retries", "0"])
-    linked = Warehouse(spark, folder).star().resolve("order_id", "city", "expiry_date")
+    warehouse = Warehouse(spark, folder)
+    # The bad lines of the first file are still in the folder, but do not count against the second run.
+    assert mapping(warehouse.metrics.read(), "mark_before", "rejection_rate") == {0: 0.6, 2: 0.0}
+    linked = warehouse.star().resolve("order_id", "city", "expiry_date")
     moved = ("York", day("2026-03-06"))
     assert mapping(linked, *linked.columns) == {1: moved, 2: moved, 5: ("Bath", None)}
 
@@ -60,3 +64,18 @@ def test_every_job_is_listed_and_can_save_its_result(spark, awkward_dir, folder,
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
     main(["run", "revenue_by_category", awkward_dir, "--save", folder])
     assert spark.read.parquet(folder).columns == ["category", "total_revenue"]
+
+
+def test_a_job_takes_options_and_replaces_its_earlier_output(spark, awkward_dir, folder):
+    for threshold, alert in (("-1", True), ("1", False)):
+        main(["run", "dq_metrics_gate", awkward_dir, f"threshold={threshold}", f"output_dir={folder}"])
+        assert set(mapping(Table(spark, folder).read(), "load_date", "alert").values()) == {alert}
+    with pytest.raises(SystemExit, match="takes: threshold, output_dir"):
+        main(["run", "dq_metrics_gate", awkward_dir, "limit=1"])
+
+
+def test_a_star_is_adopted_only_into_a_new_warehouse(spark, awkward_dir, folder):
+    main(["adopt", awkward_dir, folder])
+    assert Warehouse(spark, folder).mark.read() == 409
+    with pytest.raises(FileExistsError):
+        main(["adopt", awkward_dir, folder])

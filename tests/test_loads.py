@@ -91,7 +91,7 @@ def test_a_held_batch_stays_out_until_released_and_never_undoes_a_newer_row(spar
         release_batches(warehouse, [bad_day])
 
 
-def test_daily_runs_keep_customer_history_through_failures_and_alerts(spark, warehouse, monkeypatch):
+def test_a_daily_run_keeps_history_and_alerts_once_through_failures_and_a_rerun(spark, warehouse, monkeypatch):
     customers = frame(spark, schemas.CUSTOMER_HISTORY, [(1, "C1", "Leeds", "trade", day("2025-01-01"), None, True)])
     dates = frame(spark, schemas.DIM_DATE, [(1, day("2026-01-02"), 2026, 1, 2)])
     facts = batch(spark, Fact(1), Fact(2, customer_key=2)).select(*schemas.FACT.names)
@@ -101,7 +101,8 @@ def test_daily_runs_keep_customer_history_through_failures_and_alerts(spark, war
     monkeypatch.setattr(warehouse, "extend_dates", failing(warehouse.extend_dates))
     monkeypatch.setattr(warehouse.mark, "save", failing(warehouse.mark.save))
     run = DailyRun(warehouse, "2026-01-06", retry_delay=0, on_alert=alerts.append)
-    run.run(feed(spark, Order(2, quantity=9), Order(3, "C1", "York"), Order(4, quantity=0)), catalogue(spark))
+    for _ in range(2):
+        run.run(feed(spark, Order(2, quantity=9), Order(3, "C1", "York"), Order(4, quantity=0)), catalogue(spark))
 
     linked = warehouse.star().resolve("order_id", "city", "segment", "is_current")
     assert mapping(linked, *linked.columns) == {

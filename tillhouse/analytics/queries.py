@@ -1,4 +1,7 @@
-"""Ready-made reports on the star schema stored in a data folder."""
+"""Ready-made reports on the star schema stored in a data folder.
+
+What a job stores goes to its ``output_dir``, by default a new folder under ``spark.checkpoint.dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,10 +64,10 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.monthly_cohorts(read_star(spark, data_dir))
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of the buyers per category and month, and estimate buyers at every level from those."""
     sketches = customers.buyer_sketches(read_star(spark, data_dir))
-    return customers.distinct_buyers(Table(spark, new_folder(spark, "buyer-sketches")).store(sketches))
+    return customers.distinct_buyers(Table(spark, output_dir or new_folder(spark, "buyer-sketches")).store(sketches))
 
 
 def customer_id_resolve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tillhouse.jobs import all_jobs
+from tillhouse.jobs import Job, all_jobs, job_options
 from tillhouse.maintenance.partitions import inventory
 from tillhouse.modelling.dimensions import current_catalogue
 from tillhouse.modelling.star import read_star
@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     if args.command is None:
         for name, job in all_jobs().items():
-            print(f"{name}: {job.__doc__.splitlines()[0]}")
+            print(f"{name}: {job.__doc__.splitlines()[0]}", *(f"[{option}]" for option in job_options(job)))
     else:
         args.command(build_session(), args)
 
@@ -62,13 +62,25 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job on a data folder, and show or save its result."""
-    result = all_jobs()[args.job](spark, args.data_dir)
+    job = all_jobs()[args.job]
+    result = job(spark, args.data_dir, **_job_arguments(job, args.arguments))
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(_ROWS_SHOWN, truncate=False)
 
 
+def _job_arguments(job: Job, assignments: Sequence[str]) -> dict[str, object]:
+    """``NAME=VALUE`` pairs as keyword arguments, each value of the type of its default."""
+    defaults, arguments = job_options(job), {}
+    for assignment in assignments:
+        name, _, value = assignment.partition("=")
+        if name not in defaults or not value:
+            raise SystemExit(f"cannot use {assignment!r}; {job.__name__} takes: {', '.join(defaults) or 'nothing'}")
+        arguments[name] = value if defaults[name] is None else type(defaults[name])(value)
+    return arguments
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail sales warehouse on PySpark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -91,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name that the jobs command lists")
     run.add_argument("data_dir")
+    run.add_argument("arguments", nargs="*", metavar="NAME=VALUE", help="an option of the job, such as output_dir")
     run.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
     commands.add_parser("jobs", help="List the ready-made jobs.").set_defaults(command=None)
     return parser

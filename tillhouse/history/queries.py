@@ -1,4 +1,7 @@
-"""Ready-made history jobs over a data folder."""
+"""Ready-made history jobs over a data folder.
+
+What a job stores goes to its ``output_dir``, by default a new folder under ``spark.checkpoint.dir``.
+"""
 
 from dataclasses import replace
 
@@ -17,30 +20,40 @@ from tillhouse.storage.staging import new_folder
 from tillhouse.storage.table import Table
 
 
-def scd2_init(spark: SparkSession, data_dir: str, load_date: DateLike = "2026-01-01") -> DataFrame:
+def scd2_init(
+    spark: SparkSession, data_dir: str, load_date: DateLike = "2026-01-01", output_dir: str | None = None
+) -> DataFrame:
     """Store the product dimension as history in which every row is current."""
-    return _stored(versions.start_history(read_input(spark, data_dir, "stored_products"), load_date))
+    return _stored(versions.start_history(read_input(spark, data_dir, "stored_products"), load_date), output_dir)
 
 
-def scd2_apply(spark: SparkSession, data_dir: str, load_date: DateLike = "2026-06-01") -> DataFrame:
+def scd2_apply(
+    spark: SparkSession, data_dir: str, load_date: DateLike = "2026-06-01", output_dir: str | None = None
+) -> DataFrame:
     """Merge the whole customer feed into the stored history as one load, tracking the city."""
     history, feed = read_inputs(spark, data_dir, "stored_customers", "customer_feed")
-    return _stored(versions.merge_load(history, feed, CUSTOMER_CITY, load_date))
+    return _stored(versions.merge_load(history, feed, CUSTOMER_CITY, load_date), output_dir)
 
 
-def scd2_replay_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_replay_loads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Catch up on every load of the customer feed, keeping each version of city and segment."""
     history, feed = read_inputs(spark, data_dir, "stored_customers", "customer_feed")
-    return _stored(versions.merge_loads(history, feed, replace(CUSTOMER_CITY, tracked=("city", "segment"))))
+    tracking = replace(CUSTOMER_CITY, tracked=("city", "segment"))
+    return _stored(versions.merge_loads(history, feed, tracking), output_dir)
 
 
 def scd2_product_prices(
-    spark: SparkSession, data_dir: str, since: DateLike = "2026-01-01", load_date: DateLike = "2026-06-01"
+    spark: SparkSession,
+    data_dir: str,
+    since: DateLike = "2026-01-01",
+    load_date: DateLike = "2026-06-01",
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Start product history at ``since`` and merge the new catalogue; a mere rename opens no version."""
     stored, catalogue = read_inputs(spark, data_dir, "stored_products", "raw_products")
     tracking = Tracking("product_id", "product_key", ("category", "unit_price"), NEWEST_DELIVERY)
-    return _stored(versions.merge_load(versions.start_history(stored, since), catalogue, tracking, load_date))
+    history = versions.start_history(stored, since)
+    return _stored(versions.merge_load(history, catalogue, tracking, load_date), output_dir)
 
 
 def scd2_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +85,9 @@ def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken_histories(read_input(spark, data_dir, "stored_customers"), "customer_id")
 
 
-def scd2_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the customer history without overlaps, gaps or wrong current flags, keeping every issued key."""
-    return _stored(mend_histories(read_input(spark, data_dir, "stored_customers"), CUSTOMER_CITY))
+    return _stored(mend_histories(read_input(spark, data_dir, "stored_customers"), CUSTOMER_CITY), output_dir)
 
 
 def scd2_month_end_snapshots(
@@ -95,14 +108,14 @@ def fact_asof_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fact_relink_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_relink_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the facts linked to the customer versions valid on their dates, and return the repairs made."""
     star = read_star(spark, data_dir)
-    folder = new_folder(spark, "relink")
+    folder = output_dir or new_folder(spark, "relink")
     repairs = Table(spark, f"{folder}/repairs").store(point_in_time.mislinked_facts(star))
     Table(spark, f"{folder}/fact_sales").overwrite(point_in_time.relink_facts(star.facts, repairs))
     return repairs
 
 
-def _stored(history: DataFrame) -> DataFrame:
-    return Table(history.sparkSession, new_folder(history.sparkSession, "history")).store(history)
+def _stored(history: DataFrame, output_dir: str | None) -> DataFrame:
+    return Table(history.sparkSession, output_dir or new_folder(history.sparkSession, "history")).store(history)

@@ -115,9 +115,8 @@ def merge_loads(history: DataFrame, loads: DataFrame, tracking: Tracking, reserv
         }
     )
     added = changes.where(F.isnull("_stored_key"))
-    return kept.select(*history.columns).unionByName(
-        added.select(*(F.col(field.name).cast(field.dataType) for field in history.schema))
-    )
+    as_stored = [F.col(field.name).cast(field.dataType) for field in history.schema]
+    return kept.select(*as_stored).unionByName(added.select(*as_stored))
 
 
 def versions_from(statements: DataFrame, tracking: Tracking) -> DataFrame:

@@ -34,6 +34,12 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def job_options(job: Job) -> dict[str, object]:
+    """The optional parameters of a job, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {option.name: option.default for option in parameters if option.default is not option.empty}
+
+
 def defining_sql(job: Job) -> str | None:
     """DuckDB SQL over the input tables that gives the job's result with its default arguments.
 

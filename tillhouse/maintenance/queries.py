@@ -1,4 +1,7 @@
-"""Ready-made jobs that store the facts of a data folder and then maintain them."""
+"""Ready-made jobs that store the facts of a data folder and then maintain them.
+
+What a job stores goes to its ``output_dir``, by default a new folder under ``spark.checkpoint.dir``.
+"""
 
 from dataclasses import replace
 from functools import partial
@@ -27,9 +30,9 @@ _ATTEMPT_LOG = schemas.schema_of(
 )
 
 
-def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the fact batches in date order, one atomic version each, and read the table back."""
-    return _journal_with_batches(spark, data_dir).read().select(*schemas.FACT.names)
+    return _journal_with_batches(spark, data_dir, output_dir).read().select(*schemas.FACT.names)
 
 
 def fact_upsert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,46 +46,52 @@ def fact_upsert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, log, _ATTEMPT_LOG)
 
 
-def concurrent_fact_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+def concurrent_fact_merges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Let independent writers upsert all batches at once; the table ends as if they had taken turns."""
-    journal = _journal(spark, data_dir)
+    journal = _journal(spark, data_dir, output_dir)
     batches = each_batch(read_input(spark, data_dir, "fact_batches"))
     together(spark, *(partial(FactJournal(spark, journal.table.folder).upsert, batch) for _, batch in batches))
     return journal.read().select(*schemas.FACT.names)
 
 
-def fact_time_travel(spark: SparkSession, data_dir: str, as_of: DateLike = "2026-01-03") -> DataFrame:
+def fact_time_travel(
+    spark: SparkSession, data_dir: str, as_of: DateLike = "2026-01-03", output_dir: str | None = None
+) -> DataFrame:
     """Commit every batch as a version with its date and row count, then read the table as of an earlier day."""
-    journal = _journal(spark, data_dir)
+    journal = _journal(spark, data_dir, output_dir)
     for _, batch in each_batch(read_input(spark, data_dir, "fact_batches")):
         journal.upsert_counted(batch)
     return journal.read_as_of(as_of).select(*schemas.FACT.names)
 
 
-def fact_batch_rollback(spark: SparkSession, data_dir: str, load_date: DateLike = "2026-01-03") -> DataFrame:
+def fact_batch_rollback(
+    spark: SparkSession, data_dir: str, load_date: DateLike = "2026-01-03", output_dir: str | None = None
+) -> DataFrame:
     """Load all batches, withdraw that of ``load_date``, and tell what became of each of its orders."""
-    return _journal_with_batches(spark, data_dir).withdraw(load_date)
+    return _journal_with_batches(spark, data_dir, output_dir).withdraw(load_date)
 
 
-def fact_journal_fold(spark: SparkSession, data_dir: str, through: DateLike = "2026-01-04") -> DataFrame:
+def fact_journal_fold(
+    spark: SparkSession, data_dir: str, through: DateLike = "2026-01-04", output_dir: str | None = None
+) -> DataFrame:
     """Load all batches, merge those up to ``through`` into the base to speed up reading, and read the table back."""
-    journal = _journal(spark, data_dir)
+    journal = _journal(spark, data_dir, output_dir)
     journal.upsert(read_input(spark, data_dir, "fact_batches"))
     journal.fold(through)
     return journal.read().select(*schemas.FACT.names, F.isnull("load_date").alias("in_base"))
 
 
-def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_change_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store, by batch, every insert and real update with its values before and after."""
-    return _change_feed(spark, data_dir).read()
+    return _change_feed(spark, data_dir, output_dir).read()
 
 
-def revenue_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_summary_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the category summary after each batch, worked out from the one before and the batch's changes."""
     facts, products = read_inputs(spark, data_dir, "stored_facts", "stored_products")
-    summaries = Table(spark, new_folder(spark, "summaries"), partition_by=["load_date"], gather=False)
+    summaries = Table(spark, output_dir or new_folder(spark, "summaries"), partition_by=["load_date"], gather=False)
     opening = changes.category_summary(facts, products).select(F.lit(None).cast("date").alias("load_date"), "*")
-    feed, _ = together(spark, partial(_change_feed, spark, data_dir), partial(summaries.append, opening))
+    feed, _ = together(spark, partial(_change_feed, spark, data_dir), partial(summaries.overwrite, opening))
     previous = None
     for load_date, _ in each_batch(read_input(spark, data_dir, "fact_batches")):
         summary = changes.refresh_summary(
@@ -93,34 +102,38 @@ def revenue_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.read().where(F.isnotnull("load_date"))
 
 
-def fact_upsert_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_upsert_partitioned(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert all batches into the monthly partitions, and report each partition before and after."""
     star = read_star(spark, data_dir)
-    table = _monthly_facts(star)
+    table = _monthly_facts(star, output_dir)
     before = table.snapshot()
     winners = latest(read_input(spark, data_dir, "fact_batches"), ["order_id"], BATCH_PRECEDENCE)
     after = upsert(table, replace(star, facts=winners).facts_by_month())
     return partitions.compare_partitions(table, before, after)
 
 
-def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the facts by month, and list the rows and files of each partition."""
     return partitions.inventory(_monthly_facts(read_star(spark, data_dir)))
 
 
 def partition_pruned_report(
-    spark: SparkSession, data_dir: str, first: DateLike = "2025-10-15", last: DateLike = "2025-12-24"
+    spark: SparkSession,
+    data_dir: str,
+    first: DateLike = "2025-10-15",
+    last: DateLike = "2025-12-24",
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store the facts by month, and report the days from ``first`` to ``last`` from their partitions alone."""
     star = read_star(spark, data_dir)
-    in_range = partitions.read_months(_monthly_facts(star), first, last)
+    in_range = partitions.read_months(_monthly_facts(star, output_dir), first, last)
     return monthly_sales(replace(star, facts=in_range), first, last)
 
 
-def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_partitions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each batch to the monthly partitions as files of its own, compact, and report rows and files."""
     star = read_star(spark, data_dir)
-    table = _monthly_facts(star)
+    table = _monthly_facts(star, output_dir)
     batches = each_batch(read_input(spark, data_dir, "fact_batches"))
     together(spark, *(partial(table.append, replace(star, facts=batch).facts_by_month()) for _, batch in batches))
     versions = {"files_before": table.snapshot(), "files_after": compact(table)}
@@ -135,37 +148,39 @@ def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def month_reprice_backfill(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 12) -> DataFrame:
+def month_reprice_backfill(
+    spark: SparkSession, data_dir: str, year: int = 2025, month: int = 12, output_dir: str | None = None
+) -> DataFrame:
     """Store the facts by month, restate one month at the new catalogue's prices, and read the table back."""
     star = read_star(spark, data_dir)
-    table = _monthly_facts(star)
+    table = _monthly_facts(star, output_dir)
     catalogue = current_catalogue(read_input(spark, data_dir, "raw_products"))
     partitions.reprice_month(table, year, month, star.products, catalogue)
     facts = table.read().select("order_id", "year", "month", "quantity", "revenue", "restated")
     return facts.fillna({"restated": False})
 
 
-def _journal(spark: SparkSession, data_dir: str) -> FactJournal:
-    journal = FactJournal(spark, new_folder(spark, "facts"))
+def _journal(spark: SparkSession, data_dir: str, output_dir: str | None) -> FactJournal:
+    journal = FactJournal(spark, output_dir or new_folder(spark, "facts"))
     journal.start_from(read_input(spark, data_dir, "stored_facts"))
     return journal
 
 
-def _journal_with_batches(spark: SparkSession, data_dir: str) -> FactJournal:
-    journal = _journal(spark, data_dir)
+def _journal_with_batches(spark: SparkSession, data_dir: str, output_dir: str | None) -> FactJournal:
+    journal = _journal(spark, data_dir, output_dir)
     for _, batch in each_batch(read_input(spark, data_dir, "fact_batches")):
         journal.upsert(batch)
     return journal
 
 
-def _change_feed(spark: SparkSession, data_dir: str) -> Table:
-    feed = Table(spark, new_folder(spark, "change-feed"), partition_by=["load_date"])
+def _change_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Table:
+    feed = Table(spark, output_dir or new_folder(spark, "change-feed"), partition_by=["load_date"])
     feed.replace_partitions(changes.backlog_changes(*read_inputs(spark, data_dir, "stored_facts", "fact_batches")))
     return feed
 
 
-def _monthly_facts(star: Star) -> Table:
+def _monthly_facts(star: Star, output_dir: str | None) -> Table:
     spark = star.facts.sparkSession
-    table = monthly_table(spark, new_folder(spark, "facts-by-month"))
+    table = monthly_table(spark, output_dir or new_folder(spark, "facts-by-month"))
     table.overwrite(star.facts_by_month())
     return table

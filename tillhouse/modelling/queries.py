@@ -1,10 +1,10 @@
-"""Ready-made modelling jobs over a data folder."""
+"""Ready-made modelling jobs over a data folder.
 
-from functools import partial
+What a job stores goes to its ``output_dir``, by default a new folder under ``spark.checkpoint.dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.concurrency import together
 from tillhouse.modelling import dimensions
 from tillhouse.modelling.facts import BY_CUSTOMER
 from tillhouse.modelling.star import build_star, read_star
@@ -40,27 +40,18 @@ def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.compare_catalogue(read_input(spark, data_dir, "stored_products"), _catalogue(spark, data_dir))
 
 
-def product_key_extend(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_key_extend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh and store the product dimension from the new catalogue, keeping all issued keys."""
     stored = read_input(spark, data_dir, "stored_products")
     refreshed = dimensions.refresh_products(stored, _catalogue(spark, data_dir))
-    return Table(spark, new_folder(spark, "dim-product")).store(refreshed)
+    return Table(spark, output_dir or new_folder(spark, "dim-product")).store(refreshed)
 
 
-def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a star schema with one fact per order, from its newest complete row, and return the facts."""
     clean = _clean(spark, data_dir)
     star = build_star(clean, latest(clean.where(IS_COMPLETE), ["order_id"]), _catalogue(spark, data_dir))
-    folder = new_folder(spark, "star")
-    parts = {
-        "fact_sales": star.facts,
-        "dim_product": star.products,
-        "dim_customer": star.customers,
-        "dim_date": star.dates,
-    }
-    writes = (partial(Table(spark, f"{folder}/{name}").store, rows) for name, rows in parts.items())
-    facts, *_ = together(spark, *writes)
-    return facts
+    return star.store(output_dir or new_folder(spark, "star")).facts
 
 
 def fact_sales_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,13 +68,13 @@ def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_star(spark, data_dir).dangling_keys()
 
 
-def star_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_flatten(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one wide sales table with all dimension attributes, partitioned by month, for BI tools."""
     when = ("order_date", "year", "month")
     what = ("product_id", "product_name", "category")
     who = ("customer_id", "city", "segment")
     wide = read_star(spark, data_dir).resolve("order_id", *when, *what, *who, "quantity", "revenue")
-    return monthly_table(spark, new_folder(spark, "sales-wide")).store(wide)
+    return monthly_table(spark, output_dir or new_folder(spark, "sales-wide")).store(wide)
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:

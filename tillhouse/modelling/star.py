@@ -13,7 +13,9 @@ from tillhouse.modelling import dimensions
 from tillhouse.modelling.facts import BY_CUSTOMER_AND_CITY, build_facts
 from tillhouse.operators.joins import Lookup, lookup_all
 from tillhouse.sources.inputs import read_inputs
+from tillhouse.storage.table import Table
 
+TABLE_NAMES = ("fact_sales", "dim_product", "dim_customer", "dim_date")
 MEASURES = ("quantity", "revenue")
 # A fact in the terms of its source.
 SALE = ("order_id", "product_id", "customer_id", "order_date", *MEASURES)
@@ -64,6 +66,12 @@ class Star:
         found = map(missing_from, (self.products, self.customers, self.dates), ("product", "customer", "date"))
         return reduce(DataFrame.unionByName, found)
 
+    def store(self, folder: str) -> "Star":
+        """Write the four tables under ``folder``, replacing earlier ones, and read them back."""
+        spark = self.facts.sparkSession
+        parts = zip(TABLE_NAMES, (self.facts, self.products, self.customers, self.dates), strict=True)
+        return Star(*together(spark, *(partial(Table(spark, f"{folder}/{name}").store, rows) for name, rows in parts)))
+
     def _joined(self, columns: Sequence[str], how: str, customers: DataFrame, dates: DataFrame) -> DataFrame:
         tables = {
             "product_key": self.products,

@@ -5,7 +5,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from tillhouse.operators.winners import latest
 from tillhouse.plans.incremental import LoadPolicy
 from tillhouse.plans.warehouse import RESERVED_KEY, Warehouse
 from tillhouse.quality.metrics import ALERT_THRESHOLD
-from tillhouse.quality.rules import IS_LOADABLE, STRICT_RULES, tag_orders
+from tillhouse.quality.rules import IS_CLEAN, IS_LOADABLE, STRICT_RULES, tag_orders
 from tillhouse.storage.staging import stage, staging_scope
 from tillhouse.storage.table import Snapshot
 
@@ -33,6 +33,13 @@ STRICT_FEED_POLICY = LoadPolicy(STRICT_RULES)
 _CITY_OF_LAST_ORDER = replace(CUSTOMER_CITY, precedence=("order_id",))
 
 
+class Batch(NamedTuple):
+    """The rows that a run has taken, and the mark that it found."""
+
+    rows: DataFrame
+    mark_before: int
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """Ingest, validate, model, load and optimize, in that order.
@@ -53,25 +60,25 @@ class DailyRun:
     def run(self, orders: DataFrame, catalogue: DataFrame) -> None:
         """Load the new ``orders``, priced by ``catalogue``, which has one row per product."""
         with staging_scope(self.warehouse.spark):
-            if (new := self._attempt(self.ingest, orders)) is not None:
-                sold = self._attempt(self.validate, new, catalogue)
+            if (batch := self._attempt(self.ingest, orders)) is not None:
+                sold = self._attempt(self.validate, batch, catalogue)
                 self._attempt(self.model, sold, catalogue)
                 self._attempt(self.load, sold)
             self._attempt(self.optimize)
 
-    def ingest(self, orders: DataFrame) -> DataFrame | None:
+    def ingest(self, orders: DataFrame) -> Batch | None:
         """The rows above the mark as the run's batch, or None if there are none."""
-        new = self.policy.new_rows(orders, self.warehouse.mark.read())
-        return None if new.isEmpty() else new.withColumn("load_date", F.lit(as_date(self.run_date)))
+        mark = self.warehouse.mark.read()
+        new = self.policy.new_rows(orders, mark)
+        return None if new.isEmpty() else Batch(new.withColumn("load_date", F.lit(as_date(self.run_date))), mark)
 
-    def validate(self, new: DataFrame, catalogue: DataFrame) -> DataFrame:
+    def validate(self, batch: Batch, catalogue: DataFrame) -> DataFrame:
         """Quarantine the rejects, record the batch's quality, and return one clean row per order."""
-        tagged = stage(tag_orders(new, catalogue, self.policy.rules))
-        sold, alerts, _ = together(
+        tagged = stage(tag_orders(batch.rows, catalogue, self.policy.rules))
+        sold, alerts = together(
             self.warehouse.spark,
             partial(stage, latest(tagged.where(IS_LOADABLE), ["order_id"], self.policy.precedence)),
-            partial(self.warehouse.record_quality, tagged, self.threshold),
-            partial(self.warehouse.quarantine_rejects, tagged),
+            partial(self._quarantine_and_measure, tagged, batch.mark_before),
         )
         for alert in alerts:
             self._notify(alert)
@@ -98,6 +105,14 @@ class DailyRun:
         """Compact the partitions of the fact table."""
         compact(self.warehouse.facts)
 
+    def _quarantine_and_measure(self, tagged: DataFrame, mark: int) -> list[Row]:
+        """Rejects that stay above the mark come up in every run, but count only for the first that meets them."""
+        self.warehouse.quarantine_rejects(tagged.withColumn("mark_before", F.lit(mark).cast("bigint")))
+        is_own = (F.col("load_date") == as_date(self.run_date)) & (F.col("mark_before") == mark)
+        own_rejects = self.warehouse.quarantine.read().where(is_own)
+        measured = tagged.where(IS_CLEAN).unionByName(own_rejects, allowMissingColumns=True)
+        return self.warehouse.record_quality(measured, self.threshold, mark)
+
     def _with_moves(self, sold: DataFrame, base: Snapshot) -> Snapshot:
         table = self.warehouse.customers
         history = table.read(base)
@@ -119,7 +134,7 @@ class DailyRun:
         except Exception:
             log.exception("the alert for batch %s is stored but could not be passed on", alert.load_date)
 
-    def _attempt(self, step: Callable[..., Any], *inputs: DataFrame) -> Any:
+    def _attempt(self, step: Callable[..., Any], *inputs: Any) -> Any:
         for retries_left in range(self.retries, 0, -1):
             try:
                 return step(*inputs)

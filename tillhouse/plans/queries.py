@@ -1,4 +1,7 @@
-"""Ready-made loads of a data folder into a new warehouse, and rehearsals of restarts and reruns."""
+"""Ready-made loads of a data folder into a new warehouse, and rehearsals of restarts and reruns.
+
+What a job stores goes to its ``output_dir``, by default a new folder under ``spark.checkpoint.dir``.
+"""
 
 from contextlib import suppress
 from dataclasses import replace
@@ -24,22 +27,26 @@ from tillhouse.storage.mark import HighWaterMark
 from tillhouse.storage.staging import new_folder
 
 
-def csv_to_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_to_revenue_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main job: order and product CSV files in, star schema stored, revenue by category out."""
-    return load_csv_files(spark, _csv_folder(spark, data_dir), new_folder(spark, "warehouse"))
+    return load_csv_files(spark, _csv_folder(spark, data_dir), output_dir or new_folder(spark, "warehouse"))
 
 
-def partitioned_warehouse_build(spark: SparkSession, data_dir: str, year: int = 2026, month: int = 1) -> DataFrame:
+def partitioned_warehouse_build(
+    spark: SparkSession, data_dir: str, year: int = 2026, month: int = 1, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild the facts from the CSV files by month, and read one month without touching the others."""
-    warehouse = rebuild_from_csv(spark, _csv_folder(spark, data_dir), new_folder(spark, "warehouse"))
+    warehouse = rebuild_from_csv(spark, _csv_folder(spark, data_dir), output_dir or new_folder(spark, "warehouse"))
     one_month = replace(warehouse.star(), facts=warehouse.facts.read_partition(year, month))
     return one_month.resolve(*SALE, "year", "month")
 
 
-def incremental_load(spark: SparkSession, data_dir: str, first_run_at: DateLike = "2026-04-01") -> DataFrame:
+def incremental_load(
+    spark: SparkSession, data_dir: str, first_run_at: DateLike = "2026-04-01", output_dir: str | None = None
+) -> DataFrame:
     """Load the feed as it stood at ``first_run_at``, then the rest, and return the facts with their members."""
     orders, catalogue = _feed(spark, data_dir)
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
     load_new_orders(warehouse, _received_before(orders, first_run_at), catalogue)
     load_new_orders(warehouse, orders, catalogue)
     return warehouse.star().resolve("order_id", "product_id", "customer_id", "city", "order_date", *MEASURES)
@@ -70,24 +77,31 @@ def load_rerun_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.runs.read().drop("incomplete_rows")
 
 
-def daily_warehouse_run(spark: SparkSession, data_dir: str, run_date: DateLike = "2026-07-01") -> DataFrame:
+def daily_warehouse_run(
+    spark: SparkSession, data_dir: str, run_date: DateLike = "2026-07-01", output_dir: str | None = None
+) -> DataFrame:
     """Adopt the stored star, do the scheduled run on it, and return every fact with its customer version."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    warehouse.adopt(read_star(spark, data_dir))
+    warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
+    if not warehouse.mark.exists():
+        warehouse.adopt(read_star(spark, data_dir))
     DailyRun(warehouse, run_date, retry_delay=5).run(*_feed(spark, data_dir))
     return warehouse.star().resolve("order_id", "customer_id", "city", "effective_date", "order_date", *MEASURES)
 
 
-def quality_gated_load(spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def quality_gated_load(
+    spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD, output_dir: str | None = None
+) -> DataFrame:
     """Load the daily batches whose rejection rate is within ``threshold``, and return the stored facts."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
     load_behind_gate(warehouse, *_feed(spark, data_dir), threshold)
     return warehouse.star().resolve("order_id", "load_date", "product_id", "customer_id", "order_date", *MEASURES)
 
 
-def held_batch_release(spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def held_batch_release(
+    spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD, output_dir: str | None = None
+) -> DataFrame:
     """Load behind the gate, then release the batches it held, and return the facts that come from those."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
     held_dates = load_behind_gate(warehouse, *_feed(spark, data_dir), threshold)
     release_batches(warehouse, held_dates)
     return warehouse.star().resolve("load_date", *SALE).where(F.col("load_date").isin(held_dates))

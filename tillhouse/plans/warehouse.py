@@ -72,6 +72,8 @@ class Warehouse:
         Keys that its facts use are never issued, even if no dimension row holds them. Otherwise a
         dangling key would silently come to mean some new member.
         """
+        if self.mark.exists():
+            raise FileExistsError(f"{self.folder} already holds a warehouse")
         columns = ("order_id", "product_key", "customer_key", "date_key")
         mark, *used_keys = star.facts.agg(*(F.coalesce(F.max(name), F.lit(0)) for name in columns)).first()
         tables = ((self.products, star.products), (self.customers, star.customers), (self.dates, star.dates))
@@ -89,14 +91,17 @@ class Warehouse:
         """Store the rejected rows of ``tagged`` that are not in the quarantine yet."""
         quarantine_new(self.quarantine, tagged.where(IS_REJECTED))
 
-    def record_quality(self, tagged: DataFrame, threshold: float) -> list[Row]:
-        """Store each batch's metrics, store and log an alert for those above ``threshold``, and return the alerts."""
-        figures = stage(batch_metrics(tagged, threshold))
+    def record_quality(self, tagged: DataFrame, threshold: float, mark_before: int | None = None) -> list[Row]:
+        """Store each batch's metrics, store and log an alert for those above ``threshold``, and return the alerts.
+
+        Where a mark applies, ``mark_before`` keeps several loads of one day apart.
+        """
+        figures = stage(batch_metrics(tagged, threshold).withColumn("mark_before", F.lit(mark_before).cast("bigint")))
         alerts = figures.where("alert").drop("alert").withColumn("threshold", F.lit(float(threshold)))
         together(
             self.spark,
-            partial(upsert, self.metrics, figures, ["load_date"]),
-            partial(upsert, self.alerts, alerts, ["load_date"]),
+            partial(upsert, self.metrics, figures, ["load_date", "mark_before"]),
+            partial(upsert, self.alerts, alerts, ["load_date", "mark_before"]),
         )
         raised = sorted(alerts.collect())
         for alert in raised:

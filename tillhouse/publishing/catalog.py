@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.concurrency import together
 from tillhouse.maintenance.journal import BATCH_PRECEDENCE
-from tillhouse.modelling.star import Star
+from tillhouse.modelling.star import TABLE_NAMES, Star
 from tillhouse.operators.literals import literal_rows
 from tillhouse.operators.winners import latest
 
 _LEDGER = schemas.schema_of(upload_no=schemas.BIGINT, upload_id=schemas.TEXT, label=schemas.TEXT)
-_DIMENSIONS = ("dim_product", "dim_customer", "dim_date")
+_FACTS, *_DIMENSIONS = TABLE_NAMES
 
 
 class RemoteWarehouse:
@@ -32,12 +32,12 @@ class RemoteWarehouse:
     def publish_star(self, label: str, star: Star) -> bool:
         """Replace the dimensions and upsert the star's facts, unless ``label`` was published before."""
         dimensions = dict(zip(_DIMENSIONS, (star.products, star.customers, star.dates), strict=True))
-        return self._upload(label, {**dimensions, "fact_sales": star.facts.select(*schemas.FACT.names)})
+        return self._upload(label, {**dimensions, _FACTS: star.facts.select(*schemas.FACT.names)})
 
     def publish_batch(self, label: str, batch: DataFrame) -> bool:
         """Upsert a batch of facts by order id, unless ``label`` was published before."""
         winners = latest(batch, ["order_id"], BATCH_PRECEDENCE)
-        return self._upload(label, {"fact_sales": winners.select(*schemas.FACT.names)})
+        return self._upload(label, {_FACTS: winners.select(*schemas.FACT.names)})
 
     def view_sql(self, table: str) -> str:
         """The standard SQL that presents a published table, to define as a view in the target."""
@@ -51,7 +51,7 @@ class RemoteWarehouse:
 
     def star(self) -> Star:
         """The published star schema as readers of the target see it."""
-        return Star(*(self._spark.sql(self.view_sql(table)) for table in ("fact_sales", *_DIMENSIONS)))
+        return Star(*(self._spark.sql(self.view_sql(table)) for table in TABLE_NAMES))
 
     def _upload(self, label: str, tables: dict[str, DataFrame]) -> bool:
         ledger = f"{self._namespace}.uploads"

@@ -1,4 +1,7 @@
-"""Ready-made publishing jobs for the star schema stored in a data folder."""
+"""Ready-made publishing jobs for the star schema stored in a data folder.
+
+What a job stores goes to its ``output_dir``, by default a new folder under ``spark.checkpoint.dir``.
+"""
 
 from uuid import uuid4
 
@@ -12,10 +15,10 @@ from tillhouse.sources.inputs import read_input
 from tillhouse.storage.staging import new_folder
 
 
-def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the four stored tables as CSV with a manifest, and return control totals of what reads back."""
     names = ("stored_facts", "stored_products", "stored_customers", "stored_dates")
-    folder = new_folder(spark, "export")
+    folder = output_dir or new_folder(spark, "export")
     export_tables(spark, {name: read_input(spark, data_dir, name) for name in names}, folder)
     return control_totals(read_export(spark, folder))
 

@@ -10,16 +10,19 @@ from tillhouse.operators.upsert import within_range_of
 from tillhouse.quality.rules import BASIC_RULES, IS_CLEAN, IS_REJECTED, Rule, tag_orders
 from tillhouse.storage.table import Table
 
+# The columns that tell which load first met a row. They are no part of the row itself.
+_LOAD_COLUMNS = ("load_date", "mark_before")
+
 
 def quarantine_new(quarantine: Table, rejected: DataFrame) -> None:
     """Add the rejected rows that the quarantine does not hold yet.
 
     Loads meet the same rejects again when they are repeated, and for as long as a reject lies above
-    the high-water mark. A row is recognised by all of its columns but the ``load_date``.
+    the high-water mark. A row is recognised by all of its own columns.
     """
     snapshot = quarantine.snapshot()
     if snapshot.folders:
-        identity = [name for name in rejected.columns if name != "load_date"]
+        identity = [name for name in rejected.columns if name not in _LOAD_COLUMNS]
         held = quarantine.read(snapshot).where(within_range_of(rejected, "order_id")).select(*identity)
         rejected = lookup(rejected, held.distinct(), identity, "left_anti", nulls_match=True)
     quarantine.append(rejected)

@@ -1,4 +1,7 @@
-"""Ready-made quality jobs over the order feed of a data folder. Each day of arrival is one batch."""
+"""Ready-made quality jobs over the order feed of a data folder. Each day of arrival is one batch.
+
+What a job stores goes to its ``output_dir``, by default a new folder under ``spark.checkpoint.dir``.
+"""
 
 from functools import partial
 
@@ -31,10 +34,11 @@ def validate_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_orders_strictly(*_deliveries_and_products(spark, data_dir))
 
 
-def quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the rejects by batch and reason, store the last batch again as a retry would, and read all back."""
     rejected = _tagged_batches(spark, data_dir).where(IS_REJECTED).select("load_date", "reject_reason", *_DELIVERY)
-    table = Table(spark, new_folder(spark, "quarantine"), partition_by=["load_date"], sort_by=["reject_reason"])
+    folder = output_dir or new_folder(spark, "quarantine")
+    table = Table(spark, folder, partition_by=["load_date"], sort_by=["reject_reason"])
     if batches := table.replace_partitions(rejected).partitions:
         (last_day,) = max(batches)
         table.replace_partitions(rejected.where(F.col("load_date") == last_day))
@@ -61,10 +65,12 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dq_metrics_gate(spark: SparkSession, data_dir: str, threshold: float = metrics.ALERT_THRESHOLD) -> DataFrame:
+def dq_metrics_gate(
+    spark: SparkSession, data_dir: str, threshold: float = metrics.ALERT_THRESHOLD, output_dir: str | None = None
+) -> DataFrame:
     """Store each batch's rejection rate, with an alert where it is above ``threshold``."""
     figures = metrics.batch_metrics(_tagged_batches(spark, data_dir), threshold)
-    return Table(spark, new_folder(spark, "batch-metrics")).store(figures).drop("reason_counts")
+    return Table(spark, output_dir or new_folder(spark, "batch-metrics")).store(figures).drop("reason_counts")
 
 
 def dq_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +99,10 @@ def daily_mark_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_orders.mark_history(_tagged_batches(spark, data_dir))
 
 
-def late_order_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_order_catch_up(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the late and corrected orders that daily loads missed, as a batch to upsert. No mark moves."""
     missed = late_orders.missed_orders(_tagged_batches(spark, data_dir))
-    return Table(spark, new_folder(spark, "catch-up")).store(missed)
+    return Table(spark, output_dir or new_folder(spark, "catch-up")).store(missed)
 
 
 def unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Ready-made CSV ingestion jobs over a data folder."""
+"""Ready-made CSV ingestion jobs over a data folder.
+
+What a job stores goes to its ``output_dir``, by default a new folder under ``spark.checkpoint.dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,14 +15,14 @@ from tillhouse.storage.staging import new_folder
 from tillhouse.storage.table import Table
 
 
-def orders_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the order CSV files as typed rows, with a ``parse_error`` for each faulty line."""
-    return _ingest_archive(read_input(spark, data_dir, "order_csv_lines"), schemas.ORDER)
+    return _ingest_archive(read_input(spark, data_dir, "order_csv_lines"), schemas.ORDER, output_dir)
 
 
-def products_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the product CSV files as typed rows, with a ``parse_error`` for each faulty line."""
-    return _ingest_archive(read_input(spark, data_dir, "product_csv_lines"), schemas.PRODUCT)
+    return _ingest_archive(read_input(spark, data_dir, "product_csv_lines"), schemas.PRODUCT, output_dir)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +30,8 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(without_headers(read_input(spark, data_dir, "order_csv_lines")), schemas.ORDER, "file_name")
 
 
-def _ingest_archive(lines: DataFrame, schema: StructType) -> DataFrame:
-    folder = new_folder(lines.sparkSession, "csv-ingest")
-    landing = unpack_files(lines, schema, f"{folder}/landing")
-    staged = ingest_csv(landing, schema, Table(lines.sparkSession, f"{folder}/staging"))
+def _ingest_archive(lines: DataFrame, schema: StructType, output_dir: str | None) -> DataFrame:
+    spark = lines.sparkSession
+    landing = unpack_files(lines, schema, new_folder(spark, "csv-input"))
+    staged = ingest_csv(landing, schema, Table(spark, output_dir or new_folder(spark, "csv-rows")))
     return staged.select(*schema.names, "parse_error")

@@ -13,6 +13,10 @@ class HighWaterMark:
         self.folder = folder
         self._log = CommitLog(spark, folder)
 
+    def exists(self) -> bool:
+        """Whether a mark was ever saved."""
+        return self._log.latest_version() > 0
+
     def read(self) -> int:
         """The saved mark, 0 if there is none."""
         version = self._log.latest_version()

@@ -74,29 +74,28 @@ def book_daily_revenue(stream: DataFrame, catalogue: DataFrame, totals: Table, l
             "order_id", "feed_seq", "order_date", line_revenue().alias("revenue"), is_late.alias("is_late")
         )
         upsert(bookings, booked.withColumns(year_and_month("order_date")), priority=-F.col("feed_seq"))
-        _total_changed_months(bookings, totals)
+        _update_totals(bookings, totals)
 
     return StreamJob(stream, handle, f"{totals.folder}/_progress")
 
 
-def _total_changed_months(bookings: Table, totals: Table) -> None:
-    """Sum anew the months whose bookings differ from the version that ``totals`` last saw."""
+def _update_totals(bookings: Table, totals: Table) -> None:
+    """Add the bookings that ``totals`` has not seen. Only a month in which one was replaced is summed anew."""
     stored, now = totals.snapshot(), bookings.snapshot()
     then = bookings.snapshot(stored.properties.get("bookings_version", 0))
-    changed = now.minus(then).partitions | then.minus(now).partitions
-    on_time = ~F.col("is_late")
-    days = (
-        bookings.read(now.within(changed))
-        .groupBy("order_date")
-        .agg(
-            F.count_if(on_time).alias("orders"),
-            F.sum(F.when(on_time, F.col("revenue"))).alias("revenue"),
-            F.count_if("is_late").alias("late_orders"),
-        )
+    reopened = then.minus(now).partitions
+    still_counted = then.minus(then.within(reopened))
+    is_late = F.col("is_late")
+    entries = bookings.read(now.minus(still_counted)).select(
+        "order_date",
+        (~is_late).cast("bigint").alias("orders"),
+        F.when(~is_late, F.col("revenue")).alias("revenue"),
+        is_late.cast("bigint").alias("late_orders"),
     )
     if stored.folders:
         month = F.concat_ws("-", F.year("order_date"), F.month("order_date"))
-        days = days.unionByName(totals.read(stored).where(~month.isin(["-".join(values) for values in changed])))
+        entries = entries.unionByName(totals.read(stored).where(~month.isin(["-".join(parts) for parts in reopened])))
+    days = entries.groupBy("order_date").agg(*(F.sum(name).alias(name) for name in entries.columns[1:]))
     totals.overwrite(days, bookings_version=now.version)
 
 
