@@ -114,7 +114,7 @@ def fact_upsert_partitioned(spark: SparkSession, data_dir: str, output_dir: str
 
 def partition_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the facts by month, and list the rows and files of each partition."""
-    return partitions.inventory(_monthly_facts(read_star(spark, data_dir)))
+    return partitions.inventory(_monthly_facts(read_star(spark, data_dir), output_dir))
 
 
 def partition_pruned_report(
