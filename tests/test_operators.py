@@ -13,6 +13,7 @@ from tillhouse.functions.money import cents
 from tillhouse.operators.graph import follow_chains, smallest_connected
 from tillhouse.operators.joins import as_of, lookup, narrowed_to, unseen
 from tillhouse.operators.numbering import number_rows, running_total
+from tillhouse.operators.skew import hot_key_tests
 from tillhouse.operators.winners import flag_latest, latest
 
 ROW = "key string, feed_seq bigint"
@@ -45,6 +46,14 @@ def test_lookup_broadcasts_only_a_table_that_passes_the_size_check(spark, skewed
     assert "Broadcast" not in plan_of(lookup(rows, large, ["feed_seq"]))
 
 
+def test_keys_above_their_share_are_found_hot_wherever_their_rows_lie(spark):
+    keys = {"spread": "if(id % 20 = 0, -1, id)", "clustered": "if(id < 5000, -1, id)", "even": "id % 1000"}
+    rows = spark.range(0, 100_000, 1, 70).selectExpr(*(f"{value} AS {name}" for name, value in keys.items()))
+    spread, clustered, even = hot_key_tests(rows, [[name] for name in keys])
+    assert bag(rows.where(spread), "spread") == bag(rows.where(clustered), "clustered") == {(-1,): 5000}
+    assert even is None
+
+
 def test_no_task_gets_a_whole_hot_key(shuffling, skewed):
     rows = frame(shuffling, ROW, skewed)
     table = frame(shuffling, "key string, since bigint, value int", [("hot", 0, 1)])

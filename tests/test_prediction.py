@@ -90,6 +90,16 @@ def test_a_name_points_to_the_category_that_its_words_were_seen_in(spark):
     assert mapping(predict_categories(unseen, weights), "product_name", "predicted_category") == names
 
 
+def test_every_new_or_uncategorised_product_with_a_name_gets_a_known_category(shuffling, awkward_dir):
+    due = """SELECT product_id, product_name FROM catalogue
+        WHERE category IS NULL OR NOT EXISTS (FROM stored_products WHERE product_id = catalogue.product_id)"""
+    learned = "SELECT category FROM stored_products WHERE product_name IS NOT NULL AND category IS NOT NULL"
+    names, known = dict(exact_rows(awkward_dir, due)), {category for (category,) in exact_rows(awkward_dir, learned)}
+    predicted = mapping(queries.product_category_fill(shuffling, awkward_dir), "product_id", "predicted_category")
+    assert names and predicted.keys() == names.keys()
+    assert all(predicted[product] in ({None} if name is None else known) for product, name in names.items())
+
+
 def test_most_new_products_get_the_category_they_are_listed_in(spark, large_dir):
     rows = queries.product_category_fill(spark, large_dir).dropna().collect()
     assert len(rows) >= 500

@@ -1,9 +1,10 @@
 """Joins of many, possibly skewed rows to a table that has few rows per key."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.compare import all_of, all_same
@@ -51,17 +52,13 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], *, skewed_like: DataF
     for step in lookups:
         (small if fits_broadcast(step.table) else large).append(step)
     hot_tests = hot_key_tests(rows if skewed_like is None else skewed_like, [step.on for step in large])
-    own_slice = row_slice(rows)
-    for step in small:
-        rows = _join(rows, step._replace(table=F.broadcast(step.table)))
-    if not large:
-        return rows
-    rows = rows.withColumn("_own_slice", own_slice)
+    joined = reduce(_join, (step._replace(table=F.broadcast(step.table)) for step in small), rows)
+    if all(is_hot is None for is_hot in hot_tests):
+        return reduce(_join, large, joined)
+    joined = joined.withColumn("_own_slice", row_slice(rows))
     for step, is_hot in zip(large, hot_tests, strict=True):
-        sliced = rows.withColumn("_slice", F.when(is_hot, F.col("_own_slice")).otherwise(0))
-        repeated = step.table.withColumn("_slice", every_slice(rows.sparkSession, is_hot))
-        rows = _join(sliced, step._replace(table=repeated, on=[*step.on, "_slice"])).drop("_slice")
-    return rows.drop("_own_slice")
+        joined = _join(joined, step) if is_hot is None else _sliced_join(joined, step, is_hot)
+    return joined.drop("_own_slice")
 
 
 def among(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -100,6 +97,12 @@ def _join(rows: DataFrame, step: Lookup) -> DataFrame:
     return rows.join(step.table.withColumnsRenamed(aliases), matches, step.how).drop(*aliases.values())
 
 
+def _sliced_join(rows: DataFrame, step: Lookup, is_hot: Column) -> DataFrame:
+    sliced = rows.withColumn("_slice", F.when(is_hot, F.col("_own_slice")).otherwise(0))
+    repeated = step.table.withColumn("_slice", every_slice(rows.sparkSession, is_hot))
+    return _join(sliced, step._replace(table=repeated, on=[*step.on, "_slice"])).drop("_slice")
+
+
 def as_of(
     rows: DataFrame,
     timeline: DataFrame,
@@ -117,6 +120,7 @@ def as_of(
     as in ``lookup_all``.
     """
     (is_hot,) = hot_key_tests(rows if skewed_like is None else skewed_like, [[key]])
+    is_hot = F.lit(False) if is_hot is None else is_hot
     values = [name for name in timeline.columns if name not in (key, since)]
     entries = timeline.select(
         key,

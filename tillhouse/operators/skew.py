@@ -8,17 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MIN_SLICES = 64
+MIN_SLICES, MAX_SLICES = 64, 20_000
 
-# Keys beyond the hottest few hundred hold under half a percent of the rows each; adaptive
-# execution evens those out.
-_HOTTEST = 256
-_COUNTERS = 2048
+# With this many counters, a frequency sketch errs by less than half a slice.
+_COUNTERS_PER_SLICE = 8
 
 
 def slice_count(spark: SparkSession) -> int:
     """Into how many slices a hot key is cut: enough to reach every shuffle partition."""
-    return max(MIN_SLICES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(max(MIN_SLICES, int(spark.conf.get("spark.sql.shuffle.partitions"))), MAX_SLICES)
 
 
 def row_hash(rows: DataFrame) -> Column:
@@ -40,21 +38,45 @@ def every_slice(spark: SparkSession, is_hot: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), F.when(is_hot, slice_count(spark) - 1).otherwise(0)))
 
 
-def hot_key_tests(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column]:
-    """For each key, a condition that holds for the values with more rows than fit one slice.
+def hot_key_tests(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column | None]:
+    """For each key, a condition that holds for the values with more rows than fit one slice; None if there are none.
 
-    All keys are examined in one scan of their columns, with frequency sketches of a fixed size.
-    A stream cannot be examined ahead, so none of its keys counts as hot.
+    All keys are examined in one scan of their columns. A stream cannot be examined ahead, so none of
+    its keys counts as hot.
     """
     if not keys or rows.isStreaming:
-        return [F.lit(False) for _ in keys]
+        return [None] * len(keys)
     types = dict(rows.dtypes)
     # The cast makes the other side of a join hash alike even if its key is of a narrower type.
     hashes = [F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key)) for key in keys]
-    sketches = [F.call_function("approx_top_k", value, F.lit(_HOTTEST), F.lit(_COUNTERS)) for value in hashes]
-    total, *hottest = rows.agg(F.count("*"), *sketches).first()
-    slice_rows = max(1, total // slice_count(rows.sparkSession))
+    hot_values = _frequent_values(rows, hashes, slice_count(rows.sparkSession))
+    return [value.isin(hot) if hot else None for value, hot in zip(hashes, hot_values, strict=True)]
+
+
+def _frequent_values(rows: DataFrame, columns: Sequence[Column], one_in: int) -> list[list[int]]:
+    """For each bigint column, the values found in more than about one of every ``one_in`` rows.
+
+    Every task keeps a frequency sketch per column. These are merged in groups, since a large scan
+    has too many tasks for one to merge them all.
+    """
+    sizes = F.lit(one_in), F.lit(one_in * _COUNTERS_PER_SLICE)
+    sketches = [F.call_function("approx_top_k", column, *sizes) for column in columns]
+    # The row count travels with the sketches, as one more of them that has a single entry.
+    all_rows = F.array(F.struct(F.lit(0).cast("bigint").alias("item"), F.count("*").alias("count")))
+    commonest = (
+        rows.withColumn("_group", F.spark_partition_id() % one_in)
+        .groupBy("_group")
+        .agg(F.array(*sketches, all_rows).alias("sketches"))
+        .select(F.posexplode("sketches").alias("place", "entries"))
+        .select("place", F.inline("entries"))
+        .groupBy("place", "item")
+        .agg(F.sum("count").alias("size"))
+        .orderBy(F.desc("size"))
+        .take(one_in * len(columns) + 1)
+    )
+    total = sum(entry.size for entry in commonest if entry.place == len(columns))
+    usual = max(1, total // one_in)
     return [
-        value.isin([entry["item"] for entry in entries if entry["count"] > slice_rows])
-        for value, entries in zip(hashes, hottest, strict=True)
+        [entry.item for entry in commonest if entry.place == place and entry.size > usual]
+        for place in range(len(columns))
     ]

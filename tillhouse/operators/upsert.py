@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.compare import all_same
-from tillhouse.storage.table import Snapshot, Table, folder_of
+from tillhouse.storage.table import Snapshot, Table
 
 
 def within_range_of(rows: DataFrame, column: str) -> Column:
@@ -42,19 +42,18 @@ def upsert(
         incoming = as_rivals(written)
         holds_out = F.coalesce(rank > F.col("_rival"), F.lit(False))
         clashes = (
-            table.read(base)
-            .withColumn("_file", F.col("_metadata.file_path"))
+            table.read(base, with_write_id=True)
             .where(within_range_of(table.read(written), keys[0]))
             .join(incoming, same_key)
-            .select(folder_of(F.col("_file")), holds_out)
+            .select(holds_out, "write_id", *table.partition_by)
             .distinct()
             .collect()
         )
         merged, accepted = base, written
-        if (outdated := base.only(folder for folder, stays in clashes if not stays)).folders:
+        if (outdated := base.at(place for stays, *place in clashes if not stays)).folders:
             survivors = table.read(outdated).join(incoming, same_key & ~holds_out, "left_anti")
             merged = base.minus(outdated).plus(table.prepare(survivors))
-        if (stronger := base.only(folder for folder, stays in clashes if stays)).folders:
+        if (stronger := base.at(place for stays, *place in clashes if stays)).folders:
             outranked = same_key & (F.col("_rival") > rank)
             accepted = table.prepare(table.read(written).join(as_rivals(stronger), outranked, "left_anti"))
         return merged.plus(accepted)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import row_slice
+from tillhouse.operators.skew import hot_key_tests, row_slice
 
 NEWEST_DELIVERY = ("feed_seq",)
 
@@ -29,17 +29,22 @@ def latest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str] = NEW
 def flag_latest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str] = NEWEST_DELIVERY) -> DataFrame:
     """All rows, with ``is_latest`` true for exactly one per key: the one ``latest`` would keep.
 
-    Rows first compete within slices of their key. Only the leaders of the slices then meet, so no
-    window ever holds a whole key.
+    The rows of a hot key first compete within its slices. Only the leaders of the slices then meet,
+    so no window ever holds the whole key.
     """
 
     def leads(*group: Column | str) -> Column:
         return F.row_number().over(Window.partitionBy(*group).orderBy(*map(F.desc, precedence))) == 1
 
+    (is_hot,) = hot_key_tests(rows, [keys])
+    if is_hot is None:
+        return rows.withColumn("is_latest", leads(*keys))
     in_final = F.col("_leads_slice")
     return (
-        rows.withColumn("_slice", row_slice(rows))
+        rows.where(is_hot)
+        .withColumn("_slice", row_slice(rows))
         .withColumn("_leads_slice", leads(*keys, "_slice"))
         .withColumn("is_latest", in_final & leads(*keys, F.when(~in_final, F.col("_slice"))))
         .drop("_slice", "_leads_slice")
+        .unionByName(rows.where(~is_hot).withColumn("is_latest", leads(*keys)))
     )

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillhouse.functions.paths import percent_decode
+from tillhouse.schemas import TEXT, schema_of
 from tillhouse.storage.commit_log import CommitLog
 from tillhouse.storage.files import FileSystem
 
@@ -50,9 +51,14 @@ class Snapshot:
 
     def within(self, partitions: Iterable[Sequence[Any]]) -> "Snapshot":
         """The folders of the given partitions, whose values may be typed or text."""
-        wanted = {tuple(None if value is None else str(value) for value in values) for values in partitions}
+        wanted = set(map(_as_text, partitions))
         return self.only(folder for folder in self.folders if partition_of(folder) in wanted)
 
+    def at(self, places: Iterable[Sequence[Any]]) -> "Snapshot":
+        """The folders at the given places, each a ``write_id`` followed by partition values."""
+        wanted = set(map(_as_text, places))
+        return self.only(folder for folder in self.folders if _place_of(folder) in wanted)
+
     def only(self, folders: Iterable[str]) -> "Snapshot":
         return replace(self, folders=tuple(sorted(folders)))
 
@@ -73,10 +79,18 @@ class Snapshot:
 
 def partition_of(folder: str) -> Partition:
     """The partition values in the name of a data folder."""
-    values = (level.split("=", 1)[1] for level in folder.split("/")[1:])
+    return _place_of(folder)[1:]
+
+
+def _place_of(folder: str) -> tuple[str | None, ...]:
+    values = (level.split("=", 1)[1] for level in folder.split("/"))
     return tuple(None if value == _NULL_PARTITION else unquote(value) for value in values)
 
 
+def _as_text(values: Sequence[Any]) -> tuple[str | None, ...]:
+    return tuple(None if value is None else str(value) for value in values)
+
+
 def folder_of(file_uri: Column) -> Column:
     """The data folder, as a ``Snapshot`` names it, of a file's ``_metadata.file_path``."""
     return percent_decode(F.regexp_extract(file_uri, r".*/(write_id=.*)/[^/]+", 1))
@@ -86,8 +100,10 @@ class Table:
     """A versioned Parquet table in ``folder``.
 
     Files are sorted by ``sort_by``, which lets filters on those columns skip row groups. With a
-    ``schema``, a table that was never written reads as empty. Writes to a partitioned table first
-    gather each partition's rows; turn ``gather`` off if every write fills just one partition.
+    ``schema``, a table that was never written reads as empty.
+
+    Partition columns hold text, integers or dates. Writes first gather each partition's rows; turn
+    ``gather`` off if every write fills just one partition.
     """
 
     def __init__(
@@ -121,15 +137,16 @@ class Table:
         """The committed versions, newest first."""
         return (self.snapshot(version) for version in range(self._log.latest_version(), 0, -1))
 
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+    def read(self, snapshot: Snapshot | None = None, *, with_write_id: bool = False) -> DataFrame:
         """The rows of ``snapshot``, by default the latest. No other folder is listed or opened."""
         snapshot = snapshot or self.snapshot()
         if snapshot.schema is None:
             raise FileNotFoundError(f"no table has been committed in {self.folder}")
-        reader = self.spark.read.schema(snapshot.schema)
+        schema = schema_of(snapshot.schema, write_id=TEXT) if with_write_id else snapshot.schema
+        reader = self.spark.read.schema(schema)
         if snapshot.folders:
             reader = reader.option("basePath", self.folder)
-        return reader.parquet(*self.paths(snapshot)).select(*snapshot.schema.names)
+        return reader.parquet(*self.paths(snapshot)).select(*schema.names)
 
     def read_partition(self, *values: Any) -> DataFrame:
         """The latest rows of one partition."""
