@@ -86,16 +86,18 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def exact_rows(data_dir: str, query: str) -> list[tuple]:
     """What DuckDB answers to a ``query`` over the input tables and the shared terms."""
-    return duckdb_over(data_dir).execute(with_shared_terms(query)).fetchall()
+    with duckdb_over(data_dir) as connection:
+        return connection.execute(with_shared_terms(query)).fetchall()
 
 
 def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> None:
     """Check the columns, types and rows of a job's ``result`` against its SQL definition."""
-    cursor = duckdb_over(data_dir).execute(defining_sql(job))
-    columns = [(name, _SPARK_TYPE.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description]
+    with duckdb_over(data_dir) as connection:
+        cursor = connection.execute(defining_sql(job))
+        columns = [(name, _SPARK_TYPE.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description]
+        expected = sorted(cursor.fetchall(), key=_sort_key)
     assert result.dtypes[: len(columns)] == columns
     actual = sorted((tuple(row)[: len(columns)] for row in result.collect()), key=_sort_key)
-    expected = sorted(cursor.fetchall(), key=_sort_key)
     assert len(actual) == len(expected)
     differences = [(got, want) for got, want in zip(actual, expected) if not all(map(_same_value, got, want))]
     assert not differences, f"{len(differences)} rows differ, such as {differences[:3]}"
