@@ -1,12 +1,14 @@
 """The load plans from end to end, with stops, retries and reruns."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
 from tests.builders import HOSE, KITE, SAW, Fact, Order, batch, catalogue, feed, frame
 from tests.support import Outage, bag, day, failing, mapping
 from tillhouse import schemas
+from tillhouse.concurrency import together
 from tillhouse.functions.dates import arrival_day
 from tillhouse.modelling.star import Star
 from tillhouse.plans.daily import DailyRun
@@ -56,6 +58,13 @@ def test_looking_back_takes_in_corrections_and_a_retry_takes_in_rejects(spark, w
     assert (warehouse.quarantine.read().count(), warehouse.mark.read()) == (0, 9)
 
 
+def test_loads_at_once_issue_each_key_and_each_member_once(spark, warehouse):
+    loads = [feed(spark, Order(1, "shared"), Order(2, own)) for own in "ABC"]
+    together(spark, *(partial(warehouse.extend_customers, orders) for orders in loads))
+    keys = mapping(warehouse.customers.read(), "customer_id", "customer_key")
+    assert (sorted(keys), sorted(keys.values())) == (["A", "B", "C", "shared"], [1, 2, 3, 4])
+
+
 def test_the_report_reads_only_added_facts_until_a_product_changes_category(spark, warehouse, monkeypatch):
     def sell(order_id: int) -> None:
         warehouse.facts.append(frame(spark, FACT_TABLE, [(*Fact(order_id), 2026, 1)]))

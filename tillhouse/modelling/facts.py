@@ -32,12 +32,12 @@ def build_facts(
     """
     member_names = {"city": F.col("customer_city"), "date": F.col("order_date").cast("date")}
     sold = orders.withColumns(member_names).select("order_id", "product_id", *customer_link, "date", "quantity", *keep)
-    # Customers come first: their long business key is then left behind before any further shuffle.
+    # The customer link can multiply rows, so it comes after the only other join that may need a shuffle.
     linked = lookup_all(
         sold,
         [
-            Lookup(customers.select(*customer_link, "customer_key"), customer_link, "inner", nulls_match=True),
             Lookup(products.select("product_id", "product_key", "unit_price"), ["product_id"], "inner"),
+            Lookup(customers.select(*customer_link, "customer_key"), customer_link, "inner", nulls_match=True),
             Lookup(dates.select("date", "date_key"), ["date"], "inner"),
         ],
         skewed_like=None if skewed_like is None else skewed_like.withColumns(member_names),
