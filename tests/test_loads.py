@@ -126,6 +126,12 @@ def test_a_daily_run_keeps_history_and_alerts_once_through_failures_and_a_rerun(
         warehouse.extend_customers(feed(spark, Order(5)))
 
 
+def test_the_first_daily_run_leaves_one_current_version_of_a_customer_with_several_cities(spark, warehouse):
+    warehouse.customers.append(frame(spark, schemas.DIM_CUSTOMER, [(1, "C1", "Leeds"), (2, "C1", "York")]))
+    DailyRun(warehouse, "2026-01-06").model(feed(spark, Order(1, "C2")), catalogue(spark))
+    assert mapping(warehouse.customers.read(), "customer_key", "is_current") == {1: False, 2: True, 3: True}
+
+
 def test_a_stage_that_keeps_failing_ends_the_run_after_its_retries(spark, warehouse, monkeypatch):
     run, nothing_new = DailyRun(warehouse, "2026-01-06", retries=3, retry_delay=0), feed(spark)
     monkeypatch.setattr(warehouse.mark, "read", failing(warehouse.mark.read, times=3))

@@ -119,8 +119,8 @@ def as_of(
     carried forward, so the cost is one shuffle however many entries a key has. Hot keys are sliced
     as in ``lookup_all``.
     """
-    (is_hot,) = hot_key_tests(rows if skewed_like is None else skewed_like, [[key]])
-    is_hot = F.lit(False) if is_hot is None else is_hot
+    (hot_test,) = hot_key_tests(rows if skewed_like is None else skewed_like, [[key]])
+    is_hot = F.lit(False) if hot_test is None else hot_test
     values = [name for name in timeline.columns if name not in (key, since)]
     entries = timeline.select(
         key,

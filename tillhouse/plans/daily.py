@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.concurrency import together
 from tillhouse.functions.dates import DateLike, as_date
+from tillhouse.history.audit import mend_histories
 from tillhouse.history.versions import CUSTOMER_CITY, current_versions, merge_load, start_history
 from tillhouse.maintenance.compaction import compact
 from tillhouse.modelling.facts import BY_CUSTOMER
@@ -117,7 +118,8 @@ class DailyRun:
         table = self.warehouse.customers
         history = table.read(base)
         if "is_current" not in history.columns:
-            history = start_history(history, self.run_date)
+            # A plain dimension may hold several cities of a customer. The one keyed last stays current.
+            history = stage(mend_histories(start_history(history, self.run_date), CUSTOMER_CITY))
         # Orders tell only the city. A new version keeps the customer's other attributes.
         others = _current_buyers(history, sold).drop("customer_key", "city", *schemas.VALIDITY.names)
         cities = sold.select("customer_id", "order_id", F.col("customer_city").alias("city"))

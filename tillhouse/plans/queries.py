@@ -1,4 +1,4 @@
-"""Ready-made loads of a data folder into a new warehouse, and rehearsals of restarts and reruns.
+"""Ready-made loads of a data folder into a warehouse, and rehearsals of restarts and reruns.
 
 What a job stores goes to its ``output_dir``, by default a new folder under ``spark.checkpoint.dir``.
 """

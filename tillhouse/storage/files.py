@@ -39,7 +39,9 @@ class FileSystem:
         return self._hadoop.rename(self._path(source), self._path(target))
 
     def remove(self, folder: str) -> None:
+        """Remove a staged copy that this run has written. Nothing else is ever removed."""
         self._hadoop.delete(self._path(folder), True)
 
     def remove_at_exit(self, folder: str) -> None:
+        """Like ``remove``, but when the application ends."""
         self._hadoop.deleteOnExit(self._path(folder))
