@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import ORDER_HEADER, PRODUCT_HEADER
-from tests.support import bag, day, mapping
+from tests.support import bag, day, exact_rows, mapping
 from tillhouse.cli import main
 from tillhouse.jobs import all_jobs
 from tillhouse.plans.warehouse import Warehouse
@@ -74,8 +74,11 @@ def test_a_job_takes_options_and_replaces_its_earlier_output(spark, awkward_dir,
         main(["run", "dq_metrics_gate", awkward_dir, "limit=1"])
 
 
-def test_a_star_is_adopted_only_into_a_new_warehouse(spark, awkward_dir, folder):
+def test_a_star_is_adopted_once_and_then_loaded_from_the_feeds(spark, awkward_dir, folder):
     main(["adopt", awkward_dir, folder])
     assert Warehouse(spark, folder).mark.read() == 409
     with pytest.raises(FileExistsError):
         main(["adopt", awkward_dir, folder])
+    main(["daily", awkward_dir, folder, "--date", "2026-07-01", "--retries", "0"])
+    (highest_loadable,) = exact_rows(awkward_dir, "SELECT max(order_id) FROM loadable")[0]
+    assert Warehouse(spark, folder).mark.read() == highest_loadable

@@ -18,6 +18,7 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.metrics import ALERT_THRESHOLD
 from tillhouse.session import build_session
 from tillhouse.sources.inputs import read_inputs
+from tillhouse.storage.staging import stage
 
 _ROWS_SHOWN = 50
 
@@ -57,7 +58,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
         replace(run, policy=CSV_POLICY).run(*receive_csv_files(run.warehouse, args.input_dir))
     else:
         orders, products = read_inputs(spark, args.input_dir, "raw_orders", "raw_products")
-        run.run(orders, current_catalogue(products))
+        run.run(orders, stage(current_catalogue(products)))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:

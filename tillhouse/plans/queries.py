@@ -24,7 +24,7 @@ from tillhouse.quality.metrics import ALERT_THRESHOLD
 from tillhouse.sources.inputs import read_inputs
 from tillhouse.sources.line_archive import unpack_files
 from tillhouse.storage.mark import HighWaterMark
-from tillhouse.storage.staging import new_folder
+from tillhouse.storage.staging import new_folder, stage
 
 
 def csv_to_revenue_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,7 +118,7 @@ class _UnsavableMark(HighWaterMark):
 
 def _feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     orders, products = read_inputs(spark, data_dir, "raw_orders", "raw_products")
-    return orders.withColumn("load_date", arrival_day()), current_catalogue(products)
+    return orders.withColumn("load_date", arrival_day()), stage(current_catalogue(products))
 
 
 def _received_before(orders: DataFrame, day: DateLike) -> DataFrame:

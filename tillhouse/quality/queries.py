@@ -17,7 +17,7 @@ from tillhouse.quality.quarantine import replay_quarantine
 from tillhouse.quality.rules import IS_REJECTED, split_orders, tag_orders, tag_orders_strictly
 from tillhouse.sources.inputs import read_input, read_inputs
 from tillhouse.storage.mark import above_mark
-from tillhouse.storage.staging import new_folder
+from tillhouse.storage.staging import new_folder, stage
 from tillhouse.storage.table import Table
 
 _DELIVERY = [*schemas.ORDER.names, "feed_seq"]
@@ -36,7 +36,8 @@ def validate_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the rejects by batch and reason, store the last batch again as a retry would, and read all back."""
-    rejected = _tagged_batches(spark, data_dir).where(IS_REJECTED).select("load_date", "reject_reason", *_DELIVERY)
+    tagged = _tagged_batches(spark, data_dir)
+    rejected = stage(tagged.where(IS_REJECTED).select("load_date", "reject_reason", *_DELIVERY))
     folder = output_dir or new_folder(spark, "quarantine")
     table = Table(spark, folder, partition_by=["load_date"], sort_by=["reject_reason"])
     if batches := table.replace_partitions(rejected).partitions:
