@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables, write_tables
+from tillhouse.operators.skew import MIN_TASK_ROWS_SETTING
 from tillhouse.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -36,9 +37,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def shuffling(spark: SparkSession) -> SparkSession:
-    """A session in which no table is small enough to broadcast, so jobs take the paths of large data."""
+    """A session in which nothing is broadcast and few rows make a key hot, so jobs take the paths of large data."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MIN_TASK_ROWS_SETTING, "1")
     return session
 
 
@@ -54,14 +56,21 @@ def folder(tmp_path: Path) -> str:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
+def sample_dir(data_root: str) -> str:
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root: str) -> str:
     """Enough rows to judge the accuracy of estimates and models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(data_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")

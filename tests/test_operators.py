@@ -11,9 +11,9 @@ from tests.builders import frame
 from tests.support import MANY_TASKS, bag, largest_task_share, mapping, plan_of, settings
 from tillhouse.functions.money import cents
 from tillhouse.operators.graph import follow_chains, smallest_connected
-from tillhouse.operators.joins import as_of, lookup, narrowed_to, unseen
+from tillhouse.operators.joins import Lookup, as_of, lookup, lookup_all, narrowed_to, unseen
 from tillhouse.operators.numbering import number_rows, running_total
-from tillhouse.operators.skew import hot_key_tests
+from tillhouse.operators.skew import key_slices
 from tillhouse.operators.winners import flag_latest, latest
 
 ROW = "key string, feed_seq bigint"
@@ -49,11 +49,35 @@ def test_lookup_broadcasts_only_a_table_that_passes_the_size_check(spark, skewed
 def test_keys_above_their_share_are_found_hot_wherever_their_rows_lie(spark):
     keys = {"spread": "if(id % 20 = 0, -1, id)", "clustered": "if(id < 5000, -1, id)", "even": "id % 1000"}
     rows = spark.range(0, 100_000, 1, 70).selectExpr(*(f"{value} AS {name}" for name, value in keys.items()))
-    spread, clustered, even = hot_key_tests(rows, [[name] for name in keys])
-    assert bag(rows.where(spread), "spread") == bag(rows.where(clustered), "clustered") == {(-1,): 5000}
+    spread, clustered, even = key_slices(rows, [[name] for name in keys])
+    assert bag(rows.where(spread > 1), "spread") == bag(rows.where(clustered > 1), "clustered") == {(-1,): 5000}
     assert even is None
 
 
+def test_a_wide_shuffle_slices_a_key_only_as_far_as_its_rows_need(spark):
+    uniform = spark.range(10_000).selectExpr("id % 5000 AS key")
+    lopsided = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        assert key_slices(uniform, [["key"]]) == [None]
+        (slices,) = key_slices(lopsided, [["key"]])
+    keys = spark.range(-1, 5000).toDF("key").withColumn("slices", slices)
+    assert bag(keys.where("slices > 1")) == {(-1, 50): 1}
+
+
+def test_rows_and_column_order_do_not_depend_on_the_sizes_of_the_tables(spark):
+    rows = spark.range(9000).selectExpr("if(id % 2 = 0, 0, id) AS key", "map('n', id) AS tags", "id AS `odd.name`")
+    large = spark.range(50_000).selectExpr("id AS key", "-id AS from_large")
+    small = spark.range(3).selectExpr("id AS key", "id AS from_small")
+    results = []
+    for limit in ("-1", "20k", "10m"):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            joined = lookup_all(rows, [Lookup(large, ["key"]), Lookup(small, ["key"])])
+            assert joined.columns == [*rows.columns, "from_large", "from_small"]
+            results.append(sorted(joined.collect(), key=lambda row: row["odd.name"]))
+    assert results[0] == results[1] == results[2]
+    assert flag_latest(rows, ["key"], ["`odd.name`"]).where("is_latest").count() == 4501
+
+
 def test_no_task_gets_a_whole_hot_key(shuffling, skewed):
     rows = frame(shuffling, ROW, skewed)
     table = frame(shuffling, "key string, since bigint, value int", [("hot", 0, 1)])

@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import named
 from tillhouse.functions.compare import all_of, all_same
-from tillhouse.operators.skew import every_slice, hot_key_tests, row_slice
+from tillhouse.operators.skew import every_slice, key_slices, own_slice, row_hash
 
 
 class Lookup(NamedTuple):
@@ -19,6 +20,12 @@ class Lookup(NamedTuple):
     how: str = "left"
     nulls_match: bool = False
 
+    @property
+    def added_columns(self) -> list[str]:
+        """The columns that the join gives each row."""
+        filters_only = self.how in ("left_semi", "left_anti")
+        return [] if filters_only else [name for name in self.table.columns if name not in self.on]
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -43,7 +50,9 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], *, skewed_like: DataF
     """Join ``rows`` to several tables without sending all rows of a key to one task.
 
     A table that passes the size check is broadcast. For the others, one scan finds the hot keys;
-    their rows are cut into slices, and their few table rows are repeated for each slice.
+    their rows are cut into slices that fit a task, and their few table rows are repeated for each
+    slice. Either way the result has the same rows, and the columns of ``rows`` followed by those of
+    each table in the order given.
 
     Hot keys are looked for in ``skewed_like`` if it is given. That serves when ``rows`` is a stream
     or is costly to compute twice.
@@ -51,14 +60,14 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], *, skewed_like: DataF
     small, large = [], []
     for step in lookups:
         (small if fits_broadcast(step.table) else large).append(step)
-    hot_tests = hot_key_tests(rows if skewed_like is None else skewed_like, [step.on for step in large])
-    joined = reduce(_join, (step._replace(table=F.broadcast(step.table)) for step in small), rows)
-    if all(is_hot is None for is_hot in hot_tests):
-        return reduce(_join, large, joined)
-    joined = joined.withColumn("_own_slice", row_slice(rows))
-    for step, is_hot in zip(large, hot_tests, strict=True):
-        joined = _join(joined, step) if is_hot is None else _sliced_join(joined, step, is_hot)
-    return joined.drop("_own_slice")
+    slice_counts = key_slices(rows if skewed_like is None else skewed_like, [step.on for step in large])
+    any_hot = any(slices is not None for slices in slice_counts)
+    joined = rows.withColumn("_dealt_by", row_hash(rows)) if any_hot else rows
+    joined = reduce(_join, (step._replace(table=F.broadcast(step.table)) for step in small), joined)
+    for step, slices in zip(large, slice_counts, strict=True):
+        joined = _join(joined, step) if slices is None else _sliced_join(joined, step, slices)
+    columns = [*rows.columns, *(name for step in lookups for name in step.added_columns)]
+    return joined if joined.columns == columns else joined.select(*map(named, columns))
 
 
 def among(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -97,9 +106,9 @@ def _join(rows: DataFrame, step: Lookup) -> DataFrame:
     return rows.join(step.table.withColumnsRenamed(aliases), matches, step.how).drop(*aliases.values())
 
 
-def _sliced_join(rows: DataFrame, step: Lookup, is_hot: Column) -> DataFrame:
-    sliced = rows.withColumn("_slice", F.when(is_hot, F.col("_own_slice")).otherwise(0))
-    repeated = step.table.withColumn("_slice", every_slice(rows.sparkSession, is_hot))
+def _sliced_join(rows: DataFrame, step: Lookup, slices: Column) -> DataFrame:
+    sliced = rows.withColumn("_slice", own_slice(slices, F.col("_dealt_by")))
+    repeated = step.table.withColumn("_slice", every_slice(slices))
     return _join(sliced, step._replace(table=repeated, on=[*step.on, "_slice"])).drop("_slice")
 
 
@@ -119,16 +128,16 @@ def as_of(
     carried forward, so the cost is one shuffle however many entries a key has. Hot keys are sliced
     as in ``lookup_all``.
     """
-    (hot_test,) = hot_key_tests(rows if skewed_like is None else skewed_like, [[key]])
-    is_hot = F.lit(False) if hot_test is None else hot_test
+    (if_hot,) = key_slices(rows if skewed_like is None else skewed_like, [[key]])
+    slices = F.lit(1) if if_hot is None else if_hot
     values = [name for name in timeline.columns if name not in (key, since)]
     entries = timeline.select(
         key,
         F.col(since).alias(at),
         F.struct(*values).alias("_entry"),
-        every_slice(rows.sparkSession, is_hot).alias("_slice"),
+        every_slice(slices).alias("_slice"),
     )
-    sliced = rows.withColumn("_slice", F.when(is_hot, row_slice(rows)).otherwise(0))
+    sliced = rows.withColumn("_slice", own_slice(slices, row_hash(rows)))
     so_far = (
         Window.partitionBy(key, "_slice")
         .orderBy(at, F.isnull("_entry"))
@@ -138,5 +147,5 @@ def as_of(
         sliced.unionByName(entries, allowMissingColumns=True)
         .withColumn("_in_force", F.last("_entry", ignorenulls=True).over(so_far))
         .where(F.isnull("_entry"))
-        .select(*rows.columns, "_in_force.*")
+        .select(*map(named, rows.columns), "_in_force.*")
     )

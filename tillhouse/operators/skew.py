@@ -3,20 +3,34 @@
 Spreading only decides where a row is processed. Results are the same whichever keys count as hot.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-MIN_SLICES, MAX_SLICES = 64, 20_000
+from tillhouse.functions.columns import named
 
-# With this many counters, a frequency sketch errs by less than half a slice.
-_COUNTERS_PER_SLICE = 8
+MIN_TASKS, MAX_TASKS = 64, 20_000
 
+# A task can take this many rows however wide the shuffle is, so a key with fewer is never hot.
+MIN_TASK_ROWS_SETTING, MIN_TASK_ROWS = "spark.tillhouse.skew.minTaskRows", 2_000
 
-def slice_count(spark: SparkSession) -> int:
-    """Into how many slices a hot key is cut: enough to reach every shuffle partition."""
-    return min(max(MIN_SLICES, int(spark.conf.get("spark.sql.shuffle.partitions"))), MAX_SLICES)
+# With this many counters, a frequency sketch errs by less than half a task's rows.
+_COUNTERS_PER_TASK = 8
+
+
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks the rows of a shuffle are meant to spread."""
+    return min(max(MIN_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions"))), MAX_TASKS)
+
+
+def value_hash(rows: DataFrame) -> Column:
+    """A hash of a row's values. Maps and variants, which Spark does not hash, are left out."""
+    values = [part for field in rows.schema for part in _hashable_parts(named(field.name), field.dataType)]
+    return F.hash(F.lit(0), *values)
 
 
 def row_hash(rows: DataFrame) -> Column:
@@ -25,41 +39,53 @@ def row_hash(rows: DataFrame) -> Column:
     It depends on the row's values and on its input partition, so exact copies are spread too. It
     does not depend on row order, so a task repeated after an executor loss routes every row as before.
     """
-    return F.hash(F.spark_partition_id(), *rows.columns)
+    return F.hash(F.spark_partition_id(), value_hash(rows))
 
 
-def row_slice(rows: DataFrame) -> Column:
-    """The slice of its key that a row belongs to."""
-    return F.pmod(row_hash(rows), F.lit(slice_count(rows.sparkSession)))
+def own_slice(slices: Column, dealt_by: Column) -> Column:
+    """Which of its key's ``slices`` a row belongs to, given its ``row_hash``."""
+    return F.pmod(dealt_by, slices)
 
 
-def every_slice(spark: SparkSession, is_hot: Column) -> Column:
-    """Generates a copy of the row for each slice if it is hot, and slice 0 alone otherwise."""
-    return F.explode(F.sequence(F.lit(0), F.when(is_hot, slice_count(spark) - 1).otherwise(0)))
+def every_slice(slices: Column) -> Column:
+    """Generates a copy of the row for each of its key's ``slices``."""
+    return F.explode(F.sequence(F.lit(0), slices - 1))
 
 
-def hot_key_tests(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column | None]:
-    """For each key, a condition that holds for the values with more rows than fit one slice; None if there are none.
+def key_slices(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column | None]:
+    """For each key, into how many slices a value's rows must be cut to fit tasks; None if one is always enough.
 
-    All keys are examined in one scan of their columns. A stream cannot be examined ahead, so none of
-    its keys counts as hot.
+    A value gets as many slices as it has tasks' worth of rows, so all values together have at most
+    ``task_count`` slices beyond their first. All keys are examined in one scan of their columns. A
+    stream cannot be examined ahead, so none of its keys counts as hot.
     """
     if not keys or rows.isStreaming:
         return [None] * len(keys)
-    types = dict(rows.dtypes)
+    spark, types = rows.sparkSession, dict(rows.dtypes)
     # The cast makes the other side of a join hash alike even if its key is of a narrower type.
     hashes = [F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key)) for key in keys]
-    hot_values = _frequent_values(rows, hashes, slice_count(rows.sparkSession))
-    return [value.isin(hot) if hot else None for value, hot in zip(hashes, hot_values, strict=True)]
+    total, sizes = _frequent_values(rows, hashes, task_count(spark))
+    task_rows = max(int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(MIN_TASK_ROWS))), ceil(total / task_count(spark)))
+    return [_slices_of(value, frequent, task_rows) for value, frequent in zip(hashes, sizes, strict=True)]
+
 
+def _slices_of(value: Column, sizes: Mapping[int, int], task_rows: int) -> Column | None:
+    hot_by_slices = defaultdict(list)
+    for item, size in sizes.items():
+        if size > task_rows:
+            hot_by_slices[ceil(size / task_rows)].append(item)
+    if not hot_by_slices:
+        return None
+    return F.coalesce(*(F.when(value.isin(hot), slices) for slices, hot in hot_by_slices.items()), F.lit(1))
 
-def _frequent_values(rows: DataFrame, columns: Sequence[Column], one_in: int) -> list[list[int]]:
-    """For each bigint column, the values found in more than about one of every ``one_in`` rows.
+
+def _frequent_values(rows: DataFrame, columns: Sequence[Column], one_in: int) -> tuple[int, list[dict[int, int]]]:
+    """The row count, and for each bigint column the rough sizes of the values with over ``1 / one_in`` of the rows.
 
     Every task keeps a frequency sketch per column. These are merged in groups, since a large scan
     has too many tasks for one to merge them all.
     """
-    sizes = F.lit(one_in), F.lit(one_in * _COUNTERS_PER_SLICE)
+    sizes = F.lit(one_in), F.lit(one_in * _COUNTERS_PER_TASK)
     sketches = [F.call_function("approx_top_k", column, *sizes) for column in columns]
     # The row count travels with the sketches, as one more of them that has a single entry.
     all_rows = F.array(F.struct(F.lit(0).cast("bigint").alias("item"), F.count("*").alias("count")))
@@ -75,8 +101,22 @@ def _frequent_values(rows: DataFrame, columns: Sequence[Column], one_in: int) ->
         .take(one_in * len(columns) + 1)
     )
     total = sum(entry.size for entry in commonest if entry.place == len(columns))
-    usual = max(1, total // one_in)
-    return [
-        [entry.item for entry in commonest if entry.place == place and entry.size > usual]
-        for place in range(len(columns))
+    return total, [
+        {entry.item: entry.size for entry in commonest if entry.place == place} for place in range(len(columns))
     ]
+
+
+def _hashable_parts(value: Column, kind: DataType) -> list[Column]:
+    if _is_hashable(kind):
+        return [value]
+    if not isinstance(kind, StructType):
+        return []
+    return [part for field in kind for part in _hashable_parts(value[field.name], field.dataType)]
+
+
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import hot_key_tests, row_slice
+from tillhouse.operators.skew import key_slices, own_slice, row_hash
 
 NEWEST_DELIVERY = ("feed_seq",)
 
@@ -36,13 +36,13 @@ def flag_latest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]
     def leads(*group: Column | str) -> Column:
         return F.row_number().over(Window.partitionBy(*group).orderBy(*map(F.desc, precedence))) == 1
 
-    (is_hot,) = hot_key_tests(rows, [keys])
-    if is_hot is None:
+    (slices,) = key_slices(rows, [keys])
+    if slices is None:
         return rows.withColumn("is_latest", leads(*keys))
-    in_final = F.col("_leads_slice")
+    is_hot, in_final = slices > 1, F.col("_leads_slice")
     return (
         rows.where(is_hot)
-        .withColumn("_slice", row_slice(rows))
+        .withColumn("_slice", own_slice(slices, row_hash(rows)))
         .withColumn("_leads_slice", leads(*keys, "_slice"))
         .withColumn("is_latest", in_final & leads(*keys, F.when(~in_final, F.col("_slice"))))
         .drop("_slice", "_leads_slice")

@@ -35,16 +35,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into shared Parquet files and return a scan of those.
 
     The copy outlives any executor, cuts the lineage, can be read column by column, and tells the
     optimizer its true size. It is removed when the enclosing ``staging_scope`` ends, or else when
-    the application does.
+    the application does. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     if (staged := _staged_in_scope.get()) is None:
         FileSystem(spark, folder).remove_at_exit(folder)
     else:
