@@ -46,8 +46,14 @@ def defining_sql(job: Job) -> str | None:
     It is kept in the ``sql`` folder beside the job and may use the terms in ``shared_terms.sql``.
     Jobs that estimate or learn have none. Columns that describe files are left out.
     """
+    query = own_sql(job)
+    return query and with_shared_terms(query)
+
+
+def own_sql(job: Job) -> str | None:
+    """The job's file in the ``sql`` folder beside it, as it stands."""
     source = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    return with_shared_terms(source.read_text(encoding="utf-8")) if source.is_file() else None
+    return source.read_text(encoding="utf-8") if source.is_file() else None
 
 
 def with_shared_terms(query: str) -> str:
