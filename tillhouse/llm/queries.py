@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.chat import format_chats
 from tillhouse.llm.decontamination import flag_contamination
-from tillhouse.llm.expressions import whole_text, words_of
+from tillhouse.llm.expressions import total, whole_text, words_of
+from tillhouse.llm.jaccard_join import group_near_duplicates
 from tillhouse.llm.mixing import cyclic_weights, mix_sources
+from tillhouse.llm.quality_classifier import score_quality
 from tillhouse.llm.quality_rules import BASE_POLICY, apply_policy, build_ledger
 from tillhouse.llm.secret_scan import BASE_RULES, find_secrets
 from tillhouse.llm.sharding import assign_shards
+from tillhouse.llm.substring_dedup import remove_repeated_words
+from tillhouse.llm.suffix_dedup import remove_repeated_bytes
 from tillhouse.llm.tables import read_table
 from tillhouse.storage.staging import stage
 
@@ -25,6 +29,28 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_chats(read_table(spark, data_dir, "conversations"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a classifier trained on heuristic votes, and say whether it is kept."""
+    return score_quality(_texts(spark, data_dir)).drop("text")
+
+
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all strings of 200 bytes that occur twice, and say for each document what went and what is left."""
+    return remove_repeated_bytes(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("bigint").alias("n_bytes"),
+        _n_removed(),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all sequences of 35 words that occur twice, and say for each document what went and what is left."""
+    cleaned = remove_repeated_words(_texts(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", _n_removed(), F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where each document holds credentials, with counts and a digest of those that the base rules find."""
     secrets, kinds = F.col("secrets"), [rule.kind for rule in BASE_RULES]
@@ -43,6 +69,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles have a Jaccard similarity of at least 0.85."""
+    return group_near_duplicates(_texts(spark, data_dir), words=4, threshold=0.85).drop("text")
+
+
 def shard_assignments(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
     """Shuffle all documents into shards of equal row counts, and give each one's size, checksum and place."""
     records = _texts(spark, data_dir).select(
@@ -87,3 +118,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _n_removed() -> Column:
+    return total(F.transform("removed_spans", lambda span: span["end"] - span["start"])).alias("n_removed")
