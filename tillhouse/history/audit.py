@@ -47,13 +47,17 @@ def mend_histories(history: DataFrame, tracking: Tracking) -> DataFrame:
     """Reset ``expiry_date`` and ``is_current`` so that every version lasts until its key's next one begins.
 
     Facts point at surrogate keys, so no version is dropped: of those that begin on one day, the
-    highest key takes the period and the others become empty. Rows without a business key belong to
-    nobody's history and stay as they are.
+    highest key takes the period and the others become empty. So do versions that cover no day,
+    unless their key has no other. Rows without a business key belong to nobody's history and stay
+    as they are.
     """
     key, surrogate = tracking.business_key, tracking.surrogate_key
+    covers_a_day = (day_number("effective_date") < day_number("expiry_date")).alias("_covers")
     periods = (
-        history.groupBy(key, "effective_date")
+        history.groupBy(key, "effective_date", covers_a_day)
         .agg(F.max(surrogate).alias(surrogate))
+        .withColumn("_any_covers", F.bool_or("_covers").over(Window.partitionBy(key)))
+        .where("_covers OR NOT _any_covers")
         .select(surrogate, F.lead("effective_date").over(tracking.in_date_order()).alias("_next_start"))
         .withColumn("_takes_period", F.lit(True))
     )
