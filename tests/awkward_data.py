@@ -38,6 +38,7 @@ BROKEN_LINES = ["", " ", "\t", '1,"cut off', "1;C1;x;P1;1;2026-01-05", ",,,,,",
 BROKEN_LINES += ['1,C1,a"b,P1,1,2026-01-05', '1,C1,"a"b,P1,1,2026-01-05', '1,C1,a,P1,1,"2026-01-05', 'P1, "a",b,1']
 BROKEN_LINES += ["# note", '"' + 'a""' * 5000]
 FILE_NAMES = ["plain.csv", "with space.csv", "a+b%20c.csv", "_hidden[1]{x}*.csv", "sub/dir=1.csv", "007"]
+FILE_NAMES += ["заказы_" * 28 + ".csv"]
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:

@@ -9,11 +9,13 @@ from itertools import count
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import Job, defining_sql, with_shared_terms
 from tillhouse.sources.inputs import INPUT_SCHEMAS
+from tillhouse.storage.table import Snapshot, Table
 
 day = date.fromisoformat
 
@@ -57,6 +59,20 @@ def failing(function: Callable, times: int = 1) -> Callable:
     return unreliable
 
 
+def rows_written(monkeypatch: pytest.MonkeyPatch, folder: str = "") -> list[int]:
+    """A list that gets the row count of every write, from now on, to the tables whose path ends in ``folder``."""
+    counts, write = [], Table.write_files
+
+    def counting(table: Table, rows: DataFrame) -> Snapshot:
+        written = write(table, rows)
+        if table.folder.endswith(folder):
+            counts.append(table.read(written).count())
+        return written
+
+    monkeypatch.setattr(Table, "write_files", counting)
+    return counts
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; after ``rows.collect()`` it is the plan that ran."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -40,11 +40,24 @@ def test_load_reports_revenue_and_a_second_load_changes_nothing(spark, inputs, f
     assert bag(warehouse.faulty_listings.read(), "line_text", "parse_error") == {("P3;", "malformed_line"): 1}
 
 
+def test_load_reads_columns_by_name_and_reports_odd_headers(spark, inputs, folder, caplog):
+    swapped = ORDER_HEADER.replace("customer_id,customer_city", "customer_city,customer_id")
+    (inputs / "orders.csv").write_text(f"{swapped}\n1,Leeds,C1,P1,2,2026-01-05")
+    (inputs / "orders-2.csv").write_text("id,who,where,what,units,day\n2,C2,York,P1,2,2026-01-05")
+    main(["load", str(inputs), folder])
+    warehouse = Warehouse(spark, folder)
+    assert bag(warehouse.star().resolve("order_id", "customer_id", "city")) == {(1, "C1", "Leeds"): 1}
+    assert bag(warehouse.odd_headers.read(), "header_status") == {("reordered",): 1, ("unusable",): 1}
+    assert bag(warehouse.quarantine.read(), "reject_reason") == {("unusable_header",): 1}
+    assert "1 files have a reordered header and 1 an unusable one" in caplog.text
+
+
 def test_rebuild_replaces_the_facts(spark, inputs, folder):
     main(["rebuild", str(inputs), folder])
     (inputs / "orders.csv").write_text(f"{ORDER_HEADER}\n5,C1,York,P1,1,2026-03-05")
     main(["rebuild", str(inputs), folder])
     assert bag(Warehouse(spark, folder).facts.read(), "order_id", "customer_key", "month") == {(5, 2, 3): 1}
+    assert mapping(Warehouse(spark, folder).revenue_report.read(), "category", "total_revenue") == {"Garden": 10.0}
 
 
 def test_daily_runs_on_csv_files_build_customer_history(spark, inputs, folder):

@@ -10,8 +10,9 @@ from tests.builders import ORDER_HEADER, frame
 from tests.support import bag, day, mapping, plan_of, settings
 from tillhouse import schemas
 from tillhouse.sources.csv_files import ingest_csv, parse_lines, read_csv, read_lines
+from tillhouse.sources.header_intake import HeaderIntake
 from tillhouse.sources.inference import infer_types
-from tillhouse.sources.line_archive import delivered_name, unpack_files
+from tillhouse.sources.line_archive import archived_names, unpack_files, with_file_name
 from tillhouse.storage.table import Table
 
 GOOD_LINE = "7,C1,Leeds,P1,2,2026-01-05"
@@ -79,12 +80,40 @@ def test_filters_on_parsed_columns_do_not_split_the_line_again(spark, tmp_path):
 
 def test_archived_files_are_restored_whole_under_their_names(spark, folder):
     archived = [(name, number, f"line {number}") for name in [*FILE_NAMES, "zürich.csv"] for number in range(1, 9)]
-    unpack_files(frame(spark, schemas.ARCHIVED_LINES, archived), schemas.ORDER, folder, lines_per_part=4)
-    lines = read_lines(spark, folder)
-    restored = lines.select(delivered_name(lines.source_file).alias("file_name"), "line_text")
+    archive = frame(spark, schemas.ARCHIVED_LINES, archived)
+    lines = read_lines(spark, unpack_files(archive, schemas.ORDER, folder, lines_per_part=4))
+    restored = with_file_name(lines, archived_names(archive)).select("file_name", "line_text")
     assert bag(restored) == {(name, text): 1 for name, number, text in archived if number > 1}
 
 
+def test_columns_are_found_by_the_names_in_each_header(each_session, folder):
+    files = {
+        "standard": ['Product_ID,"product_name",category,unit_price', "P1,Hose,Garden,10", "P2,Saw,Tools,ten"],
+        "reordered": ["unit_price,note,category,product_id,product_name", '4,"a,b",Toys,P3,Kite', "4,Toys,P3,Kite"],
+        "twice": ["product_id,product_name,category,unit_price,category", "P4,a,b,1,b"],
+        "padded": [" product_id,product_name,category,unit_price"],
+        "заказы_" * 28: [None, "P5,a,b,1"],
+    }
+    lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1) if text]
+    intake = HeaderIntake(each_session, folder, schemas.PRODUCT)
+    nothing = (None,) * 4
+    assert bag(intake.take_in_archive(frame(each_session, schemas.ARCHIVED_LINES, lines))) == {
+        ("standard", "standard", "P1", "Hose", "Garden", 10.0, True): 1,
+        ("standard", "standard", "P2", "Saw", "Tools", None, False): 1,
+        ("reordered", "reordered", "P3", "Kite", "Toys", 4.0, True): 1,
+        ("reordered", "reordered", *nothing, False): 1,
+        ("twice", "unusable", *nothing, False): 1,
+        ("заказы_" * 28, "unusable", *nothing, False): 1,
+    }
+    assert set(mapping(intake.odd_headers.read(), "file_name", "header_status")) == set(files) - {"standard"}
+    assert mapping(intake.quarantine.read(), "line_text", "parse_error") == {
+        "P2,Saw,Tools,ten": "malformed_unit_price",
+        "4,Toys,P3,Kite": "malformed_line",
+        "P4,a,b,1,b": "unusable_header",
+        "P5,a,b,1": "unusable_header",
+    }
+
+
 def test_one_stray_value_shows_as_drift(spark, tmp_path):
     (tmp_path / "orders.csv").write_text(f"{ORDER_HEADER}\n7,1,,P1,2,2026-01-05\n3000000000,2,,P1,2.5,2026-01-06\nx")
     inferred = infer_types(read_lines(spark, str(tmp_path)), schemas.ORDER)

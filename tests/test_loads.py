@@ -2,11 +2,12 @@
 
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from tests.builders import HOSE, KITE, SAW, Fact, Order, batch, catalogue, feed, frame
-from tests.support import Outage, bag, day, failing, mapping
+from tests.support import Outage, bag, day, failing, mapping, rows_written
 from tillhouse import schemas
 from tillhouse.concurrency import together
 from tillhouse.functions.dates import arrival_day
@@ -67,7 +68,7 @@ def test_loads_at_once_issue_each_key_and_each_member_once(spark, warehouse):
 
 def test_the_report_reads_only_added_facts_until_a_product_changes_category(spark, warehouse, monkeypatch):
     def sell(order_id: int) -> None:
-        warehouse.facts.append(frame(spark, FACT_TABLE, [(*Fact(order_id), 2026, 1)]))
+        warehouse.facts.upsert(frame(spark, FACT_TABLE, [(*Fact(order_id), 2026, 1)]))
 
     warehouse.refresh_products(catalogue(spark))
     sell(1)
@@ -100,6 +101,15 @@ def test_a_held_batch_stays_out_until_released_and_never_undoes_a_newer_row(spar
         release_batches(warehouse, [bad_day])
 
 
+def test_a_day_that_is_held_in_several_calls_is_released_whole(spark, warehouse):
+    for good in (1, 3, 3):
+        part = feed(spark, Order(good), Order(good + 1, quantity=0)).withColumn("load_date", arrival_day())
+        load_behind_gate(warehouse, part, catalogue(spark))
+    assert warehouse.held_batches.read().count() == 4
+    release_batches(warehouse, ["2026-01-05"])
+    assert (bag(warehouse.facts.read(), "order_id"), report_of(warehouse)) == ({(1,): 1, (3,): 1}, {"Garden": 20.0})
+
+
 def test_a_daily_run_keeps_history_and_alerts_once_through_failures_and_a_rerun(spark, warehouse, monkeypatch):
     customers = frame(spark, schemas.CUSTOMER_HISTORY, [(1, "C1", "Leeds", "trade", day("2025-01-01"), None, True)])
     dates = frame(spark, schemas.DIM_DATE, [(1, day("2026-01-02"), 2026, 1, 2)])
@@ -122,14 +132,42 @@ def test_a_daily_run_keeps_history_and_alerts_once_through_failures_and_a_rerun(
     assert warehouse.customers.read().count() == 2
     assert [(alert.load_date, alert.rejection_rate) for alert in alerts] == [(day("2026-01-06"), 0.5)]
     assert (warehouse.mark.read(), len(warehouse.facts.read().inputFiles())) == (3, 1)
-    with pytest.raises(ValueError, match="keeps customer history"):
-        warehouse.extend_customers(feed(spark, Order(5)))
+    assert report_of(warehouse) == {"Tools": 20.0, "Garden": 10.0}
+    assert mapping(warehouse.runs.read(), "run_no", "new_rows", "fact_rows", "mark_after") == {1: (2, 3, 3), 2: (1, 3, 3)}
+
+
+def test_plain_loads_and_daily_runs_can_take_turns(spark, warehouse):
+    orders = [Order(1, "C1", "York"), Order(2, "C1", "Bath", order_date=day("2026-02-05"))]
+    load_new_orders(warehouse, feed(spark, *orders), catalogue(spark))
+    orders.append(Order(3, "C2"))
+    assert DailyRun(warehouse, "2026-03-01", retries=0).run(feed(spark, *orders), catalogue(spark)).run_no == 2
+    assert report_of(warehouse) == {"Garden": 30.0}
+    assert mapping(warehouse.customers.read(), "city", "effective_date", "expiry_date") == {
+        "York": (day("2026-01-05"), day("2026-02-05")),
+        "Bath": (day("2026-02-05"), None),
+        "Leeds": (day("2026-03-01"), None),
+    }
+
+    load_new_orders(warehouse, feed(spark, orders[0], Order(4, "C2", "Hull")), catalogue(spark), LoadPolicy(look_back=3))
+    assert report_of(warehouse) == {"Garden": 40.0}
+    assert mapping(warehouse.customers.read().where("is_current"), "customer_id", "city") == {"C1": "Bath", "C2": "Hull"}
+
+
+def test_a_daily_run_writes_only_the_members_that_changed(spark, warehouse, monkeypatch):
+    def customer_files() -> set[Path]:
+        return set(Path(warehouse.customers.table.folder).rglob("*"))
 
+    orders = [Order(number, f"C{number}") for number in range(1, 51)]
+    DailyRun(warehouse, "2026-01-06", retries=0).run(feed(spark, *orders), catalogue(spark))
+    before, products = customer_files(), rows_written(monkeypatch, "dim_product")
+    repriced = catalogue(spark, HOSE, (*SAW[:3], 30.0))
+    DailyRun(warehouse, "2026-01-07", retries=0).run(feed(spark, Order(51, product_id="P2")), repriced)
+    assert (customer_files(), sum(products), report_of(warehouse)["Tools"]) == (before, 1, 30.0)
 
-def test_the_first_daily_run_leaves_one_current_version_of_a_customer_with_several_cities(spark, warehouse):
-    warehouse.customers.append(frame(spark, schemas.DIM_CUSTOMER, [(1, "C1", "Leeds"), (2, "C1", "York")]))
-    DailyRun(warehouse, "2026-01-06").model(feed(spark, Order(1, "C2")), catalogue(spark))
-    assert mapping(warehouse.customers.read(), "customer_key", "is_current") == {1: False, 2: True, 3: True}
+    customers = rows_written(monkeypatch, "dim_customer")
+    DailyRun(warehouse, "2026-01-08", retries=0).run(feed(spark, Order(52, "C7", "York")), repriced)
+    assert sum(customers) == 2
+    assert bag(warehouse.customers.read(), "is_current") == {(True,): 50, (False,): 1}
 
 
 def test_a_stage_that_keeps_failing_ends_the_run_after_its_retries(spark, warehouse, monkeypatch):

@@ -1,6 +1,7 @@
 """Upserts, pruned reads, backfills and compaction of a table partitioned by month."""
 
 from functools import partial
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from tillhouse import schemas
 from tillhouse.concurrency import together
 from tillhouse.maintenance.compaction import compact
 from tillhouse.maintenance.partitions import inventory, read_months, reprice_month
+from tillhouse.operators.pruning import within_ranges_of
 from tillhouse.operators.upsert import upsert
 from tillhouse.storage.commit_log import CommitLog
+from tillhouse.storage.staging import stage
 from tillhouse.storage.table import Table, monthly_table
 
 SALE = "order_id bigint, revenue double, year int, month int"
@@ -43,11 +46,6 @@ def test_plain_inserts_rewrite_nothing(spark, table):
     assert not before.minus(upsert(table, frame(spark, SALE, [(9, 9.0, 2026, 2)]))).folders
 
 
-def test_a_stored_row_of_higher_priority_stays(spark, table):
-    upsert(table, frame(spark, SALE, [(2, 0.5, 2026, 2), (3, 30.0, 2026, 2)]), priority=F.col("revenue"))
-    assert mapping(table.read_partition(2026, 2), "order_id", "revenue") == {2: 2.0, 3: 30.0}
-
-
 def test_upserts_at_once_lose_and_double_no_row(spark, table):
     changes = [[(2, 20.0, 2026, 2), (7, 7.0, 2026, 2)], [(3, 30.0, 2026, 2), (7, 7.0, 2026, 2)]]
     together(spark, *(partial(upsert, table, frame(spark, SALE, rows)) for rows in changes))
@@ -75,13 +73,25 @@ def test_compaction_merges_small_files_in_one_step(spark, table, monkeypatch):
     assert compact(table).version == compacted.version
 
 
-def test_a_large_partition_is_compacted_by_several_tasks(spark, folder):
-    table = Table(spark, folder, partition_by=["year"], gather=False)
-    table.append(spark.range(0, 60_000, 1, 12).selectExpr("id AS order_id", "rand(1) AS revenue", "2026 AS year"))
+def test_a_large_partition_is_compacted_by_several_tasks_into_files_that_do_not_overlap(spark, folder):
+    table = Table(spark, folder, partition_by=["year"], sort_by=["order_id"], gather=False)
+    scattered = "id * 7919 % 60000 AS order_id"
+    table.append(spark.range(0, 60_000, 1, 12).selectExpr(scattered, "rand(1) AS revenue", "2026 AS year"))
     (before,) = inventory(table).collect()
     compact(table, target_bytes=before.total_bytes // 3 + 1)
     (after,) = inventory(table).collect()
     assert (before.file_count, after.file_count, after.row_count) == (12, 3, 60_000)
+    spans = table.read().groupBy(F.input_file_name()).agg(F.min("order_id").alias("low"), F.max("order_id").alias("high"))
+    assert all(one.high < other.low for one, other in pairwise(spans.orderBy("low").collect()))
+
+
+@pytest.mark.parametrize("strays", [[], [7], [None, -(2**63), 7, 500_000, 2**63 - 1], range(0, 900_000, 30_000)])
+def test_a_few_old_ids_do_not_open_the_range_that_a_batch_scans(spark, strays):
+    batch = frame(spark, "id bigint", [(number,) for number in [*range(999_000, 1_000_000), *strays]])
+    in_range = within_ranges_of(batch, "id")
+    assert batch.where(in_range).count() == batch.count()
+    assert spark.range(1_000_000).where(in_range).count() < 1_100
+    assert "PushedFilters: [Or(" in plan_of(stage(spark.range(9)).where(in_range))
 
 
 def test_a_backfill_restates_one_month_and_can_be_repeated(spark, folder):

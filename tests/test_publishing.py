@@ -6,13 +6,19 @@ from pathlib import Path
 
 import pytest
 
-from tests.awkward_data import ODD_TEXT
+from tests.awkward_data import ODD_TEXT, write_tables
 from tests.builders import HOSE, SAW, Fact, batch, frame
-from tests.support import Outage, bag, failing, mapping
+from tests.support import Outage, bag, day, failing, mapping
 from tillhouse import schemas
+from tillhouse.modelling.queries import star_flatten
 from tillhouse.modelling.star import Star
 from tillhouse.publishing import catalog
 from tillhouse.publishing.export import MANIFEST, export_tables, read_export
+from tillhouse.publishing.plain import PlainFolder
+from tillhouse.publishing.queries import cloud_warehouse_publish
+from tillhouse.storage.files import FileSystem
+
+SALE = "order_id bigint, year int, month int"
 
 
 def test_an_export_reads_back_exactly(spark, folder):
@@ -49,3 +55,42 @@ def test_a_broken_upload_stays_unseen_and_a_repeated_one_is_skipped(spark, tmp_p
     assert not remote.publish_star("opening", star)
     assert mapping(remote.star().facts, "order_id", "revenue") == {1: 10.0, 2: 7.0}
     assert bag(remote.star().products) == {(1, *SAW): 1}
+
+
+def test_a_later_publish_carries_new_members_and_a_late_batch_overrides_no_newer_one(spark, tmp_path_factory):
+    spark.sql("CREATE NAMESPACE twice LOCATION :folder", {"folder": str(tmp_path_factory.mktemp("target"))})
+    newer, late = Fact(1, revenue=2.0, load_date=day("2026-01-02")), [Fact(1, feed_seq=2), Fact(2, 2, feed_seq=3)]
+    for products, batches in (([(1, *HOSE)], [newer]), ([(1, *HOSE), (2, *SAW)], [newer, *late])):
+        source = write_tables(tmp_path_factory.mktemp("source"), {"stored_products": products, "fact_batches": batches})
+        cloud_warehouse_publish(spark, source, "twice")
+    seen = spark.sql("SELECT order_id, revenue, product_id FROM twice.fact_sales JOIN twice.dim_product USING (product_key)")
+    assert bag(seen) == {(1, 2.0, "P1"): 1, (2, 10.0, "P2"): 1}
+    assert bag(spark.table("twice.uploads"), "table_name")["dim_date",] == 1
+
+
+def test_a_plain_reader_sees_each_order_once_after_two_runs(spark, awkward_dir, folder):
+    for _ in range(2):
+        star_flatten(spark, awkward_dir, folder)
+    stored = spark.read.parquet(f"{awkward_dir}/stored_facts.parquet")
+    assert bag(spark.read.parquet(folder), "order_id") == bag(stored, "order_id")
+
+
+@pytest.mark.parametrize("renames_done", [0, 1])
+def test_a_stopped_publish_shows_nothing_unfinished_and_can_be_run_again(spark, folder, monkeypatch, renames_done):
+    plain, new = PlainFolder(spark, folder), frame(spark, SALE, [(1, 2026, 2)])
+    plain.publish(frame(spark, SALE, [(1, 2026, 1)]))
+    renames = iter([*[FileSystem.rename] * renames_done, failing(FileSystem.rename)])
+    with monkeypatch.context() as patch, pytest.raises(Outage):
+        patch.setattr(FileSystem, "rename", lambda *arguments: next(renames)(*arguments))
+        plain.publish(new)
+    old = folder if renames_done == 0 else plain.retired_paths()[-1]
+    assert bag(spark.read.parquet(old)) == {(1, 2026, 1): 1}
+    assert bag(plain.publish(new)) == bag(spark.read.parquet(folder)) == bag(new)
+    plain.publish(new.limit(0))
+    assert (spark.read.parquet(folder).dtypes, spark.read.parquet(folder).count()) == (new.dtypes, 0)
+
+
+def test_a_folder_with_other_files_is_not_published_over(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        PlainFolder(spark, str(tmp_path)).publish(frame(spark, SALE, []))

@@ -14,7 +14,8 @@ from tillhouse.functions.dates import arrival_day
 from tillhouse.quality.audits import missing_id_ranges
 from tillhouse.quality.metrics import batch_metrics
 from tillhouse.quality.quarantine import quarantine_new, replay_quarantine
-from tillhouse.quality.rules import BASIC_RULES, Rule, split_orders, tag_orders, tag_orders_strictly
+from tillhouse.quality.rules import BASIC_RULES, Rule, split_orders, store_split, tag_orders, tag_orders_strictly
+from tillhouse.storage.staging import staging_scope
 from tillhouse.storage.table import Table
 
 
@@ -57,14 +58,23 @@ def test_own_rules_apply_in_the_order_given(spark):
     assert reasons == {1: "bulk_order", 2: "invalid_quantity"}
 
 
-def test_a_large_catalogue_does_not_shuffle_the_orders(spark):
-    products = spark.range(100_000).select(F.concat(F.lit("P"), "id").alias("product_id"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
-        tagged = tag_orders(feed(spark, Order(1), Order(2, product_id="X")), products)
-        assert "hashpartitioning" not in plan_of(tagged)
+@pytest.mark.parametrize("broadcast_limit", ["20k", "10m"])
+def test_tagging_judges_the_rows_that_are_read_whatever_the_size_of_the_catalogue(spark, tmp_path, broadcast_limit):
+    products, source = spark.range(100_000).select(F.concat(F.lit("P"), "id").alias("product_id")), tmp_path / "orders"
+    source.write_text("1,C1,Leeds,P1,1,2026-01-05\n2,C1,Leeds,P2,1,2026-01-05")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        with staging_scope(spark):
+            tagged = tag_orders(spark.read.csv(str(source), schemas.ORDER), products)
+        source.write_text(source.read_text().replace("P2", "XX"))
         assert mapping(tagged, "order_id", "reject_reason") == {1: None, 2: "unknown_product"}
 
 
+def test_a_stored_split_equals_the_lazy_one(spark, folder):
+    orders = feed(spark, Order(1), Order(2, quantity=0), Order(None))
+    for stored, lazy in zip(store_split(orders, catalogue(spark), folder), split_orders(orders, catalogue(spark))):
+        assert (stored.columns, bag(stored)) == (lazy.columns, bag(lazy))
+
+
 def test_strict_tagging_leaves_one_clean_row_per_order(spark):
     copies = [Order(1, feed_seq=2)] * 40
     orders = feed(spark, Order(1, feed_seq=1), *copies, Order(1, quantity=0, feed_seq=3))

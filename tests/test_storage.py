@@ -1,5 +1,6 @@
 """Versioned tables, the high-water mark and staging space."""
 
+import os
 from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
@@ -10,12 +11,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import Order, feed, frame
-from tests.support import bag, mapping, plan_of
+from tests.support import Outage, bag, failing, mapping, plan_of
 from tillhouse.concurrency import together
+from tillhouse.maintenance.expiry import Freed, expire_versions, retired_paths
 from tillhouse.storage.commit_log import CommitLog
+from tillhouse.storage.files import FileSystem
 from tillhouse.storage.mark import HighWaterMark, above_mark
 from tillhouse.storage.staging import shared_folder, stage, staging_scope
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import ExpiredVersionError, Table
 
 ROW = "id int, part string"
 
@@ -39,8 +42,8 @@ def test_a_table_can_be_overwritten_from_itself_while_readers_keep_their_version
     before = table.store(frame(spark, ROW, [(1, "a")]))
     table.overwrite(before.withColumn("id", F.col("id") + 1))
     assert (bag(before), bag(table.read())) == ({(1, "a"): 1}, {(2, "a"): 1})
-    assert table.retired_paths(versions_kept=1) == table.paths(table.snapshot(1))
-    assert table.retired_paths(versions_kept=2) == []
+    assert retired_paths(table, versions_kept=1) == table.paths(table.snapshot(1))
+    assert retired_paths(table, versions_kept=2) == []
 
 
 def test_failed_and_uncommitted_writes_stay_invisible(spark, folder):
@@ -52,6 +55,36 @@ def test_failed_and_uncommitted_writes_stay_invisible(spark, folder):
     assert (table.snapshot().version, bag(table.read())) == (1, {(0,): 1})
 
 
+def test_an_expiry_frees_what_only_old_versions_need_even_after_a_stop(spark, folder, monkeypatch):
+    table = Table(spark, folder, partition_by=["part"])
+    first = table.overwrite(frame(spark, ROW, [(1, "kept"), (2, "changed")]))
+    table.replace_partitions(frame(spark, ROW, [(3, "changed")]))
+    table.append(frame(spark, ROW, [(4, "kept")]))
+    monkeypatch.setattr(FileSystem, "remove", failing(FileSystem.remove))
+    with pytest.raises(Outage):
+        expire_versions(table, versions_kept=2)
+    with pytest.raises(ExpiredVersionError, match="version 1"):
+        Table(spark, folder).read(first)
+
+    (outdated,) = table.paths(first.within([["changed"]]))
+    assert expire_versions(table, versions_kept=2) == Freed([outdated], []) and not Path(outdated).exists()
+    assert expire_versions(table, versions_kept=2) == expire_versions(table, versions_kept=9) == Freed([], [])
+    assert bag(table.read(table.snapshot(2)), "id") == {(1,): 1, (3,): 1}
+    with pytest.raises(ValueError, match="latest version"):
+        expire_versions(table, versions_kept=0)
+
+
+def test_an_expiry_removes_its_own_abandoned_writes_but_none_in_progress_or_of_others(spark, folder):
+    table = Table(spark, folder)
+    of_earlier_run = table.paths(Table(spark, folder).overwrite(spark.range(1)))
+    table.overwrite(spark.range(2))
+    abandoned, in_progress = table.paths(table.prepare(spark.range(3))), table.prepare(spark.range(4))
+    os.utime(*abandoned, (0, 0))
+    assert expire_versions(table, versions_kept=1) == Freed(abandoned, of_earlier_run)
+    assert Path(*of_earlier_run).exists()
+    assert table.read(table.commit(lambda base: base.plus(in_progress))).count() == 6
+
+
 def test_only_the_named_partitions_are_replaced_whatever_their_values(spark, folder):
     table = Table(spark, folder, partition_by=["part"])
     table.overwrite(frame(spark, ROW, [(1, "kept"), (2, "a/b=c %20"), (3, None), (4, "emptied")]))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import HOSE, ORDER_HEADER, SAW, Fact, Order, batch, catalogue, feed, frame
-from tests.support import bag, day, failing, mapping
+from tests.support import bag, day, failing, mapping, rows_written
 from tillhouse import schemas
 from tillhouse.history.versions import CUSTOMER_CITY
 from tillhouse.maintenance.journal import FactJournal
@@ -45,6 +45,28 @@ def test_the_newest_delivery_wins_whichever_increment_brings_it(spark, landing,
     job.catch_up()
     assert mapping(warehouse.facts.read(), "order_id", "quantity") == {1: 1, 5: 2}
     assert (warehouse.quarantine.read().count(), warehouse.customers.read().count()) == (1, 1)
+    assert bag(warehouse.revenue_report.read(), "category", "total_revenue") == {("Garden", 30.0): 1}
+
+
+def test_an_increment_writes_its_own_facts_and_no_stored_ones(spark, landing, folder, monkeypatch):
+    warehouse = Warehouse(spark, folder)
+    job = orders.load_orders(watch_parquet(spark, landing, schemas.ORDER_FEED), catalogue(spark), warehouse)
+    deliver(feed(spark, *map(Order, range(1, 5001))), landing)
+    job.catch_up()
+    written = rows_written(monkeypatch, "fact_sales")
+    deliver(feed(spark, Order(7, quantity=3, feed_seq=6000), Order(6000)), landing)
+    job.catch_up()
+    assert sum(written) == 2 * 2
+    assert bag(warehouse.revenue_report.read(), "orders", "total_revenue") == {(5001, 50_030.0): 1}
+
+
+def test_a_stream_compacts_its_table_as_it_grows(spark, landing, folder, monkeypatch):
+    monkeypatch.setattr("tillhouse.streaming.increments.INCREMENTS_PER_TIDYING", 3)
+    for order_id in range(3):
+        deliver(feed(spark, Order(order_id)), landing)
+    output = Table(spark, folder)
+    orders.drop_resends(watch_parquet(spark, landing, schemas.ORDER_FEED, files_per_increment=1), output).catch_up()
+    assert (output.read().count(), len(output.read().inputFiles())) == (3, 1)
 
 
 def test_a_running_job_drops_resends_and_lets_corrections_through(spark, landing, folder):
@@ -66,7 +88,7 @@ def test_an_earlier_delivery_that_comes_later_moves_the_booking(spark, landing,
     job.catch_up()
     deliver(feed(spark, Order(1), Order(2, received_at=datetime(2026, 1, 13))), landing)
     job.catch_up()
-    assert bag(totals.read()) == {(day("2026-01-05"), 1, 10.0, 1): 1}
+    assert bag(totals.read().drop("priced_orders")) == {(day("2026-01-05"), 1, 10.0, 1): 1}
 
 
 def test_a_load_that_arrives_out_of_order_is_spliced_into_the_history(spark, folder):
@@ -94,6 +116,16 @@ def test_a_stop_between_report_and_facts_counts_a_correction_once(spark, landing
     assert mapping(journal.read(), "order_id", "product_key") == {1: 2}
 
 
+def test_two_streams_into_one_journal_lose_no_order(spark, tmp_path, folder):
+    journal, products = FactJournal(spark, f"{folder}/facts"), frame(spark, schemas.DIM_PRODUCT, [(1, *HOSE)])
+    journal.start_from(batch(spark, Fact(1)))
+    for order_id in (2, 3):
+        landing, report = str(tmp_path / f"landing-{order_id}"), Table(spark, f"{folder}/report-{order_id}")
+        deliver(batch(spark, Fact(order_id)), landing)
+        keep_category_report(watch_parquet(spark, landing, schemas.FACT_FEED), journal, products, report).catch_up()
+    assert (report.read().first().orders, journal.read().count()) == (3, 3)
+
+
 def test_a_landed_file_is_taken_once_even_if_its_increment_fails_halfway(spark, tmp_path, landing, folder, monkeypatch):
     # The lines are made up, the last two corrupt on purpose.
     lines = [ORDER_HEADER, "1,C1,Leeds,P1,2,2026-01-05", "2,C1,Leeds,P1,two,2026-01-05", "3,C1"]

@@ -43,7 +43,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the facts from a folder of CSV files, and show their partitions."""
     warehouse = rebuild_from_csv(spark, args.input_dir, args.warehouse_dir)
-    inventory(warehouse.facts).orderBy("year", "month").show(_ROWS_SHOWN, truncate=False)
+    inventory(warehouse.facts.table).drop("layer").orderBy("year", "month").show(_ROWS_SHOWN, truncate=False)
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:

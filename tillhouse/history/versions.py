@@ -64,27 +64,66 @@ def current_versions(history: DataFrame, tracking: Tracking) -> DataFrame:
 
 
 def past_versions(history: DataFrame) -> DataFrame:
-    """The versions that are no longer current, with the ``days_valid`` of each; null if it was never closed."""
-    return history.where("NOT is_current").withColumn("days_valid", F.datediff("expiry_date", "effective_date"))
+    """The versions that are no longer current, with the ``days_valid`` of each.
 
+    That is 0 for one that ends before it begins, and null for one that was never closed.
+    """
+    days = F.datediff("expiry_date", "effective_date")
+    return history.where("NOT is_current").withColumn("days_valid", F.when(days < 0, 0).otherwise(days))
 
-def merge_load(
-    history: DataFrame, incoming: DataFrame, tracking: Tracking, load_date: DateLike, reserved: int = 0
-) -> DataFrame:
+
+def history_from_use(members: DataFrame, uses: DataFrame, tracking: Tracking, today: DateLike) -> DataFrame:
+    """A plain dimension with several members per key as history, by the ``order_id`` and ``order_date`` of their uses.
+
+    A key's members follow each other in the order of their last use, so the one used last is current. Together
+    they cover every day from the key's first use on, and none begins after ``today``. Unused ones are empty.
+    """
+    key, surrogate, limit = tracking.business_key, tracking.surrogate_key, F.lit(as_date(today))
+    used = uses.groupBy(surrogate).agg(
+        F.max("order_id").alias("_last_order"),
+        F.min("order_date").alias("_first_day"),
+        F.max_by("order_date", "order_id").alias("_last_day"),
+    )
+    in_turn = Window.partitionBy(key).orderBy("_last_order", surrogate)
+    free_from = F.date_add(F.lag("_last_day").over(in_turn), 1)
+    takes_over = F.when(free_from.isNotNull(), F.least(F.greatest("_first_day", free_from), "_last_day"))
+    earliest = F.min("_first_day").over(Window.partitionBy(key))
+    return (
+        members.join(used, surrogate, "left")
+        .withColumn("_start", F.least(F.coalesce(takes_over, earliest), limit))
+        .withColumn("effective_date", F.max("_start").over(in_turn))
+        .withColumn("expiry_date", F.lead("effective_date").over(in_turn))
+        .select(*members.columns, "effective_date", "expiry_date", F.isnull("expiry_date").alias("is_current"))
+    )
+
+
+def merge_load(history: DataFrame, incoming: DataFrame, tracking: Tracking, load_date: DateLike) -> DataFrame:
     """Merge ``incoming`` into ``history`` as one load; see ``merge_loads``."""
-    return merge_loads(history, incoming.withColumn("load_date", F.lit(as_date(load_date))), tracking, reserved)
+    return merge_loads(history, incoming.withColumn("load_date", F.lit(as_date(load_date))), tracking)
 
 
-def merge_loads(history: DataFrame, loads: DataFrame, tracking: Tracking, reserved: int = 0) -> DataFrame:
+def merge_loads(history: DataFrame, loads: DataFrame, tracking: Tracking) -> DataFrame:
     """The history after merging each ``load_date`` of ``loads`` in turn, computed in one pass.
 
     A key's current version expires when a load differs from it in a tracked column. The incoming
     row then becomes the current version, as it does for a key that has none. All other stored rows
     stay as they are, so merging a load twice changes nothing.
 
-    New versions get surrogate keys above all stored ones and above ``reserved``. Incoming columns
-    are cast to the stored types; extra ones are dropped and missing ones are null.
+    New versions get surrogate keys above all stored ones. Incoming columns are cast to the stored
+    types; extra ones are dropped and missing ones are null.
     """
+    return _merged(history, loads, tracking, max(highest(history, tracking.surrogate_key), 0), keep_unchanged=True)
+
+
+def changed_versions(
+    history: DataFrame, incoming: DataFrame, tracking: Tracking, load_date: DateLike, last_key: int
+) -> DataFrame:
+    """Just the versions that ``merge_load`` would expire or add; the added ones are numbered after ``last_key``."""
+    load = incoming.withColumn("load_date", F.lit(as_date(load_date)))
+    return _merged(history, load, tracking, last_key, keep_unchanged=False)
+
+
+def _merged(history: DataFrame, loads: DataFrame, tracking: Tracking, last_key: int, keep_unchanged: bool) -> DataFrame:
     key, surrogate = tracking.business_key, tracking.surrogate_key
     carried = [field for field in history.schema if field.name not in (surrogate, *schemas.VALIDITY.names)]
     columns = [field.name for field in carried]
@@ -103,12 +142,11 @@ def merge_loads(history: DataFrame, loads: DataFrame, tracking: Tracking, reserv
     changes = versions.where(F.isnull("_stored_key") | ~F.col("is_current"))
 
     # New versions sort first and so take consecutive keys. Numbering also stages the expiries.
-    last_key = max(highest(history, surrogate), reserved)
     changes = number_rows(changes, ["_stored_key", "effective_date", key], surrogate, after=last_key)
     expiries = changes.where(F.isnotnull("_stored_key")).select(
         F.col("_stored_key").alias(surrogate), F.col("expiry_date").alias("_expires")
     )
-    kept = history.join(expiries, surrogate, "left").withColumns(
+    kept = history.join(expiries, surrogate, "left" if keep_unchanged else "inner").withColumns(
         {
             "expiry_date": F.coalesce("_expires", "expiry_date"),
             "is_current": F.col("is_current") & F.isnull("_expires"),

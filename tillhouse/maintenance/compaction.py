@@ -1,25 +1,19 @@
 """Merge the small files that frequent appends leave behind."""
 
 from collections import defaultdict
-from itertools import accumulate
+from functools import partial, reduce
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillhouse import schemas
+from tillhouse.concurrency import together
 from tillhouse.maintenance.partitions import folder_sizes
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.literals import literal_rows
 from tillhouse.operators.skew import row_hash
-from tillhouse.storage.table import Partition, Snapshot, Table, partition_of
+from tillhouse.storage.table import Snapshot, Table, partition_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 class _Rewrite(NamedTuple):
-    partition: Partition
     folders: list[str]
     file_count: int
 
@@ -27,18 +21,24 @@ class _Rewrite(NamedTuple):
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
     """Rewrite small files into files of about ``target_bytes``, changing no row.
 
-    A partition below the target ends as one file. In larger ones, folders of well-sized files stay
-    as they are, so compacting every day does not rewrite the month every day. The new files replace
-    the old in one commit.
+    A partition below the target ends as one file. A larger one is cut by the table's sort order, so
+    its new files do not overlap. Folders of well-sized files stay as they are, so compacting every day
+    does not rewrite the month every day. The new files replace the old in one commit.
     """
 
     def compacted(base: Snapshot) -> Snapshot:
-        if not (rewrites := _plan(table, base, target_bytes)):
-            return base
-        small = base.only(folder for rewrite in rewrites for folder in rewrite.folders)
-        return base.minus(small).plus(table.write_files(_one_task_per_file(table, small, rewrites)))
+        rewrites, parts = _plan(table, base, target_bytes), []
+        if single := [rewrite for rewrite in rewrites if rewrite.file_count == 1]:
+            parts.append(table.read(_folders_of(base, single)).repartition(len(single), *table.partition_by))
+        for rewrite in rewrites:
+            if rewrite.file_count > 1:
+                rows = table.read(base.only(rewrite.folders))
+                parts.append(rows.repartitionByRange(rewrite.file_count, *table.sort_by, row_hash(rows)))
+        written = together(table.spark, *(partial(table.write_files, rows) for rows in parts))
+        return reduce(Snapshot.plus, written, base.minus(_folders_of(base, rewrites))) if written else base
 
-    return table.commit(compacted)
+    latest = table.snapshot()
+    return table.commit(compacted) if latest.folders else latest
 
 
 def _plan(table: Table, snapshot: Snapshot, target_bytes: int) -> list[_Rewrite]:
@@ -46,26 +46,14 @@ def _plan(table: Table, snapshot: Snapshot, target_bytes: int) -> list[_Rewrite]
     for sized in folder_sizes(table, snapshot).collect():
         by_partition[partition_of(sized.folder)].append(sized)
     rewrites = []
-    for partition, folders in by_partition.items():
+    for folders in by_partition.values():
         fits_one_file = sum(sized.total_bytes for sized in folders) <= target_bytes
         small = [sized for sized in folders if fits_one_file or sized.total_bytes / sized.file_count < target_bytes / 2]
         file_count = ceil(sum(sized.total_bytes for sized in small) / target_bytes)
         if file_count < sum(sized.file_count for sized in small):
-            rewrites.append(_Rewrite(partition, [sized.folder for sized in small], file_count))
+            rewrites.append(_Rewrite([sized.folder for sized in small], file_count))
     return rewrites
 
 
-def _one_task_per_file(table: Table, small: Snapshot, rewrites: list[_Rewrite]) -> DataFrame:
-    """Deal each partition's rows evenly to its own run of tasks."""
-    *first_tasks, task_count = accumulate((rewrite.file_count for rewrite in rewrites), initial=0)
-    runs = literal_rows(
-        table.spark,
-        [(*rewrite.partition, first, rewrite.file_count) for rewrite, first in zip(rewrites, first_tasks, strict=True)],
-        schemas.schema_of(**dict.fromkeys(table.partition_by, schemas.TEXT), _first=schemas.INT, _tasks=schemas.INT),
-    ).withColumns({name: F.col(name).cast(small.schema[name].dataType) for name in table.partition_by})
-    rows = table.read(small)
-    if not table.partition_by:
-        return rows.repartition(task_count)
-    task = F.col("_first") + F.pmod(row_hash(rows), "_tasks")
-    dealt = lookup(rows, runs, table.partition_by, "inner", nulls_match=True).withColumn("_task", task)
-    return dealt.repartitionById(task_count, "_task").select(*rows.columns)
+def _folders_of(snapshot: Snapshot, rewrites: list[_Rewrite]) -> Snapshot:
+    return snapshot.only(folder for rewrite in rewrites for folder in rewrite.folders)

@@ -6,7 +6,7 @@ reordered or run at once with the same result, and a batch can be taken out agai
 old batches into the base when they have grown large enough to slow reading.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
 from typing import Any, NamedTuple
 
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.dates import DateLike, as_date
 from tillhouse.maintenance.changes import FACT_VALUES, as_change_feed, change_type
+from tillhouse.operators.figures import Figures
 from tillhouse.operators.literals import literal_rows
+from tillhouse.operators.upsert import merge_on_read
 from tillhouse.operators.winners import latest
 from tillhouse.storage.table import Snapshot, Table
 
@@ -53,17 +55,16 @@ class FactJournal:
 
     def start_from(self, facts: DataFrame) -> None:
         """Make ``facts``, which hold each order once, the whole table."""
-        written = self._prepare_base(facts)
-        properties = {"load_date": None, "folded_through": None, "row_count": self.table.read(written).count()}
+        figures = Figures(rows=F.count("*"))
+        written = self._prepare_base(facts, figures.watch)
+        properties = {"load_date": None, "folded_through": None, "row_count": figures["rows"]}
         self.table.commit(lambda base: base.only([]).plus(written).noting(**properties))
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """One row per order, with the ``load_date`` and ``feed_seq`` it came with (null in the base)."""
         rows = self.table.read(snapshot)
-        upserted = rows.where(F.isnotnull("load_date"))
-        replaced = upserted.select("order_id").distinct()
-        untouched = rows.where(F.isnull("load_date")).join(replaced, "order_id", "left_anti")
-        return untouched.unionByName(latest(upserted, ["order_id"], BATCH_PRECEDENCE))
+        base, batches = rows.where(F.isnull("load_date")), rows.where(F.isnotnull("load_date"))
+        return merge_on_read(base, batches, ["order_id"], BATCH_PRECEDENCE)
 
     def read_as_of(self, day: DateLike) -> DataFrame:
         """The last committed version that holds no batch later than ``day``."""
@@ -79,10 +80,18 @@ class FactJournal:
         ]
         return literal_rows(self.table.spark, entries, _VERSION_LOG).withColumn("load_date", F.to_date("load_date"))
 
-    def upsert(self, batch: DataFrame, **properties: Any) -> None:
-        """Update or insert the batch's orders, without reading the table. It is created if absent."""
+    def upsert(self, batch: DataFrame, *, fold: bool = False, **properties: Any) -> None:
+        """Update or insert the batch's orders, without reading the table. It is created if absent.
+
+        With ``fold``, the same version also merges this and all earlier batches into the base.
+        """
         written = self._prepare_batch(batch)
-        self.table.commit(lambda base: _with_batch(base, written).noting(row_count=None, **properties))
+
+        def merge_into(base: Snapshot) -> Snapshot:
+            merged = _with_batch(base, written).noting(row_count=None, **properties)
+            return self._folded(merged, date.max) if fold else merged
+
+        self.table.commit(merge_into)
 
     def upsert_counted(self, batch: DataFrame) -> MergeCounts:
         """Like ``upsert``, but first compare with the stored rows. A batch that is already in is not written."""
@@ -132,20 +141,18 @@ class FactJournal:
 
     def fold(self, through: DateLike) -> None:
         """Merge the batches up to the day ``through`` into the base. They can then not be changed any more."""
-        limit = as_date(through).isoformat()
-
-        def folded(base: Snapshot) -> Snapshot:
-            days = [day for (day,) in base.partitions if day and day <= limit]
-            if not days:
-                return base
-            old = base.within([[day] for day in (None, *days)])
-            return base.minus(old).plus(self._prepare_base(self.read(old))).noting(folded_through=max(days))
+        self.table.commit(lambda base: self._folded(base, through))
 
-        self.table.commit(folded)
+    def _folded(self, base: Snapshot, through: DateLike) -> Snapshot:
+        days = [day for (day,) in base.partitions if day and day <= as_date(through).isoformat()]
+        if not days:
+            return base
+        old = base.within([[day] for day in (None, *days)])
+        return base.minus(old).plus(self._prepare_base(self.read(old))).noting(folded_through=max(days))
 
-    def _prepare_base(self, facts: DataFrame) -> Snapshot:
+    def _prepare_base(self, facts: DataFrame, watch: Callable[[DataFrame], DataFrame] | None = None) -> Snapshot:
         unranked = dict.fromkeys(BATCH_PRECEDENCE, F.lit(None))
-        return self.table.prepare(facts.select(*schemas.FACT.names).withColumns(unranked))
+        return self.table.prepare(facts.select(*schemas.FACT.names).withColumns(unranked), watch=watch)
 
     def _prepare_batch(self, batch: DataFrame) -> Snapshot:
         return self.table.prepare(latest(batch.select(*schemas.FACT_FEED.names), ["order_id", "load_date"]))

@@ -4,7 +4,7 @@ What a job stores goes to its ``output_dir``, by default a new folder under ``sp
 """
 
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,10 @@ from tillhouse.concurrency import together
 from tillhouse.functions.dates import DateLike
 from tillhouse.maintenance import changes, partitions
 from tillhouse.maintenance.compaction import compact
+from tillhouse.maintenance.expiry import expire_versions
 from tillhouse.maintenance.journal import BATCH_PRECEDENCE, FactJournal, MergeCounts, each_batch
 from tillhouse.modelling.dimensions import current_catalogue
-from tillhouse.modelling.star import Star, read_star
+from tillhouse.modelling.star import MEASURES, Star, read_star
 from tillhouse.operators.literals import literal_rows
 from tillhouse.operators.upsert import upsert
 from tillhouse.operators.winners import latest
@@ -81,6 +82,32 @@ def fact_journal_fold(
     return journal.read().select(*schemas.FACT.names, F.isnull("load_date").alias("in_base"))
 
 
+def fact_version_expiry(spark: SparkSession, data_dir: str, versions_kept: int = 3, fold_every: int = 4) -> DataFrame:
+    """Commit every batch as a version, expire all but the newest, and report what each version still holds.
+
+    Version 0 is the stored facts. Every so many batches are folded into a new base, and it is the files
+    from before a fold that the expiry frees.
+    """
+    journal = _journal(spark, data_dir, None)
+    for number, (_, batch) in enumerate(each_batch(read_input(spark, data_dir, "fact_batches")), 1):
+        journal.upsert(batch, fold=number % fold_every == 0)
+    # This job is the table's only writer, so whatever is uncommitted now never will be.
+    expire_versions(journal.table, versions_kept, abandoned_after=0)
+
+    def totals_of(version: int) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in MEASURES)
+        facts = journal.read(journal.table.snapshot(version))
+        return facts.agg(F.lit(version).alias("version"), F.count("*").alias("row_count"), *sums)
+
+    retained = map(totals_of, range(journal.table.oldest_open_version(), journal.table.snapshot().version + 1))
+    versions = journal.version_log().drop("row_count").unionByName(reduce(DataFrame.union, retained), True)
+    return versions.groupBy((F.col("version") - 1).cast("int").alias("version_no")).agg(
+        F.max("load_date").alias("load_date"),
+        (F.count("row_count") > 0).alias("retained"),
+        *(F.max(name).alias(name) for name in ("row_count", *MEASURES)),
+    )
+
+
 def fact_change_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store, by batch, every insert and real update with its values before and after."""
     return _change_feed(spark, data_dir, output_dir).read()

@@ -66,16 +66,9 @@ def date_dimension(orders: DataFrame) -> DataFrame:
     return number_rows(order_days(orders).distinct(), ["date"], "date_key")
 
 
-def new_members(
-    stored: DataFrame, members: DataFrame, identity: Sequence[str], key: str, reserved: int | None = None
-) -> DataFrame:
-    """The ``members`` whose ``identity`` is not stored yet, each once and with a fresh ``key``.
-
-    Numbering continues after the highest stored key, or after ``reserved`` if that is higher.
-    """
-    unknown = unseen(members, stored, identity)
-    last_key = highest(stored, key)
-    return number_rows(unknown, identity, key, after=last_key if reserved is None else max(last_key, reserved))
+def new_members(stored: DataFrame, members: DataFrame, identity: Sequence[str], key: str, after: int) -> DataFrame:
+    """The ``members`` whose ``identity`` is not stored yet, each once and with a fresh ``key`` above ``after``."""
+    return number_rows(unseen(members, stored, identity), identity, key, after)
 
 
 def compare_catalogue(stored: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -99,7 +92,7 @@ def compare_catalogue(stored: DataFrame, catalogue: DataFrame) -> DataFrame:
     return known.unionByName(added, allowMissingColumns=True)
 
 
-def refresh_products(stored: DataFrame, catalogue: DataFrame, reserved: int | None = None) -> DataFrame:
+def refresh_products(stored: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The product dimension with the catalogue's current values; added products have ``is_new``.
 
     Every stored key stays, also for products that have left the catalogue, since facts point at it.
@@ -110,5 +103,5 @@ def refresh_products(stored: DataFrame, catalogue: DataFrame, reserved: int | No
         .select("product_key", "product_id", F.coalesce("listed", attributes).alias("values"))
         .select("product_key", "product_id", "values.*", F.lit(False).alias("is_new"))
     )
-    added = new_members(stored, catalogue, ["product_id"], "product_key", reserved)
+    added = new_members(stored, catalogue, ["product_id"], "product_key", after=highest(stored, "product_key"))
     return kept.unionByName(added.withColumn("is_new", F.lit(True)))

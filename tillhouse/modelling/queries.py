@@ -9,10 +9,11 @@ from tillhouse.modelling import dimensions
 from tillhouse.modelling.facts import BY_CUSTOMER
 from tillhouse.modelling.star import build_star, read_star
 from tillhouse.operators.winners import latest
+from tillhouse.publishing.plain import PlainFolder
 from tillhouse.quality.rules import IS_COMPLETE, clean_orders
 from tillhouse.sources.inputs import read_input, read_inputs
-from tillhouse.storage.staging import new_folder
-from tillhouse.storage.table import Table, monthly_table
+from tillhouse.storage.staging import new_folder, stage
+from tillhouse.storage.table import Table
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def product_key_extend(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a star schema with one fact per order, from its newest complete row, and return the facts."""
-    clean = _clean(spark, data_dir)
+    clean = stage(_clean(spark, data_dir).drop("received_at"))
     star = build_star(clean, latest(clean.where(IS_COMPLETE), ["order_id"]), _catalogue(spark, data_dir))
     return star.store(output_dir or new_folder(spark, "star")).facts
 
@@ -59,7 +60,7 @@ def fact_sales_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This overstates revenue. It serves to reconcile against warehouses that were built that way.
     """
-    clean = _clean(spark, data_dir)
+    clean = stage(_clean(spark, data_dir).drop("received_at"))
     return build_star(clean, clean, _catalogue(spark, data_dir), BY_CUSTOMER).facts
 
 
@@ -69,12 +70,12 @@ def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_flatten(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one wide sales table with all dimension attributes, partitioned by month, for BI tools."""
+    """Publish one wide sales table with all dimension attributes, as plain Parquet by month, for BI tools."""
     when = ("order_date", "year", "month")
     what = ("product_id", "product_name", "category")
     who = ("customer_id", "city", "segment")
     wide = read_star(spark, data_dir).resolve("order_id", *when, *what, *who, "quantity", "revenue")
-    return monthly_table(spark, output_dir or new_folder(spark, "sales-wide")).store(wide)
+    return PlainFolder(spark, output_dir or new_folder(spark, "sales-wide")).publish(wide)
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:

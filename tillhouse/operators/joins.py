@@ -75,6 +75,16 @@ def among(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     return _join(rows, Lookup(others.select(*on).distinct(), on, "left_semi", nulls_match=True))
 
 
+def outside(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that ``among`` leaves out."""
+    return _join(rows, Lookup(others.select(*on).distinct(), on, "left_anti", nulls_match=True))
+
+
+def beside(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each row with the columns of its match in ``others``, if any, null matching null; for rows with no hot key."""
+    return _join(rows, Lookup(others, on, nulls_match=True))
+
+
 def unseen(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """One row for each value of ``on`` that ``rows`` has and ``stored`` lacks, null matching null.
 

@@ -24,7 +24,8 @@ def highest(rows: DataFrame, column: str) -> int:
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
     """Prepend the column ``name``, counting up from ``after + 1`` in ``order`` without gaps."""
     blocks = _sorted_blocks(rows, order)
-    sizes = dict(blocks.groupBy("_block").count().collect())
+    # The first task always writes a file, so a lone file holds block 0, before which there is nothing to count.
+    sizes = dict(blocks.groupBy("_block").count().collect()) if len(blocks.inputFiles()) > 1 else {}
     return blocks.select((_block_start(sizes, after + 1) + F.col("_place")).alias(name), *rows.columns)
 
 

@@ -1,61 +1,41 @@
-"""Update-or-insert into a stored table, rewriting as little of it as possible."""
+"""Update-or-insert: into a stored table by rewriting as little of it as possible, or on reading."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillhouse.functions.compare import all_same
+from tillhouse.operators.joins import among, outside
+from tillhouse.operators.pruning import within_ranges_of
+from tillhouse.operators.winners import latest
 from tillhouse.storage.table import Snapshot, Table
 
 
-def within_range_of(rows: DataFrame, column: str) -> Column:
-    """A filter that keeps every value of ``column`` found in ``rows``, and that Parquet can skip by."""
-    low, high, nulls = rows.agg(F.min(column), F.max(column), F.count_if(F.isnull(column))).first()
-    in_range = F.col(column).between(low, high)
-    return in_range | F.isnull(column) if nulls else in_range
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str] = ("order_id",)) -> Snapshot:
+    """Store ``rows``, which hold each key once, in place of the stored rows with the same keys.
 
+    The table is created if it is absent. One commit publishes it all, so a stopped upsert leaves no
+    trace and can simply be run again. For frequent scattered corrections, use a journal instead.
+    """
+    written = table.prepare(rows)
+    return table.commit(lambda base: merge_files(table, base, written, keys))
 
-def upsert(
-    table: Table, rows: DataFrame, keys: Sequence[str] = ("order_id",), priority: Column | None = None
-) -> Snapshot:
-    """Store ``rows``, which hold each key once, in place of the stored rows with the same keys.
 
-    The table is created if it is absent. Given a ``priority``, a stored row that ranks strictly
-    higher than its incoming one stays, so deliveries may come in any order.
+def merge_files(table: Table, base: Snapshot, written: Snapshot, keys: Sequence[str]) -> Snapshot:
+    """The version ``base`` with the rows of ``written`` in place of those that have their keys.
 
-    The rows are written once, as new files. A scan of the stored keys in their range then finds
-    the folders that hold replaced rows, in whichever partition, and only those are rewritten;
-    plain inserts rewrite nothing. One commit publishes it all, so a stopped upsert leaves no trace
-    and can simply be run again.
+    A scan of the stored keys in their ranges finds the folders that hold replaced rows, in whichever
+    partition, and only those are rewritten; plain inserts rewrite nothing.
     """
-    written = table.prepare(rows)
-    rank = F.lit(0) if priority is None else priority
-    same_key = all_same((F.col(key), F.col(f"_rival_{key}")) for key in keys)
-
-    def as_rivals(part: Snapshot) -> DataFrame:
-        return table.read(part).select(*(F.col(key).alias(f"_rival_{key}") for key in keys), rank.alias("_rival"))
-
-    def merge_into(base: Snapshot) -> Snapshot:
-        if not base.folders or not written.folders:
-            return base.plus(written)
-        incoming = as_rivals(written)
-        holds_out = F.coalesce(rank > F.col("_rival"), F.lit(False))
-        clashes = (
-            table.read(base, with_write_id=True)
-            .where(within_range_of(table.read(written), keys[0]))
-            .join(incoming, same_key)
-            .select(holds_out, "write_id", *table.partition_by)
-            .distinct()
-            .collect()
-        )
-        merged, accepted = base, written
-        if (outdated := base.at(place for stays, *place in clashes if not stays)).folders:
-            survivors = table.read(outdated).join(incoming, same_key & ~holds_out, "left_anti")
-            merged = base.minus(outdated).plus(table.prepare(survivors))
-        if (stronger := base.at(place for stays, *place in clashes if stays)).folders:
-            outranked = same_key & (F.col("_rival") > rank)
-            accepted = table.prepare(table.read(written).join(as_rivals(stronger), outranked, "left_anti"))
-        return merged.plus(accepted)
-
-    return table.commit(merge_into)
+    if not base.folders or not written.folders:
+        return base.plus(written)
+    incoming = table.read(written)
+    nearby = table.read(base, with_write_id=True).where(within_ranges_of(incoming, keys[0]))
+    outdated = base.at(among(nearby, incoming, keys).select("write_id", *table.partition_by).distinct().collect())
+    if outdated.folders:
+        base = base.minus(outdated).plus(table.prepare(outside(table.read(outdated), incoming, keys)))
+    return base.plus(written)
+
+
+def merge_on_read(base: DataFrame, later: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest of the ``later`` ones by ``precedence``, or else that of ``base``."""
+    return outside(base, later, keys).unionByName(latest(later, keys, precedence).select(*base.columns))

@@ -1,8 +1,8 @@
 """Loads from a folder of CSV files.
 
 The input folder holds files or folders whose names start with ``orders`` and with ``products``.
-CSV rows carry no delivery number, so repeated ids are settled by their values, which gives the
-same result whatever the order of files and lines.
+Columns are found by the names in each file's header. CSV rows carry no delivery number, so repeated
+ids are settled by their values, which gives the same result whatever the order of files and lines.
 """
 
 import logging
@@ -18,19 +18,21 @@ from tillhouse.plans.incremental import LoadPolicy, load_new_orders
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import rules
 from tillhouse.quality.rules import Rule
-from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.csv_files import UNUSABLE_HEADER, read_csv_by_header
+from tillhouse.sources.header_intake import report_odd_headers
 from tillhouse.storage.staging import stage, staging_scope
 
 log = logging.getLogger(__name__)
 
 
-def _malformed(*parts: str) -> tuple[Rule, ...]:
-    return tuple(Rule(f"malformed_{part}", f"parse_error = 'malformed_{part}'") for part in parts)
+def _unreadable(*parts: str) -> tuple[Rule, ...]:
+    errors = (UNUSABLE_HEADER, *(f"malformed_{part}" for part in parts))
+    return tuple(Rule(error, f"parse_error = '{error}'") for error in errors)
 
 
 CSV_POLICY = LoadPolicy(
     rules=(
-        *_malformed("line", "order_id", "quantity", "order_date"),
+        *_unreadable("line", "order_id", "quantity", "order_date"),
         *rules.STRICT_RULES,
         Rule("invalid_order_id", "order_id <= 0"),
     ),
@@ -40,7 +42,7 @@ CSV_POLICY = LoadPolicy(
 
 # A rebuild does not key on the order id, so it loads lines whose id is missing or unreadable.
 REBUILD_RULES = (
-    *_malformed("line", "quantity", "order_date"),
+    *_unreadable("line", "quantity", "order_date"),
     *rules.BASIC_RULES,
     rules.MISSING_PRODUCT,
     rules.MISSING_DATE,
@@ -52,7 +54,7 @@ def load_csv_files(spark: SparkSession, input_dir: str, warehouse_dir: str) -> D
     warehouse = Warehouse(spark, warehouse_dir)
     with staging_scope(spark):
         load_new_orders(warehouse, *receive_csv_files(warehouse, input_dir), CSV_POLICY)
-    return highest_first(warehouse.revenue_report.read())
+    return highest_first(warehouse.revenue_report.read().select("category", "total_revenue"))
 
 
 def rebuild_from_csv(spark: SparkSession, input_dir: str, warehouse_dir: str) -> Warehouse:
@@ -68,8 +70,9 @@ def rebuild_from_csv(spark: SparkSession, input_dir: str, warehouse_dir: str) ->
         together(
             spark, partial(warehouse.quarantine_rejects, tagged), partial(warehouse.extend_dimensions, clean, catalogue)
         )
-        written = warehouse.replace_facts(warehouse.facts_for(clean, warehouse.customers.read()))
-    for path in warehouse.facts.paths(written):
+        written = warehouse.replace_facts(warehouse.facts_for(clean))
+    warehouse.refresh_report()
+    for path in warehouse.facts.table.paths(written):
         log.info("wrote partition %s", path)
     return warehouse
 
@@ -78,13 +81,22 @@ def receive_csv_files(warehouse: Warehouse, input_dir: str) -> tuple[DataFrame,
     """The order lines of an input folder, and its catalogue with each product at its highest listed price.
 
     The product files come whole every time, so their faulty lines replace those quarantined before.
+    Likewise, the files whose header is not standard replace those in ``odd_headers``.
     """
     spark = warehouse.spark
-    listings = read_csv(spark, f"{input_dir}/products*", schemas.PRODUCT)
-    catalogue, orders, _ = together(
-        spark,
-        partial(stage, current_catalogue(listings, ("unit_price", "category", "product_name"))),
-        partial(read_csv, spark, f"{input_dir}/orders*", schemas.ORDER),
-        partial(warehouse.faulty_listings.overwrite, listings.where("parse_error IS NOT NULL")),
+
+    def receive_products() -> tuple[DataFrame, DataFrame]:
+        lines, files = read_csv_by_header(spark, f"{input_dir}/products*", schemas.PRODUCT)
+        listings = stage(lines.drop("header_status"))
+        catalogue, _ = together(
+            spark,
+            partial(stage, current_catalogue(listings, ("unit_price", "category", "product_name"))),
+            partial(warehouse.faulty_listings.overwrite, listings.where("parse_error IS NOT NULL")),
+        )
+        return catalogue, files
+
+    (catalogue, product_files), (orders, order_files) = together(
+        spark, receive_products, partial(read_csv_by_header, spark, f"{input_dir}/orders*", schemas.ORDER)
     )
-    return orders, catalogue
+    report_odd_headers(order_files.unionByName(product_files), warehouse.odd_headers)
+    return orders.drop("header_status"), catalogue

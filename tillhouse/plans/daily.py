@@ -1,53 +1,39 @@
-"""The scheduled run, for a warehouse whose customer dimension keeps Type 2 history."""
+"""The scheduled run: the whole flow, with quality metrics and Type 2 customer history."""
 
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse import schemas
 from tillhouse.concurrency import together
 from tillhouse.functions.dates import DateLike, as_date
-from tillhouse.history.audit import mend_histories
-from tillhouse.history.versions import CUSTOMER_CITY, current_versions, merge_load, start_history
-from tillhouse.maintenance.compaction import compact
-from tillhouse.modelling.facts import BY_CUSTOMER
-from tillhouse.operators.joins import narrowed_to
-from tillhouse.operators.numbering import highest
 from tillhouse.operators.winners import latest
-from tillhouse.plans.incremental import LoadPolicy
-from tillhouse.plans.warehouse import RESERVED_KEY, Warehouse
+from tillhouse.plans.incremental import LoadPolicy, RunLog, Tally, advance_mark, log_run, tag_and_tally
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.metrics import ALERT_THRESHOLD
-from tillhouse.quality.rules import IS_CLEAN, IS_LOADABLE, STRICT_RULES, tag_orders
+from tillhouse.quality.rules import IS_CLEAN, IS_LOADABLE, STRICT_RULES
 from tillhouse.storage.staging import stage, staging_scope
-from tillhouse.storage.table import Snapshot
 
 log = logging.getLogger(__name__)
 
 STRICT_FEED_POLICY = LoadPolicy(STRICT_RULES)
 
-_CITY_OF_LAST_ORDER = replace(CUSTOMER_CITY, precedence=("order_id",))
-
-
-class Batch(NamedTuple):
-    """The rows that a run has taken, and the mark that it found."""
-
-    rows: DataFrame
-    mark_before: int
-
 
 @dataclass(frozen=True)
 class DailyRun:
-    """Ingest, validate, model, load and optimize, in that order.
+    """Ingest, validate, model, load and optimize, in that order, on an empty or an existing warehouse.
 
     A stage that fails is tried up to ``retries`` more times, ``retry_delay`` seconds apart; each can
     be repeated safely. A rejection rate above ``threshold`` stores an alert and passes it to
     ``on_alert``, but does not stop the run. ``policy`` tells how the source's orders are judged.
+
+    Rejects that stay above the mark come up in every run. Unless ``recount_rejects`` is set, they
+    count towards the rate of only the first run that meets them.
     """
 
     warehouse: Warehouse
@@ -57,33 +43,40 @@ class DailyRun:
     retry_delay: float = 300
     on_alert: Callable[[Row], None] | None = None
     policy: LoadPolicy = STRICT_FEED_POLICY
+    recount_rejects: bool = False
+
+    def run(self, orders: DataFrame, catalogue: DataFrame) -> RunLog:
+        """Load the new ``orders``, priced by ``catalogue``, which has one row per product.
 
-    def run(self, orders: DataFrame, catalogue: DataFrame) -> None:
-        """Load the new ``orders``, priced by ``catalogue``, which has one row per product."""
+        Each run leaves a current revenue report, and the row in the run log that it returns.
+        """
         with staging_scope(self.warehouse.spark):
-            if (batch := self._attempt(self.ingest, orders)) is not None:
-                sold = self._attempt(self.validate, batch, catalogue)
+            mark, batch = self._attempt(self.ingest, orders)
+            tally = Tally()
+            if batch is not None:
+                sold, tally = self._attempt(self.validate, batch, catalogue, mark)
                 self._attempt(self.model, sold, catalogue)
-                self._attempt(self.load, sold)
+                self._attempt(self.load, sold, tally)
             self._attempt(self.optimize)
+        return log_run(self.warehouse, mark, tally)
 
-    def ingest(self, orders: DataFrame) -> Batch | None:
-        """The rows above the mark as the run's batch, or None if there are none."""
+    def ingest(self, orders: DataFrame) -> tuple[int, DataFrame | None]:
+        """The mark, and the rows above it as the run's batch; None if there are none."""
         mark = self.warehouse.mark.read()
-        new = self.policy.new_rows(orders, mark)
-        return None if new.isEmpty() else Batch(new.withColumn("load_date", F.lit(as_date(self.run_date))), mark)
+        new = orders.where(self.policy.takes(mark))
+        return mark, None if new.isEmpty() else new.withColumn("load_date", F.lit(as_date(self.run_date)))
 
-    def validate(self, batch: Batch, catalogue: DataFrame) -> DataFrame:
-        """Quarantine the rejects, record the batch's quality, and return one clean row per order."""
-        tagged = stage(tag_orders(batch.rows, catalogue, self.policy.rules))
+    def validate(self, batch: DataFrame, catalogue: DataFrame, mark: int) -> tuple[DataFrame, Tally]:
+        """Quarantine the rejects, record the batch's quality, and return one clean row per order and the counts."""
+        tagged, tally = tag_and_tally(batch, catalogue, self.policy.rules)
         sold, alerts = together(
             self.warehouse.spark,
             partial(stage, latest(tagged.where(IS_LOADABLE), ["order_id"], self.policy.precedence)),
-            partial(self._quarantine_and_measure, tagged, batch.mark_before),
+            partial(self._quarantine_and_measure, tagged, mark),
         )
         for alert in alerts:
             self._notify(alert)
-        return sold
+        return sold, tally
 
     def model(self, sold: DataFrame, catalogue: DataFrame) -> None:
         """Extend the product and date dimensions, and open a version for each new or moved customer."""
@@ -91,42 +84,27 @@ class DailyRun:
             self.warehouse.spark,
             partial(self.warehouse.refresh_products, catalogue),
             partial(self.warehouse.extend_dates, sold),
-            partial(self.warehouse.customers.commit, partial(self._with_moves, sold)),
+            partial(self.warehouse.record_moves, sold, self.run_date),
         )
 
-    def load(self, sold: DataFrame) -> None:
-        """Upsert the facts, linked to the customers' current versions, and then advance the mark."""
-        warehouse = self.warehouse
-        customers = _current_buyers(warehouse.customers.read(), sold)
-        warehouse.upsert_facts(warehouse.facts_for(sold, customers, BY_CUSTOMER))
-        if (mark := highest(sold, "order_id")) > warehouse.mark.read():
-            warehouse.mark.save(mark)
+    def load(self, sold: DataFrame, tally: Tally) -> None:
+        """Upsert the facts, linked to the customers' current versions, and then advance the mark and the report."""
+        self.warehouse.upsert_facts(self.warehouse.facts_for(sold))
+        advance_mark(self.warehouse, tally)
+        self.warehouse.refresh_report()
 
     def optimize(self) -> None:
-        """Compact the partitions of the fact table."""
-        compact(self.warehouse.facts)
+        """Compact the partitions of the fact table, and other tables that need it."""
+        self.warehouse.tidy()
 
     def _quarantine_and_measure(self, tagged: DataFrame, mark: int) -> list[Row]:
-        """Rejects that stay above the mark come up in every run, but count only for the first that meets them."""
-        self.warehouse.quarantine_rejects(tagged.withColumn("mark_before", F.lit(mark).cast("bigint")))
-        is_own = (F.col("load_date") == as_date(self.run_date)) & (F.col("mark_before") == mark)
-        own_rejects = self.warehouse.quarantine.read().where(is_own)
-        measured = tagged.where(IS_CLEAN).unionByName(own_rejects, allowMissingColumns=True)
-        return self.warehouse.record_quality(measured, self.threshold, mark)
-
-    def _with_moves(self, sold: DataFrame, base: Snapshot) -> Snapshot:
-        table = self.warehouse.customers
-        history = table.read(base)
-        if "is_current" not in history.columns:
-            # A plain dimension may hold several cities of a customer. The one keyed last stays current.
-            history = stage(mend_histories(start_history(history, self.run_date), CUSTOMER_CITY))
-        # Orders tell only the city. A new version keeps the customer's other attributes.
-        others = _current_buyers(history, sold).drop("customer_key", "city", *schemas.VALIDITY.names)
-        cities = sold.select("customer_id", "order_id", F.col("customer_city").alias("city"))
-        incoming = latest(cities, ["customer_id"], ["order_id"]).join(others, "customer_id", "left")
-        reserved = base.properties.get(RESERVED_KEY, 0)
-        merged = merge_load(history, incoming, _CITY_OF_LAST_ORDER, self.run_date, reserved)
-        return base.only([]).plus(table.write_files(merged))
+        marked = tagged.withColumn("mark_before", F.lit(mark).cast("bigint"))
+        self.warehouse.quarantine_rejects(marked, self.policy.takes(mark))
+        if not self.recount_rejects:
+            is_own = (F.col("load_date") == as_date(self.run_date)) & (F.col("mark_before") == mark)
+            own_rejects = self.warehouse.quarantine.read().where(is_own)
+            tagged = tagged.where(IS_CLEAN).unionByName(own_rejects, allowMissingColumns=True)
+        return self.warehouse.record_quality(tagged, self.threshold, mark)
 
     def _notify(self, alert: Row) -> None:
         if self.on_alert is None:
@@ -144,8 +122,3 @@ class DailyRun:
                 log.exception("stage %s failed; %d retries left", step.__name__, retries_left)
                 time.sleep(self.retry_delay)
         return step(*inputs)
-
-
-def _current_buyers(history: DataFrame, sold: DataFrame) -> DataFrame:
-    """The current versions of at least the customers in ``sold``."""
-    return current_versions(narrowed_to(history, sold, ["customer_id"]), CUSTOMER_CITY)

@@ -11,6 +11,7 @@ from tillhouse.concurrency import together
 from tillhouse.functions.dates import DateLike, as_date
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.metrics import ALERT_THRESHOLD
+from tillhouse.quality.quarantine import append_unseen
 from tillhouse.quality.rules import BASIC_RULES, IS_LOADABLE, Rule, tag_orders
 from tillhouse.storage.staging import stage, staging_scope
 
@@ -25,7 +26,8 @@ def load_behind_gate(
     """Load each ``load_date`` of ``batches`` unless its rejection rate is above ``threshold``.
 
     Such a batch raises an alert and is kept whole for ``release_batches``; their dates are returned.
-    Metrics are stored and rejects quarantined for all batches. No mark applies.
+    Metrics are stored and rejects quarantined for all batches. No mark applies. A day that comes in
+    several calls is judged part by part, and all of its held parts are kept.
     """
     with staging_scope(warehouse.spark):
         tagged = stage(tag_orders(batches, catalogue, rules))
@@ -34,7 +36,7 @@ def load_behind_gate(
         together(
             warehouse.spark,
             partial(warehouse.quarantine_rejects, tagged),
-            partial(warehouse.held_batches.replace_partitions, tagged.where(is_held)),
+            partial(append_unseen, warehouse.held_batches, tagged.where(is_held), tagged.columns, is_held),
             partial(warehouse.store_orders, tagged.where(~is_held).where(IS_LOADABLE), catalogue),
         )
     return held_dates

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.concurrency import together
+from tillhouse.operators.figures import Figures
 from tillhouse.operators.literals import literal_rows
 from tillhouse.operators.winners import NEWEST_DELIVERY
 from tillhouse.plans.warehouse import Warehouse
@@ -23,7 +24,7 @@ from tillhouse.quality.rules import (
     Rule,
     tag_orders,
 )
-from tillhouse.storage.mark import above_mark
+from tillhouse.storage.mark import is_above
 from tillhouse.storage.staging import stage, staging_scope
 
 log = logging.getLogger(__name__)
@@ -43,9 +44,9 @@ class LoadPolicy:
     screen_unnumbered: bool = False
     look_back: int = 0
 
-    def new_rows(self, orders: DataFrame, mark: int) -> DataFrame:
-        """The rows that a load takes when the mark stands at ``mark``."""
-        return above_mark(orders, mark - self.look_back, or_unnumbered=self.screen_unnumbered)
+    def takes(self, mark: int) -> Column:
+        """Whether a load takes a row when the mark stands at ``mark``."""
+        return is_above(mark - self.look_back, or_unnumbered=self.screen_unnumbered)
 
 
 FEED_POLICY = LoadPolicy()
@@ -70,12 +71,18 @@ _RUN_LOG = schemas.schema_of(
 )
 
 
-class _Tally(NamedTuple):
+class Tally(NamedTuple):
+    """The counts of a run's new rows."""
+
     clean: int = 0
     rejected: int = 0
     loadable: int = 0
     highest_clean_id: int | None = None
 
+    def mark_after(self, mark: int) -> int:
+        """Where these rows move a mark; never down."""
+        return mark if self.highest_clean_id is None else max(mark, self.highest_clean_id)
+
 
 def load_new_orders(
     warehouse: Warehouse, orders: DataFrame, catalogue: DataFrame, policy: LoadPolicy = FEED_POLICY
@@ -87,27 +94,19 @@ def load_new_orders(
     leaves a row in the run log and a current revenue report.
     """
     mark = warehouse.mark.read()
-    new = policy.new_rows(orders, mark)
-    tally = _Tally() if new.isEmpty() else _validate_and_store(warehouse, new, catalogue, policy)
-    mark_after = max(mark, tally.highest_clean_id or mark)
-    if mark_after != mark:
-        warehouse.mark.save(mark_after)
-
-    fact_rows, _ = together(warehouse.spark, warehouse.facts.read().count, warehouse.refresh_report)
-    entry = RunLog(
-        run_no=warehouse.runs.snapshot().properties.get("run_no", 0) + 1,
-        mark_before=mark,
-        new_rows=tally.clean + tally.rejected,
-        clean_rows=tally.clean,
-        rejected_rows=tally.rejected,
-        incomplete_rows=tally.clean - tally.loadable,
-        fact_rows=fact_rows,
-        mark_after=mark_after,
-        up_to_date=tally.clean + tally.rejected == 0,
-    )
-    warehouse.runs.append(literal_rows(warehouse.spark, [entry], _RUN_LOG), run_no=entry.run_no)
-    log.info("%s", entry)
-    return entry
+    new, tally = orders.where(policy.takes(mark)), Tally()
+    if not new.isEmpty():
+        with staging_scope(warehouse.spark):
+            tagged, tally = tag_and_tally(new, catalogue, policy.rules)
+            steps = []
+            if tally.rejected:
+                steps.append(partial(warehouse.quarantine_rejects, tagged, policy.takes(mark)))
+            if tally.loadable:
+                steps.append(partial(warehouse.store_orders, tagged.where(IS_LOADABLE), catalogue, policy.precedence))
+            together(warehouse.spark, *steps)
+        advance_mark(warehouse, tally)
+    warehouse.refresh_report()
+    return log_run(warehouse, mark, tally)
 
 
 def retry_rejects(warehouse: Warehouse, catalogue: DataFrame, policy: LoadPolicy = FEED_POLICY) -> None:
@@ -123,18 +122,40 @@ def retry_rejects(warehouse: Warehouse, catalogue: DataFrame, policy: LoadPolicy
         retried = stage(tag_orders(warehouse.quarantine.read(held), catalogue, (*policy.rules, *COMPLETENESS_RULES)))
         warehouse.store_orders(retried.where(IS_CLEAN), catalogue, policy.precedence)
         warehouse.quarantine.replace_folders(held, retried.where(IS_REJECTED))
-    warehouse.refresh_report()
 
 
-def _validate_and_store(warehouse: Warehouse, new: DataFrame, catalogue: DataFrame, policy: LoadPolicy) -> _Tally:
-    with staging_scope(warehouse.spark):
-        tagged = stage(tag_orders(new, catalogue, policy.rules))
-        counts = (F.count_if(F.expr(condition)) for condition in (IS_CLEAN, IS_REJECTED, IS_LOADABLE))
-        tally = _Tally(*tagged.agg(*counts, F.max(F.when(F.expr(IS_CLEAN), F.col("order_id")))).first())
-        steps = []
-        if tally.rejected:
-            steps.append(partial(warehouse.quarantine_rejects, tagged))
-        if tally.loadable:
-            steps.append(partial(warehouse.store_orders, tagged.where(IS_LOADABLE), catalogue, policy.precedence))
-        together(warehouse.spark, *steps)
-    return tally
+def tag_and_tally(orders: DataFrame, catalogue: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Tally]:
+    """Stage the tagged orders, and count them on the way."""
+    figures = Figures(
+        clean=F.count_if(F.expr(IS_CLEAN)),
+        rejected=F.count_if(F.expr(IS_REJECTED)),
+        loadable=F.count_if(F.expr(IS_LOADABLE)),
+        highest_clean_id=F.max(F.when(F.expr(IS_CLEAN), F.col("order_id"))),
+    )
+    tagged = stage(figures.watch(tag_orders(orders, catalogue, rules)))
+    return tagged, Tally(*(figures[name] for name in Tally._fields))
+
+
+def advance_mark(warehouse: Warehouse, tally: Tally) -> None:
+    """Move the mark up to the run's highest clean order id. The run's facts must be stored by now."""
+    mark = warehouse.mark.read()
+    if tally.mark_after(mark) != mark:
+        warehouse.mark.save(tally.mark_after(mark))
+
+
+def log_run(warehouse: Warehouse, mark_before: int, tally: Tally) -> RunLog:
+    """Add a finished run to the run log. No table is read for its counts."""
+    entry = RunLog(
+        run_no=warehouse.runs.snapshot().properties.get("run_no", 0) + 1,
+        mark_before=mark_before,
+        new_rows=tally.clean + tally.rejected,
+        clean_rows=tally.clean,
+        rejected_rows=tally.rejected,
+        incomplete_rows=tally.clean - tally.loadable,
+        fact_rows=warehouse.facts.snapshot().properties.get("row_count", 0),
+        mark_after=tally.mark_after(mark_before),
+        up_to_date=tally.clean + tally.rejected == 0,
+    )
+    warehouse.runs.append(literal_rows(warehouse.spark, [entry], _RUN_LOG), run_no=entry.run_no)
+    log.info("%s", entry)
+    return entry

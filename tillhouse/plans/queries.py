@@ -5,7 +5,7 @@ What a job stores goes to its ``output_dir``, by default a new folder under ``sp
 
 from contextlib import suppress
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from tillhouse.modelling.star import MEASURES, SALE, read_star
 from tillhouse.plans.csv_loads import load_csv_files, rebuild_from_csv
 from tillhouse.plans.daily import DailyRun
 from tillhouse.plans.gated import load_behind_gate, release_batches
-from tillhouse.plans.incremental import load_new_orders
+from tillhouse.plans.incremental import FEED_POLICY, load_new_orders
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.metrics import ALERT_THRESHOLD
 from tillhouse.sources.inputs import read_inputs
@@ -88,6 +88,21 @@ def daily_warehouse_run(
     return warehouse.star().resolve("order_id", "customer_id", "city", "effective_date", "order_date", *MEASURES)
 
 
+def full_flow_report(
+    spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD, output_dir: str | None = None
+) -> DataFrame:
+    """Run the whole flow three times as the feed grows, and return what the warehouse held after each run."""
+    orders, catalogue = _feed(spark, data_dir)
+    folder = output_dir or new_folder(spark, "warehouse")
+    visible = {day: _received_before(orders, day) for day in ("2026-03-01", "2026-05-01")} | {"2026-07-01": orders}
+    states = []
+    for day, feed in visible.items():
+        warehouse = Warehouse(spark, folder)
+        DailyRun(warehouse, day, threshold, retry_delay=5, policy=FEED_POLICY, recount_rejects=True).run(feed, catalogue)
+        states.append(_state_by_category(warehouse, day))
+    return reduce(DataFrame.unionByName, states)
+
+
 def quality_gated_load(
     spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD, output_dir: str | None = None
 ) -> DataFrame:
@@ -121,6 +136,27 @@ def _feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return orders.withColumn("load_date", arrival_day()), stage(current_catalogue(products))
 
 
+def _state_by_category(warehouse: Warehouse, run_date: DateLike) -> DataFrame:
+    """The stored report, with the facts on expired customer versions and the figures of the run as a whole."""
+    day, rate = as_date(run_date), None
+    if warehouse.metrics.snapshot().folders:
+        (rate,) = warehouse.metrics.read().where(F.col("load_date") == day).agg(F.max("rejection_rate")).first()
+    star = warehouse.star()
+    on_expired = replace(star, customers=star.customers.where("NOT is_current")).sales("category", "is_current")
+    return (
+        warehouse.revenue_report.read()
+        .unionByName(on_expired, allowMissingColumns=True)
+        .groupBy(F.lit(day).alias("run_date"), "category")
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.count("is_current").alias("history_orders"),
+            F.sum("total_revenue").alias("total_revenue"),
+            F.lit(warehouse.customers.snapshot().properties.get("row_count")).cast("bigint").alias("customer_versions"),
+            F.lit(rate).cast("double").alias("rejection_rate"),
+        )
+    )
+
+
 def _received_before(orders: DataFrame, day: DateLike) -> DataFrame:
     return orders.where(F.col("received_at") < F.lit(as_date(day)).cast("timestamp_ntz"))
 

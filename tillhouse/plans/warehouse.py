@@ -9,17 +9,21 @@ that run at once never issue one twice.
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.analytics.revenue import category_revenue
 from tillhouse.concurrency import together
-from tillhouse.functions.dates import year_and_month
+from tillhouse.functions.dates import DateLike, as_date, year_and_month
+from tillhouse.history.versions import CUSTOMER_CITY, changed_versions, current_versions, history_from_use
+from tillhouse.maintenance.compaction import compact
+from tillhouse.maintenance.corrections import JournaledTable
+from tillhouse.maintenance.totals import refresh_totals, signed_revenue
 from tillhouse.modelling import dimensions
-from tillhouse.modelling.facts import BY_CUSTOMER_AND_CITY, build_facts
+from tillhouse.modelling.facts import BY_CUSTOMER, BY_CUSTOMER_AND_CITY, build_facts
 from tillhouse.modelling.star import Star
 from tillhouse.operators.joins import narrowed_to
 from tillhouse.operators.upsert import upsert
@@ -29,7 +33,7 @@ from tillhouse.quality.quarantine import quarantine_new
 from tillhouse.quality.rules import IS_REJECTED
 from tillhouse.storage.mark import HighWaterMark
 from tillhouse.storage.staging import stage
-from tillhouse.storage.table import Snapshot, Table, monthly_table
+from tillhouse.storage.table import Snapshot, Table
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +41,15 @@ log = logging.getLogger(__name__)
 LINEAGE = schemas.schema_of(load_date=schemas.DATE, feed_seq=schemas.BIGINT)
 FACT_TABLE = schemas.schema_of(schemas.FACT, LINEAGE, year=schemas.INT, month=schemas.INT)
 
+# A table other than the facts is tidied once it has so many more folders than partitions.
+SPARE_FOLDERS = 16
+
 # The dimension property with the highest key that must not be issued, though no member holds it.
 RESERVED_KEY = "reserved_key"
 # The property with the last version of the product dimension that moved a product to another category.
 _CATEGORIES_SINCE = "categories_since"
+# The property with the last day on which customer versions were opened.
+_MOVED_ON = "moved_on"
 
 
 class Warehouse:
@@ -49,19 +58,32 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.products = Table(spark, f"{folder}/dim_product", schema=schemas.DIM_PRODUCT)
-        self.customers = Table(spark, f"{folder}/dim_customer", schema=schemas.DIM_CUSTOMER)
-        self.dates = Table(spark, f"{folder}/dim_date", schema=schemas.DIM_DATE)
-        self.facts = monthly_table(spark, f"{folder}/fact_sales", FACT_TABLE)
+        self.products = JournaledTable(spark, f"{folder}/dim_product", ["product_key"], schema=schemas.DIM_PRODUCT)
+        self.customers = JournaledTable(spark, f"{folder}/dim_customer", ["customer_key"], schema=schemas.DIM_CUSTOMER)
+        self.dates = JournaledTable(spark, f"{folder}/dim_date", ["date_key"], schema=schemas.DIM_DATE)
+        self.facts = JournaledTable(
+            spark,
+            f"{folder}/fact_sales",
+            ["order_id"],
+            partition_by=["year", "month"],
+            schema=FACT_TABLE,
+            priority="feed_seq",
+        )
         self.mark = HighWaterMark(spark, f"{folder}/mark")
         self.quarantine = Table(spark, f"{folder}/quarantine", partition_by=["reject_reason"], sort_by=["order_id"])
         self.faulty_listings = Table(spark, f"{folder}/product_quarantine")
-        self.held_batches = Table(spark, f"{folder}/held_batches", partition_by=["load_date"])
+        self.odd_headers = Table(spark, f"{folder}/odd_headers")
+        self.held_batches = Table(spark, f"{folder}/held_batches", partition_by=["load_date"], sort_by=["order_id"])
         self.metrics = Table(spark, f"{folder}/batch_metrics")
         self.alerts = Table(spark, f"{folder}/alerts")
         self.runs = Table(spark, f"{folder}/run_log")
         self.revenue_report = Table(spark, f"{folder}/revenue_by_category")
 
+    @property
+    def keeps_history(self) -> bool:
+        """Whether customers have one row per version, rather than one per city."""
+        return _has_versions(self.customers.snapshot())
+
     def star(self) -> Star:
         """The stored star schema. Facts are pinned first, so the dimensions hold all of their keys."""
         return Star(self.facts.read(), self.products.read(), self.customers.read(), self.dates.read())
@@ -87,9 +109,9 @@ class Warehouse:
         )
         self.mark.save(mark)
 
-    def quarantine_rejects(self, tagged: DataFrame) -> None:
-        """Store the rejected rows of ``tagged`` that are not in the quarantine yet."""
-        quarantine_new(self.quarantine, tagged.where(IS_REJECTED))
+    def quarantine_rejects(self, tagged: DataFrame, ids: Column | None = None) -> None:
+        """Store the rejected rows of ``tagged`` that are not in the quarantine yet; see ``quarantine_new``."""
+        quarantine_new(self.quarantine, tagged.where(IS_REJECTED), ids)
 
     def record_quality(self, tagged: DataFrame, threshold: float, mark_before: int | None = None) -> list[Row]:
         """Store each batch's metrics, store and log an alert for those above ``threshold``, and return the alerts.
@@ -98,104 +120,145 @@ class Warehouse:
         """
         figures = stage(batch_metrics(tagged, threshold).withColumn("mark_before", F.lit(mark_before).cast("bigint")))
         alerts = figures.where("alert").drop("alert").withColumn("threshold", F.lit(float(threshold)))
-        together(
+        raised, *_ = together(
             self.spark,
+            alerts.collect,
             partial(upsert, self.metrics, figures, ["load_date", "mark_before"]),
             partial(upsert, self.alerts, alerts, ["load_date", "mark_before"]),
         )
-        raised = sorted(alerts.collect())
-        for alert in raised:
+        for alert in sorted(raised):
             log.warning("batch %s: %.1f%% of the rows were rejected", alert.load_date, alert.rejection_rate * 100)
-        return raised
+        return sorted(raised)
 
     def store_orders(
         self, loadable: DataFrame, catalogue: DataFrame | None, precedence: Sequence[str] = NEWEST_DELIVERY
     ) -> None:
-        """Extend the dimensions, and upsert one fact per order from its greatest row by ``precedence``."""
-        self.extend_dimensions(loadable, catalogue)
-        winners = latest(loadable, ["order_id"], precedence)
-        self.upsert_facts(self.facts_for(winners, self.customers.read(), skewed_like=loadable))
+        """Extend the dimensions, upsert each order from its greatest row by ``precedence``, and refresh the report."""
+        self.extend_dimensions(loadable, catalogue, precedence)
+        self.upsert_facts(self.facts_for(latest(loadable, ["order_id"], precedence), skewed_like=loadable))
+        self.refresh_report()
 
-    def extend_dimensions(self, orders: DataFrame, catalogue: DataFrame | None) -> None:
+    def extend_dimensions(self, orders: DataFrame, catalogue: DataFrame | None, precedence: Sequence[str] = ()) -> None:
         """Bring in the orders' dates and customers, and the ``catalogue``; pass None if that is already in."""
-        steps = [partial(self.extend_customers, orders), partial(self.extend_dates, orders)]
+        steps = [partial(self.extend_customers, orders, precedence), partial(self.extend_dates, orders)]
         if catalogue is not None:
             steps.append(partial(self.refresh_products, catalogue))
         together(self.spark, *steps)
 
     def refresh_products(self, catalogue: DataFrame) -> None:
-        """Give new products a key, and rewrite the stored ones if the catalogue has other values for any."""
+        """Give new products a key, and correct the stored ones for which the catalogue has other values."""
 
         def refreshed(base: Snapshot) -> Snapshot:
-            stored, changed, recategorised = self.products.read(base), 0, 0
-            if base.folders:
-                differences = dimensions.compare_catalogue(stored, catalogue).where(F.col("change") == "changed")
-                changed, recategorised = differences.agg(F.count("*"), F.count_if("recategorised")).first()
-            if not changed:
+            if not base.folders:
                 return _extended(self.products, catalogue, ["product_id"], "product_key", base)
-            products = dimensions.refresh_products(stored, catalogue, base.properties.get(RESERVED_KEY))
-            rewritten = base.only([]).plus(self.products.prepare(products.drop("is_new")))
-            return rewritten.noting(**{_CATEGORIES_SINCE: base.version + 1}) if recategorised else rewritten
-
-        self.products.commit(refreshed)
+            differences = dimensions.compare_catalogue(self.products.read(base), catalogue)
+            is_new, is_changed = F.col("change") == "new", F.col("change") == "changed"
+            new, changed, recategorised = differences.agg(*map(F.count_if, (is_new, is_changed, "recategorised"))).first()
+            if changed:
+                listings = differences.where(is_changed).join(catalogue, "product_id")
+                base = self.products.with_rows(listings.select(*schemas.DIM_PRODUCT.names), F.lit(True), base)
+            if recategorised:
+                base = base.noting(**{_CATEGORIES_SINCE: base.version + 1})
+            return _extended(self.products, catalogue, ["product_id"], "product_key", base) if new else base
+
+        self.products.table.commit(refreshed)
+
+    def extend_customers(self, orders: DataFrame, precedence: Sequence[str] = ()) -> None:
+        """Give the orders' new pairs of customer and city a key; where history is kept, record their moves today."""
+        stored = self.customers.snapshot()
+        if _has_versions(stored):
+            self.record_moves(orders, max(date.today().isoformat(), stored.properties.get(_MOVED_ON, "")), precedence)
+        else:
+            pairs = dimensions.customer_pairs(orders)
+            self.customers.table.commit(partial(_extended, self.customers, pairs, BY_CUSTOMER_AND_CITY, "customer_key"))
+
+    def record_moves(self, orders: DataFrame, day: DateLike, precedence: Sequence[str] = ()) -> None:
+        """Open a version on ``day`` for each customer who is new, or whose highest order names another city.
+
+        Late orders, which are not above all stored ones, move nobody. Only the opened and the expired
+        versions are written. If history is not kept yet, it is first derived from the stored facts.
+        """
 
-    def extend_customers(self, orders: DataFrame) -> None:
-        """Give the orders' new pairs of customer and city a key."""
-        if "is_current" in self.customers.snapshot().schema.names:
-            raise ValueError(f"{self.folder} keeps customer history, which only the daily run can extend")
-        pairs = dimensions.customer_pairs(orders)
-        self.customers.commit(partial(_extended, self.customers, pairs, BY_CUSTOMER_AND_CITY, "customer_key"))
+        def with_moves(base: Snapshot) -> Snapshot:
+            if not _has_versions(base):
+                uses = self.star().sales("customer_key", "order_id", "order_date")
+                history = history_from_use(self.customers.read(base), uses, CUSTOMER_CITY, day)
+                base = self.customers.with_only(history, base)
+            buyers = narrowed_to(self.customers.read(base).where("is_current"), orders, ["customer_id"])
+            # Orders tell only the city. A new version keeps the customer's other attributes.
+            others = current_versions(buyers, CUSTOMER_CITY).drop("city", *schemas.VALIDITY.names)
+            is_late = F.col("order_id") <= self.facts.snapshot().properties.get("highest_key")
+            incoming = (
+                latest(orders, ["customer_id"], ["order_id", *precedence, "customer_city"])
+                .select("customer_id", "order_id", F.col("customer_city").alias("city"))
+                .join(others, "customer_id", "left")
+                .where(F.isnull("customer_key") | ~F.coalesce(is_late, F.lit(False)))
+            )
+            changes = changed_versions(buyers, incoming, replace(CUSTOMER_CITY, precedence=()), day, _last_key(base))
+            moved = self.customers.with_rows(changes, ~F.col("is_current"), base)
+            return base if moved == base else moved.noting(**{_MOVED_ON: as_date(day).isoformat()})
+
+        self.customers.table.commit(with_moves)
 
     def extend_dates(self, orders: DataFrame) -> None:
         """Give the orders' new dates a key."""
-        self.dates.commit(partial(_extended, self.dates, dimensions.order_days(orders), ["date"], "date_key"))
-
-    def facts_for(
-        self,
-        orders: DataFrame,
-        customers: DataFrame,
-        customer_link: Sequence[str] = BY_CUSTOMER_AND_CITY,
-        *,
-        skewed_like: DataFrame | None = None,
-    ) -> DataFrame:
-        """Fact rows for ``orders``. Where a product or a date has several keys, the highest is used."""
-        ordered_products = narrowed_to(self.products.read(), orders, ["product_id"])
-        products = latest(ordered_products, ["product_id"], ["product_key"])
-        dates = self.dates.read().groupBy("date").agg(F.max("date_key").alias("date_key"))
+        self.dates.table.commit(partial(_extended, self.dates, dimensions.order_days(orders), ["date"], "date_key"))
+
+    def facts_for(self, orders: DataFrame, *, skewed_like: DataFrame | None = None) -> DataFrame:
+        """Fact rows for ``orders``, linked to their customers' current versions where history is kept.
+
+        An adopted dimension may hold a product or a date under several keys. The highest is used.
+        """
+        products, customers, dates = self.products.read(), self.customers.read(), self.dates.read()
+        if RESERVED_KEY in self.products.snapshot().properties:
+            products = latest(narrowed_to(products, orders, ["product_id"]), ["product_id"], ["product_key"])
+            dates = dates.groupBy("date").agg(F.max("date_key").alias("date_key"))
+        link = BY_CUSTOMER_AND_CITY
+        if self.keeps_history:
+            customers, link = current_versions(narrowed_to(customers, orders, BY_CUSTOMER), CUSTOMER_CITY), BY_CUSTOMER
         keep = [*(name for name in LINEAGE.names if name in orders.columns), "year", "month"]
         dated = orders.withColumns(year_and_month("order_date"))
-        return build_facts(dated, products, customers, dates, customer_link, keep, skewed_like=skewed_like)
+        return build_facts(dated, products, customers, dates, link, keep, skewed_like=skewed_like)
 
     def upsert_facts(self, facts: DataFrame) -> None:
         """Update or insert by order id. A fact from a newer delivery is never replaced by an older one."""
-        upsert(self.facts, _as_stored(facts), priority=F.col("feed_seq"))
+        self.facts.upsert(_as_stored(facts))
 
     def replace_facts(self, facts: DataFrame) -> Snapshot:
         """Make ``facts`` the whole fact table."""
         return self.facts.overwrite(_as_stored(facts))
 
     def refresh_report(self) -> None:
-        """Bring the stored revenue by category up to date.
+        """Bring the stored revenue and orders by category up to date.
 
-        While facts were only added and no product changed its category, just the added files are read.
+        While no product changes its category, just the facts that came or went are read.
         """
 
-        def refreshed(report: Snapshot) -> Snapshot:
-            facts, products = self.facts.snapshot(), self.products.snapshot()
-            basis = {"facts_version": facts.version, _CATEGORIES_SINCE: products.properties.get(_CATEGORIES_SINCE, 0)}
-            if report.properties == basis:
-                return report
-            summed = self.facts.snapshot(report.properties.get("facts_version", 0))
-            same_categories = report.properties.get(_CATEGORIES_SINCE) == basis[_CATEGORIES_SINCE]
-            still_holds = same_categories and not summed.minus(facts).folders
-            unsummed = self.facts.read(facts.minus(summed) if still_holds else facts)
-            totals = category_revenue(unsummed, self.products.read(products))
-            if still_holds:
-                both = totals.unionByName(self.revenue_report.read(report))
-                totals = both.groupBy("category").agg(F.sum("total_revenue").alias("total_revenue"))
-            return replace(self.revenue_report.write_files(totals), properties=basis)
+        def by_category(facts: DataFrame) -> DataFrame:
+            signed = facts.select("product_key", *signed_revenue(F.col("revenue"), "total_revenue"), "sign")
+            sums = signed.groupBy("product_key").agg(*(F.sum(name).alias(name) for name in signed.columns[1:]))
+            placed = sums.join(self.products.read(), "product_key")
+            return placed.select("category", "total_revenue", F.col("sign").alias("orders"), "priced_orders")
+
+        epoch = self.products.snapshot().properties.get(_CATEGORIES_SINCE, 0)
+        refresh_totals(self.revenue_report, self.facts, by_category, "total_revenue", epoch)
 
-        self.revenue_report.commit(refreshed)
+    def tidy(self) -> None:
+        """Fold corrections in where they have piled up, and merge small files. No row changes."""
+
+        def is_scattered(table: Table | JournaledTable) -> bool:
+            stored = table.snapshot()
+            return len(stored.folders) >= len(stored.partitions) + SPARE_FOLDERS
+
+        logs = (self.quarantine, self.metrics, self.alerts, self.runs)
+        together(
+            self.spark,
+            self.facts.tidy,
+            *(table.tidy for table in (self.products, self.customers, self.dates) if is_scattered(table)),
+            *(partial(compact, table) for table in logs if is_scattered(table)),
+        )
+        # Reads nothing, but lets the next refresh start from the new files.
+        self.refresh_report()
 
 
 def _as_stored(facts: DataFrame) -> DataFrame:
@@ -203,8 +266,17 @@ def _as_stored(facts: DataFrame) -> DataFrame:
     return facts.withColumns(absent).select(*FACT_TABLE.names)
 
 
-def _extended(dimension: Table, members: DataFrame, identity: Sequence[str], key: str, base: Snapshot) -> Snapshot:
+def _has_versions(customers: Snapshot) -> bool:
+    return "is_current" in customers.schema.names
+
+
+def _last_key(dimension: Snapshot) -> int:
+    return max(dimension.properties.get(name) or 0 for name in ("highest_key", RESERVED_KEY))
+
+
+def _extended(
+    dimension: JournaledTable, members: DataFrame, identity: Sequence[str], key: str, base: Snapshot
+) -> Snapshot:
     """The version ``base`` of a dimension, with a key for each of the ``members`` that it lacks."""
-    stored, reserved = dimension.read(base), base.properties.get(RESERVED_KEY)
-    added = dimensions.new_members(stored, members, identity, key, reserved)
-    return base if added.isEmpty() else base.plus(dimension.prepare(added))
+    added = dimensions.new_members(dimension.read(base), members, identity, key, after=_last_key(base))
+    return dimension.with_rows(added, F.lit(False), base)

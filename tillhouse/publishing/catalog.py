@@ -1,8 +1,8 @@
 """Publish the star schema to an external warehouse that Spark reaches as a catalog.
 
-Only appends are asked of the target, since those are what all warehouse connectors offer. Each
-upload tags its rows with an id, and counts once that id is in the ``uploads`` ledger. A retry skips
-what the ledger lists, and rows of an upload that broke off are never seen.
+Only appends and views are asked of the target. Each upload tags its rows with an id, and counts once
+that id is in the ``uploads`` ledger. A retry skips what the ledger lists, and rows of an upload that
+broke off are never seen.
 """
 
 from functools import partial
@@ -18,54 +18,78 @@ from tillhouse.modelling.star import TABLE_NAMES, Star
 from tillhouse.operators.literals import literal_rows
 from tillhouse.operators.winners import latest
 
-_LEDGER = schemas.schema_of(upload_no=schemas.BIGINT, upload_id=schemas.TEXT, label=schemas.TEXT)
+_LEDGER = schemas.schema_of(
+    upload_no=schemas.BIGINT, **dict.fromkeys(("upload_id", "label", "table_name", "fingerprint"), schemas.TEXT)
+)
 _FACTS, *_DIMENSIONS = TABLE_NAMES
 
 
 class RemoteWarehouse:
-    """The tables in ``namespace``, such as ``lake.retail``. One publisher at a time may write to it."""
+    """The tables in ``namespace``, such as ``lake.retail``. One publisher at a time may write to it.
+
+    A ``label`` names a source. Each of its tables is sent again only if its rows differ from those last sent.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str):
         self._spark = spark
         self._namespace = namespace
 
     def publish_star(self, label: str, star: Star) -> bool:
-        """Replace the dimensions and upsert the star's facts, unless ``label`` was published before."""
-        dimensions = dict(zip(_DIMENSIONS, (star.products, star.customers, star.dates), strict=True))
-        return self._upload(label, {**dimensions, _FACTS: star.facts.select(*schemas.FACT.names)})
+        """Replace the dimensions and upsert the star's facts, which rank below all batches; false if nothing is new."""
+        unranked = (F.lit(None).cast(schemas.FACT_FEED[name].dataType).alias(name) for name in BATCH_PRECEDENCE)
+        facts = star.facts.select(*schemas.FACT.names, *unranked)
+        return self._upload(label, dict(zip(TABLE_NAMES, (facts, star.products, star.customers, star.dates), strict=True)))
 
     def publish_batch(self, label: str, batch: DataFrame) -> bool:
-        """Upsert a batch of facts by order id, unless ``label`` was published before."""
+        """Upsert a batch of facts by order id; false if nothing is new. Batches may be published in any order."""
         winners = latest(batch, ["order_id"], BATCH_PRECEDENCE)
-        return self._upload(label, {_FACTS: winners.select(*schemas.FACT.names)})
+        return self._upload(label, {_FACTS: winners.select(*schemas.FACT_FEED.names)})
 
     def view_sql(self, table: str) -> str:
-        """The standard SQL that presents a published table, to define as a view in the target."""
+        """The standard SQL that merges the uploads of a table."""
         uploads = f"{self._namespace}.{table}_uploads"
-        columns = ", ".join(name for name in self._spark.table(uploads).columns if name != "upload_id")
         counted = f"{uploads} JOIN {self._namespace}.uploads USING (upload_id)"
         if table in _DIMENSIONS:
-            return f"SELECT {columns} FROM {counted} WHERE upload_no = (SELECT max(upload_no) FROM {counted})"
-        newest = "row_number() OVER (PARTITION BY order_id ORDER BY upload_no DESC)"
+            columns = ", ".join(name for name in self._spark.table(uploads).columns if name != "upload_id")
+            last = f"SELECT max(upload_no) FROM {self._namespace}.uploads WHERE table_name = '{table}'"
+            return f"SELECT {columns} FROM {counted} WHERE upload_no = ({last})"
+        columns = ", ".join(schemas.FACT.names)
+        order = ", ".join(f"{name} DESC NULLS LAST" for name in (*BATCH_PRECEDENCE, "upload_no"))
+        newest = f"row_number() OVER (PARTITION BY order_id ORDER BY {order})"
         return f"SELECT {columns} FROM (SELECT {columns}, {newest} AS age FROM {counted}) AS ranked WHERE age = 1"
 
+    def create_views(self) -> None:
+        """Define the four tables as views in the target. Where its connector cannot, run ``view_sql`` there."""
+        for table in TABLE_NAMES:
+            self._spark.sql(f"CREATE OR REPLACE VIEW {self._namespace}.{table} AS {self.view_sql(table)}")
+
     def star(self) -> Star:
         """The published star schema as readers of the target see it."""
         return Star(*(self._spark.sql(self.view_sql(table)) for table in TABLE_NAMES))
 
     def _upload(self, label: str, tables: dict[str, DataFrame]) -> bool:
-        ledger = f"{self._namespace}.uploads"
-        done, uploads = 0, 0
+        ledger, last_no, last_sent = f"{self._namespace}.uploads", 0, {}
         if self._spark.catalog.tableExists(ledger):
-            done, uploads = self._spark.table(ledger).agg(F.count_if(F.col("label") == label), F.count("*")).first()
-        if done:
-            return False
-        upload_id = uuid4().hex
+            own_no = F.when(F.col("label") == label, F.col("upload_no"))
+            per_table = self._spark.table(ledger).groupBy("table_name")
+            for table, fingerprint, number in per_table.agg(F.max_by("fingerprint", own_no), F.max("upload_no")).collect():
+                last_no, last_sent[table] = max(last_no, number), fingerprint
 
-        def send(table: str, rows: DataFrame) -> None:
+        def send(table: str, rows: DataFrame) -> tuple | None:
+            if (fingerprint := _fingerprint(rows)) == last_sent.get(table):
+                return None
+            upload_id = uuid4().hex
             tagged = rows.withColumn("upload_id", F.lit(upload_id))
             tagged.write.saveAsTable(f"{self._namespace}.{table}_uploads", mode="append")
+            return last_no + 1, upload_id, label, table, fingerprint
+
+        sent = list(filter(None, together(self._spark, *(partial(send, *table) for table in tables.items()))))
+        if sent:
+            literal_rows(self._spark, sent, _LEDGER).coalesce(1).write.saveAsTable(ledger, mode="append")
+        return bool(sent)
+
 
-        together(self._spark, *(partial(send, table, rows) for table, rows in tables.items()))
-        literal_rows(self._spark, [(uploads + 1, upload_id, label)], _LEDGER).write.saveAsTable(ledger, mode="append")
-        return True
+def _fingerprint(rows: DataFrame) -> str:
+    """Text that changes with the rows but not with their order. Hashes skip nulls, so those are marked."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return ":".join(map(str, rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38)"))).first()))

@@ -3,14 +3,17 @@
 What a job stores goes to its ``output_dir``, by default a new folder under ``spark.checkpoint.dir``.
 """
 
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.maintenance.journal import each_batch
+from tillhouse.maintenance.journal import BATCH_PRECEDENCE, each_batch
 from tillhouse.modelling.star import read_star
+from tillhouse.operators.upsert import merge_on_read
 from tillhouse.publishing.catalog import RemoteWarehouse
 from tillhouse.publishing.export import control_totals, export_tables, read_export
+from tillhouse.publishing.plain import PlainFolder
 from tillhouse.sources.inputs import read_input
 from tillhouse.storage.staging import new_folder
 
@@ -23,6 +26,17 @@ def warehouse_export(spark: SparkSession, data_dir: str, output_dir: str | None
     return control_totals(read_export(spark, folder))
 
 
+def plain_parquet_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the facts as plain Parquet, then twice more with all batches upserted, and read the folder by path."""
+    star = read_star(spark, data_dir)
+    upserted = merge_on_read(star.facts, read_input(spark, data_dir, "fact_batches"), ["order_id"], BATCH_PRECEDENCE)
+    reloaded = replace(star, facts=upserted).facts_by_month()
+    folder = PlainFolder(spark, output_dir or new_folder(spark, "published"))
+    folder.publish(star.facts_by_month())
+    folder.publish(reloaded)
+    return folder.publish(reloaded)
+
+
 def cloud_warehouse_publish(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Publish the stored star and then each fact batch to ``namespace``, and return the facts seen there.
 
@@ -32,7 +46,8 @@ def cloud_warehouse_publish(spark: SparkSession, data_dir: str, namespace: str |
         namespace = f"publish_trial_{uuid4().hex}"
         spark.sql(f"CREATE NAMESPACE {namespace} LOCATION :folder", {"folder": new_folder(spark, "publish-trial")})
     remote = RemoteWarehouse(spark, namespace)
-    remote.publish_star("opening state", read_star(spark, data_dir))
+    remote.publish_star("stored star", read_star(spark, data_dir))
+    remote.create_views()
     for load_date, batch in each_batch(read_input(spark, data_dir, "fact_batches")):
         remote.publish_batch(f"batch {load_date}", batch)
-    return remote.star().facts
+    return spark.table(f"{namespace}.fact_sales")

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.upsert import within_range_of
+from tillhouse.operators.pruning import within_ranges_of
 from tillhouse.quality.rules import BASIC_RULES, IS_CLEAN, IS_REJECTED, Rule, tag_orders
 from tillhouse.storage.table import Table
 
@@ -14,18 +14,26 @@ from tillhouse.storage.table import Table
 _LOAD_COLUMNS = ("load_date", "mark_before")
 
 
-def quarantine_new(quarantine: Table, rejected: DataFrame) -> None:
-    """Add the rejected rows that the quarantine does not hold yet.
+def quarantine_new(quarantine: Table, rejected: DataFrame, ids: Column | None = None) -> None:
+    """Add the rejected rows that the quarantine does not hold yet; see ``append_unseen``.
 
     Loads meet the same rejects again when they are repeated, and for as long as a reject lies above
     the high-water mark. A row is recognised by all of its own columns.
     """
-    snapshot = quarantine.snapshot()
+    append_unseen(quarantine, rejected, [name for name in rejected.columns if name not in _LOAD_COLUMNS], ids)
+
+
+def append_unseen(table: Table, orders: DataFrame, identity: Sequence[str], ids: Column | None = None) -> None:
+    """Append the ``orders``, with their repeats, whose values of ``identity`` the table does not hold yet.
+
+    Only stored rows with order ids near theirs are read. Finding those takes a pass over the orders,
+    unless ``ids`` gives a condition that is known to hold for all of them.
+    """
+    snapshot = table.snapshot()
     if snapshot.folders:
-        identity = [name for name in rejected.columns if name not in _LOAD_COLUMNS]
-        held = quarantine.read(snapshot).where(within_range_of(rejected, "order_id")).select(*identity)
-        rejected = lookup(rejected, held.distinct(), identity, "left_anti", nulls_match=True)
-    quarantine.append(rejected)
+        nearby = table.read(snapshot).where(within_ranges_of(orders, "order_id") if ids is None else ids)
+        orders = lookup(orders, nearby.select(*identity).distinct(), identity, "left_anti", nulls_match=True)
+    table.append(orders)
 
 
 def replay_quarantine(

@@ -14,7 +14,7 @@ from tillhouse.functions.dates import arrival_day
 from tillhouse.operators.numbering import highest
 from tillhouse.quality import audits, late_orders, metrics, profiling
 from tillhouse.quality.quarantine import replay_quarantine
-from tillhouse.quality.rules import IS_REJECTED, split_orders, tag_orders, tag_orders_strictly
+from tillhouse.quality.rules import IS_REJECTED, split_orders, store_split, tag_orders, tag_orders_strictly
 from tillhouse.sources.inputs import read_input, read_inputs
 from tillhouse.storage.mark import above_mark
 from tillhouse.storage.staging import new_folder, stage
@@ -23,9 +23,10 @@ from tillhouse.storage.table import Table
 _DELIVERY = [*schemas.ORDER.names, "feed_seq"]
 
 
-def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the feed by the basic rules and return both parts; clean rows have no ``reject_reason``."""
-    clean, rejected = split_orders(*_deliveries_and_products(spark, data_dir))
+def validate_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the feed by the basic rules, store both parts and return them; clean rows have no ``reject_reason``."""
+    folder = output_dir or new_folder(spark, "validated")
+    clean, rejected = store_split(*_deliveries_and_products(spark, data_dir), folder)
     return clean.unionByName(rejected, allowMissingColumns=True)
 
 

@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast, lookup, unseen
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.winners import NEWEST_DELIVERY, flag_latest
-from tillhouse.storage.staging import stage
+from tillhouse.storage.table import Table
 
 
 class Rule(NamedTuple):
@@ -41,17 +41,10 @@ IS_LOADABLE = f"{IS_CLEAN} AND {IS_COMPLETE}"
 
 
 def with_listing(orders: DataFrame, products: DataFrame, *, skewed_like: DataFrame | None = None) -> DataFrame:
-    """Add ``product_is_listed``: whether ``products`` has the row's ``product_id``, compared exactly.
-
-    A catalogue too large to broadcast is first compared with the distinct ordered ids. The unlisted
-    ones are normally few, and looking those up instead spares the orders a shuffle.
-    """
-    ids, is_listed = products.select("product_id").distinct(), F.isnotnull("_found")
-    if not (orders.isStreaming or fits_broadcast(ids)):
-        ids = stage(unseen(orders.select("product_id"), products, ["product_id"]))
-        is_listed = F.isnotnull("product_id") & F.isnull("_found")
-    checked = lookup(orders, ids.withColumn("_found", F.lit(True)), ["product_id"], skewed_like=skewed_like)
-    return checked.withColumn("product_is_listed", is_listed).drop("_found")
+    """Add ``product_is_listed``: whether ``products`` has the row's ``product_id``, compared exactly."""
+    listed = products.select("product_id").distinct().withColumn("_found", F.lit(True))
+    checked = lookup(orders, listed, ["product_id"], skewed_like=skewed_like)
+    return checked.withColumn("product_is_listed", F.isnotnull("_found")).drop("_found")
 
 
 def first_failure(rules: Sequence[Rule]) -> Column:
@@ -96,6 +89,16 @@ def split_orders(
     return tagged.where(IS_CLEAN).select(*orders.columns), tagged.where(IS_REJECTED)
 
 
+def store_split(
+    orders: DataFrame, products: DataFrame, folder: str, rules: Sequence[Rule] = BASIC_RULES
+) -> tuple[DataFrame, DataFrame]:
+    """Like ``split_orders``, but both parts are stored in ``folder`` by one scan of the orders, and read back."""
+    table = Table(orders.sparkSession, folder, partition_by=["outcome"], gather=False)
+    outcome = F.when(F.expr(IS_CLEAN), "clean").otherwise("rejected")
+    table.overwrite(tag_orders(orders, products, rules).withColumn("outcome", outcome))
+    return table.read_partition("clean").select(*orders.columns), table.read_partition("rejected").drop("outcome")
+
+
 def clean_orders(orders: DataFrame, products: DataFrame, rules: Sequence[Rule] = BASIC_RULES) -> DataFrame:
     """The rows that pass all ``rules``."""
     return split_orders(orders, products, rules)[0]

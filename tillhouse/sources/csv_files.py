@@ -1,48 +1,98 @@
-"""CSV files as typed rows, where bad lines and values become reasons instead of failures."""
+"""CSV files as typed rows, where bad lines and values become reasons instead of failures.
 
+The files have a header and one record per line. Folders are searched to any depth, large files are split over
+tasks, and every byte is read once: the lines are staged, and all that follows works on that copy.
+"""
+
+import string
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.compare import all_of
 from tillhouse.functions.csv_text import parse_value, split_fields
+from tillhouse.operators.joins import lookup
+from tillhouse.storage.staging import stage
 from tillhouse.storage.table import Table
 
-MALFORMED_LINE = "malformed_line"
+MALFORMED_LINE, UNUSABLE_HEADER = "malformed_line", "unusable_header"
+STANDARD, REORDERED, UNUSABLE = "standard", "reordered", "unusable"
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
-    """Read CSV files that have a header and one record per line, by the declared ``schema``.
+    """Read the files by the declared ``schema``, taking the fields in its order whatever the header says.
 
-    Each non-empty line after a header gives one row; see ``parse_lines``. ``source_file`` tells
-    where it came from. Folders are searched to any depth, and large files are split over tasks.
+    Each non-empty line after a header gives one row; see ``parse_lines``. ``source_file`` tells where it came from.
     """
     return parse_lines(read_lines(spark, paths), schema)
 
 
-def with_fields(lines: DataFrame, count: int) -> DataFrame:
+def read_csv_by_header(
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType
+) -> tuple[DataFrame, DataFrame]:
+    """Like ``read_csv``, but each file's header tells where the columns are. Also returns each file's status.
+
+    Names are compared untrimmed, ignoring ASCII case. The ``header_status`` is ``standard`` for just the
+    schema's names in order, ``reordered`` if each occurs once, and otherwise ``unusable``. Further fields are
+    ignored. Every line under an unusable header gives all nulls and the ``parse_error`` ``unusable_header``.
+    """
+    wanted = [name.lower() for name in schema.names]
+    lines = _staged_lines(spark, paths, header_holds=wanted[0])
+    names, status = F.col("names"), F.col("header_status")
+    each_once = all_of(F.size(names) - F.size(F.array_remove(names, name)) == 1 for name in wanted)
+    candidates = lines.where(F.isnotnull("header")).select(F.col("line_id").alias("header_id"), "header")
+    headers = stage(
+        _first_lines(lines)
+        .join(candidates, "header_id", "left")
+        .withColumn("names", split_fields(F.translate("header", string.ascii_uppercase, string.ascii_lowercase)))
+        .withColumn("header_status", F.when(names == F.lit(wanted), STANDARD).when(each_once, REORDERED))
+        .select(
+            "source_file",
+            "header_id",
+            F.when(status.isNotNull(), F.size(names)).alias("width"),
+            F.array(*(F.array_position(names, name).cast("int") - 1 for name in wanted)).alias("places"),
+            F.coalesce(status, F.lit(UNUSABLE)).alias("header_status"),
+        )
+    )
+    rows = parse_lines(_under(headers, lines), schema, F.col("width"), F.col("places")).drop("width", "places")
+    error = F.when(status == UNUSABLE, UNUSABLE_HEADER).otherwise(F.col("parse_error"))
+    return rows.withColumn("parse_error", error), headers.select("source_file", "header_status")
+
+
+def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The ``source_file`` and exact ``line_text`` of the non-empty lines after each file's first."""
+    lines = _staged_lines(spark, paths)
+    return _under(stage(_first_lines(lines)), lines)
+
+
+def with_fields(lines: DataFrame, count: Column | int) -> DataFrame:
     """Add the array of the ``fields`` in ``line_text``, which is null unless there are exactly ``count``."""
     # No filter is pushed below a generator. Without one, every later condition would split the line again.
     split = lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
     return split.withColumn("fields", F.when(F.size("fields") == count, F.col("fields")))
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, schema: StructType, width: Column | None = None, places: Column | None = None
+) -> DataFrame:
     """Turn ``line_text`` into the columns of ``schema`` and a ``parse_error``.
 
+    A line has ``width`` fields with the columns at ``places``; by default just the columns, in order.
     A line with the wrong number of fields or broken quoting gives all nulls and ``malformed_line``.
     A field that does not parse is null, and the first of them gives ``malformed_<column>``. Only
     lines with an error keep their ``line_text``. Other columns of ``lines`` pass through.
     """
     values, error = {}, F.when(F.isnull("fields"), MALFORMED_LINE)
     for place, column in enumerate(schema):
-        field, type_name = F.get("fields", place), column.dataType.simpleString()
+        field = F.get("fields", place if places is None else places[place])
+        type_name = column.dataType.simpleString()
         values[column.name] = parse_value(field, type_name)
         if type_name != "string":
             error = error.when(F.isnull(column.name) & (field != ""), f"malformed_{column.name}")
     return (
-        with_fields(lines, len(schema))
+        with_fields(lines, len(schema) if width is None else width)
         .withColumns(values)
         .withColumn("parse_error", error)
         .withColumn("line_text", F.when(F.isnotnull("parse_error"), F.col("line_text")))
@@ -55,24 +105,29 @@ def ingest_csv(paths: str | Sequence[str], schema: StructType, staging: Table) -
     return staging.store(read_csv(staging.spark, paths, schema))
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The ``source_file`` and exact ``line_text`` of the non-empty lines after each file's header."""
-    source_file = F.col("_metadata.file_path").alias("source_file")
-    # The CSV source knows which line opens a file. Without quoting, and with a separator that text
-    # does not use, it yields lines whole; one that does hold the separator lands in ``unsplit``.
-    filled = spark.read.csv(
-        paths,
-        schema="line string, unsplit string",
-        header=True,
-        sep="\x1f",
-        quote="",
-        columnNameOfCorruptRecord="unsplit",
-        recursiveFileLookup=True,
-    ).select(source_file, F.coalesce("unsplit", "line").alias("line_text"))
-    # It also skips lines of nothing but blanks, which are malformed and must be reported.
-    blank = (
-        spark.read.text(paths, recursiveFileLookup=True)
-        .where((F.col("value") < "!") & F.col("value").rlike(r"\A[\x00-\x20]++\z"))
-        .select(source_file, F.col("value").alias("line_text"))
+def _staged_lines(spark: SparkSession, paths: str | Sequence[str], header_holds: str | None = None) -> DataFrame:
+    """All lines. Those of a file's first split have a rising ``line_id``.
+
+    Spark's CSV source would hide lines of blanks, and its text source does not say which line opens a file.
+    The few lines that could be a usable ``header`` are kept twice, so that finding them reads no others.
+    """
+    line, opens_file = F.col("value"), F.col("_metadata.file_block_start") == 0
+    may_be_header = opens_file & F.lower(line).contains(header_holds) if header_holds else F.lit(False)
+    return stage(
+        spark.read.text(paths, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("source_file"),
+            line.alias("line_text"),
+            F.when(opens_file, F.monotonically_increasing_id()).alias("line_id"),
+            F.when(may_be_header, line).alias("header"),
+        )
     )
-    return filled.unionByName(blank)
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("source_file").agg(F.min("line_id").alias("header_id"))
+
+
+def _under(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The data lines, each with the columns of its file's header."""
+    joined = lookup(lines.where(F.col("line_text") != "").drop("header"), headers, ["source_file"], "inner")
+    return joined.where(~F.equal_null("line_id", "header_id")).drop("line_id", "header_id")

@@ -1,10 +1,12 @@
 """CSV files that were archived as a table of ``file_name``, ``line_no`` and ``line_text``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.paths import percent_decode
+from tillhouse.operators.joins import lookup
+from tillhouse.storage.staging import stage
 
 LINES_PER_PART = 250_000
 
@@ -14,34 +16,45 @@ def without_headers(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_text", F.when(F.col("line_no") > 1, F.col("line_text")))
 
 
-def unpack_files(lines: DataFrame, schema: StructType, folder: str, lines_per_part: int = LINES_PER_PART) -> str:
+def unpack_files(lines: DataFrame, schema: StructType | None, folder: str, lines_per_part: int = LINES_PER_PART) -> str:
     """Restore archived files under the new ``folder``, and return it.
 
-    Each file becomes ``file_name=<name>/`` with one or more parts, so that a very long file is
-    written by many tasks. Every part opens with the header of ``schema`` and keeps the line order.
+    Each file becomes ``archived=<digest of its name>/``, which every file system accepts whatever the name is.
+    That holds one or more parts, so that a very long file is written by many tasks. Every part keeps the line
+    order, and opens with the header of ``schema`` or else with the file's own, which is empty if it has none.
     """
-    # Encoded names are plain ASCII, which every file system and locale accepts.
-    named = lines.withColumn("file_name", F.url_encode("file_name"))
-    parted = named.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
-    headers = (
-        parted.select("file_name", "part")
-        .distinct()
-        .withColumns({"line_no": F.lit(1), "line_text": F.lit(",".join(schema.names))})
-    )
+    part = F.expr(f"line_no div {lines_per_part}").alias("part")
+    parted = lines.select(F.sha2("file_name", 256).alias("archived"), part, "line_no", "line_text")
+    parts = parted.select("archived", "part").distinct()
+    if schema is None:
+        own = parted.where("line_no = 1").select("archived", "line_text")
+        headers, data = parts.join(own, "archived", "left").fillna({"line_text": ""}), parted.where("line_no != 1")
+    else:
+        headers, data = parts.withColumn("line_text", F.lit(",".join(schema.names))), parted.where("line_no > 1")
     (
-        parted.where(F.col("line_no") > 1)
-        .unionByName(headers)
-        .repartition("file_name", "part")
-        .sortWithinPartitions("file_name", "part", "line_no")
+        data.unionByName(headers, allowMissingColumns=True)
+        .repartition("archived", "part")
+        .sortWithinPartitions("archived", "part", "line_no")
         .drop("line_no")
-        .write.partitionBy("file_name", "part")
+        .write.partitionBy("archived", "part")
         .text(folder)
     )
     return folder
 
 
-def delivered_name(file_uri: Column) -> Column:
-    """The name a file was delivered under: its own, or that of the archived file it is a part of."""
-    path = percent_decode(file_uri)
-    archived = F.regexp_extract(path, r"/file_name=([^/]+)/part=[^/]+/[^/]+\z", 1)
-    return F.when(archived != "", F.url_decode(percent_decode(archived))).otherwise(F.substring_index(path, "/", -1))
+def archived_names(lines: DataFrame) -> DataFrame:
+    """The ``file_name`` that each ``archived`` digest stands for."""
+    return stage(lines.select("file_name").distinct().withColumn("archived", F.sha2("file_name", 256)))
+
+
+def with_file_name(rows: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Replace ``source_file`` by the ``file_name`` it was delivered under.
+
+    That is its own name, or for a part of a restored file the one that ``archived_names`` gave.
+    """
+    path = percent_decode(F.col("source_file"))
+    name = F.substring_index(path, "/", -1)
+    if names is not None:
+        digest = F.regexp_extract(path, r"/archived=(\w+)/part=[^/]+/[^/]+\z", 1)
+        rows, name = lookup(rows.withColumn("archived", digest), names, ["archived"]), F.coalesce("file_name", name)
+    return rows.withColumn("file_name", name).drop("source_file", "archived")

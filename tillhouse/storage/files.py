@@ -20,6 +20,11 @@ class FileSystem:
     def names_in(self, folder: str) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
 
+    def change_times(self, folder: str) -> dict[str, float]:
+        """When each entry of ``folder`` was last changed, in seconds since 1970."""
+        entries = self._hadoop.listStatus(self._path(folder))
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:
@@ -39,7 +44,7 @@ class FileSystem:
         return self._hadoop.rename(self._path(source), self._path(target))
 
     def remove(self, folder: str) -> None:
-        """Remove a staged copy that this run has written. Nothing else is ever removed."""
+        """Remove a folder that this run has named and written. Nothing else is ever removed."""
         self._hadoop.delete(self._path(folder), True)
 
     def remove_at_exit(self, folder: str) -> None:

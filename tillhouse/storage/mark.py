@@ -1,6 +1,6 @@
 """The high-water mark: the highest order id that incremental loads have dealt with."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.storage.commit_log import CommitLog
@@ -29,11 +29,13 @@ class HighWaterMark:
             saved = self._log.claim(self._log.latest_version() + 1, {"order_id": order_id})
 
 
-def above_mark(orders: DataFrame, mark: int, *, or_unnumbered: bool = False) -> DataFrame:
-    """Rows whose ``order_id`` is strictly above ``mark``; the filter reaches the file scan.
-
-    ``or_unnumbered`` also keeps the rows that have no positive order id.
-    """
+def is_above(mark: int, *, or_unnumbered: bool = False) -> Column:
+    """Whether ``order_id`` is strictly above ``mark``; ``or_unnumbered`` adds the rows without a positive one."""
     order_id = F.col("order_id")
     is_new = order_id > mark
-    return orders.where(is_new | order_id.isNull() | (order_id <= 0) if or_unnumbered else is_new)
+    return is_new | order_id.isNull() | (order_id <= 0) if or_unnumbered else is_new
+
+
+def above_mark(orders: DataFrame, mark: int, *, or_unnumbered: bool = False) -> DataFrame:
+    """The rows for which ``is_above`` holds; the filter reaches the file scan."""
+    return orders.where(is_above(mark, or_unnumbered=or_unnumbered))

@@ -6,13 +6,12 @@ goes to a fresh folder, and a small commit record names the folders that make up
     fact_sales/_commits/0000000002/commit.json
     fact_sales/write_id=5f0c.../year=2026/month=1/part-....parquet
 
-Files are never changed or removed. A write that stops halfway stays invisible, running readers
-keep their version, and earlier versions can still be read.
+Files are never changed. A write that stops halfway stays invisible, running readers keep their
+version, and earlier versions can be read until they are expired.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from itertools import islice
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -33,6 +32,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ADDED_LATER = {"added_later": True}
 
 
+class ExpiredVersionError(LookupError):
+    """A version that can no longer be read was asked for."""
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """Data folders, relative to their table, with the schema to read them by.
@@ -82,6 +85,11 @@ def partition_of(folder: str) -> Partition:
     return _place_of(folder)[1:]
 
 
+def write_of(folder: str) -> str:
+    """The folder of the write that a data folder is a part of."""
+    return folder.partition("/")[0]
+
+
 def _place_of(folder: str) -> tuple[str | None, ...]:
     values = (level.split("=", 1)[1] for level in folder.split("/"))
     return tuple(None if value == _NULL_PARTITION else unquote(value) for value in values)
@@ -119,10 +127,13 @@ class Table:
         self.spark = spark
         self.folder = folder
         self.partition_by = tuple(partition_by)
-        self._sort_by = tuple(sort_by)
+        self.sort_by = tuple(sort_by)
         self._schema = schema
         self._gather = gather
         self._log = CommitLog(spark, f"{folder}/_commits")
+        self._expiries = CommitLog(spark, f"{folder}/_expiries")
+        # For each write of this object, its data folders that still exist.
+        self._own_writes: dict[str, set[str]] = {}
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, by default the latest; version 0 is the table before its first commit."""
@@ -139,6 +150,8 @@ class Table:
 
     def read(self, snapshot: Snapshot | None = None, *, with_write_id: bool = False) -> DataFrame:
         """The rows of ``snapshot``, by default the latest. No other folder is listed or opened."""
+        if snapshot and snapshot.version and snapshot.version < self.oldest_open_version():
+            raise ExpiredVersionError(f"version {snapshot.version} of {self.folder} has expired")
         snapshot = snapshot or self.snapshot()
         if snapshot.schema is None:
             raise FileNotFoundError(f"no table has been committed in {self.folder}")
@@ -156,13 +169,32 @@ class Table:
         """The full paths of the snapshot's folders, for tools that read Parquet directly."""
         return [f"{self.folder}/{folder}" for folder in snapshot.folders]
 
-    def retired_paths(self, versions_kept: int) -> list[str]:
-        """The folders that only versions before the newest ``versions_kept`` use, for a retention job to remove."""
-        if versions_kept < 1:
-            raise ValueError("at least the latest version must be kept")
-        history = self.history()
-        in_use = {path for recent in islice(history, versions_kept) for path in self.paths(recent)}
-        return sorted({path for older in history for path in self.paths(older)} - in_use)
+    def oldest_open_version(self) -> int:
+        """The first version that has not expired."""
+        expiries = self._expiries.latest_version()
+        return self._expiries.read(expiries)["oldest_open"] if expiries else 1
+
+    def close_versions_before(self, version: int) -> None:
+        """Make reading any earlier version an error, for good."""
+        while True:
+            expiries = self._expiries.latest_version()
+            if version <= self.oldest_open_version() or self._expiries.claim(expiries + 1, {"oldest_open": version}):
+                return
+
+    def remove_own(self, folders: Iterable[str]) -> set[str]:
+        """Remove those of the data or write ``folders`` that this very object wrote, and return them."""
+        files, wanted, removed = FileSystem(self.spark, self.folder), set(folders), set()
+        for root, parts in list(self._own_writes.items()):
+            going = wanted & {root, *parts}
+            if root in going or (going and going == parts):
+                files.remove(f"{self.folder}/{root}")
+                del self._own_writes[root]
+            else:
+                for part in going:
+                    files.remove(f"{self.folder}/{part}")
+                    parts.remove(part)
+            removed |= going
+        return removed
 
     def overwrite(self, rows: DataFrame, **properties: Any) -> Snapshot:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -212,16 +244,26 @@ class Table:
             if self._log.claim(base.version + 1, record):
                 return replace(new, version=base.version + 1)
 
-    def prepare(self, rows: DataFrame) -> Snapshot:
-        """Write ``rows`` to go beside the stored ones; they stay invisible until committed."""
-        return self.write_files(self._gathered(self._conformed(rows)))
+    def prepare(
+        self, rows: DataFrame, beside: Snapshot | None = None, watch: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Snapshot:
+        """Write ``rows`` to go beside the stored ones; they stay invisible until committed.
+
+        Rows that go ``beside`` a version without data may have any columns. ``watch`` gets the rows as they are written.
+        """
+        stored = self.snapshot().schema if beside is None else beside.schema if beside.folders else None
+        gathered = self._gathered(rows if stored is None else self._conformed(rows, stored))
+        return self.write_files(watch(gathered) if watch else gathered)
 
     def write_files(self, rows: DataFrame) -> Snapshot:
         """Write ``rows`` to a fresh folder, one file per task and partition, without committing."""
         root = f"write_id={uuid4().hex}"
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self._sort_by)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.folder}/{root}")
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        try:
+            rows.write.partitionBy(*self.partition_by).parquet(f"{self.folder}/{root}")
+        finally:
+            self._own_writes[root] = set()
         files = FileSystem(self.spark, self.folder)
         folders = [root]
         for column in self.partition_by:
@@ -231,17 +273,17 @@ class Table:
                 for name in files.names_in(f"{self.folder}/{parent}")
                 if name.startswith(f"{column}=")
             ]
+        self._own_writes[root] = set(folders)
+        if not folders:
+            self.remove_own([root])
         return Snapshot(rows.schema.toNullable(), tuple(folders))
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         # Unlike ``repartition``, a rebalance splits an oversized partition over many tasks.
         return rows.hint("rebalance", *self.partition_by) if self.partition_by and self._gather else rows
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
+    def _conformed(self, rows: DataFrame, stored: StructType) -> DataFrame:
         """Cast to the stored types. New columns are welcome, and read as null from other files."""
-        stored = self.snapshot().schema
-        if stored is None:
-            return rows
         offered = rows.columns
         required = (column.name for column in stored if column.metadata != _ADDED_LATER)
         if missing := [name for name in required if name not in offered]:

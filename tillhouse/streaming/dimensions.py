@@ -4,28 +4,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.history.versions import Tracking
+from tillhouse.maintenance.corrections import JournaledTable
 from tillhouse.operators.joins import among
-from tillhouse.operators.upsert import upsert
 from tillhouse.operators.winners import latest
-from tillhouse.storage.table import Table
 from tillhouse.streaming.increments import StreamJob
 
 
 class LiveHistory:
     """The history table in ``folder``, fed by rows with a ``load_date``.
 
-    It stores one row per key and load, in the partition ``current``, ``closed`` or ``repeat``. A
+    It stores one row per key and load, whose ``state`` is ``current``, ``closed`` or ``repeat``. A
     repeat opens no version, but is kept because a row that arrives out of order can turn it into
     one. So the result does not depend on how the stream is cut or ordered.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tracking: Tracking):
         self._tracking = tracking
-        self.table = Table(spark, folder, partition_by=["state"], sort_by=[tracking.business_key])
+        self._folder = folder
+        self.table = JournaledTable(spark, folder, [tracking.business_key, "effective_date"])
 
     def follow(self, stream: DataFrame) -> StreamJob:
         """The job that merges each increment of ``stream``."""
-        return StreamJob(stream, lambda increment, _: self.merge(increment), f"{self.table.folder}/_progress")
+        return StreamJob(stream, lambda rows, _: self.merge(rows), f"{self._folder}/_progress", self.table.tidy)
 
     def versions(self) -> DataFrame:
         """The dimension, one row per version."""
@@ -61,4 +61,4 @@ class LiveHistory:
             .where(~(F.equal_null("state", state) & F.equal_null("expiry_date", "_expiry")))
             .withColumns({"state": state, "expiry_date": F.col("_expiry")})
         )
-        upsert(self.table, changed.select(*statements.columns), [key, "effective_date"])
+        self.table.upsert(changed.select(*statements.columns))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.maintenance.changes import category_summary, refresh_summary
+from tillhouse.maintenance.compaction import compact
 from tillhouse.maintenance.journal import FactJournal
 from tillhouse.storage.table import Table
-from tillhouse.streaming.increments import StreamJob, lacks_increment
+from tillhouse.streaming.increments import Increment, StreamJob
 
 
 def keep_category_report(stream: DataFrame, journal: FactJournal, products: DataFrame, report: Table) -> StreamJob:
@@ -17,10 +18,10 @@ def keep_category_report(stream: DataFrame, journal: FactJournal, products: Data
     if not report.snapshot().version:
         report.overwrite(category_summary(journal.read(), products))
 
-    def handle(increment: DataFrame, number: int) -> None:
-        if lacks_increment(report, number):
-            report.overwrite(refresh_summary(report.read(), journal.changes_by(increment), products), increment=number)
-        if lacks_increment(journal.table, number):
-            journal.upsert(increment, increment=number)
+    def handle(rows: DataFrame, increment: Increment) -> None:
+        if increment.is_due(report):
+            report.overwrite(refresh_summary(report.read(), journal.changes_by(rows), products), **increment.receipt())
+        if increment.is_due(journal.table):
+            journal.upsert(rows, **increment.receipt())
 
-    return StreamJob(stream, handle, f"{report.folder}/_progress")
+    return StreamJob(stream, handle, f"{report.folder}/_progress", lambda: compact(journal.table))

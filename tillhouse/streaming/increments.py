@@ -1,18 +1,24 @@
 """Read arriving files in increments, and handle each increment so that repeating it is harmless."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.storage.files import FileSystem
 from tillhouse.storage.staging import staging_scope
 from tillhouse.storage.table import Table
 
 # A backlog is worked off in increments of at most this many files.
 FILES_PER_INCREMENT = 10_000
 
+# Every increment adds files. A job tidies its tables after so many.
+INCREMENTS_PER_TIDYING = 16
+
 
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_increment: int = FILES_PER_INCREMENT
@@ -22,16 +28,33 @@ def watch_parquet(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+class Increment(NamedTuple):
+    """Which increment is being handled. Every stream with progress of its own numbers them from 0."""
+
+    stream_id: str
+    number: int
+
+    def receipt(self) -> dict[str, int]:
+        """The properties to commit together with the increment's rows."""
+        return {f"increment of {self.stream_id}": self.number}
+
+    def is_due(self, table: Table) -> bool:
+        """Whether ``table`` has yet to commit this increment's ``receipt``."""
+        (name,) = self.receipt()
+        return table.snapshot().properties.get(name, -1) < self.number
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each numbered increment of it, and the folder for its progress.
+    """A stream, what to do with each increment of it, the folder for its progress, and how to ``tidy`` its tables.
 
     After a stop, the job resumes from its progress and is handed its unfinished increment again.
     """
 
     stream: DataFrame
-    handle: Callable[[DataFrame, int], None]
+    handle: Callable[[DataFrame, Increment], None]
     progress_dir: str
+    tidy: Callable[[], object] | None = None
 
     def catch_up(self) -> None:
         """Handle everything that has arrived so far, then stop."""
@@ -42,14 +65,13 @@ class StreamJob:
         return self._start(processingTime=every)
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
-        def handle_and_tidy(increment: DataFrame, number: int) -> None:
-            with staging_scope(increment.sparkSession):
-                self.handle(increment, number)
+        def handle_and_tidy(rows: DataFrame, number: int) -> None:
+            spark = rows.sparkSession
+            stream_id = json.loads(FileSystem(spark, self.progress_dir).read_text(f"{self.progress_dir}/metadata"))["id"]
+            with staging_scope(spark):
+                self.handle(rows, Increment(stream_id, number))
+                if self.tidy and (number + 1) % INCREMENTS_PER_TIDYING == 0:
+                    self.tidy()
 
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", self.progress_dir)
         return writer.foreachBatch(handle_and_tidy).trigger(**trigger).start()
-
-
-def lacks_increment(table: Table, number: int) -> bool:
-    """Whether ``table`` has yet to commit this increment, which it does with ``increment=number``."""
-    return table.snapshot().properties.get("increment", -1) < number

@@ -9,11 +9,12 @@ from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.concurrency import together
+from tillhouse.maintenance.compaction import compact
 from tillhouse.sources.csv_files import MALFORMED_LINE, read_csv
-from tillhouse.sources.line_archive import delivered_name
+from tillhouse.sources.line_archive import with_file_name
 from tillhouse.storage.staging import stage
 from tillhouse.storage.table import Table
-from tillhouse.streaming.increments import FILES_PER_INCREMENT, StreamJob, lacks_increment
+from tillhouse.streaming.increments import FILES_PER_INCREMENT, Increment, StreamJob
 
 # How the lines of a file are counted in the ledger.
 _LINE_COUNTS = {
@@ -28,12 +29,14 @@ class CsvIntake:
     """The tables in ``folder`` that receive CSV files of one ``schema``.
 
     Good lines go to ``staging`` as typed rows, and all others to ``quarantine`` with their text.
+    Files that are restored from an archive need its ``archived_names`` as ``names``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, names: DataFrame | None = None):
         self._spark = spark
         self._folder = folder
         self._schema = schema
+        self._names = names
         self.staging = Table(spark, f"{folder}/staging")
         self.quarantine = Table(spark, f"{folder}/quarantine")
         receipt = schemas.schema_of(file_name=schemas.TEXT, **dict.fromkeys(_LINE_COUNTS, schemas.BIGINT))
@@ -50,28 +53,32 @@ class CsvIntake:
             .schema(schemas.FILE_LISTING)
             .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_increment)
             .load(landing)
-            .withColumn("file_name", delivered_name(F.col("_metadata.file_path")))
+            .select("path", F.col("_metadata.file_path").alias("source_file"))
         )
-        return StreamJob(arrivals, self._take_in, f"{self._folder}/_progress")
+        return StreamJob(arrivals, self._take_in, f"{self._folder}/_progress", self._tidy)
 
     def ledger(self) -> DataFrame:
         """One row per file taken in, with its lines counted by outcome."""
         return _summed(self._receipts.read())
 
-    def _take_in(self, arrivals: DataFrame, number: int) -> None:
+    def _take_in(self, arrivals: DataFrame, increment: Increment) -> None:
         paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", arrival.path) for arrival in arrivals.collect()]
         parsed = read_csv(self._spark, paths, self._schema)
-        lines = stage(parsed.withColumn("file_name", delivered_name(F.col("source_file"))).drop("source_file"))
+        lines = stage(with_file_name(parsed, self._names))
+        files = with_file_name(arrivals.select("source_file"), self._names)
         counted = lines.select(
             "file_name", *(F.expr(condition).cast("int").alias(name) for name, condition in _LINE_COUNTS.items())
         )
         outputs = {
             self.staging: lines.where(F.isnull("parse_error")).select("file_name", *self._schema.names),
             self.quarantine: lines.where(F.isnotnull("parse_error")).select("file_name", "parse_error", "line_text"),
-            self._receipts: _summed(counted.unionByName(arrivals.select("file_name"), allowMissingColumns=True)),
+            self._receipts: _summed(counted.unionByName(files, allowMissingColumns=True)),
         }
-        due = (table for table in outputs if lacks_increment(table, number))
-        together(self._spark, *(partial(table.append, outputs[table], increment=number) for table in due))
+        due = filter(increment.is_due, outputs)
+        together(self._spark, *(partial(table.append, outputs[table], **increment.receipt()) for table in due))
+
+    def _tidy(self) -> None:
+        together(self._spark, *(partial(compact, table) for table in (self.staging, self.quarantine, self._receipts)))
 
 
 def _summed(counts: DataFrame) -> DataFrame:

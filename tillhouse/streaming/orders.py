@@ -9,15 +9,19 @@ from tillhouse import schemas
 from tillhouse.concurrency import together
 from tillhouse.functions.dates import arrival_day, year_and_month
 from tillhouse.functions.money import line_revenue
+from tillhouse.maintenance.compaction import compact
+from tillhouse.maintenance.corrections import JournaledTable
+from tillhouse.maintenance.totals import refresh_totals, signed_revenue
 from tillhouse.operators.joins import lookup, unseen
-from tillhouse.operators.upsert import upsert, within_range_of
+from tillhouse.operators.pruning import within_ranges_of
+from tillhouse.operators.upsert import upsert
 from tillhouse.operators.winners import top_per_group
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.metrics import ALERT_THRESHOLD, with_alert
 from tillhouse.quality.rules import IS_CLEAN, STRICT_RULES, clean_orders, tag_orders
 from tillhouse.storage.staging import stage, staging_scope
-from tillhouse.storage.table import Table, monthly_table
-from tillhouse.streaming.increments import StreamJob
+from tillhouse.storage.table import Table
+from tillhouse.streaming.increments import Increment, StreamJob
 
 
 def load_orders(stream: DataFrame, catalogue: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -29,7 +33,7 @@ def load_orders(stream: DataFrame, catalogue: DataFrame, warehouse: Warehouse) -
     with staging_scope(warehouse.spark):
         warehouse.refresh_products(catalogue)
 
-    def handle(increment: DataFrame, _: int) -> None:
+    def handle(increment: DataFrame, _: Increment) -> None:
         tagged = stage(tag_orders(increment.withColumn("load_date", arrival_day()), catalogue, STRICT_RULES))
         together(
             warehouse.spark,
@@ -37,7 +41,7 @@ def load_orders(stream: DataFrame, catalogue: DataFrame, warehouse: Warehouse) -
             partial(warehouse.store_orders, tagged.where(IS_CLEAN), catalogue=None),
         )
 
-    return StreamJob(stream, handle, f"{warehouse.folder}/_progress")
+    return StreamJob(stream, handle, f"{warehouse.folder}/_progress", warehouse.tidy)
 
 
 def drop_resends(stream: DataFrame, output: Table) -> StreamJob:
@@ -46,15 +50,15 @@ def drop_resends(stream: DataFrame, output: Table) -> StreamJob:
     A correction differs in some order column and so gets through. Rows without an id are left out.
     """
 
-    def handle(increment: DataFrame, _: int) -> None:
+    def handle(increment: DataFrame, _: Increment) -> None:
         if (seen := output.snapshot()).folders:
-            nearby = output.read(seen).where(within_range_of(increment, "order_id"))
+            nearby = output.read(seen).where(within_ranges_of(increment, "order_id"))
             output.append(unseen(increment, nearby, schemas.ORDER.names))
         else:
             output.append(increment.distinct())
 
     numbered = stream.where(F.isnotnull("order_id")).select(*schemas.ORDER.names)
-    return StreamJob(numbered, handle, f"{output.folder}/_progress")
+    return StreamJob(numbered, handle, f"{output.folder}/_progress", partial(compact, output))
 
 
 def book_daily_revenue(stream: DataFrame, catalogue: DataFrame, totals: Table, late_after_days: int = 7) -> StreamJob:
@@ -64,39 +68,33 @@ def book_daily_revenue(stream: DataFrame, catalogue: DataFrame, totals: Table, l
     ``late_after_days`` after its own date. Unlike an event-time watermark, this judges each row by
     itself, so one misdated order cannot make the others late.
     """
-    bookings = monthly_table(totals.spark, f"{totals.folder}/bookings")
+    bookings = JournaledTable(
+        totals.spark, f"{totals.folder}/bookings", ["order_id"], partition_by=["year", "month"], priority="-feed_seq"
+    )
+    update_totals = partial(refresh_totals, totals, bookings, _by_order_date, "revenue")
 
-    def handle(increment: DataFrame, _: int) -> None:
+    def handle(increment: DataFrame, _: Increment) -> None:
         firsts = top_per_group(clean_orders(increment, catalogue, STRICT_RULES), ["order_id"], ["feed_seq"], 1)
         priced = lookup(firsts, catalogue.select("product_id", "unit_price"), ["product_id"], skewed_like=increment)
         is_late = F.datediff(arrival_day(), "order_date") > late_after_days
         booked = priced.select(
             "order_id", "feed_seq", "order_date", line_revenue().alias("revenue"), is_late.alias("is_late")
         )
-        upsert(bookings, booked.withColumns(year_and_month("order_date")), priority=-F.col("feed_seq"))
-        _update_totals(bookings, totals)
-
-    return StreamJob(stream, handle, f"{totals.folder}/_progress")
-
-
-def _update_totals(bookings: Table, totals: Table) -> None:
-    """Add the bookings that ``totals`` has not seen. Only a month in which one was replaced is summed anew."""
-    stored, now = totals.snapshot(), bookings.snapshot()
-    then = bookings.snapshot(stored.properties.get("bookings_version", 0))
-    reopened = then.minus(now).partitions
-    still_counted = then.minus(then.within(reopened))
-    is_late = F.col("is_late")
-    entries = bookings.read(now.minus(still_counted)).select(
-        "order_date",
-        (~is_late).cast("bigint").alias("orders"),
-        F.when(~is_late, F.col("revenue")).alias("revenue"),
-        is_late.cast("bigint").alias("late_orders"),
-    )
-    if stored.folders:
-        month = F.concat_ws("-", F.year("order_date"), F.month("order_date"))
-        entries = entries.unionByName(totals.read(stored).where(~month.isin(["-".join(parts) for parts in reopened])))
-    days = entries.groupBy("order_date").agg(*(F.sum(name).alias(name) for name in entries.columns[1:]))
-    totals.overwrite(days, bookings_version=now.version)
+        bookings.upsert(booked.withColumns(year_and_month("order_date")))
+        update_totals()
+
+    def tidy() -> None:
+        bookings.tidy()
+        update_totals()
+
+    return StreamJob(stream, handle, f"{totals.folder}/_progress", tidy)
+
+
+def _by_order_date(bookings: DataFrame) -> DataFrame:
+    is_late, sign = F.col("is_late"), F.col("sign")
+    revenue, priced_orders = signed_revenue(F.when(~is_late, F.col("revenue")), "revenue")
+    on_time, late = F.when(is_late, 0).otherwise(sign), F.when(is_late, sign).otherwise(0)
+    return bookings.select("order_date", on_time.alias("orders"), revenue, late.alias("late_orders"), priced_orders)
 
 
 def watch_rejection_rate(
@@ -118,7 +116,7 @@ def watch_rejection_rate(
         .agg(F.count("*").alias("total_rows"), F.count("reject_reason").alias("rejected_rows"))
     )
 
-    def handle(changed_windows: DataFrame, _: int) -> None:
+    def handle(changed_windows: DataFrame, _: Increment) -> None:
         upsert(metrics, with_alert(changed_windows, threshold).hint("rebalance"), ["window_start"])
 
-    return StreamJob(counts, handle, f"{metrics.folder}/_progress")
+    return StreamJob(counts, handle, f"{metrics.folder}/_progress", partial(compact, metrics))

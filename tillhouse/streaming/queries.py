@@ -11,6 +11,7 @@ from tillhouse.modelling.dimensions import current_catalogue
 from tillhouse.modelling.star import SALE
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.inputs import read_input, read_inputs
+from tillhouse.sources.line_archive import archived_names
 from tillhouse.storage.staging import new_folder, stage
 from tillhouse.storage.table import Table
 from tillhouse.streaming import orders
@@ -30,8 +31,9 @@ def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in each order CSV file once as it lands, and return the ledger of files."""
-    intake = CsvIntake(spark, new_folder(spark, "csv-intake"), schemas.ORDER)
-    replay_files(read_input(spark, data_dir, "order_csv_lines"), schemas.ORDER, intake.watch)
+    lines = read_input(spark, data_dir, "order_csv_lines")
+    intake = CsvIntake(spark, new_folder(spark, "csv-intake"), schemas.ORDER, archived_names(lines))
+    replay_files(lines, schemas.ORDER, intake.watch)
     return intake.ledger()
 
 
@@ -47,7 +49,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, products = read_inputs(spark, data_dir, "raw_orders", "raw_products")
     totals = Table(spark, new_folder(spark, "daily-revenue"))
     replay_feed(feed, partial(orders.book_daily_revenue, catalogue=stage(current_catalogue(products)), totals=totals))
-    return totals.read()
+    return totals.read().drop("priced_orders")
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
