@@ -1,11 +1,11 @@
-"""Every job that has a SQL definition returns what DuckDB computes from it."""
+"""Every job that has a SQL definition returns what DuckDB computes from it, by plans that scale."""
 
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.support import assert_matches_sql, plan_of
 from tillhouse.jobs import Job, all_jobs, defining_sql
@@ -16,14 +16,32 @@ DEFINED = {name: job for name, job in all_jobs().items() if defining_sql(job)}
 SESSION_FOR = {"sample_dir": "spark", "awkward_dir": "shuffling"}
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(rows))
+
+
 def check(job: Job, spark: SparkSession, data_dir: str) -> None:
     result = job(spark, data_dir)
     assert_matches_sql(result, job, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_scalable(result)
+
+
+@pytest.fixture(scope="module")
+def checked_writes() -> Iterator[None]:
+    """Most jobs return a scan of what they stored, so the plan of every frame is checked before it is written."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
 
 
 @pytest.fixture(scope="module")
-def checks(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
+def checks(request: pytest.FixtureRequest, checked_writes: None) -> Iterator[dict[tuple[str, str], Future]]:
     """Starts all selected checks side by side, since one small job leaves most cores idle."""
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(6)
