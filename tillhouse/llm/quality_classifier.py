@@ -115,8 +115,8 @@ def score_quality(docs: DataFrame, model: QualityModel | None = None, cutoff: fl
     def score(texts: pa.Array) -> pa.Array:
         scores = [np.empty(0)]
         for features in WordFeatures.in_batches(texts):
-            words, shapes = features.hashed(len(weights))
-            scores.append(sigmoid(bias + features.mean(weights[words] + weights[shapes])) * (features.n_words > 0))
+            per_word = sum(weights[ids] for ids in features.hashed(len(weights)))
+            scores.append(sigmoid(bias + features.mean(per_word)) * (features.n_words > 0))
         return pa.array(np.concatenate(scores))
 
     scored = working.withColumn("score", score(whole_text().cast("binary")))

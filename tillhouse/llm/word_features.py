@@ -73,14 +73,15 @@ class WordFeatures:
         }
         return {name: self.mean(flags[name]) for name in SHARES}
 
-    def hashed(self, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-        """Two features of each word: itself, in the lower half of the dimensions, and its shape in the upper.
+    def hashed(self, dimensions: int) -> list[np.ndarray]:
+        """Three features of each word: itself, its shape, and whether it repeats the word before.
 
-        The shape is the kinds of its characters, the kind of the last, its length, and whether it repeats the
-        word before.
+        The shape is its length, the kinds of its characters and the kind of the last. Words are hashed into the
+        lower half of the dimensions, so that they do not crowd the few other features in the upper.
         """
         words, half = self._words, np.uint64(dimensions // 2)
         shapes = np.minimum(words.ends - words.starts, 12).astype(np.uint64)
-        for part in (self._kinds, self._last_kinds, self._stutters):
-            shapes = shapes << 8 | part
-        return (words.hashes % half).astype(np.int64), (half + scramble(shapes) % half).astype(np.int64)
+        for kinds in (self._kinds, self._last_kinds):
+            shapes = shapes << 8 | kinds
+        forms = (half + scramble(form) % half for form in (shapes, self._stutters.astype(np.uint64)))
+        return [ids.astype(np.int64) for ids in (words.hashes % half, *forms)]
