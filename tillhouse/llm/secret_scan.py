@@ -38,11 +38,11 @@ BASE_RULES = (
 # Credentials in publicly documented formats.
 FORMAT_RULES = (
     SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"),
-    SecretRule("github", r"\bgh[opsur]_[A-Za-z0-9]{36,}"),
-    SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
+    SecretRule("github", r"(?<!\w)gh[opsur]_[A-Za-z0-9]{36,}"),
+    SecretRule("slack", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("stripe", r"(?<!\w)[rs]k_live_[A-Za-z0-9]{16,}"),
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    SecretRule("bearer", r"\bBearer [\w.~+/-]{32,}=*"),
+    SecretRule("bearer", r"(?<!\w)Bearer [\w.~+/-]{32,}=*"),
     SecretRule("url_password", r"://[^\s/:@]{1,64}:[^\s/@]{3,128}@"),
 )
 RULES = (*BASE_RULES, *FORMAT_RULES)
