@@ -58,6 +58,7 @@ def test_sets_count_as_small_while_their_subsets_cost_less_than_their_lists(spar
 
     assert boundary((10, 5000.0), (40, 5000.0), (3000, 5000.0)) == 64
     assert boundary((10, 6.0), (3000, 1200.0)) == 1
+    assert boundary(*[(40, 9 * 500.0)] * 500) == 1, "copies are on each other's lists either way"
 
 
 def test_a_similarity_exactly_at_the_threshold_links(spark):

@@ -84,11 +84,17 @@ def link_sets(sets: DataFrame, threshold: Fraction, boundary: int | None = None)
 
 
 def choose_boundary(sets: DataFrame, threshold: Fraction) -> int:
-    """The power of two from which on sets should scan inverted lists, for the least estimated cost in all."""
+    """The power of two from which on sets should scan inverted lists, for the least estimated cost in all.
+
+    Subsets have lists too. Their length is estimated from one sample per set, its first subset. That tells sets
+    that merely use common phrases, which subsets keep apart, from near copies, which share their subsets as well.
+    """
     prefix = _slack(threshold) + 2.0
-    saving = F.sum(F.col("list_cost") - SUBSET_COST * prefix * (prefix - 1) / 2)
+    on_first_subset = sets.groupBy(F.length(F.bin("size")).alias("bits"), F.xxhash64(F.slice("shared", 1, 2))).agg(
+        (F.sum("list_cost") - F.sum(prefix * (prefix - 1) / 2) * (SUBSET_COST + F.count("*"))).alias("saving")
+    )
     saved, boundaries = 0.0, {1: 0.0}
-    for bits, saved_by_class in sorted(sets.groupBy(F.length(F.bin("size"))).agg(saving).collect()):
+    for bits, saved_by_class in sorted(on_first_subset.groupBy("bits").sum("saving").collect()):
         saved += saved_by_class
         boundaries[1 << bits] = saved
     return max(boundaries, key=boundaries.get)
