@@ -10,17 +10,27 @@ from tests.builders import frame
 from tests.llm.corpora import DOCUMENT, ODD_TEXTS, documents, edited, prose, words
 from tests.support import bag, mapping
 from tillhouse.llm import jaccard_join
-from tillhouse.llm.jaccard_join import choose_boundary, drop_near_duplicates, group_near_duplicates
+from tillhouse.llm.jaccard_join import choose_boundary, drop_near_duplicates, group_near_duplicates, similar_pairs
 
 
-def all_pairs(texts: list[str | None], length: int, threshold: str) -> dict[int, tuple[int, int]]:
+def shingled(texts: list[str | None], length: int) -> list[set]:
     split = [words((text or "").encode().lower().decode()) for text in texts]
-    sets = [{tuple(own[at : at + length]) for at in range(max(1, len(own) - length + 1))} - {()} for own in split]
-    labels = list(range(len(texts)))
-    for (a, one), (b, other) in combinations(enumerate(sets), 2):
-        if (common := len(one & other)) and common >= Fraction(threshold) * (len(one) + len(other) - common):
-            low, high = sorted((labels[a], labels[b]))
-            labels = [low if label == high else label for label in labels]
+    return [{tuple(own[at : at + length]) for at in range(max(1, len(own) - length + 1))} - {()} for own in split]
+
+
+def all_links(sets: list[set], threshold: str) -> dict[tuple[int, int], float]:
+    return {
+        (a, b): common / len(one | other)
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if (common := len(one & other)) and common >= Fraction(threshold) * (len(one) + len(other) - common)
+    }
+
+
+def all_pairs(texts: list[str | None], length: int, threshold: str) -> dict[int, tuple[int, int]]:
+    sets, labels = shingled(texts, length), list(range(len(texts)))
+    for a, b in all_links(sets, threshold):
+        low, high = sorted((labels[a], labels[b]))
+        labels = [low if label == high else label for label in labels]
     return {number: (len(own), labels[number]) for number, own in enumerate(sets)}
 
 
@@ -67,10 +77,20 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
     assert mapping(result, "doc_id", "component_id") == {0: 0, 1: 0, 2: 2, 3: 3}
 
 
-def test_a_large_group_of_near_copies_is_not_paired_off(shuffling, monkeypatch):
+def test_the_join_lists_every_link_between_different_texts(spark, similar_texts):
+    firsts = {similar_texts.index(text) for text in similar_texts}
+    links = all_links(shingled(similar_texts, 5), "0.8")
+    expected = {(*pair, similarity): 1 for pair, similarity in links.items() if set(pair) <= firsts}
+    assert bag(similar_pairs(documents(spark, similar_texts))) == expected
+
+
+@pytest.mark.parametrize(("words_in_copies", "meetings_per_text"), [(200, 3), (165, 20)])
+def test_a_large_group_of_near_copies_is_not_paired_off(shuffling, monkeypatch, words_in_copies, meetings_per_text):
+    # A shortened text has no shingle of its own and so looks the most typical, but links with few of the others.
     chance = random.Random(2)
-    original = prose(chance, 200)
-    texts = [edited(chance, original, 1) for _ in range(600)] + [original] * 300
+    start, rest = prose(chance, 160), prose(chance, 40)
+    copied = " ".join(words(f"{start} {rest}")[:words_in_copies])
+    texts = [f"{edited(chance, start, 2)} {rest}" for _ in range(600)] + [copied] * 300
     meetings, verify = [], jaccard_join._verified
 
     def counting(met, *arguments):
@@ -78,8 +98,8 @@ def test_a_large_group_of_near_copies_is_not_paired_off(shuffling, monkeypatch):
         return verify(met, *arguments)
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
-    assert bag(group_near_duplicates(documents(shuffling, texts)), "component_id") == {(0,): 900}
-    assert sum(meetings) < 3 * len(texts)
+    assert bag(group_near_duplicates(documents(shuffling, texts)).where("doc_id < 600"), "component_id") == {(0,): 600}
+    assert sum(meetings) < meetings_per_text * len(texts)
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):

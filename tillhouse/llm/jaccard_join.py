@@ -5,12 +5,15 @@ subsets of their prefix, which few other sets have. For large sets those are too
 lists of single shingles. The size that divides the two is the one of least estimated cost (Deng, Tao and Li,
 "Overlap Set Similarity Joins with Theoretical Guarantees", 2018).
 
-The sets on one list are not paired off blindly. Each is first compared with the list's most typical set, which
-joins a group of near copies of any size with one comparison per member. Only sets that are then still in
-different components are compared with each other. No link that would join two components is left out.
+For grouping, the sets on one list are not paired off blindly. Each is first compared with the list's most typical
+set, which joins a group of near copies of any size with one comparison per member; where that set was a poor
+choice, a few others are drawn. Only sets that are then still in different components are compared with each
+other. No link that would join two components is left out.
 """
 
 from fractions import Fraction
+from itertools import count
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +34,9 @@ THRESHOLD = 0.8
 # Building and shuffling a subset costs about as much as passing this many entries of an inverted list.
 SUBSET_COST = 4
 
+# While the sets on a list would meet more than so many others on average, they meet so many drawn ones first.
+DRAWN_SETS = 16
+
 
 def group_near_duplicates(
     docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, block_bytes: int = BLOCK_BYTES
@@ -65,22 +71,41 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, threshold:
     return restore(grouped.where(F.isnull("component")).unionByName(staying.drop("position")))
 
 
-def link_sets(sets: DataFrame, threshold: Fraction, boundary: int | None = None) -> DataFrame:
-    """The ``text_id`` of each of ``shingle_sets`` that links lead to a smaller one, with the smallest as ``component``.
+def similar_pairs(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+    """The join itself: ``doc_id``, ``other_id`` and ``similarity``, once for each two different texts that link.
 
-    Sets of at least the size ``boundary`` count as large. It changes the cost but never the result.
+    A text goes by the smallest id of its copies, null if they have none. The result grows with the square of a
+    group of near copies, so use ``group_near_duplicates``, which never lists it, unless each link is needed.
     """
+    exact = _as_fraction(words, threshold)
+    with workspace(docs.sparkSession) as keep:
+        texts = distinct_texts(docs)
+        sets = shingle_sets(texts, words, exact).where(F.size("shared") > 0)
+        postings = _postings(sets, exact)
+        meetings = lookup(postings, postings.select("signature", _as_other()), ["signature"], "inner")
+        links = _verified(meetings.where("text_id < other.text_id"), sets, exact).toDF("one", "two", "similarity")
+        ids = stage(_with_smallest_id(texts, docs).select("text_id", "doc_id"))
+        named = lookup_all(links, [Lookup(ids.toDF(side, f"{side}_id"), [side]) for side in ("one", "two")])
+        both = F.sort_array(F.array("one_id", "two_id"))
+        return keep(named.select(both[0].alias("doc_id"), both[1].alias("other_id"), "similarity"))
+
+
+def link_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``text_id`` of each of ``shingle_sets`` that links lead to a smaller one, and the smallest as ``component``."""
     sets = sets.where(F.size("shared") > 0)
-    postings = stage(_postings(sets, threshold, choose_boundary(sets, threshold) if boundary is None else boundary))
-    entry = F.struct("oddity", "text_id", "size", "reach", "scans")
-    lists = postings.groupBy("signature").agg(F.min(entry).alias("other"), F.min("size").alias("least"), F.count("*"))
-    listed = lookup(postings, stage(lists.where("`count(1)` > 1").drop("count(1)")), ["signature"], "inner")
-    listed = stage(listed.where(_suffices(F.col("reach"), F.col("size") + F.col("least"), threshold)).drop("least"))
-
-    stars = _verified(listed, sets, threshold)
-    components = _labels(stars)
-    bridges = _verified(_across_components(listed.drop("other"), components, entry), sets, threshold)
-    return components if bridges.isEmpty() else _labels(bridges.union(components))
+    listed = _with_typical_set(_postings(sets, threshold), threshold)
+    components, members, meetings_before = _labels(_verified(listed, sets, threshold)), listed.drop("other"), inf
+    for draw in count():
+        members, entries, meetings = _on_mixed_lists(members, components)
+        if meetings <= DRAWN_SETS * entries or meetings > meetings_before / 2:
+            break
+        drawn = top_per_group(members, ["signature"], [F.xxhash64(F.lit(draw), "text_id")], DRAWN_SETS)
+        met = lookup(members, drawn.select("signature", _as_other()), ["signature"], "inner")
+        components, meetings_before = _merged(components, _verified(met, sets, threshold)), meetings
+    # Only the sets outside a list's largest component seek partners, so that one is never expanded into pairs.
+    seeking = members.where("component != largest").select("signature", _as_other(), F.col("component").alias("its"))
+    met = lookup(members, seeking, ["signature"], "inner").where("component = largest OR component < its")
+    return _merged(components, _verified(met, sets, threshold))
 
 
 def choose_boundary(sets: DataFrame, threshold: Fraction) -> int:
@@ -102,31 +127,39 @@ def choose_boundary(sets: DataFrame, threshold: Fraction) -> int:
 
 def _components(docs: DataFrame, words: int, threshold: float, block_bytes: int) -> DataFrame:
     """For each text's ``digest``: its set's ``size``, its ``component``, and that one's ``smallest_id`` and ``members``."""
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(10_000)
+    exact = _as_fraction(words, threshold)
     with workspace(docs.sparkSession) as keep:
         texts = distinct_texts(docs, block_bytes)
         sets = shingle_sets(texts, words, exact)
-        ids = docs.groupBy(text_digest().alias("digest")).agg(F.min("doc_id").alias("doc_id"))
         labelled = stage(
-            texts.select("text_id", "digest", "copies")
+            _with_smallest_id(texts, docs)
             .join(sets.select("text_id", "size"), "text_id")
             .join(link_sets(sets, exact), "text_id", "left")
-            .join(ids, "digest")
             .withColumn("component", F.coalesce("component", "text_id"))
         )
         groups = labelled.groupBy("component").agg(F.min("doc_id").alias("smallest_id"), F.sum("copies").alias("members"))
         return keep(lookup(labelled.select("digest", "size", "component"), groups, ["component"]))
 
 
-def _postings(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
+def _as_fraction(words: int, threshold: float) -> Fraction:
+    if words < 1 or not 0 < threshold <= 1:
+        raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _with_smallest_id(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    ids = docs.groupBy(text_digest().alias("digest")).agg(F.min("doc_id").alias("doc_id"))
+    return texts.select("text_id", "digest", "copies").join(ids, "digest")
+
+
+def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set under its ``signature``s, with the overlap it can ``reach`` if those are its first common shingles.
 
     A small set is also put on the inverted lists if it is long enough for a large one, but never ``scans`` them.
     A set for which one common shingle can be enough has no subset to offer, and scans like a large one.
     """
     size, shared, slack = F.col("size"), F.col("shared"), _slack(threshold)
+    boundary, none = choose_boundary(sets, threshold), F.array()
 
     def posting(signature: Column, reach: Column, scans: Column) -> Column:
         return F.struct(signature.alias("signature"), reach.alias("reach"), scans.alias("scans"))
@@ -141,23 +174,41 @@ def _postings(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
     singles = F.transform(indexes(slack + 1), lambda at: posting(shared[at], F.size(shared) - at, scans))
     subsets = F.flatten(F.transform(indexes(F.least(slack + 2, F.size(shared))), ending_at))
     on_lists = scans | (size * threshold.denominator >= boundary * threshold.numerator)
-    own = F.concat(F.when(on_lists, singles).otherwise(F.array()), F.when(size < boundary, subsets).otherwise(F.array()))
-    return sets.select("text_id", "size", (1 - F.size(shared) / size).alias("oddity"), F.inline(own))
+    own = F.concat(F.when(on_lists, singles).otherwise(none), F.when(size < boundary, subsets).otherwise(none))
+    return stage(sets.select("text_id", "size", (1 - F.size(shared) / size).alias("oddity"), F.inline(own)))
+
+
+def _as_other() -> Column:
+    return F.struct("oddity", "text_id", "size", "reach", "scans").alias("other")
+
+
+def _with_typical_set(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The postings that could link with some set on their list, each with the least odd of those as ``other``."""
+    lists = postings.groupBy("signature").agg(
+        F.min(_as_other()).alias("other"), F.min("size").alias("least"), F.count("*").alias("length")
+    )
+    listed = lookup(postings, stage(lists.where("length > 1").drop("length")), ["signature"], "inner")
+    return stage(listed.where(_suffices(F.col("reach"), F.col("size") + F.col("least"), threshold)).drop("least"))
+
 
+def _on_mixed_lists(postings: DataFrame, components: DataFrame) -> tuple[DataFrame, float, float]:
+    """The postings of lists with several components, each with its own ``component`` and the list's ``largest``.
 
-def _across_components(listed: DataFrame, components: DataFrame, entry: Column) -> DataFrame:
-    """Each two sets of a list that lie in different components, once. A list's largest component is never expanded."""
-    members = listed.join(components, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
+    Also their number, and that of the meetings between them and those outside the largest.
+    """
+    postings = postings.drop("component", "largest")
+    placed = postings.join(components, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
+    length, outside = F.sum("count").cast("double"), F.sum("count") - F.max("count")
     mixed = stage(
-        members.groupBy("signature", "component")
+        placed.groupBy("signature", "component")
         .count()
         .groupBy("signature")
-        .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
-        .where("components > 1")
+        .agg(F.max_by("component", "count").alias("largest"), length.alias("length"), outside.alias("outside"))
+        .where("outside > 0")
     )
-    members = stage(lookup(members, mixed, ["signature"], "inner", skewed_like=listed))
-    others = members.where("component != largest").select("signature", entry, "component").toDF("signature", "other", "its")
-    return lookup(members, others, ["signature"], "inner").where("component = largest OR component < its")
+    entries, meetings = mixed.agg(F.sum("length"), F.sum(F.col("length") * F.col("outside"))).first()
+    members = lookup(placed, mixed.select("signature", "largest"), ["signature"], "inner", skewed_like=postings)
+    return stage(members), entries or 0, meetings or 0
 
 
 def _verified(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -174,11 +225,15 @@ def _verified(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
     sides = [Lookup(own, ["text_id"], "inner"), Lookup(own.toDF("other_id", "other_shared"), ["other_id"], "inner")]
     overlap = F.size(F.array_intersect("shared", "other_shared"))
     linked = lookup_all(pairs, sides).where(_suffices(overlap, F.col("sizes"), threshold))
-    return stage(linked.select("text_id", "other_id"))
+    return stage(linked.select("text_id", "other_id", (overlap / (F.col("sizes") - overlap)).alias("similarity")))
 
 
 def _labels(links: DataFrame) -> DataFrame:
-    return smallest_connected(links).toDF("text_id", "component")
+    return smallest_connected(links.drop("similarity")).toDF("text_id", "component")
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    return components if links.isEmpty() else _labels(links.drop("similarity").union(components))
 
 
 def _slack(threshold: Fraction) -> Column:
