@@ -58,7 +58,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of the data folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        with workspace(spark) as keep:
-            docs = keep(apply(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (apply for _, apply in STAGES)
+    with workspace(spark) as keep_result:
+        for apply in earlier:
+            with workspace(spark) as keep:
+                docs = keep(apply(spark, docs, sf_dir))
+        return keep_result(last(spark, docs, sf_dir))
