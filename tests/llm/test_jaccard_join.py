@@ -64,7 +64,8 @@ def test_the_boundary_between_small_and_large_does_not_change_the_result(spark,
 def test_sets_count_as_small_while_their_subsets_cost_less_than_their_lists(spark):
     def boundary(*sets: tuple[int, float]) -> int:
         rows = [(size, list(range(size)), list_cost) for size, list_cost in sets]
-        return choose_boundary(frame(spark, "size bigint, shared array<bigint>, list_cost double", rows), Fraction(4, 5))
+        described = frame(spark, "size bigint, shared array<bigint>, list_cost double", rows)
+        return choose_boundary(described, Fraction(4, 5))
 
     assert boundary((10, 5000.0), (40, 5000.0), (3000, 5000.0)) == 64
     assert boundary((10, 6.0), (3000, 1200.0)) == 1

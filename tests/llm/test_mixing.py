@@ -15,13 +15,13 @@ SIZED = "doc_id bigint, source string, tokens bigint"
 WEIGHT = "source string, weight double"
 
 
-def shared_out(sizes: dict, weights: dict, total: float, repeats: int = 3) -> dict:
+def shared_out(sizes: dict, weights: dict, total: float) -> dict:
     """Give every source that would be above its limit just that, and share the rest again."""
     full = {}
     while len(full) < len(sizes):
         others = [source for source in sizes if source not in full]
         level = (total - sum(full.values())) / sum(weights[source] for source in others)
-        above = {source: repeats * sizes[source] for source in others if level * weights[source] > repeats * sizes[source]}
+        above = {source: 3 * sizes[source] for source in others if level * weights[source] > 3 * sizes[source]}
         if not above:
             return full | {source: level * weights[source] for source in others}
         full |= above

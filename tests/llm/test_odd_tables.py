@@ -23,6 +23,8 @@ from tillhouse.llm.suffix_dedup import remove_repeated_bytes
 
 SOURCED = "doc_id bigint, text string, source string"
 
+WITH_SQL = (queries.repeated_word_removal, queries.near_duplicate_groups, queries.quality_verdicts)
+
 OPERATORS = {
     "classifier": score_quality,
     "repeated_bytes": remove_repeated_bytes,
@@ -70,7 +72,7 @@ def repetitive_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "repetitive_dir"])
-@pytest.mark.parametrize("job", [queries.repeated_word_removal, queries.near_duplicate_groups, queries.quality_verdicts])
+@pytest.mark.parametrize("job", WITH_SQL)
 def test_jobs_match_their_sql(spark, request, job, data):
     data_dir = request.getfixturevalue(data)
     result = job(spark, data_dir)

@@ -91,7 +91,8 @@ def _symbols(automaton: Automaton) -> Column:
 
 def _whole_conversations(turns: DataFrame, automaton: Automaton) -> DataFrame:
     gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
-    return _from_start_to_end(gathered.withColumns({"part": F.lit(0).cast("bigint"), "is_last": F.lit(True)}), automaton)
+    only_part = {"part": F.lit(0).cast("bigint"), "is_last": F.lit(True)}
+    return _from_start_to_end(gathered.withColumns(only_part), automaton)
 
 
 def _long_parts(turns: DataFrame, automaton: Automaton, part_turns: int, longest: int) -> DataFrame:

@@ -91,7 +91,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme(), seeds_per_scan: int = SEEDS_PER_SCAN
 ) -> DataFrame:
-    """Each overlap: the text's ``digest``, the ``item_id``, the token where it ``start``s, and its ``substitutions``."""
+    """Each overlap: the text's ``digest``, the ``item_id``, its ``start`` in tokens, and its ``substitutions``."""
     items = stage(
         _seeds(benchmark.select("item_id", "text"), scheme)
         .select("seed", "item_id", F.least("n_tokens", F.lit(scheme.window)).alias("width"), "context")

@@ -23,9 +23,10 @@ def set_aside(rows: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., Dat
     names = [name if name in used else f"_extra_{place}" for place, name in enumerate(rows.columns)]
 
     def restore(worked: DataFrame, **added: Column) -> DataFrame:
-        own = zip(names, rows.columns, strict=True)
-        kept = [F.col(neutral).alias(name) for neutral, name in own if name.lower() not in added]
-        return worked.select(*kept, *(value.alias(name) for name, value in added.items()))
+        own = {neutral: name for neutral, name in zip(names, rows.columns, strict=True) if name.lower() not in added}
+        # The names come back only afterwards, or the added expressions might take them for lateral aliases.
+        values = (value.alias(f"_added_{name}") for name, value in added.items())
+        return worked.select(*own, *values).toDF(*own.values(), *added)
 
     return rows.toDF(*names), restore
 

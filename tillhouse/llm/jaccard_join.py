@@ -91,7 +91,7 @@ def similar_pairs(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float
 
 
 def link_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``text_id`` of each of ``shingle_sets`` that links lead to a smaller one, and the smallest as ``component``."""
+    """Each ``text_id`` of ``shingle_sets`` that links lead to a smaller one, with the smallest as ``component``."""
     sets = sets.where(F.size("shared") > 0)
     listed = _with_typical_set(_postings(sets, threshold), threshold)
     components, members, meetings_before = _labels(_verified(listed, sets, threshold)), listed.drop("other"), inf
@@ -126,7 +126,7 @@ def choose_boundary(sets: DataFrame, threshold: Fraction) -> int:
 
 
 def _components(docs: DataFrame, words: int, threshold: float, block_bytes: int) -> DataFrame:
-    """For each text's ``digest``: its set's ``size``, its ``component``, and that one's ``smallest_id`` and ``members``."""
+    """Each ``digest`` with its set's ``size``, its ``component``, and that one's ``smallest_id`` and ``members``."""
     exact = _as_fraction(words, threshold)
     with workspace(docs.sparkSession) as keep:
         texts = distinct_texts(docs, block_bytes)
@@ -137,7 +137,9 @@ def _components(docs: DataFrame, words: int, threshold: float, block_bytes: int)
             .join(link_sets(sets, exact), "text_id", "left")
             .withColumn("component", F.coalesce("component", "text_id"))
         )
-        groups = labelled.groupBy("component").agg(F.min("doc_id").alias("smallest_id"), F.sum("copies").alias("members"))
+        groups = labelled.groupBy("component").agg(
+            F.min("doc_id").alias("smallest_id"), F.sum("copies").alias("members")
+        )
         return keep(lookup(labelled.select("digest", "size", "component"), groups, ["component"]))
 
 

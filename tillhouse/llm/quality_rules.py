@@ -90,7 +90,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = WEB_POLICY) -> DataFrame:
-    """The ledger with ``policy_version`` and ``kept``. Fails on a row that was never checked against one of its rules."""
+    """The ledger with ``policy_version`` and ``kept``. Fails if a rule of the policy was never checked."""
     needed = _mask([*policy.fatal, *policy.advisory])
     kept = F.when(F.col("checked_bits").bitwiseAND(needed) == needed, policy.keeps(F.col("failure_bits")))
     unchecked = F.raise_error(f"the ledger lacks a rule of policy {policy.version}")

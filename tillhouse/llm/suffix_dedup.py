@@ -59,7 +59,8 @@ def double_prefixes(anchors: DataFrame) -> DataFrame:
     suffixes, offset, finished = anchors.withColumnRenamed("name", "rank"), 1, []
     while True:
         at_threshold = suffixes.where((F.col("depth") < 2 * offset) & (F.col("count") > 0))
-        finished.append(at_threshold.select("text_id", "first", "count", F.xxhash64(F.lit(offset), "rank").alias("group")))
+        group = F.xxhash64(F.lit(offset), "rank").alias("group")
+        finished.append(at_threshold.select("text_id", "first", "count", group))
         if suffixes.where(F.col("depth") >= 2 * offset).isEmpty():
             return reduce(DataFrame.unionByName, finished)
         suffixes, offset = _reranked(_paired(suffixes, offset)), 2 * offset
