@@ -60,6 +60,15 @@ def test_rebuild_replaces_the_facts(spark, inputs, folder):
     assert mapping(Warehouse(spark, folder).revenue_report.read(), "category", "total_revenue") == {"Garden": 10.0}
 
 
+def test_a_load_after_a_rebuild_settles_repeated_orders_in_facts_report_and_log(spark, inputs, folder):
+    (inputs / "orders.csv").write_text(f"{ORDER_HEADER}\n1,C1,York,P1,1,2026-03-05\n1,C1,York,P1,3,2026-03-05")
+    for command in ("rebuild", "load"):
+        main([command, str(inputs), folder])
+    warehouse = Warehouse(spark, folder)
+    assert bag(warehouse.facts.read(), "revenue") == bag(warehouse.revenue_report.read(), "total_revenue") == {(30,): 1}
+    assert bag(warehouse.runs.read(), "fact_rows") == {(1,): 1}
+
+
 def test_daily_runs_on_csv_files_build_customer_history(spark, inputs, folder):
     main(["daily", str(inputs), folder, "--csv", "--date", "2026-02-06", "--retries", "0"])
     (inputs / "orders-2.csv").write_text(f"{ORDER_HEADER}\n5,C1,Bath,P1,1,2026-03-05")

@@ -133,7 +133,7 @@ def test_a_daily_run_keeps_history_and_alerts_once_through_failures_and_a_rerun(
     assert [(alert.load_date, alert.rejection_rate) for alert in alerts] == [(day("2026-01-06"), 0.5)]
     assert (warehouse.mark.read(), len(warehouse.facts.read().inputFiles())) == (3, 1)
     assert report_of(warehouse) == {"Tools": 20.0, "Garden": 10.0}
-    assert mapping(warehouse.runs.read(), "run_no", "new_rows", "fact_rows", "mark_after") == {1: (2, 3, 3), 2: (1, 3, 3)}
+    assert mapping(warehouse.runs.read(), "run_no", "new_rows", "fact_rows") == {1: (2, 3), 2: (1, 3)}
 
 
 def test_plain_loads_and_daily_runs_can_take_turns(spark, warehouse):
@@ -148,9 +148,11 @@ def test_plain_loads_and_daily_runs_can_take_turns(spark, warehouse):
         "Leeds": (day("2026-03-01"), None),
     }
 
-    load_new_orders(warehouse, feed(spark, orders[0], Order(4, "C2", "Hull")), catalogue(spark), LoadPolicy(look_back=3))
+    late_and_moved = feed(spark, orders[0], Order(4, "C2", "Hull"))
+    load_new_orders(warehouse, late_and_moved, catalogue(spark), LoadPolicy(look_back=3))
     assert report_of(warehouse) == {"Garden": 40.0}
-    assert mapping(warehouse.customers.read().where("is_current"), "customer_id", "city") == {"C1": "Bath", "C2": "Hull"}
+    current = warehouse.customers.read().where("is_current")
+    assert mapping(current, "customer_id", "city") == {"C1": "Bath", "C2": "Hull"}
 
 
 def test_a_daily_run_writes_only_the_members_that_changed(spark, warehouse, monkeypatch):

@@ -81,8 +81,8 @@ def test_a_large_partition_is_compacted_by_several_tasks_into_files_that_do_not_
     compact(table, target_bytes=before.total_bytes // 3 + 1)
     (after,) = inventory(table).collect()
     assert (before.file_count, after.file_count, after.row_count) == (12, 3, 60_000)
-    spans = table.read().groupBy(F.input_file_name()).agg(F.min("order_id").alias("low"), F.max("order_id").alias("high"))
-    assert all(one.high < other.low for one, other in pairwise(spans.orderBy("low").collect()))
+    spans = table.read().groupBy(F.input_file_name()).agg(F.min("order_id"), F.max("order_id")).collect()
+    assert all(high < low for (_, high), (low, _) in pairwise(sorted(span[1:] for span in spans)))
 
 
 @pytest.mark.parametrize("strays", [[], [7], [None, -(2**63), 7, 500_000, 2**63 - 1], range(0, 900_000, 30_000)])

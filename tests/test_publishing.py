@@ -63,8 +63,8 @@ def test_a_later_publish_carries_new_members_and_a_late_batch_overrides_no_newer
     for products, batches in (([(1, *HOSE)], [newer]), ([(1, *HOSE), (2, *SAW)], [newer, *late])):
         source = write_tables(tmp_path_factory.mktemp("source"), {"stored_products": products, "fact_batches": batches})
         cloud_warehouse_publish(spark, source, "twice")
-    seen = spark.sql("SELECT order_id, revenue, product_id FROM twice.fact_sales JOIN twice.dim_product USING (product_key)")
-    assert bag(seen) == {(1, 2.0, "P1"): 1, (2, 10.0, "P2"): 1}
+    seen = spark.table("twice.fact_sales").join(spark.table("twice.dim_product"), "product_key")
+    assert bag(seen, "order_id", "revenue", "product_id") == {(1, 2.0, "P1"): 1, (2, 10.0, "P2"): 1}
     assert bag(spark.table("twice.uploads"), "table_name")["dim_date",] == 1
 
 

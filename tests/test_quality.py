@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import HOSE, KITE, Order, catalogue, feed, frame
-from tests.support import Outage, bag, failing, mapping, plan_of, settings
+from tests.support import Outage, bag, failing, mapping, settings
 from tillhouse import schemas
 from tillhouse.functions.dates import arrival_day
 from tillhouse.quality.audits import missing_id_ranges

@@ -8,7 +8,7 @@ import pytest
 
 from tests.awkward_data import write_tables
 from tests.builders import HOSE, SAW, Fact, Order
-from tests.support import bag, day, mapping
+from tests.support import bag, day
 from tillhouse.jobs import all_jobs
 from tillhouse.storage.table import Table
 
@@ -72,9 +72,11 @@ def test_a_spike_is_more_than_twice_the_rate_of_the_fourteen_days_before(run):
 
 
 def test_every_row_read_is_accounted_for_once(run):
-    lost = [arrived(1, None, quantity=0), arrived(1, None, product_id=None), arrived(1, product_id=None, order_date=None)]
+    lost = [arrived(1, None, quantity=0), arrived(1, None, product_id=None)]
+    lost.append(arrived(1, product_id=None, order_date=None))
     orders = [*lost, arrived(1), *[arrived(2, feed_seq=8)] * 2, arrived(2, order_date=None, feed_seq=9)]
-    assert run("batch_reconcile", orders) == Counter([(january(1), 4, 1, 1, 1, 0, 1, 0), (january(2), 3, 0, 0, 0, 1, 1, 1)])
+    expected = [(january(1), 4, 1, 1, 1, 0, 1, 0), (january(2), 3, 0, 0, 0, 1, 1, 1)]
+    assert run("batch_reconcile", orders) == Counter(expected)
 
 
 def test_only_clean_rows_move_the_mark(run):
@@ -84,7 +86,8 @@ def test_only_clean_rows_move_the_mark(run):
 
 
 def test_orders_at_or_below_the_mark_of_their_day_are_caught_up(run):
-    orders = [arrived(1, 5), arrived(1, 4), arrived(2, 5, quantity=7), arrived(2, 3), arrived(2, 6), arrived(2, 4, quantity=0)]
+    orders = [arrived(1, 5), arrived(1, 4), arrived(2, 5, quantity=7), arrived(2, 3), arrived(2, 6)]
+    orders.append(arrived(2, 4, quantity=0))
     expected = [(5, "C1", "Leeds", "P1", 7, january(5), "update"), (3, "C1", "Leeds", "P1", 1, january(5), "insert")]
     assert run("late_order_catch_up", orders) == Counter(expected)
 
@@ -97,12 +100,13 @@ def test_an_unknown_product_is_matched_without_padding_and_case(run):
 
 
 def test_redeliveries_are_told_from_conflicting_versions(run):
-    orders = [Order(1), Order(1, feed_seq=1), Order(1), Order(2), Order(2, "C1", None, quantity=2), *map(Order, [3, None, None])]
+    orders = [Order(1), Order(1, feed_seq=1), Order(1), Order(2), Order(2, "C1", None, quantity=2)]
+    orders += map(Order, [3, None, None])
     assert run("duplicate_order_audit", orders) == Counter([(1, 3, 2, 1, ""), (2, 2, 2, 2, "customer_city,quantity")])
 
 
 def test_lags_are_profiled_by_the_week_of_arrival(run):
-    orders = [arrived(4), arrived(5), arrived(6), arrived(7), *[arrived(11, feed_seq=9)] * 3, arrived(5, order_date=None)]
+    orders = [*map(arrived, (4, 5, 6, 7)), *[arrived(11, feed_seq=9)] * 3, arrived(5, order_date=None)]
     expected = [(day("2025-12-29"), 1, 1, 0, -1, -1, -1, -1), (january(5), 4, 0, 2, 1, 6, 6, 6)]
     assert run("arrival_lag_profile", orders) == Counter(expected)
 
@@ -148,7 +152,8 @@ def test_history_from_orders_takes_each_days_highest_order(run):
 
 
 def test_a_backdated_change_beats_the_stored_version_of_its_day(run):
-    stored = [version(1, "C1", "York", "2026-01-01", "2026-01-09"), version(2, "C1", "Hull", "2026-01-09"), version(3, None)]
+    stored = [version(1, "C1", "York", "2026-01-01", "2026-01-09"), version(2, "C1", "Hull", "2026-01-09")]
+    stored.append(version(3, None))
     stated = [("Bath", january(1)), ("Hull", january(5)), ("Ely", None)]
     feed = [("C1", city, None, since, january(20), number) for number, (city, since) in enumerate(stated)]
     assert run("scd2_backdated_changes", stored_customers=stored, customer_feed=feed) == Counter(
@@ -167,12 +172,14 @@ def test_a_version_that_expires_on_a_month_end_is_not_in_that_snapshot(run):
         version(3, "C2", None, "2025-11-15", "2025-12-01"),
         version(4, None, "York"),
     ]
-    expected = [(day("2025-10-31"), "York", None, 2), (day("2025-11-30"), None, None, 1), (day("2025-12-31"), "York", None, 1)]
+    counts = [("2025-10-31", "York", 2), ("2025-11-30", None, 1), ("2025-12-31", "York", 1)]
+    expected = [(day(month_end), city, None, customers) for month_end, city, customers in counts]
     assert run("scd2_month_end_snapshots", stored_customers=stored) == Counter(expected)
 
 
 def test_an_order_takes_the_version_of_its_day_or_else_the_first(run):
-    feed = [("C1", city, None, None, january(number), seq) for city, number, seq in [("Ely", 3, 1), ("York", 3, 2), ("Hull", 6, 0)]]
+    stated = [("Ely", 3, 1), ("York", 3, 2), ("Hull", 6, 0)]
+    feed = [("C1", city, None, None, january(number), feed_seq) for city, number, feed_seq in stated]
     orders = [*(Order(number, order_date=january(number)) for number in (2, 5, 6)), Order(9, "c1")]
     assert run("fact_asof_customer", orders, customer_feed=feed) == Counter(
         [
@@ -190,7 +197,7 @@ def test_relinking_stores_all_facts_and_changes_only_those_with_a_better_version
     repairs = run("fact_relink_customers", facts=facts, stored_customers=stored, options={"output_dir": folder})
     assert repairs == {(2, "C1", january(1), 1, 2): 1}
     relinked = Table(spark, f"{folder}/fact_sales").read()
-    assert mapping(relinked, "order_id", "customer_key", "revenue") == {1: (1, 10.0), 2: (2, 10.0), 3: (1, 10.0), 5: (1, 10.0)}
+    assert bag(relinked) == Counter(fact._replace(customer_key=1 + (fact.order_id == 2))[:6] for fact in facts)
 
 
 def test_the_change_feed_leaves_out_resends_and_outdone_rows(run):
@@ -312,7 +319,8 @@ def test_a_product_counts_once_in_a_basket_and_a_set_needs_three(run):
 
 
 def test_the_newest_change_of_an_id_is_followed_to_the_end(run):
-    changes = [("a", "x"), ("a", "b"), ("a", None), ("b", "c"), ("c", "x"), ("c", "c"), ("p", "q"), ("q", "r"), ("r", "q")]
+    changes = [("a", "x"), ("a", "b"), ("a", None), ("b", "c"), ("c", "x"), ("c", "c")]
+    changes += [("p", "q"), ("q", "r"), ("r", "q")]
     expected = [("a", "c", 2, False), ("b", "c", 1, False), *((name, None, None, True) for name in "pqr")]
     assert run("customer_id_resolve", id_changes=changes) == Counter(expected)
 

@@ -86,12 +86,13 @@ class JournaledTable:
         if not corrections.folders:
             return came
         new = self.table.read(corrections)
-        old = among(self.read(now.minus(corrections)).where(within_ranges_of(new, self._keys[0])), new, self._keys)
+        old = among(self._read_near(new, now.minus(corrections)), new, self._keys)
         corrected = self.read(corrections).withColumn("sign", F.lit(1))
         return came.unionByName(corrected).unionByName(old.withColumn("sign", F.lit(-1)))
 
-    def overwrite(self, rows: DataFrame, **properties: Any) -> Snapshot:
-        """Make ``rows`` the whole table."""
+    def overwrite(self, rows: DataFrame, *, repeats_keys: bool = False, **properties: Any) -> Snapshot:
+        """Make ``rows`` the whole table. If it ``repeats_keys``, an upsert replaces all rows of a key by one."""
+        properties["repeats_keys"] = repeats_keys
         return self.table.commit(lambda base: self.with_only(rows, base).noting(**properties))
 
     def upsert(self, rows: DataFrame) -> Snapshot:
@@ -100,7 +101,8 @@ class JournaledTable:
 
     def with_only(self, rows: DataFrame, base: Snapshot) -> Snapshot:
         """For a commit: the version after ``base`` that holds just ``rows``, whose columns may be new."""
-        return self.with_rows(rows, F.lit(False), base.only([]).noting(row_count=0, pending=0, changed=base.version + 1))
+        emptied = base.only([]).noting(row_count=0, pending=0, highest_key=None, changed=base.version + 1)
+        return self.with_rows(rows, F.lit(False), emptied)
 
     def with_rows(self, rows: DataFrame, is_stored: Column, base: Snapshot) -> Snapshot:
         """For a commit: ``base`` with ``rows`` upserted, given a condition that tells whose keys it already has."""
@@ -126,13 +128,17 @@ class JournaledTable:
         if not base.folders or figures["above"] == figures["rows"]:
             return self._extended(base, written, figures)
         incoming, rank = self.read(written), F.expr(self._priority)
-        nearby = self.read(base).where(within_ranges_of(incoming, self._keys[0]))
-        rivals = nearby.select(*self._keys, F.struct(rank.alias("rank")).alias("_rival"))
+        rivals = self._read_near(incoming, base).select(*self._keys, F.struct(rank.alias("rank")).alias("_rival"))
         compared = beside(incoming, narrowed_to(rivals, incoming, self._keys), self._keys)
         accepted = compared.where(~F.coalesce(F.col("_rival.rank") > rank, F.lit(False)))
         sorted_out = self._write(accepted, F.isnotnull("_rival"), base, incoming.columns)
         self.table.remove_own(written.folders)
-        return self._extended(base, *sorted_out)
+        merged = self._extended(base, *sorted_out)
+        return merged.noting(row_count=self.read(merged).count()) if base.properties.get("repeats_keys") else merged
+
+    def _read_near(self, batch: DataFrame, snapshot: Snapshot) -> DataFrame:
+        newest = snapshot.properties.get("highest_key")
+        return self.read(snapshot).where(within_ranges_of(batch, self._keys[0], near=newest))
 
     def _write(
         self, rows: DataFrame, is_stored: Column, base: Snapshot, columns: Sequence[str] = ("*",)

@@ -1,36 +1,43 @@
 """Filters that let a small batch skip most files of the large, sorted table that it is compared with."""
 
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-MAX_RANGES = 64
+MAX_RANGES = 32
 
 _BUCKETS_PER_DOUBLING = 32
 
 
-def within_ranges_of(rows: DataFrame, column: str) -> Column:
+def within_ranges_of(rows: DataFrame, column: str, near: int | None = None) -> Column:
     """A filter that keeps every value of ``column`` found in ``rows``, and that Parquet can skip by.
 
     Integers are covered by several ranges that leave the widest gaps out, so a few old ids in a batch of new
-    ones do not bring in everything between. Other types get one range.
+    ones do not bring in everything between. The ranges are tightest around ``near``, by default the median,
+    which takes another pass. Other types get one range.
     """
+    bucket = F.isnull(column)
     if isinstance(rows.schema[column].dataType, IntegralType):
-        middle, nulls = rows.agg(F.percentile_approx(column, 0.5, 100), F.count_if(F.isnull(column))).first()
-        ranges = [] if middle is None else _covering_ranges(rows, column, middle)
-        in_range = F.expr(" OR ".join(["false", *(f"`{column}` BETWEEN {low} AND {high}" for low, high in ranges)]))
-    else:
-        low, high, nulls = rows.agg(F.min(column), F.max(column), F.count_if(F.isnull(column))).first()
-        in_range = F.col(column).between(low, high)
-    return in_range | F.isnull(column) if nulls else in_range
-
-
-def _covering_ranges(rows: DataFrame, column: str, middle: int) -> list[tuple[int, int]]:
-    """Buckets widen with their distance from the middle, so all of bigint takes about four thousand."""
-    distance = F.col(column).cast("double") - float(middle)
-    bucket = F.signum(distance) * F.floor(F.log2(F.abs(distance) + 1) * _BUCKETS_PER_DOUBLING)
-    filled = rows.where(F.isnotnull(column)).groupBy(bucket).agg(F.min(column), F.max(column)).collect()
-    lows, highs = zip(*sorted((low, high) for _, low, high in filled), strict=True)
-    by_gap = sorted(range(1, len(lows)), key=lambda place: highs[place - 1] - lows[place])
-    cuts = sorted(by_gap[: MAX_RANGES - 1])
-    return [(lows[first], highs[end - 1]) for first, end in zip([0, *cuts], [*cuts, len(lows)], strict=True)]
+        if near is None:
+            near = rows.agg(F.percentile_approx(column, 0.5, 100)).first()[0] or 0
+        # Buckets widen with their distance, so all of bigint takes about four thousand.
+        distance = F.col(column).cast("double") - float(near)
+        bucket = F.signum(distance) * F.floor(F.log2(F.abs(distance) + 1) * _BUCKETS_PER_DOUBLING)
+    filled = [(low, high) for _, low, high in rows.groupBy(bucket).agg(F.min(column), F.max(column)).collect()]
+    ranges = _joined(sorted(bounds for bounds in filled if None not in bounds))
+    otherwise = F.isnull(column) if (None, None) in filled else F.lit(False)
+    return reduce(or_, (F.col(column).between(low, high) for low, high in ranges), otherwise)
+
+
+def _joined(ranges: list[tuple]) -> list[tuple]:
+    """Sorted ``ranges``, joined across their narrowest gaps until they are few enough."""
+    if len(ranges) <= MAX_RANGES:
+        return ranges
+    lows, highs = zip(*ranges, strict=True)
+    by_gap = sorted(range(1, len(ranges)), key=lambda place: highs[place - 1] - lows[place])
+    cuts = [0, *sorted(by_gap[: MAX_RANGES - 1]), len(ranges)]
+    return [(lows[first], highs[end - 1]) for first, end in pairwise(cuts)]

@@ -70,7 +70,7 @@ def rebuild_from_csv(spark: SparkSession, input_dir: str, warehouse_dir: str) ->
         together(
             spark, partial(warehouse.quarantine_rejects, tagged), partial(warehouse.extend_dimensions, clean, catalogue)
         )
-        written = warehouse.replace_facts(warehouse.facts_for(clean))
+        written = warehouse.replace_facts(warehouse.facts_for(clean), repeats_orders=True)
     warehouse.refresh_report()
     for path in warehouse.facts.table.paths(written):
         log.info("wrote partition %s", path)

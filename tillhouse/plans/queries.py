@@ -97,9 +97,9 @@ def full_flow_report(
     visible = {day: _received_before(orders, day) for day in ("2026-03-01", "2026-05-01")} | {"2026-07-01": orders}
     states = []
     for day, feed in visible.items():
-        warehouse = Warehouse(spark, folder)
-        DailyRun(warehouse, day, threshold, retry_delay=5, policy=FEED_POLICY, recount_rejects=True).run(feed, catalogue)
-        states.append(_state_by_category(warehouse, day))
+        flow = DailyRun(Warehouse(spark, folder), day, threshold, retry_delay=5, policy=FEED_POLICY)
+        replace(flow, recount_rejects=True).run(feed, catalogue)
+        states.append(_state_by_category(flow.warehouse, day))
     return reduce(DataFrame.unionByName, states)
 
 

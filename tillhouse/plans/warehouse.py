@@ -25,7 +25,7 @@ from tillhouse.maintenance.totals import refresh_totals, signed_revenue
 from tillhouse.modelling import dimensions
 from tillhouse.modelling.facts import BY_CUSTOMER, BY_CUSTOMER_AND_CITY, build_facts
 from tillhouse.modelling.star import Star
-from tillhouse.operators.joins import narrowed_to
+from tillhouse.operators.joins import among, narrowed_to
 from tillhouse.operators.upsert import upsert
 from tillhouse.operators.winners import NEWEST_DELIVERY, latest
 from tillhouse.quality.metrics import batch_metrics
@@ -153,7 +153,8 @@ class Warehouse:
                 return _extended(self.products, catalogue, ["product_id"], "product_key", base)
             differences = dimensions.compare_catalogue(self.products.read(base), catalogue)
             is_new, is_changed = F.col("change") == "new", F.col("change") == "changed"
-            new, changed, recategorised = differences.agg(*map(F.count_if, (is_new, is_changed, "recategorised"))).first()
+            counts = map(F.count_if, (is_new, is_changed, "recategorised"))
+            new, changed, recategorised = differences.agg(*counts).first()
             if changed:
                 listings = differences.where(is_changed).join(catalogue, "product_id")
                 base = self.products.with_rows(listings.select(*schemas.DIM_PRODUCT.names), F.lit(True), base)
@@ -184,14 +185,13 @@ class Warehouse:
                 uses = self.star().sales("customer_key", "order_id", "order_date")
                 history = history_from_use(self.customers.read(base), uses, CUSTOMER_CITY, day)
                 base = self.customers.with_only(history, base)
-            buyers = narrowed_to(self.customers.read(base).where("is_current"), orders, ["customer_id"])
-            # Orders tell only the city. A new version keeps the customer's other attributes.
-            others = current_versions(buyers, CUSTOMER_CITY).drop("city", *schemas.VALIDITY.names)
+            buyers = stage(among(_current_buyers(self.customers.read(base), orders), orders, BY_CUSTOMER))
             is_late = F.col("order_id") <= self.facts.snapshot().properties.get("highest_key")
+            # Orders tell only the city. A new version keeps the customer's other attributes.
             incoming = (
                 latest(orders, ["customer_id"], ["order_id", *precedence, "customer_city"])
                 .select("customer_id", "order_id", F.col("customer_city").alias("city"))
-                .join(others, "customer_id", "left")
+                .join(buyers.drop("city", *schemas.VALIDITY.names), "customer_id", "left")
                 .where(F.isnull("customer_key") | ~F.coalesce(is_late, F.lit(False)))
             )
             changes = changed_versions(buyers, incoming, replace(CUSTOMER_CITY, precedence=()), day, _last_key(base))
@@ -215,7 +215,7 @@ class Warehouse:
             dates = dates.groupBy("date").agg(F.max("date_key").alias("date_key"))
         link = BY_CUSTOMER_AND_CITY
         if self.keeps_history:
-            customers, link = current_versions(narrowed_to(customers, orders, BY_CUSTOMER), CUSTOMER_CITY), BY_CUSTOMER
+            customers, link = _current_buyers(customers, orders), BY_CUSTOMER
         keep = [*(name for name in LINEAGE.names if name in orders.columns), "year", "month"]
         dated = orders.withColumns(year_and_month("order_date"))
         return build_facts(dated, products, customers, dates, link, keep, skewed_like=skewed_like)
@@ -224,9 +224,9 @@ class Warehouse:
         """Update or insert by order id. A fact from a newer delivery is never replaced by an older one."""
         self.facts.upsert(_as_stored(facts))
 
-    def replace_facts(self, facts: DataFrame) -> Snapshot:
+    def replace_facts(self, facts: DataFrame, *, repeats_orders: bool = False) -> Snapshot:
         """Make ``facts`` the whole fact table."""
-        return self.facts.overwrite(_as_stored(facts))
+        return self.facts.overwrite(_as_stored(facts), repeats_keys=repeats_orders)
 
     def refresh_report(self) -> None:
         """Bring the stored revenue and orders by category up to date.
@@ -266,6 +266,11 @@ def _as_stored(facts: DataFrame) -> DataFrame:
     return facts.withColumns(absent).select(*FACT_TABLE.names)
 
 
+def _current_buyers(history: DataFrame, orders: DataFrame) -> DataFrame:
+    """The current versions of at least the customers in ``orders``."""
+    return current_versions(narrowed_to(history, orders, BY_CUSTOMER), CUSTOMER_CITY)
+
+
 def _has_versions(customers: Snapshot) -> bool:
     return "is_current" in customers.schema.names
 

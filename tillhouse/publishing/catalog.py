@@ -37,8 +37,8 @@ class RemoteWarehouse:
     def publish_star(self, label: str, star: Star) -> bool:
         """Replace the dimensions and upsert the star's facts, which rank below all batches; false if nothing is new."""
         unranked = (F.lit(None).cast(schemas.FACT_FEED[name].dataType).alias(name) for name in BATCH_PRECEDENCE)
-        facts = star.facts.select(*schemas.FACT.names, *unranked)
-        return self._upload(label, dict(zip(TABLE_NAMES, (facts, star.products, star.customers, star.dates), strict=True)))
+        tables = star.facts.select(*schemas.FACT.names, *unranked), star.products, star.customers, star.dates
+        return self._upload(label, dict(zip(TABLE_NAMES, tables, strict=True)))
 
     def publish_batch(self, label: str, batch: DataFrame) -> bool:
         """Upsert a batch of facts by order id; false if nothing is new. Batches may be published in any order."""
@@ -70,9 +70,9 @@ class RemoteWarehouse:
     def _upload(self, label: str, tables: dict[str, DataFrame]) -> bool:
         ledger, last_no, last_sent = f"{self._namespace}.uploads", 0, {}
         if self._spark.catalog.tableExists(ledger):
-            own_no = F.when(F.col("label") == label, F.col("upload_no"))
-            per_table = self._spark.table(ledger).groupBy("table_name")
-            for table, fingerprint, number in per_table.agg(F.max_by("fingerprint", own_no), F.max("upload_no")).collect():
+            last_own = F.max_by("fingerprint", F.when(F.col("label") == label, F.col("upload_no")))
+            per_table = self._spark.table(ledger).groupBy("table_name").agg(last_own, F.max("upload_no"))
+            for table, fingerprint, number in per_table.collect():
                 last_no, last_sent[table] = max(last_no, number), fingerprint
 
         def send(table: str, rows: DataFrame) -> tuple | None:

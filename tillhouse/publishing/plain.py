@@ -10,7 +10,7 @@ _MARKER = "_published"
 
 
 class PlainFolder:
-    """The published table in ``folder``, partitioned by ``year`` and ``month``. One publisher at a time may write to it.
+    """The table in ``folder``, partitioned by ``year`` and ``month``. One publisher at a time may write to it.
 
     A version is written beside the folder, under a name that readers skip, and takes its place by two renames.
     In between, or after a stop there, the folder is missing but never partial; publishing again mends that.

@@ -34,13 +34,15 @@ class HeaderIntake:
     def take_in(self, input_dir: str, names: DataFrame | None = None) -> DataFrame:
         """Fill the tables from the files in ``input_dir`` and return the staged rows; see ``with_file_name``."""
         with staging_scope(self._spark):
-            lines, files = (with_file_name(part, names) for part in read_csv_by_header(self._spark, input_dir, self._schema))
-            parsed = F.isnull("parse_error").alias("parsed")
+            lines, files = read_csv_by_header(self._spark, input_dir, self._schema)
+            lines, parsed = with_file_name(lines, names), F.isnull("parse_error")
+            typed = lines.select("file_name", "header_status", *self._schema.names, parsed.alias("parsed"))
+            unparsed = lines.where(~parsed).select("file_name", "parse_error", "line_text")
             together(
                 self._spark,
-                partial(self.staging.overwrite, lines.select("file_name", "header_status", *self._schema.names, parsed)),
-                partial(self.quarantine.overwrite, lines.where(~parsed).select("file_name", "parse_error", "line_text")),
-                partial(report_odd_headers, files, self.odd_headers),
+                partial(self.staging.overwrite, typed),
+                partial(self.quarantine.overwrite, unparsed),
+                partial(report_odd_headers, with_file_name(files, names), self.odd_headers),
             )
         return self.staging.read()
 
@@ -51,7 +53,7 @@ class HeaderIntake:
 
 
 def report_odd_headers(files: DataFrame, report: Table) -> None:
-    """Replace ``report`` by the ``files`` whose ``header_status`` is not standard, and log a warning if there are any."""
+    """Replace ``report`` by the ``files`` whose ``header_status`` is not standard, and warn if there are any."""
     status = F.col("header_status")
     figures = Figures(odd=F.count("*"), unusable=F.count_if(status == UNUSABLE))
     report.overwrite(figures.watch(files.where(status != STANDARD)))

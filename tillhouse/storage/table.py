@@ -249,9 +249,10 @@ class Table:
     ) -> Snapshot:
         """Write ``rows`` to go beside the stored ones; they stay invisible until committed.
 
-        Rows that go ``beside`` a version without data may have any columns. ``watch`` gets the rows as they are written.
+        Rows that go ``beside`` a version without data may have any columns. ``watch`` is applied to the
+        rows last, just before they are written.
         """
-        stored = self.snapshot().schema if beside is None else beside.schema if beside.folders else None
+        stored = None if beside and not beside.folders else (beside or self.snapshot()).schema
         gathered = self._gathered(rows if stored is None else self._conformed(rows, stored))
         return self.write_files(watch(gathered) if watch else gathered)
 

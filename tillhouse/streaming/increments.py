@@ -66,8 +66,8 @@ class StreamJob:
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         def handle_and_tidy(rows: DataFrame, number: int) -> None:
-            spark = rows.sparkSession
-            stream_id = json.loads(FileSystem(spark, self.progress_dir).read_text(f"{self.progress_dir}/metadata"))["id"]
+            spark, metadata = rows.sparkSession, f"{self.progress_dir}/metadata"
+            stream_id = json.loads(FileSystem(spark, metadata).read_text(metadata))["id"]
             with staging_scope(spark):
                 self.handle(rows, Increment(stream_id, number))
                 if self.tidy and (number + 1) % INCREMENTS_PER_TIDYING == 0:
