@@ -57,8 +57,11 @@ def test_masks_that_could_miss_an_overlap_are_refused():
         SeedScheme(masks=("111111",))
 
 
-def test_rows_are_dropped_by_their_own_text_whatever_the_ids(spark):
+@pytest.mark.parametrize("broadcast_digests", [0, 9])
+def test_rows_are_dropped_by_their_own_text_whatever_the_ids(shuffling, monkeypatch, broadcast_digests):
+    monkeypatch.setattr("tillhouse.llm.decontamination.BROADCAST_DIGESTS", broadcast_digests)
     passage = prose(random.Random(2), 20)
-    docs = frame(spark, DOCUMENT, [(1, passage), (1, "clean"), (None, passage), (None, "clean"), (None, "clean")])
-    assert bag(drop_contaminated(docs, frame(spark, ITEM, [(None, passage)]))) == {(1, "clean"): 1, (None, "clean"): 2}
-    assert bag(drop_contaminated(docs, frame(spark, ITEM, []))) == bag(docs)
+    docs = frame(shuffling, DOCUMENT, [(1, passage), (1, "clean"), (None, passage), (None, "clean"), (None, "clean")])
+    benchmark = frame(shuffling, ITEM, [(None, passage)])
+    assert bag(drop_contaminated(docs, benchmark)) == {(1, "clean"): 1, (None, "clean"): 2}
+    assert bag(drop_contaminated(docs, benchmark.limit(0))) == bag(docs)

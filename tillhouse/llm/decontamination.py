@@ -24,6 +24,9 @@ TOKEN = r"[\p{L}\p{N}\p{M}]+"
 # About 64 MB once broadcast. A benchmark with more seeds is searched for in several scans.
 SEEDS_PER_SCAN = 2_000_000
 
+# Likewise. Few texts are contaminated even in a huge corpus, and up to so many are dropped without shuffling it.
+BROADCAST_DIGESTS = 500_000
+
 _SEGMENT_TOKENS = 512
 
 
@@ -85,7 +88,12 @@ def flag_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme()) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``flag_contamination`` finds clean."""
     working, restore = set_aside(docs, "text")
-    return restore(flag_contamination(working, benchmark, scheme).where(~F.col("contaminated")))
+    with workspace(docs.sparkSession) as keep:
+        contaminated = keep(find_overlaps(working, benchmark, scheme).select("digest").distinct())
+    keyed = working.withColumn("digest", text_digest())
+    if contaminated.count() <= BROADCAST_DIGESTS:
+        return restore(keyed.join(F.broadcast(contaminated), "digest", "left_anti"))
+    return restore(lookup(keyed, contaminated, ["digest"], "left_anti"))
 
 
 def find_overlaps(
