@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """``name`` as a SQL identifier, even if it has dots or backticks in it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The top-level column ``name``, even if it has dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The top-level column ``name``."""
+    return F.col(quoted(name))

@@ -87,7 +87,7 @@ class JournaledTable:
             return came
         new = self.table.read(corrections)
         old = among(self._read_near(new, now.minus(corrections)), new, self._keys)
-        corrected = self.read(corrections).withColumn("sign", F.lit(1))
+        corrected = latest(new, self._keys, ["revision"]).drop(*_OWN_COLUMNS.names).withColumn("sign", F.lit(1))
         return came.unionByName(corrected).unionByName(old.withColumn("sign", F.lit(-1)))
 
     def overwrite(self, rows: DataFrame, *, repeats_keys: bool = False, **properties: Any) -> Snapshot:

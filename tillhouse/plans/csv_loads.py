@@ -84,19 +84,15 @@ def receive_csv_files(warehouse: Warehouse, input_dir: str) -> tuple[DataFrame,
     Likewise, the files whose header is not standard replace those in ``odd_headers``.
     """
     spark = warehouse.spark
-
-    def receive_products() -> tuple[DataFrame, DataFrame]:
-        lines, files = read_csv_by_header(spark, f"{input_dir}/products*", schemas.PRODUCT)
-        listings = stage(lines.drop("header_status"))
-        catalogue, _ = together(
-            spark,
-            partial(stage, current_catalogue(listings, ("unit_price", "category", "product_name"))),
-            partial(warehouse.faulty_listings.overwrite, listings.where("parse_error IS NOT NULL")),
-        )
-        return catalogue, files
-
-    (catalogue, product_files), (orders, order_files) = together(
-        spark, receive_products, partial(read_csv_by_header, spark, f"{input_dir}/orders*", schemas.ORDER)
+    (listings, product_files), (orders, order_files) = together(
+        spark,
+        partial(read_csv_by_header, spark, f"{input_dir}/products*", schemas.PRODUCT),
+        partial(read_csv_by_header, spark, f"{input_dir}/orders*", schemas.ORDER),
+    )
+    catalogue, *_ = together(
+        spark,
+        partial(stage, current_catalogue(listings, ("unit_price", "category", "product_name"))),
+        partial(warehouse.faulty_listings.overwrite, listings.where("parse_error IS NOT NULL")),
+        partial(report_odd_headers, order_files.unionByName(product_files), warehouse.odd_headers),
     )
-    report_odd_headers(order_files.unionByName(product_files), warehouse.odd_headers)
     return orders.drop("header_status"), catalogue

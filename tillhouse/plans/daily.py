@@ -88,13 +88,12 @@ class DailyRun:
         )
 
     def load(self, sold: DataFrame, tally: Tally) -> None:
-        """Upsert the facts, linked to the customers' current versions, and then advance the mark and the report."""
+        """Upsert the facts, linked to the customers' current versions, and then advance the mark."""
         self.warehouse.upsert_facts(self.warehouse.facts_for(sold))
         advance_mark(self.warehouse, tally)
-        self.warehouse.refresh_report()
 
     def optimize(self) -> None:
-        """Compact the partitions of the fact table, and other tables that need it."""
+        """Refresh the report, and compact the partitions of the fact table and other tables that need it."""
         self.warehouse.tidy()
 
     def _quarantine_and_measure(self, tagged: DataFrame, mark: int) -> list[Row]:

@@ -244,7 +244,7 @@ class Warehouse:
         refresh_totals(self.revenue_report, self.facts, by_category, "total_revenue", epoch)
 
     def tidy(self) -> None:
-        """Fold corrections in where they have piled up, and merge small files. No row changes."""
+        """Fold corrections in where they have piled up, merge small files, and leave the report current."""
 
         def is_scattered(table: Table | JournaledTable) -> bool:
             stored = table.snapshot()
@@ -253,6 +253,7 @@ class Warehouse:
         logs = (self.quarantine, self.metrics, self.alerts, self.runs)
         together(
             self.spark,
+            self.refresh_report,
             self.facts.tidy,
             *(table.tidy for table in (self.products, self.customers, self.dates) if is_scattered(table)),
             *(partial(compact, table) for table in logs if is_scattered(table)),

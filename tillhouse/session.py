@@ -7,12 +7,16 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark describes a plan anew after each of its stages, whether or not anything shows the description.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even if that costs a shuffle, and keep oversized blocks visible to the
     # skew detection when a shuffle has thousands of partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A version of a table names its folders one by one. Listing a few dozen is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     # A load compiles more than the default 100 classes, and each increment of a stream needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

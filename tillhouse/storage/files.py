@@ -6,6 +6,9 @@ folder names and small control files pass through here, never table rows.
 
 from pyspark.sql import SparkSession
 
+# Writer options for folders that count once the library has recorded them, and so need no ``_SUCCESS`` file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class FileSystem:
     """The file system that holds ``location``."""

@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.storage.files import FileSystem
+from tillhouse.storage.files import UNMARKED, FileSystem
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ def stage(rows: DataFrame, **options: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
-    rows.write.options(**options).parquet(folder)
+    rows.write.options(**UNMARKED, **options).parquet(folder)
     if (staged := _staged_in_scope.get()) is None:
         FileSystem(spark, folder).remove_at_exit(folder)
     else:

@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tillhouse.functions.columns import quoted
 from tillhouse.functions.paths import percent_decode
 from tillhouse.schemas import TEXT, schema_of
 from tillhouse.storage.commit_log import CommitLog
-from tillhouse.storage.files import FileSystem
+from tillhouse.storage.files import UNMARKED, FileSystem
 
 # The values of the partition columns, as text.
 Partition = tuple[str | None, ...]
@@ -159,7 +160,8 @@ class Table:
         reader = self.spark.read.schema(schema)
         if snapshot.folders:
             reader = reader.option("basePath", self.folder)
-        return reader.parquet(*self.paths(snapshot)).select(*schema.names)
+        rows = reader.parquet(*self.paths(snapshot))
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def read_partition(self, *values: Any) -> DataFrame:
         """The latest rows of one partition."""
@@ -262,7 +264,7 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         try:
-            rows.write.partitionBy(*self.partition_by).parquet(f"{self.folder}/{root}")
+            rows.write.options(**UNMARKED).partitionBy(*self.partition_by).parquet(f"{self.folder}/{root}")
         finally:
             self._own_writes[root] = set()
         files = FileSystem(self.spark, self.folder)
@@ -285,6 +287,8 @@ class Table:
 
     def _conformed(self, rows: DataFrame, stored: StructType) -> DataFrame:
         """Cast to the stored types. New columns are welcome, and read as null from other files."""
+        if rows.schema.toNullable() == stored:
+            return rows
         offered = rows.columns
         required = (column.name for column in stored if column.metadata != _ADDED_LATER)
         if missing := [name for name in required if name not in offered]:
