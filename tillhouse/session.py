@@ -28,6 +28,6 @@ SETTINGS = {
 def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; master, memory and shuffle width are left to ``spark-submit``.
 
-    Every job also accepts a session built elsewhere, and changes none of its SQL settings.
+    Every job also accepts a session built elsewhere, and leaves its SQL settings as it found them.
     """
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
