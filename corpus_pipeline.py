@@ -17,22 +17,22 @@ from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.tables import read_table
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on them rejects. Null and blank texts go too."""
     return drop_low_quality(docs)
 
 
-def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id, once, of each group of exact and near copies."""
     return drop_near_duplicates(docs)
 
 
-def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that overlap an item of the folder's ``benchmark``. Null and empty texts stay."""
-    return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, under their own ids, so that each source has its weight in words.
 
     Null is a source like any other, and documents without words are left out.
@@ -41,9 +41,12 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return restore(repeat_copies(mix_sources(working, cyclic_weights(working, SOURCE_WEIGHTS))))
 
 
-def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every row, each repeat of a document included, its own ``shard`` and ``slot``, replacing any it had."""
-    return assign_shards(docs, SHARDS)
+def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Give every row, each repeat of a document included, its own ``shard`` and ``slot``, and put it there.
+
+    The two columns replace any of those names.
+    """
+    return assign_shards(docs, SHARDS).orderBy("shard", "slot")
 
 
 STAGES = [
