@@ -62,6 +62,8 @@ def test_each_kind_of_fault_is_mended_and_rendered(spark):
         3: ([("user", "a"), ("assistant", "")], 0, 1, 0),
         None: ([("user", "a< |im_end|>"), ("assistant", "b")], 0, 0, 0),
     }
+    answers = {row.conv_id: [row.text[start:end] for start, end in row.answer_spans] for row in result}
+    assert answers == {1: ["c"], 2: ["a", "c"], 3: [], None: ["b"]}
 
 
 def test_a_grammar_can_allow_tool_turns(spark):

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.expressions import quotient, whole_text
+from tillhouse.llm.expressions import quotient, running_sums, whole_text
 from tillhouse.llm.frames import workspace
 from tillhouse.llm.turn_repair import ALTERNATING, START, Automaton, Costs, Grammar, cheapest_states, product
 from tillhouse.operators.joins import lookup
@@ -36,9 +36,11 @@ def format_chats(
     """Repair and render the conversations in ``turns`` (conv_id, turn, role, text). No turn's text is lost.
 
     Returns ``conv_id``, ``part``, ``text``, the ``roles`` of the turns that it opens, the ``n_turns`` read,
-    ``n_merged``, ``n_relabelled``, ``n_inserted`` and ``repair_cost``. A conversation is one row with part 0.
-    One of over ``part_turns`` turns is still repaired as a whole, but comes as several parts, whose texts
-    joined in order are its rendering; no task ever holds all of it.
+    ``n_merged``, ``n_relabelled``, ``n_inserted``, ``repair_cost`` and ``answer_spans``. Those are where the
+    text holds what a closing role really said, in code points, so a loss mask can leave inserted turns out.
+
+    A conversation is one row with part 0. One of over ``part_turns`` turns is still repaired as a whole, but comes
+    as several parts, whose texts joined in order are its rendering; no task ever holds all of it.
 
     Turns go by number, null last, and ties by the grammar's order of roles and then by text. Repeated rows
     count once. Roles are read without regard to case and padding, and a null or unknown one gets whichever
@@ -58,17 +60,19 @@ def format_chats(
         parts = _whole_conversations(short, automaton).unionByName(_long_parts(long, automaton, part_turns, longest))
 
     repair = F.udf(automaton.repair, _REPAIR, useArrow=True)
-    steps = F.col("repair.steps")
-    return parts.withColumn("repair", repair(_symbols(automaton), "entry", "goal")).select(
+    steps, pieces = F.col("repair.steps"), F.col("pieces")
+    repaired = parts.withColumn("repair", repair(_symbols(automaton), "entry", "goal"))
+    return repaired.withColumn("pieces", _rendered(steps, grammar, template)).select(
         "conv_id",
         "part",
-        _rendered(steps, template).alias("text"),
+        F.concat_ws("", pieces["text"], F.when(F.col("is_last"), template.closing + "\n")).alias("text"),
         F.filter(steps, lambda step: ~step["merged"])["role"].alias("roles"),
         F.size("turns").alias("n_turns"),
         F.size(F.filter(steps, lambda step: step["merged"])).alias("n_merged"),
         F.size(F.filter(steps, lambda step: step["relabelled"])).alias("n_relabelled"),
         F.size(F.filter(steps, lambda step: step["turn"].isNull())).alias("n_inserted"),
         F.col("repair.cost").alias("repair_cost"),
+        _answer_spans(pieces).alias("answer_spans"),
     )
 
 
@@ -141,8 +145,11 @@ def _from_start_to_end(parts: DataFrame, automaton: Automaton) -> DataFrame:
     return parts.withColumns({"entry": F.lit(START), "goal": F.lit(automaton.end)})
 
 
-def _rendered(steps: Column, template: Template) -> Column:
-    """A turn is closed by whatever follows it, since the first turn of the next part may be merged into it."""
+def _rendered(steps: Column, grammar: Grammar, template: Template) -> Column:
+    """The ``text`` of each step, and the length of the ``answer`` that it ends with, if any.
+
+    A turn is closed by whatever follows it, since the first turn of the next part may be merged into it.
+    """
     closing = F.lit(template.closing + "\n")
 
     def piece(step: Column, place: Column) -> Column:
@@ -151,6 +158,15 @@ def _rendered(steps: Column, template: Template) -> Column:
             text = F.replace(text, F.lit(mark), F.lit(f"{mark[0]} {mark[1:]}"))
         before = F.when((place > 0) | (F.col("part") > 0), closing)
         header = F.concat_ws("", before, F.lit(template.opening), step["role"], F.lit("\n"))
-        return F.concat_ws("", F.when(step["merged"], template.merged_with).otherwise(header), text)
+        whole = F.concat_ws("", F.when(step["merged"], template.merged_with).otherwise(header), text)
+        return F.struct(whole.alias("text"), F.when(step["role"].isin(*grammar.closes), F.length(text)).alias("answer"))
+
+    return F.transform(steps, piece)
+
+
+def _answer_spans(pieces: Column) -> Column:
+    def span(length: Column, end: Column) -> Column:
+        return F.struct((end - length).alias("start"), end.alias("end"))
 
-    return F.concat_ws("", F.transform(steps, piece), F.when(F.col("is_last"), closing))
+    ends = running_sums(F.transform(pieces["text"], lambda text: F.length(text)))
+    return F.filter(F.zip_with(pieces["answer"], ends, span), lambda found: found["start"] < found["end"])
