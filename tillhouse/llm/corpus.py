@@ -2,7 +2,8 @@
 
 A corpus has about as many keys as words, and most occur once. A shuffled row for each would cost several
 times the text. So keys travel in packed arrays, five bytes each and without saying where they came from, and
-only the repeated ones are reported back to the block of texts that sent them.
+only the repeated ones are reported back to the block of texts that sent them. The more blocks there are, the
+fewer keys share an array, down to the row per key that a plain aggregation would shuffle; larger blocks put that off.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -21,8 +22,8 @@ from tillhouse.storage.staging import stage
 # A task holds one block of texts at a time, with some twenty times its size in arrays.
 BLOCK_BYTES = 2 << 20
 
-# A task counts one bucket of keys at a time. There is a bucket for so many bytes of text.
-BUCKET_BYTES = 6 << 20
+# A task counts one bucket of keys at a time, which takes less memory for each key than drawing it.
+BLOCKS_PER_BUCKET = 2
 
 _PACKETS = "block bigint, bucket bigint, keys binary, counts binary"
 _LEVELS_PER_DOUBLING = 4
@@ -38,9 +39,10 @@ Drawn = TypeVar("Drawn", bound=HasKeys)
 
 
 def distinct_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Stage each ``text`` once, as bytes, with its ``text_id``, ``block``, ``digest``, ``n_bytes`` and ``copies``.
+    """Stage each ``text`` once, as bytes, with its ``text_id``, ``block``, ``digest`` and ``copies``.
 
-    Copies are merged before the shuffle too, so there may be any number of them. Null counts as empty.
+    Copies are merged before the shuffle too, so there may be any number of them. Null counts as empty. A block
+    holds about ``block_bytes`` of text, and goes by the id of its first.
     """
 
     @F.arrow_udf("bigint")
@@ -54,12 +56,11 @@ def distinct_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     texts = counted.select(
         F.monotonically_increasing_id().alias("text_id"),
         text_digest().alias("digest"),
-        F.octet_length("text").alias("n_bytes"),
         "copies",
         F.col("text").cast("binary"),
     )
     layout = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": str(32 << 20)}
-    return stage(texts.withColumn("block", block_of("text_id", "n_bytes")), **layout)
+    return stage(texts.withColumn("block", block_of("text_id", F.length("text"))), **layout)
 
 
 def map_with_frequencies(
@@ -71,10 +72,7 @@ def map_with_frequencies(
     with the logarithm of its count and is the same in every block. Level 0 proves that the key was drawn only
     once. Keys are shortened on their way, so one in some thousands is given too high a level.
     """
-    (n_bytes,) = texts.agg(F.sum("n_bytes")).first()
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Even a small corpus gets several buckets for each task, unless that would leave them next to empty.
-    buckets = max((n_bytes or 0) // BUCKET_BYTES, min(4 * partitions, (n_bytes or 0) >> 16), 1)
+    buckets = texts.where("text_id = block").count() // BLOCKS_PER_BUCKET + 1
 
     def shortened(keys: np.ndarray) -> np.ndarray:
         return ((keys >> 32) % np.uint64(buckets) << 32) | (keys & np.uint64(0xFFFFFFFF))
