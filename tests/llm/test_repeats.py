@@ -72,7 +72,7 @@ def test_the_byte_threshold_is_exact_and_no_string_crosses_texts(spark):
 
 
 def test_a_passage_in_most_texts_takes_the_paths_of_large_data(shuffling, monkeypatch):
-    monkeypatch.setattr(repeats, "GROUP_WINDOWS_PER_TASK", 100)
+    monkeypatch.setattr(repeats, "GROUP_PIECES_PER_TASK", 20)
     chance = random.Random(2)
     passage = prose(chance, 70)
     texts = [f"{prose(chance, 20)} {passage} {prose(chance, 20)}" for _ in range(200)] + [prose(chance, 60)] * 100

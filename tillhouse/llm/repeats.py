@@ -14,8 +14,8 @@ from tillhouse.storage.staging import stage
 
 SPANS = "array<struct<start: int, end: int>>"
 
-# The windows of a group are compared in one task up to this many, and are otherwise shuffled one by one.
-GROUP_WINDOWS_PER_TASK = 20_000
+# The windows of a group with up to so many pieces are compared in one task. Others are shuffled one by one.
+GROUP_PIECES_PER_TASK = 256
 
 
 class Units(NamedTuple):
@@ -41,7 +41,7 @@ def repeated_spans(texts: DataFrame, candidates: DataFrame, known: DataFrame, un
     )
     undecided = stage(
         variants.groupBy("group")
-        .agg(F.min("copies").alias("fewest"), (F.sum("count") > GROUP_WINDOWS_PER_TASK).alias("is_large"))
+        .agg(F.min("copies").alias("fewest"), (F.count("*") > GROUP_PIECES_PER_TASK).alias("is_large"))
         .where("fewest = 1")
         .drop("fewest")
     )
