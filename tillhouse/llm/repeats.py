@@ -19,7 +19,7 @@ GROUP_PIECES_PER_TASK = 256
 
 
 class Units(NamedTuple):
-    """How to read a text's bytes as a sequence, and to ``cut`` so many units from a place, counted from 1, out of it."""
+    """How to read a text's bytes as a sequence, and to ``cut`` so many units from a place, counted from 1."""
 
     sequence: Callable[[Column], Column]
     cut: Callable[[Column, Column, Column], Column]
@@ -36,7 +36,11 @@ def repeated_spans(texts: DataFrame, candidates: DataFrame, known: DataFrame, un
     variants = stage(
         _with_pieces(texts, candidates, units, window)
         .groupBy("group", "count", F.xxhash64("piece").alias("hash"))
-        .agg(F.count("*").alias("copies"), F.min("text_id").alias("text_id"), F.min_by("first", "text_id").alias("first"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("text_id").alias("text_id"),
+            F.min_by("first", "text_id").alias("first"),
+        )
         .drop("hash")
     )
     undecided = stage(
@@ -87,7 +91,11 @@ def _lone_windows(pieces: DataFrame, units: Units, window: int) -> DataFrame:
     return (
         pieces.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
         .groupBy("group", F.xxhash64(units.cut(F.col("piece"), offset + 1, F.lit(window))))
-        .agg(F.sum("copies").alias("copies"), F.min("text_id").alias("text_id"), F.min(F.col("first") + offset).alias("start"))
+        .agg(
+            F.sum("copies").alias("copies"),
+            F.min("text_id").alias("text_id"),
+            F.min(F.col("first") + offset).alias("start"),
+        )
         .where("copies = 1")
         .select("text_id", "start")
     )
