@@ -235,6 +235,11 @@ def test_the_whole_flow_counts_a_lingering_reject_in_every_run(run):
     )
 
 
+def test_runs_before_the_first_order_report_nothing(run):
+    late = Order(1, received_at=datetime(2026, 8, 1))
+    assert run("full_flow_report", [late]) == {(day("2026-07-01"), "Garden", 1, 0, 10.0, 1, 0.0): 1}
+
+
 def test_a_rollup_keeps_the_null_category_apart_from_the_total(run):
     facts = [Fact(1, 1, date_key=2), Fact(2, 1, date_key=3), Fact(3, 4, revenue=None), Fact(4, 9), Fact(5, date_key=5)]
     assert run("revenue_rollup", facts=facts) == Counter(

@@ -142,14 +142,15 @@ def _state_by_category(warehouse: Warehouse, run_date: DateLike) -> DataFrame:
     if warehouse.metrics.snapshot().folders:
         (rate,) = warehouse.metrics.read().where(F.col("load_date") == day).agg(F.max("rejection_rate")).first()
     star = warehouse.star()
-    on_expired = replace(star, customers=star.customers.where("NOT is_current")).sales("category", "is_current")
+    expired = star.customers.where("NOT is_current" if warehouse.keeps_history else "false")
+    on_expired = replace(star, customers=expired).sales("category", "customer_id")
     return (
         warehouse.revenue_report.read()
         .unionByName(on_expired, allowMissingColumns=True)
         .groupBy(F.lit(day).alias("run_date"), "category")
         .agg(
             F.sum("orders").alias("orders"),
-            F.count("is_current").alias("history_orders"),
+            F.count("customer_id").alias("history_orders"),
             F.sum("total_revenue").alias("total_revenue"),
             F.lit(warehouse.customers.snapshot().properties.get("row_count")).cast("bigint").alias("customer_versions"),
             F.lit(rate).cast("double").alias("rejection_rate"),
