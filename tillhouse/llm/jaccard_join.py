@@ -64,11 +64,14 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, threshold:
     words are components of their own, and all stay.
     """
     working, restore = set_aside(docs, "doc_id", "text")
-    in_groups = _components(working, words, threshold, BLOCK_BYTES).where("size > 0 AND members > 1")
-    grouped = with_findings(working, stage(in_groups.select("digest", "component", "smallest_id")))
-    leaders = grouped.where(F.isnotnull("component") & F.col("doc_id").eqNullSafe(F.col("smallest_id")))
-    staying = top_per_group(leaders, ["component"], ["digest", value_hash(working)], 1)
-    return restore(grouped.where(F.isnull("component")).unionByName(staying.drop("position")))
+    grouped = with_findings(working, _components(working, words, threshold, BLOCK_BYTES))
+    alone = F.col("size") == 0
+    staying = grouped.where(alone | F.col("doc_id").eqNullSafe(F.col("smallest_id")))
+    if working.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return restore(staying)
+    # Only rows that share their id can tie, and settling that takes the texts through another shuffle.
+    firsts = top_per_group(staying.where(~alone), ["component"], ["digest", value_hash(working)], 1)
+    return restore(staying.where(alone).unionByName(firsts.drop("position")))
 
 
 def similar_pairs(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
