@@ -5,7 +5,6 @@ from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import text_digest
 from tillhouse.operators.joins import lookup
