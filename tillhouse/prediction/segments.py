@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 _MEASURES = ("recency_days", "orders", "revenue_cents")
 
 
-def segment_customers(habits: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
+def segment_customers(habits: DataFrame, clusters: int = 5, seed: int = 1, starts: int = 4) -> DataFrame:
     """Add a k-means ``cluster`` to the ``buying_habits``.
 
-    The measures have long tails, so they are compared as standardised logarithms.
+    The measures have long tails, so they are compared as standardised logarithms. K-means can settle
+    on a poor clustering, so the tightest of several ``starts`` is kept.
     """
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES]
     means, spreads = habits.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
@@ -19,5 +20,6 @@ def segment_customers(habits: DataFrame, clusters: int = 5, seed: int = 1) -> Da
         return habits.withColumn("cluster", F.lit(0))
     scaled = ((log - mean) / spread for log, mean, spread in zip(logs, means, spreads, strict=True) if spread)
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005, predictionCol="cluster").fit(points)
+    trials = (KMeans(k=clusters, seed=seed + n, maxIter=50, tol=0.005, predictionCol="cluster") for n in range(starts))
+    model = min((trial.fit(points) for trial in trials), key=lambda fitted: fitted.summary.trainingCost)
     return model.transform(points).drop("features")
