@@ -32,12 +32,13 @@ def valid_periods(history: DataFrame, tracking: Tracking) -> DataFrame:
         .withColumn("hidden_until", F.max(end).over(stronger))
         .where(end > F.coalesce("hidden_until", start))
         .groupBy(key)
-        .agg(F.collect_list(F.struct(start, surrogate, end)).alias("spans"))
+        .agg(F.sort_array(F.collect_list(F.struct(start, surrogate, end))).alias("spans"))
+        .withColumn("levels", _latest_ends(F.col("spans")))
     )
 
     def ruling_from(day: Column) -> Column:
-        valid = F.filter("spans", lambda span: (span["start"] <= day) & (day < span["end"]))
-        return F.struct(F.date_from_unix_date(day).alias("since"), F.array_max(valid)[surrogate].alias(surrogate))
+        ruling = _last_valid(F.col("spans"), F.col("levels"), day)
+        return F.struct(F.date_from_unix_date(day).alias("since"), ruling[surrogate].alias(surrogate))
 
     turning_days = F.array_remove(F.array_union("spans.start", "spans.end"), NEVER)
     return spans.select(key, F.inline(F.transform(turning_days, ruling_from))).withColumn(
@@ -105,3 +106,30 @@ def relink_facts(facts: DataFrame, repairs: DataFrame) -> DataFrame:
         .withColumn("customer_key", F.coalesce("new_customer_key", "customer_key"))
         .select(*facts.columns)
     )
+
+
+def _latest_ends(spans: Column) -> Column:
+    """For each ``width`` that is a power of two, widest first: the latest ``ends`` of so many spans up to each."""
+
+    def doubled(levels: Column, _: Column) -> Column:
+        width, ends = levels[0]["width"], levels[0]["ends"]
+        wider = F.transform(ends, lambda end, place: F.greatest(end, F.get(ends, place - width)))
+        return F.concat(F.array(F.struct((2 * width).alias("width"), wider.alias("ends"))), levels)
+
+    narrowest = F.array(F.struct(F.lit(1), spans["end"])).cast("array<struct<width: int, ends: array<int>>>")
+    return F.aggregate(F.array_repeat(F.lit(0), F.length(F.bin(F.size(spans))) - 1), narrowest, doubled)
+
+
+def _last_valid(spans: Column, levels: Column, day: Column) -> Column:
+    """The last of the sorted ``spans`` that holds ``day``, if any, in a logarithmic number of steps.
+
+    One bisection finds the last span that has begun. A second goes back from there over those that have ended.
+    """
+
+    def forward(at: Column, level: Column) -> Column:
+        return F.when(F.get(spans, at + level["width"])["start"] <= day, at + level["width"]).otherwise(at)
+
+    def back(at: Column, level: Column) -> Column:
+        return F.when(F.get(level["ends"], at) <= day, at - level["width"]).otherwise(at)
+
+    return F.get(spans, F.aggregate(levels, F.aggregate(levels, F.lit(-1), forward), back))
