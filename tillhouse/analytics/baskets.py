@@ -27,18 +27,18 @@ def frequent_sets(facts: DataFrame, max_size: int = 4, min_baskets: int = 3, one
     popular = lines.groupBy("product_key").agg(F.count("*").alias("baskets")).where(is_frequent).drop("baskets")
 
     # A row says: this many baskets hold the frequent set ``chosen`` and these ``later`` products.
-    growing = _choose_next(
-        stage(
-            lookup(lines, popular, ["product_key"], "left_semi")
-            .groupBy(*_BASKET)
-            .agg(F.sort_array(F.collect_list("product_key")).alias("later"))
-            .where(F.size("later") > 1)
-            .groupBy("later")
-            .agg(F.count("*").alias("baskets"))
-        ).withColumn("chosen", F.array().cast("array<bigint>"))
+    growing = (
+        lookup(lines, popular, ["product_key"], "left_semi")
+        .groupBy(*_BASKET)
+        .agg(F.sort_array(F.collect_list("product_key")).alias("later"))
+        .where(F.size("later") > 1)
+        .groupBy("later")
+        .agg(F.count("*").alias("baskets"))
+        .withColumn("chosen", F.array().cast("array<bigint>"))
     )
     found = []
     for _ in range(2, max_size + 1):
+        growing = stage(_choose_next(growing))
         extended = stage(
             growing.select("chosen", F.explode("later").alias("product_key"), "baskets")
             .groupBy("chosen", "product_key")
@@ -48,7 +48,7 @@ def frequent_sets(facts: DataFrame, max_size: int = 4, min_baskets: int = 3, one
         found.append(extended)
         partners = extended.groupBy("chosen").agg(F.collect_list("product_key").alias("partners"))
         viable = lookup(growing, partners, ["chosen"], "inner")
-        growing = _choose_next(viable.withColumn("later", F.sort_array(F.array_intersect("later", "partners"))))
+        growing = viable.withColumn("later", F.sort_array(F.array_intersect("later", "partners")))
 
     members = F.array_append("chosen", F.col("product_key"))
     return reduce(DataFrame.unionByName, found).select(
@@ -60,7 +60,11 @@ def frequent_sets(facts: DataFrame, max_size: int = 4, min_baskets: int = 3, one
 
 
 def _choose_next(growing: DataFrame) -> DataFrame:
-    """Move each ``later`` product in turn into ``chosen``, keeping those after it as candidates."""
+    """Move each ``later`` product in turn into ``chosen``, keeping those after it as candidates.
+
+    Equal branches of different baskets are merged. That shuffle also deals the branches of one large basket to
+    many tasks, so no task takes a basket further than one step.
+    """
     return (
         growing.select("chosen", "later", "baskets", F.posexplode("later").alias("place", "product_key"))
         .where(F.col("place") + 1 < F.size("later"))
@@ -69,4 +73,6 @@ def _choose_next(growing: DataFrame) -> DataFrame:
             F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
             "baskets",
         )
+        .groupBy("chosen", "later")
+        .agg(F.sum("baskets").alias("baskets"))
     )
