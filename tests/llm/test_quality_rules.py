@@ -38,6 +38,12 @@ def test_measurements_of_hand_counted_texts(spark):
     assert counts == dict(enumerate(expected.values()))
 
 
+def test_windows_that_share_only_their_hash_are_no_repeats(spark):
+    # Among so many different windows, about ten pairs have the same 32-bit hash.
+    text = " ".join(f"w{number}" for number in [*range(300_000), *range(7)])
+    assert mapping(measure(documents(spark, [text])), "doc_id", "n_repeat_words") == {0: 14}
+
+
 def test_policies_judge_the_same_ledger_differently(spark):
     texts = [TEN_WORDS, TEN_WORDS[4:], TEN_WORDS.upper(), f"{TEN_WORDS}\nagain\nagain", "a b c d e f g h\ni\ni"]
     ledger = build_ledger(documents(spark, texts))

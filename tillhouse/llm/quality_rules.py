@@ -4,7 +4,7 @@ Texts are read once. The ledger keeps their measurements and one failure bit per
 changed, compared and ablated later at the cost of a few numbers per document.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -129,25 +129,34 @@ def _mask(rules: Iterable[Rule]) -> int:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting brings equal windows together, so a long text costs n log n. Most texts have none, and skip the sort."""
+    """Windows are first sorted as numbers, a hash above a start. Only those that share a hash are compared as text."""
+    reach = F.lit(REPEAT_WINDOW)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
+    def repeated_starts(array: Column) -> Column:
+        def hashed(start: Column) -> Column:
+            return F.shiftleft(F.hash(F.slice(array, start + 1, reach)).cast("bigint"), 32) + start
+
+        def spelled(entry: Column) -> Column:
+            start = entry.bitwiseAND(0x7FFFFFFF).cast("int")
+            return F.struct(F.concat_ws(" ", F.slice(array, start + 1, reach)).alias("window"), start.alias("start"))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        entries = F.transform(indexes(F.size(array) - reach + 1), hashed)
+        suspects = F.transform(_with_twins(entries, lambda entry: F.shiftright(entry, 32)), spelled)
+        return F.sort_array(_with_twins(suspects, lambda entry: entry["window"])["start"])
 
     def covered(starts: Column) -> Column:
-        reach = F.lit(REPEAT_WINDOW)
         return total(F.transform(starts, lambda start, place: F.least(reach, F.get(starts, place + 1) - start)))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        any_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeats, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+    return let(let(words, repeated_starts), covered)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key``, the part by which they sort first. A long array costs n log n."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, place - 1))) | (key(entry) == key(F.get(ordered, place + 1)))
 
-    def windows_of(array: Column) -> Column:
-        starts = indexes(F.size(array) - REPEAT_WINDOW + 1)
-        return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(array, start + 1, REPEAT_WINDOW)))
+        return F.filter(ordered, has_twin)
 
-    return let(let(words, windows_of), count)
+    return let(F.sort_array(entries), beside_a_twin)
