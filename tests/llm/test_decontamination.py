@@ -65,3 +65,21 @@ def test_rows_are_dropped_by_their_own_text_whatever_the_ids(shuffling, monkeypa
     benchmark = frame(shuffling, ITEM, [(None, passage)])
     assert bag(drop_contaminated(docs, benchmark)) == {(1, "clean"): 1, (None, "clean"): 2}
     assert bag(drop_contaminated(docs, benchmark.limit(0))) == bag(docs)
+
+
+def test_a_passage_that_all_items_share_drops_the_texts_that_hold_it(spark):
+    chance = random.Random(3)
+    preamble, clean = prose(chance, 20), [prose(chance, 30) for _ in range(200)]
+    benchmark = frame(spark, ITEM, [(number, f"{preamble} question{number}") for number in range(300)])
+    docs = documents(spark, [*clean, *(f"{preamble} {text}" for text in clean[:100])])
+    assert bag(drop_contaminated(docs, benchmark)) == bag(documents(spark, clean))
+
+
+def test_seeds_that_share_a_bucket_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.decontamination._BUCKET_BITS", 1)
+    chance = random.Random(4)
+    texts = [prose(chance, 15) for _ in range(40)]
+    items = list(enumerate(texts[:20]))
+    result = flag_contamination(documents(spark, texts), frame(spark, ITEM, items))
+    expected = {number: overlaps(text, items) for number, text in enumerate(texts)}
+    assert mapping(result, "doc_id", "contaminated", "item_ids", "n_windows") == expected

@@ -21,13 +21,14 @@ from tillhouse.storage.staging import stage
 # Tokens are runs of letters and digits in lower case, so case, punctuation and spacing do not hide a passage.
 TOKEN = r"[\p{L}\p{N}\p{M}]+"
 
-# About 64 MB once broadcast. A benchmark with more seeds is searched for in several scans.
-SEEDS_PER_SCAN = 2_000_000
+# About 64 MB once packed and broadcast. A benchmark with more seeds is searched for in several scans.
+SEEDS_PER_SCAN = 10_000_000
 
 # Likewise. Few texts are contaminated even in a huge corpus, and up to so many are dropped without shuffling it.
 BROADCAST_DIGESTS = 500_000
 
 _SEGMENT_TOKENS = 512
+_BUCKET_BITS = 18
 
 
 def _ones(mask: str) -> list[int]:
@@ -88,8 +89,10 @@ def flag_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme()) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``flag_contamination`` finds clean."""
     working, restore = set_aside(docs, "text")
+    # Without their ids, the items that share a passage are verified as one, however many they are.
+    passages = benchmark.select(F.lit(0).alias("item_id"), "text")
     with workspace(docs.sparkSession) as keep:
-        contaminated = keep(find_overlaps(working, benchmark, scheme).select("digest").distinct())
+        contaminated = keep(find_overlaps(working, passages, scheme).select("digest").distinct())
     keyed = working.withColumn("digest", text_digest())
     if contaminated.count() <= BROADCAST_DIGESTS:
         return restore(keyed.join(F.broadcast(contaminated), "digest", "left_anti"))
@@ -123,7 +126,13 @@ def find_overlaps(
 
 
 def _hits(seeds: DataFrame, items: DataFrame, seeds_per_scan: int) -> DataFrame:
-    """The ``seeds`` that some item has. Each scan broadcasts a counted block of these, so no text is shuffled."""
+    """The ``seeds`` that some item may have. Each scan broadcasts a counted block of these, so no text is shuffled.
+
+    A seed travels as a four-byte mark in the array of its bucket. That lets about one foreign seed in a hundred
+    million through, which then finds no item to be verified against.
+    """
+    bucket, mark = F.shiftrightunsigned("seed", 64 - _BUCKET_BITS), F.hash("seed")
+    listed = (bucket == F.col("bucket")) & F.array_contains("marks", mark)
     blocks, hits = [(0, 1)], []
     while blocks:
         remainder, modulus = blocks.pop()
@@ -131,7 +140,8 @@ def _hits(seeds: DataFrame, items: DataFrame, seeds_per_scan: int) -> DataFrame:
         if block.count() > max(1, seeds_per_scan):
             blocks += [(remainder, 2 * modulus), (remainder + modulus, 2 * modulus)]
         else:
-            hits.append(stage(seeds.join(F.broadcast(block), "seed").drop("n_tokens")))
+            packed = block.groupBy(bucket.alias("bucket")).agg(F.collect_list(mark).alias("marks"))
+            hits.append(stage(seeds.join(F.broadcast(packed), listed).drop("n_tokens", *packed.columns)))
     return reduce(DataFrame.unionByName, hits)
 
 
