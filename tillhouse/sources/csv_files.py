@@ -5,6 +5,7 @@ tasks, and every byte is read once: the lines are staged, and all that follows w
 """
 
 import string
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -112,7 +113,8 @@ def _staged_lines(spark: SparkSession, paths: str | Sequence[str], header_holds:
     The few lines that could be a usable ``header`` are kept twice, so that finding them reads no others.
     """
     line, opens_file = F.col("value"), F.col("_metadata.file_block_start") == 0
-    may_be_header = opens_file & F.lower(line).contains(header_holds) if header_holds else F.lit(False)
+    # A pattern rather than ``lower``, whose first use stalls all tasks of an executor while case tables are built.
+    may_be_header = opens_file & line.rlike(f"(?iu){re.escape(header_holds)}") if header_holds else F.lit(False)
     return stage(
         spark.read.text(paths, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("source_file"),
