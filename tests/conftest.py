@@ -43,6 +43,16 @@ def shuffling(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def straddling(spark: SparkSession) -> SparkSession:
+    """A session that reads several staged files in one task, in small batches that end elsewhere than when written."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    return session
+
+
 @pytest.fixture(params=["spark", "shuffling"])
 def each_session(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)

@@ -54,6 +54,14 @@ def test_components_are_those_of_all_pairs(spark, similar_texts, length, thresho
     assert mapping(result, "doc_id", "n_shingles", "component_id") == all_pairs(similar_texts, length, threshold)
 
 
+def test_no_link_is_lost_where_blocks_straddle_batches(straddling):
+    chance = random.Random(4)
+    originals = [prose(chance, 100) for _ in range(60)]
+    texts = [*originals, *(edited(chance, text, 1) for text in originals)]
+    result = group_near_duplicates(documents(straddling, texts))
+    assert mapping(result, "doc_id", "n_shingles", "component_id") == all_pairs(texts, 5, "0.8")
+
+
 @pytest.mark.parametrize("boundary", [1, 20, 512])
 def test_the_boundary_between_small_and_large_does_not_change_the_result(spark, similar_texts, monkeypatch, boundary):
     monkeypatch.setattr(jaccard_join, "choose_boundary", lambda *_: boundary)

@@ -95,7 +95,10 @@ def map_with_frequencies(
 
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
         drawn = draw(block.combine_chunks().to_batches()[0])
-        _, codes, levels = _unpack(answers.sort_by("bucket"))
+        _, codes, levels = _unpack(answers)
+        # A block that straddles batches or tasks was sent in parts, so even one bucket's codes come in several runs.
+        order = np.argsort(codes, kind="stable")
+        codes, levels = codes[order], levels[order]
         asked = shortened(drawn.keys)
         places = np.searchsorted(codes, asked)
         codes, levels = np.append(codes, np.uint64(0)), np.append(levels, np.uint8(0))
