@@ -63,6 +63,14 @@ def test_exactly_the_words_of_repeated_windows_are_removed(spark, window):
     assert_words_removed(spark, repetitive_texts(window, unit=window), window, block_bytes=20_000)
 
 
+@pytest.mark.parametrize(("assert_removed", "window"), [(assert_bytes_removed, 200), (assert_words_removed, 35)])
+def test_no_repeat_stays_where_blocks_straddle_batches(straddling, assert_removed, window):
+    chance = random.Random(4)
+    passages = [prose(chance, 60) for _ in range(60)]
+    texts = [f"{prose(chance, chance.randrange(9))} {own} {prose(chance, chance.randrange(9))}" for own in passages * 2]
+    assert_removed(straddling, texts, window)
+
+
 def test_the_byte_threshold_is_exact_and_no_string_crosses_texts(spark):
     letters = "".join(random.Random(1).choices("abcdefgh", k=2000))
     enough, too_few, halved = letters[:200], letters[300:499], letters[600:900]
