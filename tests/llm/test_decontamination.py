@@ -23,7 +23,7 @@ def overlaps(text: str | None, items: list[tuple[int, str | None]]) -> tuple[boo
     own, found = tokens(text), set()
     for item_id, item in ((item_id, tokens(item)) for item_id, item in items):
         width = min(13, len(item))
-        if 8 <= width <= len(own):
+        if 1 <= width <= len(own):
             differences = (sliding_window_view(own, width)[:, None] != sliding_window_view(item, width)).sum(axis=2)
             found |= {(item_id, start) for start in np.flatnonzero(differences.min(axis=1) <= 2 * (width == 13))}
     return bool(found), sorted({item_id for item_id, _ in found}), len({start for _, start in found})
@@ -52,6 +52,35 @@ def test_two_substitutions_are_tolerated_wherever_they_fall_and_three_are_not(sp
     assert mapping(result, "doc_id", "contaminated") == {n: len(changed) == 2 for n, changed in enumerate(changes)}
 
 
+def test_items_shorter_than_the_masks_are_found_where_they_occur_whole(shuffling):
+    chance = random.Random(5)
+    items = [(length, " ".join(f"item{length}word{place}" for place in range(length))) for length in range(1, 9)]
+    texts = []
+    for _, item in items:
+        texts += [item.upper(), f"{item}, {item}", edited(chance, item, 1), f"{item}s"]
+        texts += [f"{prose(chance, before)} {item} {prose(chance, 20)}" for before in (2, 509, 512, 520)]
+    docs, benchmark = documents(shuffling, texts), frame(shuffling, ITEM, items)
+    expected = {number: overlaps(text, items) for number, text in enumerate(texts)}
+    assert mapping(flag_contamination(docs, benchmark), "doc_id", "contaminated", "item_ids", "n_windows") == expected
+    assert bag(drop_contaminated(docs, benchmark)) == {row: 1 for row in enumerate(texts) if not expected[row[0]][0]}
+
+
+def test_items_are_found_within_text_written_without_spaces(spark):
+    items = ["世界上最高的山峰叫什么名字它位于哪个国家", "日本の首都は", "いちばんはやいサーバー", "เมืองหลวงของไทยคืออะไร"]
+    texts = [f"请问{items[0]}呢", f"さて{items[1]}どこ", f"これが{items[2]}2です", f"ถามว่า{items[3]}ครับ"]
+    texts += [texts[0].replace("山峰", "建筑"), "日本の首相は"]
+    result = flag_contamination(documents(spark, texts), frame(spark, ITEM, enumerate(items)))
+    assert mapping(result, "doc_id", "item_ids") == {0: [0], 1: [1], 2: [2], 3: [3], 4: [0], 5: []}
+
+
+def test_an_item_of_a_few_letters_counts_only_as_a_whole_text(spark):
+    docs = documents(spark, ["YES", "yes and no", "they said yes", "So what is 2+2, then?"])
+    benchmark = frame(spark, ITEM, [(1, "Yes."), (2, "What is 2 + 2?")])
+    assert mapping(flag_contamination(docs, benchmark), "doc_id", "item_ids") == {0: [1], 1: [], 2: [], 3: [2]}
+    anywhere = flag_contamination(docs, benchmark, SeedScheme(telling_bytes=0))
+    assert mapping(anywhere, "doc_id", "item_ids") == {0: [1], 1: [1], 2: [1], 3: [2]}
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         SeedScheme(masks=("111111",))

@@ -3,7 +3,8 @@
 A spaced seed hashes the tokens under the ones of a mask and ignores those under its zeros. The masks are
 chosen so that, wherever the substitutions in a window fall, some placement of some mask avoids them all
 (Kucherov, Noé and Roytberg, "Multiseed Lossless Filtration", 2005). Equal seeds therefore lead to every
-overlap, and the tokens around each hit decide whether there is one.
+overlap, and the tokens around each hit decide whether there is one. An item that no mask fits has one seed, a
+hash of all its tokens.
 """
 
 from dataclasses import dataclass
@@ -18,8 +19,18 @@ from tillhouse.llm.frames import set_aside, with_findings, workspace
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.staging import stage
 
+_LETTERS = r"\p{L}\p{N}\p{M}"
+
+# Scripts written without spaces, and the Japanese length, voicing and repeat signs that Unicode gives to no script.
+_UNSPACED = (
+    r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsBopomofo}\p{IsYi}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+    r"\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}\p{IsJavanese}\p{IsBalinese}"
+    r"\u3006\u3031-\u3035\u30FC\uFF70\uFF9E\uFF9F"
+)
+
 # Tokens are runs of letters and digits in lower case, so case, punctuation and spacing do not hide a passage.
-TOKEN = r"[\p{L}\p{N}\p{M}]+"
+# In unspaced scripts each character, with its marks, is a token. None lies below U+0E00, which is quicker to test.
+TOKEN = rf"[[{_LETTERS}]&&[\x00-\u0DFF[^{_UNSPACED}]]]+|[{_LETTERS}]\p{{M}}*"
 
 # About 64 MB once packed and broadcast. A benchmark with more seeds is searched for in several scans.
 SEEDS_PER_SCAN = 10_000_000
@@ -37,11 +48,16 @@ def _ones(mask: str) -> list[int]:
 
 @dataclass(frozen=True)
 class SeedScheme:
-    """An overlap is ``window`` aligned tokens of which at most ``substitutions`` differ."""
+    """An overlap is ``window`` aligned tokens of which at most ``substitutions`` differ.
+
+    An item shorter than every mask, whose tokens also have fewer than ``telling_bytes`` in UTF-8, must be the whole
+    text: a "yes" or "42" within a text tells nothing. With 0, every item counts wherever it occurs.
+    """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11110011", "11010111")
+    telling_bytes: int = 8
 
     def __post_init__(self) -> None:
         if not all(mask[:1] == mask[-1:] == "1" and len(mask) <= self.window for mask in self.masks):
@@ -55,10 +71,15 @@ class SeedScheme:
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"the masks miss a window with substitutions at {changed}")
 
+    @property
+    def span(self) -> int:
+        """How many tokens the shortest mask needs."""
+        return min(map(len, self.masks))
+
     @property
     def lead(self) -> int:
         """How many tokens before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        return self.window - self.span
 
 
 def flag_contamination(
@@ -66,10 +87,10 @@ def flag_contamination(
 ) -> DataFrame:
     """Add ``contaminated``, the sorted ``item_ids`` that the text overlaps, and ``n_windows``, where overlaps start.
 
-    An item shorter than the window counts where it occurs whole and unchanged; one shorter than every mask is
-    too short to tell, and ignored. An item without id contaminates but is not listed. Every row is judged by
-    its own text, whatever its id; null and empty texts are clean, and so is everything if the benchmark is
-    empty. No rows give no rows. Other columns pass through, unless they are named like one that is added.
+    An item shorter than the window counts where it occurs whole and unchanged; for one of only a few letters, see
+    ``SeedScheme``. One without tokens matches nothing, and one without id contaminates but is not listed. Every row
+    is judged by its own text, whatever its id; null and empty texts are clean, and so is everything if the benchmark
+    is empty. No rows give no rows. Other columns pass through, unless they are named like one that is added.
     """
     working, restore = set_aside(docs, "text")
     with workspace(docs.sparkSession) as keep:
@@ -103,13 +124,19 @@ def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme(), seeds_per_scan: int = SEEDS_PER_SCAN
 ) -> DataFrame:
     """Each overlap: the text's ``digest``, the ``item_id``, its ``start`` in tokens, and its ``substitutions``."""
+    short = (F.col("n_tokens") < scheme.span) & (F.col("at") == 0)
+    telling = F.octet_length(F.concat_ws("", "tokens")) >= scheme.telling_bytes
+    text_seed = F.xxhash64("tokens")
+    item_seed = F.when(telling, _run_seed(F.col("n_tokens"))).otherwise(text_seed)
     items = stage(
-        _seeds(benchmark.select("item_id", "text"), scheme)
+        _seeds(benchmark.select("item_id", "text"), scheme, [F.when(short, item_seed)])
         .select("seed", "item_id", F.least("n_tokens", F.lit(scheme.window)).alias("width"), "context")
         .withColumnRenamed("context", "item_context")
         .distinct()
     )
-    hits = _hits(_seeds(docs.select(text_digest().alias("digest"), "text"), scheme), items, seeds_per_scan)
+    short_widths = items.select("width").where(F.col("width") < scheme.span).distinct().collect()
+    exact = [F.when(short, text_seed), *(_run_seed(F.lit(row.width)) for row in short_widths)] if short_widths else []
+    hits = _hits(_seeds(docs.select(text_digest().alias("digest"), "text"), scheme, exact), items, seeds_per_scan)
     shift, width = F.col("shift"), F.col("width")
     # Null where either side has no token, which rules the windows over that place out.
     differs = F.zip_with("context", "item_context", lambda own, other: (own != other).cast("int"))
@@ -145,10 +172,17 @@ def _hits(seeds: DataFrame, items: DataFrame, seeds_per_scan: int) -> DataFrame:
     return reduce(DataFrame.unionByName, hits)
 
 
-def _seeds(texts: DataFrame, scheme: SeedScheme) -> DataFrame:
+def _run_seed(length: Column) -> Column:
+    """The seed of ``length`` consecutive ``tokens`` from ``at`` on; null where fewer are left."""
+    tokens, at = F.col("tokens"), F.col("at")
+    return F.when(at + length <= F.size(tokens), F.xxhash64(-length, F.slice(tokens, at + 1, length)))
+
+
+def _seeds(texts: DataFrame, scheme: SeedScheme, exact: list[Column]) -> DataFrame:
     """For each mask and token ``place``: the ``seed``, and the ``context`` of all windows that could hold it.
 
-    Texts are first cut into segments that overlap by a window, so no row carries a long text along.
+    Texts are first cut into segments that overlap by a window, so no row carries a long text along. ``exact`` are
+    further seeds, made of a segment's ``tokens``, the place ``at`` in it, and the text's ``n_tokens``.
     """
     keys = [name for name in texts.columns if name != "text"]
     tokens, at = F.col("tokens"), F.col("at")
@@ -168,7 +202,7 @@ def _seeds(texts: DataFrame, scheme: SeedScheme) -> DataFrame:
     return (
         texts.select(*keys, F.inline(let(F.regexp_extract_all(F.lower(whole_text()), F.lit(TOKEN), 0), segments)))
         .withColumn("at", F.explode(indexes(F.size(tokens))))
-        .withColumn("seed", F.explode(F.array(*seeds)))
+        .withColumn("seed", F.explode(F.array(*seeds, *exact)))
         .select(*keys, "n_tokens", (F.col("offset") + at).alias("place"), "seed", context.alias("context"))
         .where(F.isnotnull("seed"))
     )
