@@ -83,3 +83,20 @@ def test_totals_recover_when_an_undefined_revenue_is_corrected(spark, table, tmp
         table.upsert(frame(spark, SALE, [(2, revenue, 2)]))
         refresh_totals(totals, table, by_month, "revenue")
     assert mapping(totals.read(), "month", "revenue") == {1: 1.0, 2: 8.0, None: 4.0}
+
+
+def test_rows_that_come_again_unchanged_leave_no_corrections(each_session, folder):
+    table = JournaledTable(each_session, folder, ["order_id"], partition_by=["month"], priority="month")
+    sales = [(1, None, 1), (2, 2.0, None), (None, 3.0, 2), (4, 4.0, 2)]
+    stored = table.upsert(frame(each_session, SALE, sales))
+    assert table.upsert(frame(each_session, SALE, sales)).version == stored.version
+    changed = [*sales[:3], (4, None, 2)]
+    assert table.upsert(frame(each_session, SALE, changed)).properties["pending"] == 1
+    assert bag(table.read()) == dict.fromkeys(changed, 1)
+
+
+def test_rows_that_cannot_be_compared_are_corrected_all_the_same(spark, folder):
+    table = JournaledTable(spark, folder, ["id"])
+    for size in (1, 2):
+        table.upsert(spark.range(1).selectExpr("id", f"map('size', {size}) AS tags"))
+    assert mapping(table.read(), "id", "tags") == {0: {"size": 2}}

@@ -16,8 +16,9 @@ from tillhouse import schemas
 from tillhouse.functions.compare import all_same
 from tillhouse.maintenance.compaction import compact
 from tillhouse.operators.figures import Figures
-from tillhouse.operators.joins import among, beside, narrowed_to
+from tillhouse.operators.joins import among, beside, fits_broadcast, narrowed_to
 from tillhouse.operators.pruning import within_ranges_of
+from tillhouse.operators.skew import is_hashable
 from tillhouse.operators.upsert import merge_files, merge_on_read
 from tillhouse.operators.winners import latest
 from tillhouse.storage.table import Snapshot, Table, partition_of
@@ -127,15 +128,29 @@ class JournaledTable:
         written, figures = self._write(rows, F.lit(False), base)
         if not base.folders or figures["above"] == figures["rows"]:
             return self._extended(base, written, figures)
-        incoming, rank = self.read(written), F.expr(self._priority)
-        rivals = self._read_near(incoming, base).select(*self._keys, F.struct(rank.alias("rank")).alias("_rival"))
-        compared = beside(incoming, narrowed_to(rivals, incoming, self._keys), self._keys)
-        accepted = compared.where(~F.coalesce(F.col("_rival.rank") > rank, F.lit(False)))
-        sorted_out = self._write(accepted, F.isnotnull("_rival"), base, incoming.columns)
+        incoming = self.read(written)
+        sorted_out = self._write(self._accepted(incoming, base), F.isnotnull("_stored"), base, incoming.columns)
         self.table.remove_own(written.folders)
         merged = self._extended(base, *sorted_out)
         return merged.noting(row_count=self.read(merged).count()) if base.properties.get("repeats_keys") else merged
 
+    def _accepted(self, incoming: DataFrame, base: Snapshot) -> DataFrame:
+        """The incoming rows that change ``base``; ``_stored`` is null for those with a new key.
+
+        A row that is stored just as it comes is left out, or every later read would have to merge it in.
+        """
+        stored, rank, values = self._read_near(incoming, base), F.expr(self._priority), F.struct(*incoming.columns)
+        rival, is_void = {"_stored": F.lit(True), "_rank": rank}, F.col("_rank") > rank
+        rivals = stored.withColumns(rival)
+        if stored.dtypes == incoming.dtypes and is_hashable(stored.schema) and not base.properties.get("repeats_keys"):
+            # Equal rows rank equally, so the others need not take their values through a shuffle.
+            ranks = incoming.select(rank.alias("_rank"))
+            rival["_values"] = values if fits_broadcast(incoming) else F.when(within_ranges_of(ranks, "_rank"), values)
+            rivals = rivals.withColumn("_values", rival["_values"])
+            is_void |= F.col("_values") == values
+        compared = beside(incoming, narrowed_to(rivals.select(*self._keys, *rival), incoming, self._keys), self._keys)
+        return compared.where(~F.coalesce(is_void, F.lit(False)))
+
     def _read_near(self, batch: DataFrame, snapshot: Snapshot) -> DataFrame:
         newest = snapshot.properties.get("highest_key")
         return self.read(snapshot).where(within_ranges_of(batch, self._keys[0], near=newest))

@@ -107,16 +107,17 @@ def _frequent_values(rows: DataFrame, columns: Sequence[Column], one_in: int) ->
 
 
 def _hashable_parts(value: Column, kind: DataType) -> list[Column]:
-    if _is_hashable(kind):
+    if is_hashable(kind):
         return [value]
     if not isinstance(kind, StructType):
         return []
     return [part for field in kind for part in _hashable_parts(value[field.name], field.dataType)]
 
 
-def _is_hashable(kind: DataType) -> bool:
+def is_hashable(kind: DataType) -> bool:
+    """Whether Spark can hash and compare values of this type."""
     if isinstance(kind, StructType):
-        return all(_is_hashable(field.dataType) for field in kind)
+        return all(is_hashable(field.dataType) for field in kind)
     if isinstance(kind, ArrayType):
-        return _is_hashable(kind.elementType)
+        return is_hashable(kind.elementType)
     return not isinstance(kind, MapType | VariantType)
