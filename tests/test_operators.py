@@ -159,3 +159,16 @@ def test_cents_round_halves_away_from_zero(spark):
     unusable = [None, float("nan"), float("inf"), float("-inf")]
     rows = frame(spark, "revenue double", [(amount,) for amount in amounts + unusable])
     assert bag(rows.select(cents().alias("cents"))) == expected + Counter({(0,): len(unusable)})
+
+
+@pytest.mark.parametrize(("how", "nulls_match"), [("inner", True), ("left", False)])
+def test_broadcasting_the_favourites_of_a_large_table_changes_no_row(spark, how, nulls_match):
+    key = "CASE id % 8 WHEN 0 THEN id WHEN 1 THEN NULL WHEN 2 THEN -1 WHEN 3 THEN id % 50 ELSE 7 END AS key"
+    rows = spark.range(6000).selectExpr(key, "id AS `odd.name`")
+    table = spark.range(10_000).selectExpr("nullif(id % 5000, 0) AS key", "id AS value")
+    plain = Lookup(table, ["key"], how, nulls_match)
+    expected = Counter(lookup_all(rows, [plain]).collect())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        joined = lookup_all(rows, [plain._replace(favourites=True)])
+        assert "BroadcastHashJoin" in plan_of(joined) and "SortMergeJoin" in plan_of(joined)
+        assert Counter(joined.collect()) == expected

@@ -22,6 +22,7 @@ def build_facts(
     keep: Sequence[str] = (),
     *,
     skewed_like: DataFrame | None = None,
+    best_sellers: bool = False,
 ) -> DataFrame:
     """Swap the orders' business keys for the dimensions' surrogate keys, and add the revenue.
 
@@ -29,14 +30,18 @@ def build_facts(
     Linking ``BY_CUSTOMER`` to a dimension of customer and city pairs therefore repeats an order for
     each of its customer's cities; the default link never does. The order columns in ``keep`` are
     carried along. If ``orders`` is costly to compute, pass the rows it comes from as ``skewed_like``.
+    With ``best_sellers`` the orders are read twice, and those of the products that sell most are not
+    shuffled for their price; see ``Lookup.favourites``.
     """
     member_names = {"city": F.col("customer_city"), "date": F.col("order_date").cast("date")}
-    sold = orders.withColumns(member_names).select("order_id", "product_id", *customer_link, "date", "quantity", *keep)
+    needed = dict.fromkeys(["order_id", "product_id", *customer_link, "date", "quantity", *keep])
+    sold = orders.withColumns(member_names).select(*needed)
+    prices = products.select("product_id", "product_key", "unit_price")
     # The customer link can multiply rows, so it comes after the only other join that may need a shuffle.
     linked = lookup_all(
         sold,
         [
-            Lookup(products.select("product_id", "product_key", "unit_price"), ["product_id"], "inner"),
+            Lookup(prices, ["product_id"], "inner", favourites=best_sellers),
             Lookup(customers.select(*customer_link, "customer_key"), customer_link, "inner", nulls_match=True),
             Lookup(dates.select("date", "date_key"), ["date"], "inner"),
         ],

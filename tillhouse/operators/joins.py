@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,15 +11,24 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import named
 from tillhouse.functions.compare import all_of, all_same
 from tillhouse.operators.skew import every_slice, key_slices, own_slice, row_hash
+from tillhouse.storage.staging import stage
+
+# What a value is taken to weigh when the keys for a broadcast are chosen. Their true size is checked afterwards.
+_VALUE_BYTES = 16
 
 
 class Lookup(NamedTuple):
-    """A join to ``table`` on equally named columns; ``how`` is inner, left, left_semi or left_anti."""
+    """A join to ``table`` on equally named columns; ``how`` is inner, left, left_semi or left_anti.
+
+    Set ``favourites`` on an inner or left join if a small part of the keys has most of the rows, as with products.
+    That part of a large table is then staged, so the result must be used within the current ``staging_scope``.
+    """
 
     table: DataFrame
     on: Sequence[str]
     how: str = "left"
     nulls_match: bool = False
+    favourites: bool = False
 
     @property
     def added_columns(self) -> list[str]:
@@ -29,8 +39,11 @@ class Lookup(NamedTuple):
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(table)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(
@@ -52,7 +65,8 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], *, skewed_like: DataF
     A table that passes the size check is broadcast. For the others, one scan finds the hot keys;
     their rows are cut into slices that fit a task, and their few table rows are repeated for each
     slice. Either way the result has the same rows, and the columns of ``rows`` followed by those of
-    each table in the order given.
+    each table in the order given. Rows that have one of a large table's ``favourites`` meet it by a
+    broadcast too, and only the rest are shuffled.
 
     Hot keys are looked for in ``skewed_like`` if it is given. That serves when ``rows`` is a stream
     or is costly to compute twice.
@@ -60,12 +74,14 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], *, skewed_like: DataF
     small, large = [], []
     for step in lookups:
         (small if fits_broadcast(step.table) else large).append(step)
-    slice_counts = key_slices(rows if skewed_like is None else skewed_like, [step.on for step in large])
-    any_hot = any(slices is not None for slices in slice_counts)
-    joined = rows.withColumn("_dealt_by", row_hash(rows)) if any_hot else rows
+    examined = rows if skewed_like is None else skewed_like
+    slice_counts = key_slices(examined, [step.on for step in large])
+    # A hash does not compress, so only the rows of hot keys carry one.
+    is_hot = [slices > 1 for slices in slice_counts if slices is not None]
+    joined = rows.withColumn("_dealt_by", F.when(reduce(or_, is_hot), row_hash(rows)).otherwise(0)) if is_hot else rows
     joined = reduce(_join, (step._replace(table=F.broadcast(step.table)) for step in small), joined)
     for step, slices in zip(large, slice_counts, strict=True):
-        joined = _join(joined, step) if slices is None else _sliced_join(joined, step, slices)
+        joined = _large_join(joined, step, slices, _favourites(examined, step))
     columns = [*rows.columns, *(name for step in lookups for name in step.added_columns)]
     return joined if joined.columns == columns else joined.select(*map(named, columns))
 
@@ -116,6 +132,33 @@ def _join(rows: DataFrame, step: Lookup) -> DataFrame:
     return rows.join(step.table.withColumnsRenamed(aliases), matches, step.how).drop(*aliases.values())
 
 
+def _favourites(rows: DataFrame, step: Lookup) -> DataFrame | None:
+    """The table's rows for the commonest keys of ``rows``, as many as pass the size check; None if there are none."""
+    room = _broadcast_limit(rows) // (_VALUE_BYTES * len(step.table.columns))
+    if not step.favourites or step.how not in ("inner", "left") or rows.isStreaming or room <= 0:
+        return None
+    uses = stage(rows.groupBy(*step.on).agg(F.count("*").alias("_uses")).where(F.col("_uses") > 1))
+    fewest = None
+    # Different counts add up to the number of rows at most, so there are only about its square root of them.
+    for used, keys in sorted(uses.groupBy("_uses").count().collect(), reverse=True):
+        if (room := room - keys) < 0:
+            break
+        fewest = used
+    if fewest is None:
+        return None
+    chosen = stage(uses.where(F.col("_uses") >= fewest).select(*step.on))
+    favourites = stage(_join(step.table, Lookup(chosen, step.on, "left_semi", step.nulls_match)))
+    return favourites if fits_broadcast(favourites) else None
+
+
+def _large_join(rows: DataFrame, step: Lookup, slices: Column | None, favourites: DataFrame | None) -> DataFrame:
+    if favourites is None:
+        return _join(rows, step) if slices is None else _sliced_join(rows, step, slices)
+    nearby = step._replace(table=F.broadcast(favourites), how="inner")
+    others = _join(rows, nearby._replace(how="left_anti"))
+    return _join(rows, nearby).unionByName(_large_join(others, step, slices, None))
+
+
 def _sliced_join(rows: DataFrame, step: Lookup, slices: Column) -> DataFrame:
     sliced = rows.withColumn("_slice", own_slice(slices, F.col("_dealt_by")))
     repeated = step.table.withColumn("_slice", every_slice(slices))

@@ -185,15 +185,14 @@ class Warehouse:
                 uses = self.star().sales("customer_key", "order_id", "order_date")
                 history = history_from_use(self.customers.read(base), uses, CUSTOMER_CITY, day)
                 base = self.customers.with_only(history, base)
-            buyers = stage(among(_current_buyers(self.customers.read(base), orders), orders, BY_CUSTOMER))
+            last_orders = latest(orders, ["customer_id"], ["order_id", *precedence, "customer_city"])
+            cities = stage(last_orders.select("customer_id", "order_id", F.col("customer_city").alias("city")))
+            buyers = stage(among(_current_buyers(self.customers.read(base), cities), cities, BY_CUSTOMER))
             is_late = F.col("order_id") <= self.facts.snapshot().properties.get("highest_key")
             # Orders tell only the city. A new version keeps the customer's other attributes.
-            incoming = (
-                latest(orders, ["customer_id"], ["order_id", *precedence, "customer_city"])
-                .select("customer_id", "order_id", F.col("customer_city").alias("city"))
-                .join(buyers.drop("city", *schemas.VALIDITY.names), "customer_id", "left")
-                .where(F.isnull("customer_key") | ~F.coalesce(is_late, F.lit(False)))
-            )
+            known = buyers.drop(*schemas.VALIDITY.names).withColumnRenamed("city", "_known_city")
+            has_moved = ~F.equal_null("city", "_known_city") & ~F.coalesce(is_late, F.lit(False))
+            incoming = stage(cities.join(known, "customer_id", "left").where(F.isnull("customer_key") | has_moved))
             changes = changed_versions(buyers, incoming, replace(CUSTOMER_CITY, precedence=()), day, _last_key(base))
             moved = self.customers.with_rows(changes, ~F.col("is_current"), base)
             return base if moved == base else moved.noting(**{_MOVED_ON: as_date(day).isoformat()})
@@ -211,14 +210,15 @@ class Warehouse:
         """
         products, customers, dates = self.products.read(), self.customers.read(), self.dates.read()
         if RESERVED_KEY in self.products.snapshot().properties:
-            products = latest(narrowed_to(products, orders, ["product_id"]), ["product_id"], ["product_key"])
+            prices = narrowed_to(products.select("product_id", "product_key", "unit_price"), orders, ["product_id"])
+            products = stage(latest(prices, ["product_id"], ["product_key"]))
             dates = dates.groupBy("date").agg(F.max("date_key").alias("date_key"))
         link = BY_CUSTOMER_AND_CITY
         if self.keeps_history:
             customers, link = _current_buyers(customers, orders), BY_CUSTOMER
-        keep = [*(name for name in LINEAGE.names if name in orders.columns), "year", "month"]
-        dated = orders.withColumns(year_and_month("order_date"))
-        return build_facts(dated, products, customers, dates, link, keep, skewed_like=skewed_like)
+        keep = [*(name for name in LINEAGE.names if name in orders.columns), "date"]
+        facts = build_facts(orders, products, customers, dates, link, keep, skewed_like=skewed_like, best_sellers=True)
+        return facts.withColumns(year_and_month("date")).drop("date")
 
     def upsert_facts(self, facts: DataFrame) -> None:
         """Update or insert by order id. A fact from a newer delivery is never replaced by an older one."""
