@@ -104,3 +104,17 @@ def test_a_backfill_restates_one_month_and_can_be_repeated(spark, folder):
     stored = mapping(table.read(), "order_id", "revenue", "restated")
     assert stored == {1: (30.0, True), 2: (1.0, None), 3: (1.0, None)}
     assert table.read_partition(2026, 2).inputFiles() == february_files
+
+
+def test_compaction_gives_each_month_a_task_of_its_own_without_a_shuffle(spark, folder, monkeypatch):
+    table = monthly_table(spark, folder)
+    sales = [(order_id, 1.0, 2026, order_id % 12 + 1) for order_id in range(24)]
+    for part in (sales[:12], sales[12:]):
+        table.append(frame(spark, SALE, part))
+    written, write = [], table.write_files
+    monkeypatch.setattr(table, "write_files", lambda rows: written.append(rows) or write(rows))
+    compact(table)
+    (rows,) = written
+    assert list(bag(rows.select(F.spark_partition_id().alias("task"))).values()) == [2] * 12
+    assert "Exchange" not in plan_of(rows)
+    assert (bag(table.read()), len(table.read().inputFiles())) == (dict.fromkeys(sales, 1), 12)

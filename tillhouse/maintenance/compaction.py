@@ -5,6 +5,8 @@ from functools import partial, reduce
 from math import ceil
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from tillhouse.concurrency import together
 from tillhouse.maintenance.partitions import folder_sizes
 from tillhouse.operators.skew import row_hash
@@ -12,6 +14,9 @@ from tillhouse.storage.table import Snapshot, Table, partition_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Every partition that becomes one file has a scan of its own. One job takes so many, which keeps its plan small.
+_PARTITIONS_PER_JOB = 64
+
 
 class _Rewrite(NamedTuple):
     folders: list[str]
@@ -28,8 +33,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
 
     def compacted(base: Snapshot) -> Snapshot:
         rewrites, parts = _plan(table, base, target_bytes), []
-        if single := [rewrite for rewrite in rewrites if rewrite.file_count == 1]:
-            parts.append(table.read(_folders_of(base, single)).repartition(len(single), *table.partition_by))
+        single = [rewrite for rewrite in rewrites if rewrite.file_count == 1]
+        for start in range(0, len(single), _PARTITIONS_PER_JOB):
+            parts.append(_one_task_each(table, base, single[start : start + _PARTITIONS_PER_JOB]))
         for rewrite in rewrites:
             if rewrite.file_count > 1:
                 rows = table.read(base.only(rewrite.folders))
@@ -41,6 +47,13 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
     return table.commit(compacted) if latest.folders else latest
 
 
+def _one_task_each(table: Table, snapshot: Snapshot, rewrites: list[_Rewrite]) -> DataFrame:
+    """The rows of each rewrite in a task of their own, so that none sorts more than one file's. Nothing is shuffled."""
+    scans = (table.read(snapshot.only(rewrite.folders)).coalesce(1) for rewrite in rewrites)
+    # Spark would run a union of nothing but single-task inputs as one task, so an empty scan goes first.
+    return reduce(lambda rows, scan: rows.union(scan), scans, table.read(snapshot.only([])))
+
+
 def _plan(table: Table, snapshot: Snapshot, target_bytes: int) -> list[_Rewrite]:
     by_partition = defaultdict(list)
     for sized in folder_sizes(table, snapshot).collect():
