@@ -100,3 +100,13 @@ def test_rows_that_cannot_be_compared_are_corrected_all_the_same(spark, folder):
     for size in (1, 2):
         table.upsert(spark.range(1).selectExpr("id", f"map('size', {size}) AS tags"))
     assert mapping(table.read(), "id", "tags") == {0: {"size": 2}}
+
+
+def test_a_few_late_rows_do_not_make_a_large_batch_be_written_twice(shuffling, folder, monkeypatch):
+    table = JournaledTable(shuffling, folder, ["order_id"], partition_by=["month"])
+    table.upsert(frame(shuffling, SALE, [(1, 1.0, 1), (5, 1.0, 1)]))
+    written, order_ids = rows_written(monkeypatch), [None, 3, *range(5, 100)]
+    figures = table.upsert(frame(shuffling, SALE, [(order_id, 2.0, 1) for order_id in order_ids])).properties
+    assert written == [97, 3]
+    assert (figures["row_count"], figures["pending"], figures["highest_key"]) == (98, 1, 99)
+    assert mapping(table.read(), "order_id", "revenue") == {1: 1.0, **dict.fromkeys(order_ids, 2.0)}

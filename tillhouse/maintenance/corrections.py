@@ -4,7 +4,7 @@ The journal is read like that of ``FactJournal`` and folded like any upsert. It
 partition, ``layer=corrections`` beside ``layer=base``, so both change in one commit and compaction keeps them apart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -125,13 +125,20 @@ class JournaledTable:
         return compact(self.table)
 
     def _with_upserts(self, rows: DataFrame, base: Snapshot) -> Snapshot:
-        written, figures = self._write(rows, F.lit(False), base)
-        if not base.folders or figures["above"] == figures["rows"]:
+        # A key above all stored ones is new. The other rows are set aside, to be compared with the stored ones.
+        is_above = F.coalesce(self._number(rows) > base.properties.get("highest_key"), F.lit(False))
+        written, figures = self._write(rows, ~is_above if base.folders else F.lit(False), base)
+        inserts, doubtful = _layers(written)
+        if not doubtful.folders:
             return self._extended(base, written, figures)
-        incoming = self.read(written)
+        if fits_broadcast(self.table.read(written)):
+            # A small batch is cheap to write again as a whole, which leaves fewer small files.
+            inserts, doubtful = written.only([]), written
+        incoming = self.table.read(doubtful).drop(*_OWN_COLUMNS.names)
         sorted_out = self._write(self._accepted(incoming, base), F.isnotnull("_stored"), base, incoming.columns)
-        self.table.remove_own(written.folders)
-        merged = self._extended(base, *sorted_out)
+        self.table.remove_own(doubtful.folders)
+        kept = {"rows": figures["inserts"], "inserts": figures["inserts"], "highest": figures["highest"]}
+        merged = self._extended(self._extended(base, inserts, kept), *sorted_out)
         return merged.noting(row_count=self.read(merged).count()) if base.properties.get("repeats_keys") else merged
 
     def _accepted(self, incoming: DataFrame, base: Snapshot) -> DataFrame:
@@ -155,22 +162,21 @@ class JournaledTable:
         newest = snapshot.properties.get("highest_key")
         return self.read(snapshot).where(within_ranges_of(batch, self._keys[0], near=newest))
 
+    def _number(self, rows: DataFrame) -> Column:
+        """The first key if it is an integer, or else null."""
+        numbered = isinstance(rows.schema[self._keys[0]].dataType, IntegralType)
+        return F.col(self._keys[0]) if numbered else F.lit(None).cast("bigint")
+
     def _write(
         self, rows: DataFrame, is_stored: Column, base: Snapshot, columns: Sequence[str] = ("*",)
     ) -> tuple[Snapshot, Figures]:
-        numbered = isinstance(rows.schema[self._keys[0]].dataType, IntegralType)
-        key = F.col(self._keys[0]) if numbered else F.lit(None).cast("bigint")
-        figures = Figures(
-            rows=F.count("*"),
-            inserts=F.count_if(F.col("layer") == _BASE),
-            highest=F.max(key),
-            above=F.count_if(key > base.properties.get("highest_key")),
-        )
+        inserts = F.count_if(F.col("layer") == _BASE)
+        figures = Figures(rows=F.count("*"), inserts=inserts, highest=F.max(self._number(rows)))
         layer = F.when(is_stored, _CORRECTIONS).otherwise(_BASE).alias("layer")
         placed = rows.select(*columns, F.lit(base.version + 1).cast("bigint").alias("revision"), layer)
         return self.table.prepare(placed, beside=base, watch=figures.watch), figures
 
-    def _extended(self, base: Snapshot, written: Snapshot, figures: Figures) -> Snapshot:
+    def _extended(self, base: Snapshot, written: Snapshot, figures: Figures | Mapping[str, Any]) -> Snapshot:
         if not written.folders:
             return base.plus(written)
         known = base.properties
