@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import HOSE, KITE, Order, catalogue, feed, frame
-from tests.support import Outage, bag, failing, mapping, settings
+from tests.support import Outage, bag, failing, mapping, rows_shuffled, settings
 from tillhouse import schemas
 from tillhouse.functions.dates import arrival_day
 from tillhouse.quality.audits import missing_id_ranges
@@ -123,3 +123,13 @@ def test_id_gaps_are_found_across_the_whole_range_of_ids(spark):
     assert bag(missing_id_ranges(rows)) == Counter(
         (low + 1, high - 1, high - low - 1) for low, high in neighbours if high > low + 1
     )
+
+
+def test_orders_of_best_sellers_are_validated_without_a_shuffle(spark):
+    products = spark.range(5000).selectExpr("concat('P', id) AS product_id")
+    product = "concat('P', if(id % 20 = 0, id, id % 20)) AS product_id"
+    orders = spark.range(20_000).selectExpr("'C1' AS customer_id", "1 AS quantity", product)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        tagged = tag_orders(orders, products, best_sellers=True)
+        assert rows_shuffled(tagged) <= 5000 + 1000
+        assert bag(tagged, "reject_reason") == {(None,): 19_250, ("unknown_product",): 750}

@@ -30,7 +30,7 @@ def load_behind_gate(
     several calls is judged part by part, and all of its held parts are kept.
     """
     with staging_scope(warehouse.spark):
-        tagged = stage(tag_orders(batches, catalogue, rules))
+        tagged = stage(tag_orders(batches, catalogue, rules, best_sellers=True))
         held_dates = [alert.load_date for alert in warehouse.record_quality(tagged, threshold)]
         is_held = F.col("load_date").isin(held_dates)
         together(

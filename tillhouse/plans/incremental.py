@@ -132,7 +132,7 @@ def tag_and_tally(orders: DataFrame, catalogue: DataFrame, rules: Sequence[Rule]
         loadable=F.count_if(F.expr(IS_LOADABLE)),
         highest_clean_id=F.max(F.when(F.expr(IS_CLEAN), F.col("order_id"))),
     )
-    tagged = stage(figures.watch(tag_orders(orders, catalogue, rules)))
+    tagged = stage(figures.watch(tag_orders(orders, catalogue, rules, best_sellers=True)))
     return tagged, Tally(*(figures[name] for name in Tally._fields))
 
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import Lookup, lookup_all
 from tillhouse.operators.winners import NEWEST_DELIVERY, flag_latest
 from tillhouse.storage.table import Table
 
@@ -40,10 +40,15 @@ IS_COMPLETE = " AND ".join(f"NOT ({rule.fails})" for rule in COMPLETENESS_RULES)
 IS_LOADABLE = f"{IS_CLEAN} AND {IS_COMPLETE}"
 
 
-def with_listing(orders: DataFrame, products: DataFrame, *, skewed_like: DataFrame | None = None) -> DataFrame:
-    """Add ``product_is_listed``: whether ``products`` has the row's ``product_id``, compared exactly."""
+def with_listing(
+    orders: DataFrame, products: DataFrame, *, skewed_like: DataFrame | None = None, best_sellers: bool = False
+) -> DataFrame:
+    """Add ``product_is_listed``: whether ``products`` has the row's ``product_id``, compared exactly.
+
+    With ``best_sellers``, orders of the products that sell most are not shuffled; see ``Lookup.favourites``.
+    """
     listed = products.select("product_id").distinct().withColumn("_found", F.lit(True))
-    checked = lookup(orders, listed, ["product_id"], skewed_like=skewed_like)
+    checked = lookup_all(orders, [Lookup(listed, ["product_id"], favourites=best_sellers)], skewed_like=skewed_like)
     return checked.withColumn("product_is_listed", F.isnotnull("_found")).drop("_found")
 
 
@@ -59,9 +64,10 @@ def tag_orders(
     rules: Sequence[Rule] = BASIC_RULES,
     *,
     skewed_like: DataFrame | None = None,
+    best_sellers: bool = False,
 ) -> DataFrame:
     """Every order row with a ``reject_reason``: the first of ``rules`` that it fails, or null."""
-    checked = with_listing(orders, products, skewed_like=skewed_like)
+    checked = with_listing(orders, products, skewed_like=skewed_like, best_sellers=best_sellers)
     return checked.withColumn("reject_reason", first_failure(rules)).drop("product_is_listed")
 
 

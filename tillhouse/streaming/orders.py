@@ -34,7 +34,8 @@ def load_orders(stream: DataFrame, catalogue: DataFrame, warehouse: Warehouse) -
         warehouse.refresh_products(catalogue)
 
     def handle(increment: DataFrame, _: Increment) -> None:
-        tagged = stage(tag_orders(increment.withColumn("load_date", arrival_day()), catalogue, STRICT_RULES))
+        batches = increment.withColumn("load_date", arrival_day())
+        tagged = stage(tag_orders(batches, catalogue, STRICT_RULES, best_sellers=True))
         together(
             warehouse.spark,
             partial(warehouse.quarantine_rejects, tagged),
