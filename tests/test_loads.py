@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import HOSE, KITE, SAW, Fact, Order, batch, catalogue, feed, frame
-from tests.support import Outage, bag, day, failing, mapping, rows_written
+from tests.support import Outage, bag, day, failing, mapping, plan_of, rows_written
 from tillhouse import schemas
 from tillhouse.concurrency import together
 from tillhouse.functions.dates import arrival_day
@@ -15,7 +15,7 @@ from tillhouse.modelling.star import Star
 from tillhouse.plans.daily import DailyRun
 from tillhouse.plans.gated import load_behind_gate, release_batches
 from tillhouse.plans.incremental import LoadPolicy, RunLog, load_new_orders, retry_rejects
-from tillhouse.plans.warehouse import FACT_TABLE, Warehouse
+from tillhouse.plans.warehouse import FACT_TABLE, Warehouse, worth_gathering
 
 
 @pytest.fixture
@@ -179,3 +179,16 @@ def test_a_stage_that_keeps_failing_ends_the_run_after_its_retries(spark, wareho
     monkeypatch.setattr(warehouse.mark, "read", failing(warehouse.mark.read, times=4))
     with pytest.raises(Outage):
         run.run(nothing_new, catalogue(spark))
+
+
+def test_a_large_load_writes_its_facts_where_their_newest_rows_are_chosen(shuffling, folder, monkeypatch):
+    warehouse = Warehouse(shuffling, folder)
+    plans, write = [], warehouse.facts.table.write_files
+    monkeypatch.setattr(warehouse.facts.table, "write_files", lambda rows: plans.append(plan_of(rows)) or write(rows))
+    corrections = [Order(1, quantity=2, order_date=day("2026-02-05")), Order(2, product_id="P3")]
+    warehouse.store_orders(feed(shuffling, Order(1), Order(2), Order(3), *corrections), catalogue(shuffling))
+    assert mapping(warehouse.facts.read(), "order_id", "month", "revenue") == {1: (2, 20.0), 3: (1, 10.0)}
+    (plan,) = plans
+    assert "REBALANCE" not in plan and "row_number(), 1, Partial" in plan
+    decades = (Order(year, order_date=day(f"{year}-01-05")) for year in range(1980, 2027))
+    assert worth_gathering(feed(shuffling, *decades))

@@ -96,9 +96,12 @@ class JournaledTable:
         properties["repeats_keys"] = repeats_keys
         return self.table.commit(lambda base: self.with_only(rows, base).noting(**properties))
 
-    def upsert(self, rows: DataFrame) -> Snapshot:
-        """Update or insert ``rows``, which hold each key once. Each is written twice at most, and no stored row is."""
-        return self.table.commit(partial(self._with_upserts, rows))
+    def upsert(self, rows: DataFrame, *, gather: bool = True) -> Snapshot:
+        """Update or insert ``rows``, which hold each key once. Each is written twice at most, and no stored row is.
+
+        Without ``gather``, new rows are written by the tasks that have them, which saves a shuffle and costs files.
+        """
+        return self.table.commit(partial(self._with_upserts, rows, gather))
 
     def with_only(self, rows: DataFrame, base: Snapshot) -> Snapshot:
         """For a commit: the version after ``base`` that holds just ``rows``, whose columns may be new."""
@@ -124,10 +127,10 @@ class JournaledTable:
         self.table.commit(folded)
         return compact(self.table)
 
-    def _with_upserts(self, rows: DataFrame, base: Snapshot) -> Snapshot:
+    def _with_upserts(self, rows: DataFrame, gather: bool, base: Snapshot) -> Snapshot:
         # A key above all stored ones is new. The other rows are set aside, to be compared with the stored ones.
         is_above = F.coalesce(self._number(rows) > base.properties.get("highest_key"), F.lit(False))
-        written, figures = self._write(rows, ~is_above if base.folders else F.lit(False), base)
+        written, figures = self._write(rows, ~is_above if base.folders else F.lit(False), base, gather=gather)
         inserts, doubtful = _layers(written)
         if not doubtful.folders:
             return self._extended(base, written, figures)
@@ -168,13 +171,13 @@ class JournaledTable:
         return F.col(self._keys[0]) if numbered else F.lit(None).cast("bigint")
 
     def _write(
-        self, rows: DataFrame, is_stored: Column, base: Snapshot, columns: Sequence[str] = ("*",)
+        self, rows: DataFrame, is_stored: Column, base: Snapshot, columns: Sequence[str] = ("*",), gather: bool = True
     ) -> tuple[Snapshot, Figures]:
         inserts = F.count_if(F.col("layer") == _BASE)
         figures = Figures(rows=F.count("*"), inserts=inserts, highest=F.max(self._number(rows)))
         layer = F.when(is_stored, _CORRECTIONS).otherwise(_BASE).alias("layer")
         placed = rows.select(*columns, F.lit(base.version + 1).cast("bigint").alias("revision"), layer)
-        return self.table.prepare(placed, beside=base, watch=figures.watch), figures
+        return self.table.prepare(placed, beside=base, watch=figures.watch, gather=gather), figures
 
     def _extended(self, base: Snapshot, written: Snapshot, figures: Figures | Mapping[str, Any]) -> Snapshot:
         if not written.folders:

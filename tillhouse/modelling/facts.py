@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.money import line_revenue
 from tillhouse.operators.joins import Lookup, lookup_all
+from tillhouse.operators.winners import latest
 
 BY_CUSTOMER_AND_CITY = ("customer_id", "city")
 BY_CUSTOMER = ("customer_id",)
@@ -23,6 +24,7 @@ def build_facts(
     *,
     skewed_like: DataFrame | None = None,
     best_sellers: bool = False,
+    precedence: Sequence[str] = (),
 ) -> DataFrame:
     """Swap the orders' business keys for the dimensions' surrogate keys, and add the revenue.
 
@@ -32,19 +34,29 @@ def build_facts(
     carried along. If ``orders`` is costly to compute, pass the rows it comes from as ``skewed_like``.
     With ``best_sellers`` the orders are read twice, and those of the products that sell most are not
     shuffled for their price; see ``Lookup.favourites``.
+
+    Given a ``precedence``, only the greatest row of each order id can give a fact. It is chosen last,
+    when the rows are at their narrowest.
     """
     member_names = {"city": F.col("customer_city"), "date": F.col("order_date").cast("date")}
     needed = dict.fromkeys(["order_id", "product_id", *customer_link, "date", "quantity", *keep])
-    sold = orders.withColumns(member_names).select(*needed)
+    ranks = {name: f"_rank_{place}" for place, name in enumerate(precedence) if name not in needed}
+    sold = orders.withColumns(member_names).select(*needed, *(F.col(name).alias(rank) for name, rank in ranks.items()))
+    # A row that a dimension lacks still beats the older rows of its order.
+    how = "left" if precedence else "inner"
     prices = products.select("product_id", "product_key", "unit_price")
     # The customer link can multiply rows, so it comes after the only other join that may need a shuffle.
     linked = lookup_all(
         sold,
         [
-            Lookup(prices, ["product_id"], "inner", favourites=best_sellers),
-            Lookup(customers.select(*customer_link, "customer_key"), customer_link, "inner", nulls_match=True),
-            Lookup(dates.select("date", "date_key"), ["date"], "inner"),
+            Lookup(prices, ["product_id"], how, favourites=best_sellers),
+            Lookup(customers.select(*customer_link, "customer_key"), customer_link, how, nulls_match=True),
+            Lookup(dates.select("date", "date_key"), ["date"], how),
         ],
         skewed_like=None if skewed_like is None else skewed_like.withColumns(member_names),
     )
-    return linked.withColumn("revenue", line_revenue()).select(*schemas.FACT.names, *keep)
+    facts = linked.withColumn("revenue", line_revenue())
+    if precedence:
+        winners = latest(facts, ["order_id"], [ranks.get(name, name) for name in precedence])
+        facts = winners.dropna(subset=["product_key", "customer_key", "date_key"])
+    return facts.select(*schemas.FACT.names, *keep)

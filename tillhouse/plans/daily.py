@@ -14,7 +14,7 @@ from tillhouse.concurrency import together
 from tillhouse.functions.dates import DateLike, as_date
 from tillhouse.operators.winners import latest
 from tillhouse.plans.incremental import LoadPolicy, RunLog, Tally, advance_mark, log_run, tag_and_tally
-from tillhouse.plans.warehouse import Warehouse
+from tillhouse.plans.warehouse import Warehouse, worth_gathering
 from tillhouse.quality.metrics import ALERT_THRESHOLD
 from tillhouse.quality.rules import IS_CLEAN, IS_LOADABLE, STRICT_RULES
 from tillhouse.storage.staging import stage, staging_scope
@@ -89,7 +89,7 @@ class DailyRun:
 
     def load(self, sold: DataFrame, tally: Tally) -> None:
         """Upsert the facts, linked to the customers' current versions, and then advance the mark."""
-        self.warehouse.upsert_facts(self.warehouse.facts_for(sold))
+        self.warehouse.upsert_facts(self.warehouse.facts_for(sold), gather=worth_gathering(sold))
         advance_mark(self.warehouse, tally)
 
     def optimize(self) -> None:

@@ -25,7 +25,7 @@ from tillhouse.maintenance.totals import refresh_totals, signed_revenue
 from tillhouse.modelling import dimensions
 from tillhouse.modelling.facts import BY_CUSTOMER, BY_CUSTOMER_AND_CITY, build_facts
 from tillhouse.modelling.star import Star
-from tillhouse.operators.joins import among, narrowed_to
+from tillhouse.operators.joins import among, fits_broadcast, narrowed_to
 from tillhouse.operators.upsert import upsert
 from tillhouse.operators.winners import NEWEST_DELIVERY, latest
 from tillhouse.quality.metrics import batch_metrics
@@ -44,6 +44,9 @@ FACT_TABLE = schemas.schema_of(schemas.FACT, LINEAGE, year=schemas.INT, month=sc
 # A table other than the facts is tidied once it has so many more folders than partitions.
 SPARE_FOLDERS = 16
 
+# A task writes a file for each month that it holds. Facts that span more than three years are gathered by month first.
+MONTHS_PER_TASK = 36
+
 # The dimension property with the highest key that must not be issued, though no member holds it.
 RESERVED_KEY = "reserved_key"
 # The property with the last version of the product dimension that moved a product to another category.
@@ -135,7 +138,7 @@ class Warehouse:
     ) -> None:
         """Extend the dimensions, upsert each order from its greatest row by ``precedence``, and refresh the report."""
         self.extend_dimensions(loadable, catalogue, precedence)
-        self.upsert_facts(self.facts_for(latest(loadable, ["order_id"], precedence), skewed_like=loadable))
+        self.upsert_facts(self.facts_for(loadable, precedence=precedence), gather=worth_gathering(loadable))
         self.refresh_report()
 
     def extend_dimensions(self, orders: DataFrame, catalogue: DataFrame | None, precedence: Sequence[str] = ()) -> None:
@@ -203,10 +206,13 @@ class Warehouse:
         """Give the orders' new dates a key."""
         self.dates.table.commit(partial(_extended, self.dates, dimensions.order_days(orders), ["date"], "date_key"))
 
-    def facts_for(self, orders: DataFrame, *, skewed_like: DataFrame | None = None) -> DataFrame:
+    def facts_for(
+        self, orders: DataFrame, *, skewed_like: DataFrame | None = None, precedence: Sequence[str] = ()
+    ) -> DataFrame:
         """Fact rows for ``orders``, linked to their customers' current versions where history is kept.
 
         An adopted dimension may hold a product or a date under several keys. The highest is used.
+        Given a ``precedence``, each order id gives one fact, from its greatest row.
         """
         products, customers, dates = self.products.read(), self.customers.read(), self.dates.read()
         if RESERVED_KEY in self.products.snapshot().properties:
@@ -217,12 +223,15 @@ class Warehouse:
         if self.keeps_history:
             customers, link = _current_buyers(customers, orders), BY_CUSTOMER
         keep = [*(name for name in LINEAGE.names if name in orders.columns), "date"]
-        facts = build_facts(orders, products, customers, dates, link, keep, skewed_like=skewed_like, best_sellers=True)
+        members = products, customers, dates
+        facts = build_facts(
+            orders, *members, link, keep, skewed_like=skewed_like, best_sellers=True, precedence=precedence
+        )
         return facts.withColumns(year_and_month("date")).drop("date")
 
-    def upsert_facts(self, facts: DataFrame) -> None:
+    def upsert_facts(self, facts: DataFrame, *, gather: bool = True) -> None:
         """Update or insert by order id. A fact from a newer delivery is never replaced by an older one."""
-        self.facts.upsert(_as_stored(facts))
+        self.facts.upsert(_as_stored(facts), gather=gather)
 
     def replace_facts(self, facts: DataFrame, *, repeats_orders: bool = False) -> Snapshot:
         """Make ``facts`` the whole fact table."""
@@ -262,6 +271,12 @@ class Warehouse:
         self.refresh_report()
 
 
+def worth_gathering(orders: DataFrame) -> bool:
+    """Whether to shuffle the orders' facts by month for the sake of fewer files: if they are few, or span years."""
+    months = orders.select(F.trunc("order_date", "month")).distinct()
+    return fits_broadcast(orders) or months.count() > MONTHS_PER_TASK
+
+
 def _as_stored(facts: DataFrame) -> DataFrame:
     absent = {field.name: F.lit(None).cast(field.dataType) for field in LINEAGE if field.name not in facts.columns}
     return facts.withColumns(absent).select(*FACT_TABLE.names)

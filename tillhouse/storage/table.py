@@ -247,16 +247,22 @@ class Table:
                 return replace(new, version=base.version + 1)
 
     def prepare(
-        self, rows: DataFrame, beside: Snapshot | None = None, watch: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        beside: Snapshot | None = None,
+        watch: Callable[[DataFrame], DataFrame] | None = None,
+        *,
+        gather: bool = True,
     ) -> Snapshot:
         """Write ``rows`` to go beside the stored ones; they stay invisible until committed.
 
         Rows that go ``beside`` a version without data may have any columns. ``watch`` is applied to the
-        rows last, just before they are written.
+        rows last, just before they are written. Without ``gather``, each task writes the rows that it has.
         """
         stored = None if beside and not beside.folders else (beside or self.snapshot()).schema
-        gathered = self._gathered(rows if stored is None else self._conformed(rows, stored))
-        return self.write_files(watch(gathered) if watch else gathered)
+        conformed = rows if stored is None else self._conformed(rows, stored)
+        placed = self._gathered(conformed) if gather else conformed
+        return self.write_files(watch(placed) if watch else placed)
 
     def write_files(self, rows: DataFrame) -> Snapshot:
         """Write ``rows`` to a fresh folder, one file per task and partition, without committing."""
