@@ -192,3 +192,11 @@ def test_a_large_load_writes_its_facts_where_their_newest_rows_are_chosen(shuffl
     assert "REBALANCE" not in plan and "row_number(), 1, Partial" in plan
     decades = (Order(year, order_date=day(f"{year}-01-05")) for year in range(1980, 2027))
     assert worth_gathering(feed(shuffling, *decades))
+
+
+def test_a_load_packs_its_working_copy_and_its_facts_densely(spark, warehouse, monkeypatch):
+    files = []
+    monkeypatch.setattr(warehouse, "quarantine_rejects", lambda tagged: files.extend(tagged.inputFiles()))
+    load_behind_gate(warehouse, feed(spark, Order(1)).withColumn("load_date", arrival_day()), catalogue(spark))
+    assert files and report_of(warehouse) == {"Garden": 10.0}
+    assert all(name.endswith(".zstd.parquet") for name in [*files, *warehouse.facts.read().inputFiles()])

@@ -48,6 +48,7 @@ class JournaledTable:
         partition_by: Sequence[str] = (),
         schema: StructType | None = None,
         priority: str = "0",
+        options: Mapping[str, str] | None = None,
     ):
         self._keys = keys
         self._priority = priority
@@ -58,6 +59,7 @@ class JournaledTable:
             sort_by=keys,
             schema=schema and schemas.schema_of(schema, _OWN_COLUMNS),
             gather=bool(partition_by),
+            options=options,
         )
 
     def snapshot(self, version: int | None = None) -> Snapshot:

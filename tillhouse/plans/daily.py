@@ -10,13 +10,15 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse import schemas
 from tillhouse.concurrency import together
 from tillhouse.functions.dates import DateLike, as_date
 from tillhouse.operators.winners import latest
 from tillhouse.plans.incremental import LoadPolicy, RunLog, Tally, advance_mark, log_run, tag_and_tally
-from tillhouse.plans.warehouse import Warehouse, worth_gathering
+from tillhouse.plans.warehouse import LINEAGE, Warehouse, worth_gathering
 from tillhouse.quality.metrics import ALERT_THRESHOLD
 from tillhouse.quality.rules import IS_CLEAN, IS_LOADABLE, STRICT_RULES
+from tillhouse.storage.files import DENSE
 from tillhouse.storage.staging import stage, staging_scope
 
 log = logging.getLogger(__name__)
@@ -69,9 +71,11 @@ class DailyRun:
     def validate(self, batch: DataFrame, catalogue: DataFrame, mark: int) -> tuple[DataFrame, Tally]:
         """Quarantine the rejects, record the batch's quality, and return one clean row per order and the counts."""
         tagged, tally = tag_and_tally(batch, catalogue, self.policy.rules)
+        winners = latest(tagged.where(IS_LOADABLE), ["order_id"], self.policy.precedence)
+        modelled = [name for name in tagged.columns if name in (*schemas.ORDER.names, *LINEAGE.names)]
         sold, alerts = together(
             self.warehouse.spark,
-            partial(stage, latest(tagged.where(IS_LOADABLE), ["order_id"], self.policy.precedence)),
+            partial(stage, winners.select(*modelled), **DENSE),
             partial(self._quarantine_and_measure, tagged, mark),
         )
         for alert in alerts:

@@ -13,6 +13,7 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.metrics import ALERT_THRESHOLD
 from tillhouse.quality.quarantine import append_unseen
 from tillhouse.quality.rules import BASIC_RULES, IS_LOADABLE, Rule, tag_orders
+from tillhouse.storage.files import DENSE
 from tillhouse.storage.staging import stage, staging_scope
 
 
@@ -30,7 +31,7 @@ def load_behind_gate(
     several calls is judged part by part, and all of its held parts are kept.
     """
     with staging_scope(warehouse.spark):
-        tagged = stage(tag_orders(batches, catalogue, rules, best_sellers=True))
+        tagged = stage(tag_orders(batches, catalogue, rules, best_sellers=True), **DENSE)
         held_dates = [alert.load_date for alert in warehouse.record_quality(tagged, threshold)]
         is_held = F.col("load_date").isin(held_dates)
         together(

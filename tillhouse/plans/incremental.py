@@ -24,6 +24,7 @@ from tillhouse.quality.rules import (
     Rule,
     tag_orders,
 )
+from tillhouse.storage.files import DENSE
 from tillhouse.storage.mark import is_above
 from tillhouse.storage.staging import stage, staging_scope
 
@@ -132,7 +133,7 @@ def tag_and_tally(orders: DataFrame, catalogue: DataFrame, rules: Sequence[Rule]
         loadable=F.count_if(F.expr(IS_LOADABLE)),
         highest_clean_id=F.max(F.when(F.expr(IS_CLEAN), F.col("order_id"))),
     )
-    tagged = stage(figures.watch(tag_orders(orders, catalogue, rules, best_sellers=True)))
+    tagged = stage(figures.watch(tag_orders(orders, catalogue, rules, best_sellers=True)), **DENSE)
     return tagged, Tally(*(figures[name] for name in Tally._fields))
 
 

@@ -31,6 +31,7 @@ from tillhouse.operators.winners import NEWEST_DELIVERY, latest
 from tillhouse.quality.metrics import batch_metrics
 from tillhouse.quality.quarantine import quarantine_new
 from tillhouse.quality.rules import IS_REJECTED
+from tillhouse.storage.files import DENSE
 from tillhouse.storage.mark import HighWaterMark
 from tillhouse.storage.staging import stage
 from tillhouse.storage.table import Snapshot, Table
@@ -71,6 +72,7 @@ class Warehouse:
             partition_by=["year", "month"],
             schema=FACT_TABLE,
             priority="feed_seq",
+            options=DENSE,
         )
         self.mark = HighWaterMark(spark, f"{folder}/mark")
         self.quarantine = Table(spark, f"{folder}/quarantine", partition_by=["reject_reason"], sort_by=["order_id"])

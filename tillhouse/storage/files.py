@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 # Writer options for folders that count once the library has recorded them, and so need no ``_SUCCESS`` file.
 UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Writer options for the bulky files of a load. Ids and keys take far less room in them than with the default codec.
+# They do not suit dimensions: Spark judges a broadcast by file size, and would take ones that are too large in memory.
+DENSE = {"compression": "zstd"}
+
 
 class FileSystem:
     """The file system that holds ``location``."""

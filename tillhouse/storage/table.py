@@ -112,7 +112,7 @@ class Table:
     ``schema``, a table that was never written reads as empty.
 
     Partition columns hold text, integers or dates. Writes first gather each partition's rows; turn
-    ``gather`` off if every write fills just one partition.
+    ``gather`` off if every write fills just one partition. ``options`` go to the Parquet writer.
     """
 
     def __init__(
@@ -124,6 +124,7 @@ class Table:
         sort_by: Sequence[str] = (),
         schema: StructType | None = None,
         gather: bool = True,
+        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = folder
@@ -131,6 +132,7 @@ class Table:
         self.sort_by = tuple(sort_by)
         self._schema = schema
         self._gather = gather
+        self._options = {**UNMARKED, **(options or {})}
         self._log = CommitLog(spark, f"{folder}/_commits")
         self._expiries = CommitLog(spark, f"{folder}/_expiries")
         # For each write of this object, its data folders that still exist.
@@ -270,7 +272,7 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         try:
-            rows.write.options(**UNMARKED).partitionBy(*self.partition_by).parquet(f"{self.folder}/{root}")
+            rows.write.options(**self._options).partitionBy(*self.partition_by).parquet(f"{self.folder}/{root}")
         finally:
             self._own_writes[root] = set()
         files = FileSystem(self.spark, self.folder)

@@ -19,6 +19,7 @@ from tillhouse.operators.winners import top_per_group
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.metrics import ALERT_THRESHOLD, with_alert
 from tillhouse.quality.rules import IS_CLEAN, STRICT_RULES, clean_orders, tag_orders
+from tillhouse.storage.files import DENSE
 from tillhouse.storage.staging import stage, staging_scope
 from tillhouse.storage.table import Table
 from tillhouse.streaming.increments import Increment, StreamJob
@@ -35,7 +36,7 @@ def load_orders(stream: DataFrame, catalogue: DataFrame, warehouse: Warehouse) -
 
     def handle(increment: DataFrame, _: Increment) -> None:
         batches = increment.withColumn("load_date", arrival_day())
-        tagged = stage(tag_orders(batches, catalogue, STRICT_RULES, best_sellers=True))
+        tagged = stage(tag_orders(batches, catalogue, STRICT_RULES, best_sellers=True), **DENSE)
         together(
             warehouse.spark,
             partial(warehouse.quarantine_rejects, tagged),
