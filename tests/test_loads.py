@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import HOSE, KITE, SAW, Fact, Order, batch, catalogue, feed, frame
-from tests.support import Outage, bag, day, failing, mapping, plan_of, rows_written
+from tests.support import Outage, bag, day, failing, mapping, plan_of, rows_shuffled, rows_written, settings
 from tillhouse import schemas
 from tillhouse.concurrency import together
 from tillhouse.functions.dates import arrival_day
@@ -200,3 +200,13 @@ def test_a_load_packs_its_working_copy_and_its_facts_densely(spark, warehouse, m
     load_behind_gate(warehouse, feed(spark, Order(1)).withColumn("load_date", arrival_day()), catalogue(spark))
     assert files and report_of(warehouse) == {"Garden": 10.0}
     assert all(name.endswith(".zstd.parquet") for name in [*files, *warehouse.facts.read().inputFiles()])
+
+
+def test_facts_of_best_sellers_are_resolved_without_a_shuffle(spark, warehouse):
+    products = spark.range(5000).selectExpr("id AS product_key", "concat('P', id) AS product_id")
+    facts = spark.range(20_000).selectExpr("id AS order_id", "if(id % 20 = 0, id, id % 20) AS product_key")
+    star = Star(facts, products, warehouse.customers.read(), warehouse.dates.read())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        resolved = star.resolve("order_id", "product_id")
+        assert rows_shuffled(resolved) <= 5000 + 1000
+        assert bag(resolved) == bag(facts.join(products, "product_key", "left"), "order_id", "product_id")

@@ -33,7 +33,8 @@ class Star:
     def resolve(self, *columns: str) -> DataFrame:
         """Every fact with the named fact and dimension columns; a dangling key gives nulls.
 
-        The ``date`` of the date dimension goes by the name ``order_date`` here.
+        The ``date`` of the date dimension goes by the name ``order_date`` here. The best sellers of
+        a large product dimension are staged; see ``Lookup.favourites``.
         """
         return self._joined(columns, "left", self.customers, self.dates)
 
@@ -81,7 +82,7 @@ class Star:
         lookups = []
         for key, table in tables.items():
             if wanted := [name for name in columns if name in table.columns and name not in self.facts.columns]:
-                lookups.append(Lookup(table.select(key, *wanted), [key], how))
+                lookups.append(Lookup(table.select(key, *wanted), [key], how, favourites=key == "product_key"))
         needed = {*columns, *(step.on[0] for step in lookups)}
         facts = self.facts.select(*(name for name in self.facts.columns if name in needed))
         return lookup_all(facts, lookups).select(*columns)
