@@ -15,7 +15,7 @@ from tillhouse.modelling.star import Star
 from tillhouse.plans.daily import DailyRun
 from tillhouse.plans.gated import load_behind_gate, release_batches
 from tillhouse.plans.incremental import LoadPolicy, RunLog, load_new_orders, retry_rejects
-from tillhouse.plans.warehouse import FACT_TABLE, Warehouse, worth_gathering
+from tillhouse.plans.warehouse import FACT_TABLE, RESERVED_KEY, Warehouse, worth_gathering
 
 
 @pytest.fixture
@@ -210,3 +210,38 @@ def test_facts_of_best_sellers_are_resolved_without_a_shuffle(spark, warehouse):
         resolved = star.resolve("order_id", "product_id")
         assert rows_shuffled(resolved) <= 5000 + 1000
         assert bag(resolved) == bag(facts.join(products, "product_key", "left"), "order_id", "product_id")
+
+
+def test_orders_meet_a_large_catalogue_in_one_join_and_odd_ones_fare_as_with_a_small_one(
+    spark, shuffling, folder, monkeypatch
+):
+    repeated = [*[Order(1, customer_city=None, feed_seq=1)] * 2, Order(2), Order(2, product_id="P2", quantity=3)]
+    odd = [Order(None), Order(3, product_id=None), Order(4, order_date=None), Order(5, None), Order(6, product_id="P9")]
+    orders, products = [*repeated, *odd, Order(7, product_id="P3")], (HOSE, SAW, ("P3", None, None, None))
+    small, large = Warehouse(spark, f"{folder}/small"), Warehouse(shuffling, f"{folder}/large")
+    sources, write = [], large.facts.table.write_files
+    monkeypatch.setattr(large.facts.table, "write_files", lambda rows: sources.extend(rows.inputFiles()) or write(rows))
+    for loaded in (small, large):
+        entry = load_new_orders(loaded, feed(loaded.spark, *orders), catalogue(loaded.spark, *products))
+        assert entry == RunLog(1, 0, 9, 7, 2, 2, 3, 7, False)
+    assert sources and not any("dim_product" in path for path in sources)
+    assert mapping(large.facts.read(), "order_id", "revenue") == {1: 10.0, 2: 75.0, 7: None}
+    assert bag(large.facts.read()) == bag(small.facts.read())
+    assert bag(large.quarantine.read()) == bag(small.quarantine.read())
+
+
+def test_a_large_catalogue_prices_by_the_highest_adopted_key_and_rejects_delisted_products(shuffling, folder):
+    warehouse = Warehouse(shuffling, folder)
+    adopted = frame(shuffling, schemas.DIM_PRODUCT, [(1, *HOSE), (2, *HOSE), (3, *SAW)])
+    warehouse.products.overwrite(adopted, **{RESERVED_KEY: 3})
+    orders = feed(shuffling, Order(1), Order(2, product_id="P2"))
+    load_new_orders(warehouse, orders, catalogue(shuffling, (*HOSE[:3], 12.0)))
+    assert mapping(warehouse.facts.read(), "order_id", "product_key", "revenue") == {1: (2, 12.0)}
+    assert mapping(warehouse.quarantine.read(), "order_id", "reject_reason") == {2: "unknown_product"}
+
+
+def test_a_load_without_a_loadable_order_issues_no_product_key(shuffling, folder):
+    warehouse = Warehouse(shuffling, folder)
+    orders = feed(shuffling, Order(1, product_id="P9"), Order(2, quantity=0), Order(3, order_date=None))
+    assert load_new_orders(warehouse, orders, catalogue(shuffling)) == RunLog(1, 0, 3, 1, 2, 1, 0, 3, False)
+    assert warehouse.products.snapshot().version == 0

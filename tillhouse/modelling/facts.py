@@ -13,6 +13,14 @@ from tillhouse.operators.winners import latest
 BY_CUSTOMER_AND_CITY = ("customer_id", "city")
 BY_CUSTOMER = ("customer_id",)
 
+# The columns in which orders that have already met the product dimension carry their product's key and price.
+PRICING = ("_product_key", "_unit_price")
+
+
+def is_priced(orders: DataFrame) -> bool:
+    """Whether the orders have the ``PRICING`` columns."""
+    return all(name in orders.columns for name in PRICING)
+
 
 def build_facts(
     orders: DataFrame,
@@ -33,7 +41,8 @@ def build_facts(
     each of its customer's cities; the default link never does. The order columns in ``keep`` are
     carried along. If ``orders`` is costly to compute, pass the rows it comes from as ``skewed_like``.
     With ``best_sellers`` the orders are read twice, and those of the products that sell most are not
-    shuffled for their price; see ``Lookup.favourites``.
+    shuffled for their price; see ``Lookup.favourites``. Orders that carry their ``PRICING`` are not
+    joined to ``products`` again.
 
     Given a ``precedence``, only the greatest row of each order id can give a fact. It is chosen last,
     when the rows are at their narrowest.
@@ -41,15 +50,21 @@ def build_facts(
     member_names = {"city": F.col("customer_city"), "date": F.col("order_date").cast("date")}
     needed = dict.fromkeys(["order_id", "product_id", *customer_link, "date", "quantity", *keep])
     ranks = {name: f"_rank_{place}" for place, name in enumerate(precedence) if name not in needed}
-    sold = orders.withColumns(member_names).select(*needed, *(F.col(name).alias(rank) for name, rank in ranks.items()))
+    columns = [*needed, *(F.col(name).alias(rank) for name, rank in ranks.items())]
     # A row that a dimension lacks still beats the older rows of its order.
     how = "left" if precedence else "inner"
-    prices = products.select("product_id", "product_key", "unit_price")
+    if is_priced(orders):
+        key, price = map(F.col, PRICING)
+        columns += [key.alias("product_key"), price.alias("unit_price")]
+        pricing = []
+    else:
+        prices = products.select("product_id", "product_key", "unit_price")
+        pricing = [Lookup(prices, ["product_id"], how, favourites=best_sellers)]
     # The customer link can multiply rows, so it comes after the only other join that may need a shuffle.
     linked = lookup_all(
-        sold,
+        orders.withColumns(member_names).select(*columns),
         [
-            Lookup(prices, ["product_id"], how, favourites=best_sellers),
+            *pricing,
             Lookup(customers.select(*customer_link, "customer_key"), customer_link, how, nulls_match=True),
             Lookup(dates.select("date", "date_key"), ["date"], how),
         ],

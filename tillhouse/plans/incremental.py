@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.concurrency import together
+from tillhouse.modelling.facts import PRICING
 from tillhouse.operators.figures import Figures
+from tillhouse.operators.joins import fits_broadcast
 from tillhouse.operators.literals import literal_rows
 from tillhouse.operators.winners import NEWEST_DELIVERY
 from tillhouse.plans.warehouse import Warehouse
@@ -22,6 +24,7 @@ from tillhouse.quality.rules import (
     IS_LOADABLE,
     IS_REJECTED,
     Rule,
+    surely_has_loadable,
     tag_orders,
 )
 from tillhouse.storage.files import DENSE
@@ -96,14 +99,22 @@ def load_new_orders(
     """
     mark = warehouse.mark.read()
     new, tally = orders.where(policy.takes(mark)), Tally()
-    if not new.isEmpty():
+    # A join to a large catalogue shuffles the orders, so the one that validates them prices them too. That needs
+    # the product keys beforehand, which only a run that is going to store facts may issue.
+    is_large = not fits_broadcast(catalogue.select("product_id", "unit_price"))
+    keys_first = is_large and surely_has_loadable(new, catalogue, policy.rules)
+    if keys_first or not new.isEmpty():
         with staging_scope(warehouse.spark):
-            tagged, tally = tag_and_tally(new, catalogue, policy.rules)
+            if keys_first:
+                tagged, tally = tag_and_price(warehouse, new, catalogue, policy.rules)
+            else:
+                tagged, tally = tag_and_tally(new, catalogue, policy.rules)
             steps = []
             if tally.rejected:
                 steps.append(partial(warehouse.quarantine_rejects, tagged, policy.takes(mark)))
             if tally.loadable:
-                steps.append(partial(warehouse.store_orders, tagged.where(IS_LOADABLE), catalogue, policy.precedence))
+                pending = None if keys_first else catalogue
+                steps.append(partial(warehouse.store_orders, tagged.where(IS_LOADABLE), pending, policy.precedence))
             together(warehouse.spark, *steps)
         advance_mark(warehouse, tally)
     warehouse.refresh_report()
@@ -125,15 +136,25 @@ def retry_rejects(warehouse: Warehouse, catalogue: DataFrame, policy: LoadPolicy
         warehouse.quarantine.replace_folders(held, retried.where(IS_REJECTED))
 
 
-def tag_and_tally(orders: DataFrame, catalogue: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Tally]:
-    """Stage the tagged orders, and count them on the way."""
+def tag_and_price(
+    warehouse: Warehouse, orders: DataFrame, catalogue: DataFrame, rules: Sequence[Rule]
+) -> tuple[DataFrame, Tally]:
+    """Bring the ``catalogue`` in, then ``tag_and_tally`` the orders and give them their ``PRICING`` in one join."""
+    warehouse.refresh_products(catalogue)
+    return tag_and_tally(orders, warehouse.price_list(catalogue), rules, carry=PRICING)
+
+
+def tag_and_tally(
+    orders: DataFrame, catalogue: DataFrame, rules: Sequence[Rule], carry: Sequence[str] = ()
+) -> tuple[DataFrame, Tally]:
+    """Stage the tagged orders with the catalogue's columns in ``carry``, and count them on the way."""
     figures = Figures(
         clean=F.count_if(F.expr(IS_CLEAN)),
         rejected=F.count_if(F.expr(IS_REJECTED)),
         loadable=F.count_if(F.expr(IS_LOADABLE)),
         highest_clean_id=F.max(F.when(F.expr(IS_CLEAN), F.col("order_id"))),
     )
-    tagged = stage(figures.watch(tag_orders(orders, catalogue, rules, best_sellers=True)), **DENSE)
+    tagged = stage(figures.watch(tag_orders(orders, catalogue, rules, best_sellers=True, carry=carry)), **DENSE)
     return tagged, Tally(*(figures[name] for name in Tally._fields))
 
 

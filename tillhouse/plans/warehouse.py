@@ -23,7 +23,7 @@ from tillhouse.maintenance.compaction import compact
 from tillhouse.maintenance.corrections import JournaledTable
 from tillhouse.maintenance.totals import refresh_totals, signed_revenue
 from tillhouse.modelling import dimensions
-from tillhouse.modelling.facts import BY_CUSTOMER, BY_CUSTOMER_AND_CITY, build_facts
+from tillhouse.modelling.facts import BY_CUSTOMER, BY_CUSTOMER_AND_CITY, PRICING, build_facts, is_priced
 from tillhouse.modelling.star import Star
 from tillhouse.operators.joins import among, fits_broadcast, narrowed_to
 from tillhouse.operators.upsert import upsert
@@ -116,7 +116,7 @@ class Warehouse:
 
     def quarantine_rejects(self, tagged: DataFrame, ids: Column | None = None) -> None:
         """Store the rejected rows of ``tagged`` that are not in the quarantine yet; see ``quarantine_new``."""
-        quarantine_new(self.quarantine, tagged.where(IS_REJECTED), ids)
+        quarantine_new(self.quarantine, tagged.where(IS_REJECTED).drop(*PRICING), ids)
 
     def record_quality(self, tagged: DataFrame, threshold: float, mark_before: int | None = None) -> list[Row]:
         """Store each batch's metrics, store and log an alert for those above ``threshold``, and return the alerts.
@@ -169,6 +169,14 @@ class Warehouse:
 
         self.products.table.commit(refreshed)
 
+    def price_list(self, catalogue: DataFrame) -> DataFrame:
+        """The ``product_id`` and ``PRICING`` of each product in a ``catalogue`` that has been brought in, staged."""
+        prices = self.products.read().select("product_id", "product_key", "unit_price")
+        listed = prices.join(catalogue, "product_id", "left_semi")
+        if RESERVED_KEY in self.products.snapshot().properties:
+            listed = latest(listed, ["product_id"], ["product_key"])
+        return stage(listed.toDF("product_id", *PRICING))
+
     def extend_customers(self, orders: DataFrame, precedence: Sequence[str] = ()) -> None:
         """Give the orders' new pairs of customer and city a key; where history is kept, record their moves today."""
         stored = self.customers.snapshot()
@@ -218,8 +226,9 @@ class Warehouse:
         """
         products, customers, dates = self.products.read(), self.customers.read(), self.dates.read()
         if RESERVED_KEY in self.products.snapshot().properties:
-            prices = narrowed_to(products.select("product_id", "product_key", "unit_price"), orders, ["product_id"])
-            products = stage(latest(prices, ["product_id"], ["product_key"]))
+            if not is_priced(orders):
+                prices = narrowed_to(products.select("product_id", "product_key", "unit_price"), orders, ["product_id"])
+                products = stage(latest(prices, ["product_id"], ["product_key"]))
             dates = dates.groupBy("date").agg(F.max("date_key").alias("date_key"))
         link = BY_CUSTOMER_AND_CITY
         if self.keeps_history:

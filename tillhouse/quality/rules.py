@@ -39,15 +39,24 @@ IS_REJECTED = "reject_reason IS NOT NULL"
 IS_COMPLETE = " AND ".join(f"NOT ({rule.fails})" for rule in COMPLETENESS_RULES)
 IS_LOADABLE = f"{IS_CLEAN} AND {IS_COMPLETE}"
 
+_GLANCE_ROWS = 100
+
 
 def with_listing(
-    orders: DataFrame, products: DataFrame, *, skewed_like: DataFrame | None = None, best_sellers: bool = False
+    orders: DataFrame,
+    products: DataFrame,
+    *,
+    skewed_like: DataFrame | None = None,
+    best_sellers: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``product_is_listed``: whether ``products`` has the row's ``product_id``, compared exactly.
 
     With ``best_sellers``, orders of the products that sell most are not shuffled; see ``Lookup.favourites``.
+    The same join brings along the columns in ``carry``, for which ``products`` must have one row per product.
     """
-    listed = products.select("product_id").distinct().withColumn("_found", F.lit(True))
+    listings = products.select("product_id", *carry) if carry else products.select("product_id").distinct()
+    listed = listings.withColumn("_found", F.lit(True))
     checked = lookup_all(orders, [Lookup(listed, ["product_id"], favourites=best_sellers)], skewed_like=skewed_like)
     return checked.withColumn("product_is_listed", F.isnotnull("_found")).drop("_found")
 
@@ -65,12 +74,20 @@ def tag_orders(
     *,
     skewed_like: DataFrame | None = None,
     best_sellers: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Every order row with a ``reject_reason``: the first of ``rules`` that it fails, or null."""
-    checked = with_listing(orders, products, skewed_like=skewed_like, best_sellers=best_sellers)
+    checked = with_listing(orders, products, skewed_like=skewed_like, best_sellers=best_sellers, carry=carry)
     return checked.withColumn("reject_reason", first_failure(rules)).drop("product_is_listed")
 
 
+def surely_has_loadable(orders: DataFrame, products: DataFrame, rules: Sequence[Rule] = BASIC_RULES) -> bool:
+    """Whether a glance, without any join, finds a loadable order. If not, only ``tag_orders`` can tell."""
+    if_listed = orders.withColumn("product_is_listed", F.lit(True)).withColumn("reject_reason", first_failure(rules))
+    candidates = if_listed.where(IS_LOADABLE).select("product_id").take(_GLANCE_ROWS)
+    return not products.where(F.col("product_id").isin([row.product_id for row in candidates])).isEmpty()
+
+
 def tag_orders_strictly(
     orders: DataFrame,
     products: DataFrame,
