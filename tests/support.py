@@ -1,6 +1,7 @@
 """Helpers shared by the tests."""
 
 import math
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -93,6 +94,24 @@ def rows_shuffled(rows: DataFrame) -> int:
     return below(rows._jdf.queryExecution().executedPlan())
 
 
+def scans_during(spark: SparkSession, action: Callable[[], object], column: str) -> int:
+    """Run ``action``, and count the Spark queries it starts that read ``column`` from files."""
+    bus, history = spark.sparkContext._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+
+    def plans() -> dict[int, str]:
+        bus.waitUntilEmpty()
+        runs = history.executionsList()
+        return {run.executionId(): run.physicalPlanDescription() for run in map(runs.apply, range(runs.size()))}
+
+    spark.range(1).collect()
+    last = max(plans())
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        action()
+    ran = plans()
+    assert last in ran, "the action started more queries than the session remembers"
+    return sum(number > last and bool(re.search(rf"ReadSchema: \S*\b{column}:", plan)) for number, plan in ran.items())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a block."""

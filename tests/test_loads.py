@@ -245,3 +245,16 @@ def test_a_load_without_a_loadable_order_issues_no_product_key(shuffling, folder
     orders = feed(shuffling, Order(1, product_id="P9"), Order(2, quantity=0), Order(3, order_date=None))
     assert load_new_orders(warehouse, orders, catalogue(shuffling)) == RunLog(1, 0, 3, 1, 2, 1, 0, 3, False)
     assert warehouse.products.snapshot().version == 0
+
+
+def test_a_load_knows_the_dates_of_its_loadable_rows_without_reading_them_again(spark, warehouse, monkeypatch):
+    sources, extend = [], warehouse.extend_dates
+    monkeypatch.setattr(warehouse, "extend_dates", lambda days: sources.append(days.inputFiles()) or extend(days))
+    loadable = [Order(1, order_date=day("1969-12-31")), Order(1), Order(2), Order(3, order_date=day("9999-12-31"))]
+    unused = day("2026-03-03")
+    others = [Order(4, order_date=None), Order(5, "", order_date=unused), Order(6, product_id=None, order_date=unused)]
+    load_new_orders(warehouse, feed(spark, *loadable, *others), catalogue(spark))
+    assert sources == [[]]
+    dates = {1: day("1969-12-31"), 2: day("2026-01-05"), 3: day("9999-12-31")}
+    assert mapping(warehouse.dates.read(), "date_key", "date") == dates
+    assert mapping(warehouse.facts.read(), "order_id", "date_key") == {1: 2, 2: 2, 3: 3}

@@ -8,7 +8,7 @@ from itertools import accumulate, pairwise
 import pytest
 
 from tests.builders import frame
-from tests.support import MANY_TASKS, bag, largest_task_share, mapping, plan_of, settings
+from tests.support import MANY_TASKS, bag, largest_task_share, mapping, plan_of, scans_during, settings
 from tillhouse.functions.money import cents
 from tillhouse.operators.graph import follow_chains, smallest_connected
 from tillhouse.operators.joins import Lookup, as_of, lookup, lookup_all, narrowed_to, unseen
@@ -172,3 +172,16 @@ def test_broadcasting_the_favourites_of_a_large_table_changes_no_row(spark, how,
         joined = lookup_all(rows, [plain._replace(favourites=True)])
         assert "BroadcastHashJoin" in plan_of(joined) and "SortMergeJoin" in plan_of(joined)
         assert Counter(joined.collect()) == expected
+
+
+def test_one_count_finds_the_favourites_and_the_hot_keys_that_the_table_lacks(spark, folder):
+    key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id % 300 END AS stored_key"
+    spark.range(0, 9000, 1, 8).selectExpr(key, "id").write.parquet(folder)
+    rows = spark.read.parquet(folder).withColumnRenamed("stored_key", "key")
+    table = spark.range(10_000).selectExpr("id AS key", "-id AS value")
+    results, lookups = [], [Lookup(table, ["key"], favourites=True)]
+    with settings(spark, {**MANY_TASKS, "spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert scans_during(spark, lambda: results.append(lookup_all(rows, lookups)), "stored_key") == 1
+        assert largest_task_share(results[0]) < 1 / 3
+        assert bag(results[0]) == bag(rows.join(table, "key", "left"))
+        assert not bag(lookup_all(rows.where("id < 0"), lookups))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import HOSE, KITE, Order, catalogue, feed, frame
-from tests.support import Outage, bag, failing, mapping, rows_shuffled, settings
+from tests.support import Outage, bag, failing, mapping, rows_shuffled, scans_during, settings
 from tillhouse import schemas
 from tillhouse.functions.dates import arrival_day
 from tillhouse.quality.audits import missing_id_ranges
@@ -16,6 +16,7 @@ from tillhouse.quality.metrics import batch_metrics
 from tillhouse.quality.quarantine import quarantine_new, replay_quarantine
 from tillhouse.quality.rules import BASIC_RULES, Rule, split_orders, store_split, tag_orders, tag_orders_strictly
 from tillhouse.storage.staging import staging_scope
+from tillhouse.storage.mark import is_above
 from tillhouse.storage.table import Table
 
 
@@ -133,3 +134,13 @@ def test_orders_of_best_sellers_are_validated_without_a_shuffle(spark):
         tagged = tag_orders(orders, products, best_sellers=True)
         assert rows_shuffled(tagged) <= 5000 + 1000
         assert bag(tagged, "reject_reason") == {(None,): 19_250, ("unknown_product",): 750}
+
+
+def test_rejects_are_read_once_if_a_large_quarantine_has_few_rows_near_them(spark, folder):
+    quarantine = Table(spark, f"{folder}/quarantine")
+    stored = quarantine.append(spark.range(20_001).selectExpr("id AS order_id", "string(NULL) AS customer_id"))
+    arrivals = frame(spark, "order_id bigint, buyer string", [(20_000, None), (20_000, ""), *[(20_001, None)] * 2])
+    rejected = Table(spark, f"{folder}/arrivals").store(arrivals).withColumnRenamed("buyer", "customer_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert scans_during(spark, lambda: quarantine_new(quarantine, rejected, is_above(19_999)), "buyer") == 1
+    assert bag(quarantine.read(quarantine.snapshot().minus(stored))) == {(20_000, ""): 1, (20_001, None): 2}

@@ -6,12 +6,13 @@ dimension numbers only its new members, so a key never changes its meaning.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.dates import year_and_month
 from tillhouse.operators.joins import lookup, unseen
+from tillhouse.operators.literals import literal_rows
 from tillhouse.operators.numbering import highest, number_rows
 from tillhouse.operators.winners import NEWEST_DELIVERY, latest
 
@@ -35,6 +36,17 @@ def order_days(orders: DataFrame) -> DataFrame:
     return with_calendar_parts(orders.select(F.col("order_date").cast("date").alias("date")))
 
 
+def day_numbers(dates: Column) -> Column:
+    """Aggregate the different non-null ``dates``, as days since 1970. The calendar bounds how many there are."""
+    return F.collect_set(F.unix_date(dates.cast("date")))
+
+
+def order_dates(spark: SparkSession, days: Sequence[int]) -> DataFrame:
+    """A row with the ``order_date`` for each of the ``day_numbers`` in ``days``."""
+    numbers = literal_rows(spark, [(day,) for day in days], schemas.schema_of(day=schemas.INT))
+    return numbers.select(F.date_from_unix_date("day").alias("order_date")).coalesce(1)
+
+
 def with_calendar_parts(days: DataFrame) -> DataFrame:
     """Add the ``year``, ``month`` and ``day`` of ``date``."""
     return days.withColumns({**year_and_month("date"), "day": F.day("date")})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
 from tillhouse.functions.compare import all_of, all_same
-from tillhouse.operators.skew import every_slice, key_slices, own_slice, row_hash
+from tillhouse.operators.skew import KeyCounts, count_keys, counted_slices, every_slice, key_slices, own_slice, row_hash
 from tillhouse.storage.staging import stage
 
 # What a value is taken to weigh when the keys for a broadcast are chosen. Their true size is checked afterwards.
@@ -66,7 +66,7 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], *, skewed_like: DataF
     their rows are cut into slices that fit a task, and their few table rows are repeated for each
     slice. Either way the result has the same rows, and the columns of ``rows`` followed by those of
     each table in the order given. Rows that have one of a large table's ``favourites`` meet it by a
-    broadcast too, and only the rest are shuffled.
+    broadcast too, and only the rest are shuffled. The count that finds those shows the table's hot keys as well.
 
     Hot keys are looked for in ``skewed_like`` if it is given. That serves when ``rows`` is a stream
     or is costly to compute twice.
@@ -75,13 +75,15 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], *, skewed_like: DataF
     for step in lookups:
         (small if fits_broadcast(step.table) else large).append(step)
     examined = rows if skewed_like is None else skewed_like
-    slice_counts = key_slices(examined, [step.on for step in large])
+    counted = [count_keys(examined, step.on) if _takes_favourites(examined, step) else None for step in large]
+    sketched = iter(key_slices(examined, [step.on for step, counts in zip(large, counted) if counts is None]))
+    slice_counts = [next(sketched) if counts is None else counted_slices(counts) for counts in counted]
     # A hash does not compress, so only the rows of hot keys carry one.
     is_hot = [slices > 1 for slices in slice_counts if slices is not None]
     joined = rows.withColumn("_dealt_by", F.when(reduce(or_, is_hot), row_hash(rows)).otherwise(0)) if is_hot else rows
     joined = reduce(_join, (step._replace(table=F.broadcast(step.table)) for step in small), joined)
-    for step, slices in zip(large, slice_counts, strict=True):
-        joined = _large_join(joined, step, slices, _favourites(examined, step))
+    for step, slices, counts in zip(large, slice_counts, counted, strict=True):
+        joined = _large_join(joined, step, slices, None if counts is None else _favourites(counts.repeated, step))
     columns = [*rows.columns, *(name for step in lookups for name in step.added_columns)]
     return joined if joined.columns == columns else joined.select(*map(named, columns))
 
@@ -132,13 +134,18 @@ def _join(rows: DataFrame, step: Lookup) -> DataFrame:
     return rows.join(step.table.withColumnsRenamed(aliases), matches, step.how).drop(*aliases.values())
 
 
-def _favourites(rows: DataFrame, step: Lookup) -> DataFrame | None:
-    """The table's rows for the commonest keys of ``rows``, as many as pass the size check; None if there are none."""
-    room = _broadcast_limit(rows) // (_VALUE_BYTES * len(step.table.columns))
-    if not step.favourites or step.how not in ("inner", "left") or rows.isStreaming or room <= 0:
-        return None
-    uses = stage(rows.groupBy(*step.on).agg(F.count("*").alias("_uses")).where(F.col("_uses") > 1))
-    fewest = None
+def _broadcast_rows(table: DataFrame) -> int:
+    return _broadcast_limit(table) // (_VALUE_BYTES * len(table.columns))
+
+
+def _takes_favourites(rows: DataFrame, step: Lookup) -> bool:
+    is_possible = step.how in ("inner", "left") and not rows.isStreaming
+    return step.favourites and is_possible and _broadcast_rows(step.table) > 0
+
+
+def _favourites(uses: DataFrame, step: Lookup) -> DataFrame | None:
+    """The table's rows for the keys with most ``_uses``, as many as pass the size check; None if there are none."""
+    room, fewest = _broadcast_rows(step.table), None
     # Different counts add up to the number of rows at most, so there are only about its square root of them.
     for used, keys in sorted(uses.groupBy("_uses").count().collect(), reverse=True):
         if (room := room - keys) < 0:

@@ -6,12 +6,15 @@ Spreading only decides where a row is processed. Results are the same whichever
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from tillhouse.functions.columns import named
+from tillhouse.operators.figures import Figures
+from tillhouse.storage.staging import stage
 
 MIN_TASKS, MAX_TASKS = 64, 20_000
 
@@ -22,6 +25,14 @@ MIN_TASK_ROWS_SETTING, MIN_TASK_ROWS = "spark.tillhouse.skew.minTaskRows", 2_000
 _COUNTERS_PER_TASK = 8
 
 
+class KeyCounts(NamedTuple):
+    """The values of a ``key`` that are ``repeated`` among ``total`` rows, each with its number of ``_uses``."""
+
+    key: Sequence[str]
+    repeated: DataFrame
+    total: int
+
+
 def task_count(spark: SparkSession) -> int:
     """Over how many tasks the rows of a shuffle are meant to spread."""
     return min(max(MIN_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions"))), MAX_TASKS)
@@ -61,14 +72,37 @@ def key_slices(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column |
     """
     if not keys or rows.isStreaming:
         return [None] * len(keys)
-    spark, types = rows.sparkSession, dict(rows.dtypes)
-    # The cast makes the other side of a join hash alike even if its key is of a narrower type.
-    hashes = [F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key)) for key in keys]
-    total, sizes = _frequent_values(rows, hashes, task_count(spark))
-    task_rows = max(int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(MIN_TASK_ROWS))), ceil(total / task_count(spark)))
+    hashes = [_key_hash(rows, key) for key in keys]
+    total, sizes = _frequent_values(rows, hashes, task_count(rows.sparkSession))
+    task_rows = _task_rows(rows.sparkSession, total)
     return [_slices_of(value, frequent, task_rows) for value, frequent in zip(hashes, sizes, strict=True)]
 
 
+def count_keys(rows: DataFrame, key: Sequence[str]) -> KeyCounts:
+    """Count the rows of each value of ``key``. The counts are staged."""
+    figures = Figures(total=F.sum("_uses"))
+    uses = figures.watch(rows.groupBy(*key).agg(F.count("*").alias("_uses")))
+    repeated = stage(uses.where(F.col("_uses") > 1))
+    return KeyCounts(key, repeated, figures["total"] or 0)
+
+
+def counted_slices(counts: KeyCounts) -> Column | None:
+    """Like ``key_slices``, for a key that has been counted. Its rows are not read again."""
+    value, task_rows = _key_hash(counts.repeated, counts.key), _task_rows(counts.repeated.sparkSession, counts.total)
+    hot = counts.repeated.where(F.col("_uses") > task_rows).select(value, "_uses")
+    return _slices_of(value, dict(hot.collect()), task_rows)
+
+
+def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
+    types = dict(rows.dtypes)
+    # The cast makes the other side of a join hash alike even if its key is of a narrower type.
+    return F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key))
+
+
+def _task_rows(spark: SparkSession, total: int) -> int:
+    return max(int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(MIN_TASK_ROWS))), ceil(total / task_count(spark)))
+
+
 def _slices_of(value: Column, sizes: Mapping[int, int], task_rows: int) -> Column | None:
     hot_by_slices = defaultdict(list)
     for item, size in sizes.items():

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.concurrency import together
+from tillhouse.modelling.dimensions import day_numbers, order_dates
 from tillhouse.modelling.facts import PRICING
 from tillhouse.operators.figures import Figures
 from tillhouse.operators.joins import fits_broadcast
@@ -76,12 +77,13 @@ _RUN_LOG = schemas.schema_of(
 
 
 class Tally(NamedTuple):
-    """The counts of a run's new rows."""
+    """The counts of a run's new rows, and the ``day_numbers`` of those that it loads."""
 
     clean: int = 0
     rejected: int = 0
     loadable: int = 0
     highest_clean_id: int | None = None
+    days: Sequence[int] = ()
 
     def mark_after(self, mark: int) -> int:
         """Where these rows move a mark; never down."""
@@ -113,8 +115,9 @@ def load_new_orders(
             if tally.rejected:
                 steps.append(partial(warehouse.quarantine_rejects, tagged, policy.takes(mark)))
             if tally.loadable:
+                loadable, days = tagged.where(IS_LOADABLE), order_dates(warehouse.spark, tally.days)
                 pending = None if keys_first else catalogue
-                steps.append(partial(warehouse.store_orders, tagged.where(IS_LOADABLE), pending, policy.precedence))
+                steps.append(partial(warehouse.store_orders, loadable, pending, policy.precedence, days))
             together(warehouse.spark, *steps)
         advance_mark(warehouse, tally)
     warehouse.refresh_report()
@@ -153,6 +156,7 @@ def tag_and_tally(
         rejected=F.count_if(F.expr(IS_REJECTED)),
         loadable=F.count_if(F.expr(IS_LOADABLE)),
         highest_clean_id=F.max(F.when(F.expr(IS_CLEAN), F.col("order_id"))),
+        days=day_numbers(F.when(F.expr(IS_LOADABLE), F.col("order_date"))),
     )
     tagged = stage(figures.watch(tag_orders(orders, catalogue, rules, best_sellers=True, carry=carry)), **DENSE)
     return tagged, Tally(*(figures[name] for name in Tally._fields))

@@ -136,16 +136,30 @@ class Warehouse:
         return sorted(raised)
 
     def store_orders(
-        self, loadable: DataFrame, catalogue: DataFrame | None, precedence: Sequence[str] = NEWEST_DELIVERY
+        self,
+        loadable: DataFrame,
+        catalogue: DataFrame | None,
+        precedence: Sequence[str] = NEWEST_DELIVERY,
+        days: DataFrame | None = None,
     ) -> None:
-        """Extend the dimensions, upsert each order from its greatest row by ``precedence``, and refresh the report."""
-        self.extend_dimensions(loadable, catalogue, precedence)
-        self.upsert_facts(self.facts_for(loadable, precedence=precedence), gather=worth_gathering(loadable))
+        """Extend the dimensions, upsert each order from its greatest row by ``precedence``, and refresh the report.
+
+        If the orders' values of ``order_date`` are known, passing them as ``days`` saves two scans.
+        """
+        self.extend_dimensions(loadable, catalogue, precedence, days)
+        self.upsert_facts(self.facts_for(loadable, precedence=precedence), gather=worth_gathering(loadable, days))
         self.refresh_report()
 
-    def extend_dimensions(self, orders: DataFrame, catalogue: DataFrame | None, precedence: Sequence[str] = ()) -> None:
+    def extend_dimensions(
+        self,
+        orders: DataFrame,
+        catalogue: DataFrame | None,
+        precedence: Sequence[str] = (),
+        days: DataFrame | None = None,
+    ) -> None:
         """Bring in the orders' dates and customers, and the ``catalogue``; pass None if that is already in."""
-        steps = [partial(self.extend_customers, orders, precedence), partial(self.extend_dates, orders)]
+        days = orders if days is None else days
+        steps = [partial(self.extend_customers, orders, precedence), partial(self.extend_dates, days)]
         if catalogue is not None:
             steps.append(partial(self.refresh_products, catalogue))
         together(self.spark, *steps)
@@ -282,9 +296,9 @@ class Warehouse:
         self.refresh_report()
 
 
-def worth_gathering(orders: DataFrame) -> bool:
+def worth_gathering(orders: DataFrame, days: DataFrame | None = None) -> bool:
     """Whether to shuffle the orders' facts by month for the sake of fewer files: if they are few, or span years."""
-    months = orders.select(F.trunc("order_date", "month")).distinct()
+    months = (orders if days is None else days).select(F.trunc("order_date", "month")).distinct()
     return fits_broadcast(orders) or months.count() > MONTHS_PER_TASK
 
 

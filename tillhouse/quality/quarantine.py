@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup
 from tillhouse.operators.pruning import within_ranges_of
 from tillhouse.quality.rules import BASIC_RULES, IS_CLEAN, IS_REJECTED, Rule, tag_orders
+from tillhouse.storage.staging import stage
 from tillhouse.storage.table import Table
 
 # The columns that tell which load first met a row. They are no part of the row itself.
@@ -32,7 +33,11 @@ def append_unseen(table: Table, orders: DataFrame, identity: Sequence[str], ids:
     snapshot = table.snapshot()
     if snapshot.folders:
         nearby = table.read(snapshot).where(within_ranges_of(orders, "order_id") if ids is None else ids)
-        orders = lookup(orders, nearby.select(*identity).distinct(), identity, "left_anti", nulls_match=True)
+        held = nearby.select(*identity).distinct()
+        if not fits_broadcast(held):
+            # The estimate is that of the whole table. These rows are usually few, and then no hot keys need be sought.
+            held = stage(held)
+        orders = lookup(orders, held, identity, "left_anti", nulls_match=True)
     table.append(orders)
 
 
