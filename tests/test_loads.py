@@ -11,10 +11,13 @@ from tests.support import Outage, bag, day, failing, mapping, plan_of, rows_shuf
 from tillhouse import schemas
 from tillhouse.concurrency import together
 from tillhouse.functions.dates import arrival_day
+from tillhouse.modelling.dimensions import order_dates
+from tillhouse.modelling.facts import PRICING
 from tillhouse.modelling.star import Star
 from tillhouse.plans.daily import DailyRun
 from tillhouse.plans.gated import load_behind_gate, release_batches
 from tillhouse.plans.incremental import LoadPolicy, RunLog, load_new_orders, retry_rejects
+from tillhouse.plans.queries import _state_by_category
 from tillhouse.plans.warehouse import FACT_TABLE, RESERVED_KEY, Warehouse, worth_gathering
 
 
@@ -258,3 +261,34 @@ def test_a_load_knows_the_dates_of_its_loadable_rows_without_reading_them_again(
     dates = {1: day("1969-12-31"), 2: day("2026-01-05"), 3: day("9999-12-31")}
     assert mapping(warehouse.dates.read(), "date_key", "date") == dates
     assert mapping(warehouse.facts.read(), "order_id", "date_key") == {1: 2, 2: 2, 3: 3}
+
+
+def test_a_daily_run_takes_prices_and_dates_from_its_validation_and_only_from_winning_rows(shuffling, folder):
+    replaced = Order(2, order_date=day("2025-12-24"))
+    repeated = [*[Order(1, customer_city=None, feed_seq=1)] * 2, replaced, Order(2, product_id="P2")]
+    orders = feed(shuffling, *repeated, Order(3, order_date=None), Order(4, product_id=None), Order(5, None))
+    warehouse = Warehouse(shuffling, folder)
+    run = DailyRun(warehouse, "2026-01-06", retries=0)
+    sold, tally = run.validate(run.ingest(orders)[1], catalogue(shuffling), 0)
+    assert mapping(sold, "order_id", *PRICING) == {1: (1, 10.0), 2: (2, 25.0)}
+    assert bag(order_dates(shuffling, tally.days)) == {(day("2026-01-05"),): 1}
+
+    assert run.run(orders, catalogue(shuffling)) == RunLog(1, 0, 7, 4, 3, 0, 2, 2, False)
+    assert bag(warehouse.dates.read(), "date") == {(day("2026-01-05"),): 1}
+    assert (report_of(warehouse), warehouse.quarantine.read().count()) == ({"Garden": 10.0, "Tools": 25.0}, 3)
+
+
+def test_facts_on_expired_versions_are_counted_in_one_scan_and_without_being_shuffled(spark, warehouse):
+    category = "CASE id WHEN 0 THEN 'Toys' WHEN 1 THEN NULL ELSE 'Tools' END AS category"
+    warehouse.products.overwrite(spark.range(20_000).selectExpr("id AS product_key", category))
+    versions = [(0, "C1", True), (1, "C1", False), (2, None, False), (3, "C2", False)]
+    warehouse.customers.overwrite(frame(spark, "customer_key bigint, customer_id string, is_current boolean", versions))
+    facts = [(*Fact(number, number % 5, number % 5), 2026, 1) for number in range(5000)]
+    warehouse.upsert_facts(frame(spark, FACT_TABLE, [*facts, (*Fact(5000, product_key=-1), 2026, 1)]))
+    warehouse.refresh_report()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        state = _state_by_category(warehouse, "2026-02-01")
+        assert plan_of(state).count("struct<product_key:bigint,customer_key:bigint>") == 1
+        assert rows_shuffled(state) <= 20_000 + 100
+        counts = mapping(state, "category", "orders", "history_orders")
+    assert counts == {"Toys": (1000, 0), None: (1000, 1000), "Tools": (3000, 1000)}

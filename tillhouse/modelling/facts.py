full_flow_report: stop rereading orders and facts for their products

Symptom: Three daily runs over 2.5 million orders read 72.5 million rows in 357 stages.
Evidence: Each run read its orders again for prices, dates and months, then read all stored facts four times to give each a category, although only those on expired customer versions are counted.
Fix: The validation stage hands prices and dates on. Facts are first cut to the expired versions and counted per product, and only those counts are joined to the products.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2060 -> 1797 s, shuffle 3.49 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 6.35 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 9509 -> 7544 s, shuffle 41.27 -> 32.05 GB, spill 2.11 -> 0.96 GB, read 51.34 -> 38.77 GB, longest task 23 -> 29 s, peak JVM execution memory of a task 1275 -> 1208 MB; with hot keys, at 1 GB of input CPU 2101 -> 1975 s, shuffle 3.20 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 6.08 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -48,21 +48,22 @@ def build_facts(
     when the rows are at their narrowest.
     """
     member_names = {"city": F.col("customer_city"), "date": F.col("order_date").cast("date")}
-    needed = dict.fromkeys(["order_id", "product_id", *customer_link, "date", "quantity", *keep])
+    needed = dict.fromkeys(["order_id", *customer_link, "date", "quantity", *keep])
     ranks = {name: f"_rank_{place}" for place, name in enumerate(precedence) if name not in needed}
-    columns = [*needed, *(F.col(name).alias(rank) for name, rank in ranks.items())]
+    derived = [F.col(name).alias(rank) for name, rank in ranks.items()]
     # A row that a dimension lacks still beats the older rows of its order.
     how = "left" if precedence else "inner"
     if is_priced(orders):
         key, price = map(F.col, PRICING)
-        columns += [key.alias("product_key"), price.alias("unit_price")]
+        derived += [key.alias("product_key"), price.alias("unit_price")]
         pricing = []
     else:
+        needed.setdefault("product_id")
         prices = products.select("product_id", "product_key", "unit_price")
         pricing = [Lookup(prices, ["product_id"], how, favourites=best_sellers)]
     # The customer link can multiply rows, so it comes after the only other join that may need a shuffle.
     linked = lookup_all(
-        orders.withColumns(member_names).select(*columns),
+        orders.withColumns(member_names).select(*needed, *derived),
         [
             *pricing,
             Lookup(customers.select(*customer_link, "customer_key"), customer_link, how, nulls_match=True),

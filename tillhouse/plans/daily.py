@@ -13,8 +13,20 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.concurrency import together
 from tillhouse.functions.dates import DateLike, as_date
+from tillhouse.modelling.dimensions import day_numbers, order_dates
+from tillhouse.modelling.facts import PRICING, is_priced
+from tillhouse.operators.figures import Figures
 from tillhouse.operators.winners import latest
-from tillhouse.plans.incremental import LoadPolicy, RunLog, Tally, advance_mark, log_run, tag_and_tally
+from tillhouse.plans.incremental import (
+    LoadPolicy,
+    RunLog,
+    Tally,
+    advance_mark,
+    log_run,
+    tag_and_price,
+    tag_and_tally,
+    worth_pricing_early,
+)
 from tillhouse.plans.warehouse import LINEAGE, Warehouse, worth_gathering
 from tillhouse.quality.metrics import ALERT_THRESHOLD
 from tillhouse.quality.rules import IS_CLEAN, IS_LOADABLE, STRICT_RULES
@@ -57,7 +69,7 @@ class DailyRun:
             tally = Tally()
             if batch is not None:
                 sold, tally = self._attempt(self.validate, batch, catalogue, mark)
-                self._attempt(self.model, sold, catalogue)
+                self._attempt(self.model, sold, catalogue, order_dates(self.warehouse.spark, tally.days))
                 self._attempt(self.load, sold, tally)
             self._attempt(self.optimize)
         return log_run(self.warehouse, mark, tally)
@@ -69,31 +81,42 @@ class DailyRun:
         return mark, None if new.isEmpty() else new.withColumn("load_date", F.lit(as_date(self.run_date)))
 
     def validate(self, batch: DataFrame, catalogue: DataFrame, mark: int) -> tuple[DataFrame, Tally]:
-        """Quarantine the rejects, record the batch's quality, and return one clean row per order and the counts."""
-        tagged, tally = tag_and_tally(batch, catalogue, self.policy.rules)
+        """Quarantine the rejects, record the batch's quality, and return one clean row per order and the counts.
+
+        A large ``catalogue`` is brought in here already, so that one join validates and prices the orders.
+        """
+        wanted = {*schemas.ORDER.names, *LINEAGE.names}
+        if worth_pricing_early(catalogue):
+            tagged, tally = tag_and_price(self.warehouse, batch, catalogue, self.policy.rules)
+            wanted = {*wanted, *PRICING} - {"product_id"}
+        else:
+            tagged, tally = tag_and_tally(batch, catalogue, self.policy.rules)
         winners = latest(tagged.where(IS_LOADABLE), ["order_id"], self.policy.precedence)
-        modelled = [name for name in tagged.columns if name in (*schemas.ORDER.names, *LINEAGE.names)]
+        modelled = [name for name in tagged.columns if name in wanted]
+        figures = Figures(days=day_numbers(F.col("order_date")))
         sold, alerts = together(
             self.warehouse.spark,
-            partial(stage, winners.select(*modelled), **DENSE),
+            partial(stage, figures.watch(winners.select(*modelled)), **DENSE),
             partial(self._quarantine_and_measure, tagged, mark),
         )
         for alert in alerts:
             self._notify(alert)
-        return sold, tally
+        return sold, tally._replace(days=figures["days"])
 
-    def model(self, sold: DataFrame, catalogue: DataFrame) -> None:
+    def model(self, sold: DataFrame, catalogue: DataFrame, days: DataFrame | None = None) -> None:
         """Extend the product and date dimensions, and open a version for each new or moved customer."""
-        together(
-            self.warehouse.spark,
-            partial(self.warehouse.refresh_products, catalogue),
-            partial(self.warehouse.extend_dates, sold),
+        steps = [
+            partial(self.warehouse.extend_dates, sold if days is None else days),
             partial(self.warehouse.record_moves, sold, self.run_date),
-        )
+        ]
+        if not is_priced(sold):
+            steps.append(partial(self.warehouse.refresh_products, catalogue))
+        together(self.warehouse.spark, *steps)
 
     def load(self, sold: DataFrame, tally: Tally) -> None:
         """Upsert the facts, linked to the customers' current versions, and then advance the mark."""
-        self.warehouse.upsert_facts(self.warehouse.facts_for(sold), gather=worth_gathering(sold))
+        gather = worth_gathering(sold, order_dates(self.warehouse.spark, tally.days))
+        self.warehouse.upsert_facts(self.warehouse.facts_for(sold), gather=gather)
         advance_mark(self.warehouse, tally)
 
     def optimize(self) -> None:

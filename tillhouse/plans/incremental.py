@@ -101,10 +101,8 @@ def load_new_orders(
     """
     mark = warehouse.mark.read()
     new, tally = orders.where(policy.takes(mark)), Tally()
-    # A join to a large catalogue shuffles the orders, so the one that validates them prices them too. That needs
-    # the product keys beforehand, which only a run that is going to store facts may issue.
-    is_large = not fits_broadcast(catalogue.select("product_id", "unit_price"))
-    keys_first = is_large and surely_has_loadable(new, catalogue, policy.rules)
+    # Pricing needs the product keys beforehand, which only a run that is going to store facts may issue.
+    keys_first = worth_pricing_early(catalogue) and surely_has_loadable(new, catalogue, policy.rules)
     if keys_first or not new.isEmpty():
         with staging_scope(warehouse.spark):
             if keys_first:
@@ -139,6 +137,11 @@ def retry_rejects(warehouse: Warehouse, catalogue: DataFrame, policy: LoadPolicy
         warehouse.quarantine.replace_folders(held, retried.where(IS_REJECTED))
 
 
+def worth_pricing_early(catalogue: DataFrame) -> bool:
+    """Whether the ``catalogue`` is so large that a join of its own for the prices would shuffle the orders again."""
+    return not fits_broadcast(catalogue.select("product_id", "unit_price"))
+
+
 def tag_and_price(
     warehouse: Warehouse, orders: DataFrame, catalogue: DataFrame, rules: Sequence[Rule]
 ) -> tuple[DataFrame, Tally]:

@@ -143,14 +143,17 @@ def _state_by_category(warehouse: Warehouse, run_date: DateLike) -> DataFrame:
         (rate,) = warehouse.metrics.read().where(F.col("load_date") == day).agg(F.max("rejection_rate")).first()
     star = warehouse.star()
     expired = star.customers.where("NOT is_current" if warehouse.keeps_history else "false")
-    on_expired = replace(star, customers=expired).sales("category", "customer_id")
+    # Staged, the expired versions are joined by their own size and not by that of the whole dimension.
+    past = replace(star, customers=stage(expired.select("customer_key", "customer_id")))
+    by_product = past.sales("product_key", "customer_id").groupBy("product_key").count()
+    on_expired = by_product.join(star.products, "product_key").select("category", "count")
     return (
         warehouse.revenue_report.read()
         .unionByName(on_expired, allowMissingColumns=True)
         .groupBy(F.lit(day).alias("run_date"), "category")
         .agg(
             F.sum("orders").alias("orders"),
-            F.count("customer_id").alias("history_orders"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("history_orders"),
             F.sum("total_revenue").alias("total_revenue"),
             F.lit(warehouse.customers.snapshot().properties.get("row_count")).cast("bigint").alias("customer_versions"),
             F.lit(rate).cast("double").alias("rejection_rate"),
